@@ -1,0 +1,33 @@
+"""Shrinking a graph level by level, given a table `(node, label)` for each level."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cointrail.scaling.skew import HotKeys
+from cointrail.sources.scratch import materialize
+
+
+def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace the ends `a` and `b` of materialized edges with their labels."""
+    contracted = edges
+    for end in ("a", "b"):
+        contracted = _relabel(contracted, end, labels, HotKeys.measure(edges, [end]))
+    return contracted
+
+
+def compose(levels: Sequence[DataFrame]) -> DataFrame:
+    """Each node of the first level with the last label that it ends up under.
+
+    The levels are joined from the smallest up, so the largest is read only once.
+    """
+    labels = levels[-1]
+    for level in reversed(levels[:-1]):
+        labels = _relabel(level, "label", labels, HotKeys.measure(level, ["label"]))
+    return materialize(labels) if len(levels) > 1 else labels
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys) -> DataFrame:
+    labelled = hot.join(rows, labels.toDF(column, "new_label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
