@@ -105,11 +105,12 @@ def busiest_addresses(outputs: DataFrame, one_in: int = 500) -> DataFrame:
             F.count("*").alias("row_count"),
             F.expr(f"approx_top_k_accumulate(address, {tracked}) AS sketch"),
         )
+        # Without a grouping key, `approx_top_k_combine` fails on an empty partition.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("row_count").alias("row_count"),
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
-        .where("row_count > 0")
     )
     return (
         sketch.selectExpr("row_count", f"inline(approx_top_k_estimate(sketch, {reported}))")
