@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         quarantine.add_argument(f"--{name}", nargs="+", help="dump files")
 
     for writer in (counts, sources, onward, load, quarantine):
-        writer.add_argument("--output-dir", required=True, help="existing results are never replaced")
+        writer.add_argument("--output-dir", required=True, help="results are never replaced")
     _add_stream_jobs(command("stream", _stream))
     _add_queries(command("query", _query))
     return parser

@@ -28,11 +28,10 @@ Paths = str | Sequence[str]
 
 
 def dump_ledger(spark: SparkSession, output_paths: Paths, input_paths: Paths) -> Ledger:
-    """The well-formed lines of an output and an input dump. Empty text is kept, not made null."""
-    return Ledger.of(
-        outputs=OUTPUT_DUMP.parse(read_lines(spark, output_paths), keep_empty_text=True),
-        inputs=INPUT_DUMP.parse(read_lines(spark, input_paths), keep_empty_text=True),
-    )
+    """The lines of an output and an input dump whose numbers parse. Empty text stays empty."""
+    outputs = OUTPUT_DUMP.parse(read_lines(spark, output_paths), keep_empty_text=True)
+    inputs = INPUT_DUMP.parse(read_lines(spark, input_paths), keep_empty_text=True)
+    return Ledger.of(outputs=outputs, inputs=inputs.where("prev_n IS NOT NULL"))
 
 
 def monthly_report(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.functions.amounts import ratio
+from cointrail.functions.amounts import TOTAL, ratio
 from cointrail.functions.dates import DAY_S
 from cointrail.ledger import ADDRESS, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import coins
@@ -42,7 +42,7 @@ def transaction_measures(ledger: Ledger) -> DataFrame:
             "output_count",
             "output_btc",
             "smallest_btc",
-            f"if({is_complete}, cast(input_btc - output_btc AS decimal(26,8)), NULL) AS fee_btc",
+            f"if({is_complete}, cast(input_btc - output_btc AS {TOTAL}), NULL) AS fee_btc",
             "epoch_s - oldest_input_s AS input_age_s",
         )
     )
@@ -88,7 +88,7 @@ def _address_aggregates() -> dict[str, Column]:
     }
     # Decimal means don't depend on the order of summing, which keeps training repeatable.
     for measure in ("input_count", "output_count", "output_btc", "fee_btc", "input_age_s"):
-        paid, onward = (F.col(f"{side}_{measure}").cast("decimal(26,8)") for side in ("paid", "next"))
+        paid, onward = (F.col(f"{side}_{measure}").cast(TOTAL) for side in ("paid", "next"))
         aggregates[f"paid_{measure}"] = F.avg(paid)
         aggregates[f"next_{measure}"] = F.avg(F.when(spent, onward))
     return aggregates

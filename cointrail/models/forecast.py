@@ -29,7 +29,8 @@ def forecast_daily_counts(series: DataFrame, horizon_days: int = 28) -> DataFram
     whole = Window.partitionBy()
     is_last = F.col("day") == F.col("last_day")
     days = (
-        series.withColumns({"last_day": F.max("day").over(whole), "length": F.count("*").over(whole)})
+        series.withColumn("last_day", F.max("day").over(whole))
+        .withColumn("length", F.count("*").over(whole))
         .where(F.col("length") >= 3 * horizon_days)
         .withColumn("later", F.explode(F.sequence(F.lit(0), is_last.cast("int") * horizon_days)))
         .selectExpr(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cointrail.functions import dates
 from cointrail.functions.amounts import TOTAL, ratio, total
 from cointrail.ledger import ADDRESS, TX, Ledger
-from cointrail.operators import coins, hops
+from cointrail.operators import coins
 from cointrail.operators.counterparties import counterparty_counts
 from cointrail.scaling.ordering import accumulate, top_per_group
+from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize, materialize_counting
 
 
@@ -108,9 +109,9 @@ def monthly_top_receivers(ledger: Ledger, k: int = 10) -> DataFrame:
         "month + 1 AS month", "address", "struct(-received_btc AS order, address) AS standing"
     )
     leader_keys = ["month", "address"]
-    marks = hops.step(standings, leaders.select(*leader_keys), leader_keys)
+    marks = lookup(standings, leaders.select(*leader_keys), leader_keys)
     previous_ranks = (
-        hops.step(standings.drop("address"), marks.withColumnRenamed("standing", "mark"), ["month"])
+        lookup(standings.drop("address"), marks.withColumnRenamed("standing", "mark"), ["month"])
         .where("standing <= mark")
         .groupBy(*leader_keys)
         .agg(F.count("*").alias("previous_rank"))

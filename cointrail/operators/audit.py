@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.functions.amounts import TOTAL
+from cointrail.functions import dates
+from cointrail.functions.amounts import TOTAL, ratio, total
 from cointrail.ledger import PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators.coins import resolved_inputs
 
@@ -77,10 +78,29 @@ def fees(ledger: Ledger) -> DataFrame:
         .when(F.expr("output_btc > input_btc"), "overspent")
         .otherwise("ok")
     )
+    fee = F.expr("if(status = 'ok', input_btc - output_btc, NULL)")
     return (
         ledger.transactions.join(inputs, TX, "left")
         .join(outputs, TX, "left")
         .fillna(0, ["found_in", "found_out", "input_btc", "output_btc"])
         .select(*TX, "input_btc", "output_btc", status.alias("status"))
-        .withColumn("fee_btc", F.expr("if(status = 'ok', input_btc - output_btc, NULL)").cast(TOTAL))
+        .withColumn("fee_btc", fee.cast(TOTAL))
+    )
+
+
+def monthly_fees(ledger: Ledger) -> DataFrame:
+    """Each month's known fees, with the share of its transactions whose fee is known."""
+    return (
+        fees(ledger)
+        .where("status != 'minted'")
+        .join(ledger.times, TX)
+        .transform(dates.with_month)
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("tx_count"),
+            ratio(F.count("fee_btc"), F.count("*")).alias("known_share"),
+            total("fee_btc").alias("fee_btc"),
+            F.max("fee_btc").alias("largest_fee_btc"),
+        )
+        .transform(dates.label_months)
     )

@@ -7,19 +7,17 @@ from cointrail.ledger import ADDRESS, TX, Ledger
 from cointrail.scaling.skew import HotKeys, tiled_join
 from cointrail.sources.scratch import materialize
 
-# Beyond this many input-output matches in one transaction, the matches are not listed.
-MAX_LISTED_MATCHES = 10_000_000
-
 
 def counterparty_counts(ledger: Ledger) -> DataFrame:
     """`(address, funder_count, destination_count)`; a count can include the address itself.
 
-    Addresses without any counterparty have no row.
+    Addresses without any counterparty have no row. Normally the counts come from the distinct
+    sender-receiver pairs; a transaction too wide for that is counted without listing its pairs.
     """
     senders = ledger.senders.select(*TX, "address").dropna()
     receivers = ledger.receivers.select(*TX, "address").dropna()
     hot = ledger.hot
-    if hot.spenders.most_matches(hot.creators) > MAX_LISTED_MATCHES:
+    if hot.spenders.overloads_join_with(hot.creators):
         senders, receivers = materialize(senders), materialize(receivers)
         funders = _count_beyond_widest(receivers, senders, "funder_count")
         destinations = _count_beyond_widest(senders, receivers, "destination_count")

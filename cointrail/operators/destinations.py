@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cointrail.functions.amounts import ratio, total
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
+from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize_if_large
 
 
@@ -55,7 +56,7 @@ def destinations_of_each(ledger: Ledger, targets: DataFrame) -> DataFrame:
         .agg(total("spent_btc").alias("total_btc"), F.count_distinct(*TX).alias("tx_count"))
     )
     counts = totals.groupBy("target").agg(F.count("*").alias("destination_count"))
-    return hops.step(totals, counts, ["target"])
+    return lookup(totals, counts, ["target"])
 
 
 def pro_rata(ledger: Ledger, target: str) -> DataFrame:
@@ -74,7 +75,7 @@ def pro_rata(ledger: Ledger, target: str) -> DataFrame:
         .where("spent_btc > 0")
     )
     return (
-        hops.step(ledger.output_rows.where("address IS NOT NULL"), shares, TX)
+        lookup(ledger.output_rows.where("address IS NOT NULL"), shares, TX)
         .distinct()
         .groupBy("address")
         .agg(
@@ -93,8 +94,8 @@ def _onward_outputs(ledger: Ledger, targets: hops.Targets) -> DataFrame:
         .agg(F.sum("value_btc").alias("spent_btc"))
     )
     spent = (
-        hops.step(ledger.input_rows, as_prevouts(received), PREVOUT)
+        lookup(ledger.input_rows, as_prevouts(received), PREVOUT)
         .groupBy("target", *TX)
         .agg(total("spent_btc").alias("spent_btc"))
     )
-    return hops.step(ledger.output_rows.where("address IS NOT NULL"), spent, TX)
+    return lookup(ledger.output_rows.where("address IS NOT NULL"), spent, TX)

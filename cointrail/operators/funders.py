@@ -13,7 +13,7 @@ from cointrail.functions.amounts import ratio, total
 from cointrail.ledger import PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
 from cointrail.scaling.ordering import top_per_group, top_ranked
-from cointrail.scaling.skew import tiled_join
+from cointrail.scaling.skew import lookup, tiled_join
 from cointrail.sources.scratch import materialize_if_large
 
 BASES = ("input_value", "donation_value")
@@ -31,13 +31,13 @@ def gross_totals(ledger: Ledger, targets: hops.Targets) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), F.sum("value_btc").alias("paid_btc"))
     )
     claims = (
-        hops.step(ledger.input_rows, payments, TX)
+        lookup(ledger.input_rows, payments, TX)
         .groupBy("target", *PREVOUT)
         .agg(F.sum("payment_count").alias("payment_count"), total("paid_btc").alias("paid_btc"))
     )
     sources = as_prevouts(ledger.output_rows).where("address IS NOT NULL")
     return (
-        hops.step(sources, claims, PREVOUT)
+        lookup(sources, claims, PREVOUT)
         .groupBy("target", "address")
         .agg(
             total(F.expr("value_btc * payment_count")).alias("input_value"),
@@ -78,13 +78,13 @@ def source_address_counts(ledger: Ledger, target: str) -> DataFrame:
         )
     )
     parents = materialize_if_large(
-        hops.step(ledger.input_rows, payments, TX)
+        lookup(ledger.input_rows, payments, TX)
         .groupBy(*TX, "donation_btc", "prev_tx")
         .agg(F.sum("payment_count").alias("path_count"))
     )
     outputs = as_prevouts(ledger.output_rows).where("address IS NOT NULL")
     paid_by_parents = (
-        hops.step(outputs, parents.select("prev_tx").distinct(), ["prev_tx"])
+        lookup(outputs, parents.select("prev_tx").distinct(), ["prev_tx"])
         .groupBy("prev_tx", "address")
         .agg(F.count("*").alias("output_count"))
     )

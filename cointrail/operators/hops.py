@@ -2,9 +2,8 @@
 
     earlier output --(tx_hash, n) = (prev_tx, prev_n)--> input --same transaction--> later output
 
-Each step joins one full ledger table to the rows traced so far. Those rows are materialized
-first, so Spark knows their true size: if they are few it broadcasts them and the ledger table is
-never shuffled; if not, it shuffles both sides and adaptive execution splits any skewed partition.
+Each step is a `lookup` of the rows traced so far against one full ledger table, so tracing a quiet
+address scans the ledger but never shuffles it, and tracing a busy one is spread over the cluster.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, PREVOUT, TX, Ledger, as_prevouts
-from cointrail.scaling.skew import tiled_join
+from cointrail.scaling.skew import lookup, tiled_join
 from cointrail.sources.scratch import materialize_if_large
 
 Targets = str | DataFrame
@@ -36,14 +35,9 @@ def timed_receipts(ledger: Ledger, targets: Targets) -> DataFrame:
     return ledger.with_outputs(outputs_to(ledger.output_rows, targets)).timed_outputs
 
 
-def step(table: DataFrame, traced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a ledger table to traced rows, of which there must be few per key."""
-    return table.join(materialize_if_large(traced), list(keys))
-
-
 def matching(table: DataFrame, traced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a ledger table whose key occurs among the traced rows, each once."""
-    return step(table, traced.select(*keys).distinct(), keys).distinct()
+    return lookup(table, traced.select(*keys).distinct(), keys).distinct()
 
 
 def resolve(ledger: Ledger, inputs: DataFrame, keep_unresolved: bool = False) -> DataFrame:
@@ -64,7 +58,7 @@ def spends_by(ledger: Ledger, transactions: DataFrame) -> DataFrame:
 
 def spends_of(ledger: Ledger, outputs: DataFrame) -> DataFrame:
     """The rows of `ledger.spends` for some distinct outputs, keeping any further columns."""
-    return step(ledger.input_rows, as_prevouts(outputs), PREVOUT).distinct()
+    return lookup(ledger.input_rows, as_prevouts(outputs), PREVOUT).distinct()
 
 
 def funding_inputs(ledger: Ledger, target: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cointrail.functions.amounts import AMOUNT, TOTAL, ratio
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger
 from cointrail.operators import hops
 from cointrail.scaling.ordering import accumulate
+from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize
 
 _INPUT = [*TX, *PREVOUT]
@@ -55,7 +56,7 @@ def link_inputs_to_outputs(ledger: Ledger, max_fee_btc: Decimal = Decimal("0.000
     inputs = materialize(
         hops.spends_by(ledger, mixes).selectExpr(*_INPUT, "value_btc AS input_btc")
     )
-    outputs = hops.step(ledger.output_rows, mixes, TX).distinct()
+    outputs = lookup(ledger.output_rows, mixes, TX).distinct()
     outputs = outputs.selectExpr(*OUTPOINT, "value_btc AS output_btc", "denomination_btc")
     links = materialize(_change_links(ledger, inputs, outputs, max_fee_btc))
 

@@ -29,7 +29,7 @@ def pagerank(ledger: Ledger, iterations: int = 10, damping: float = 0.85) -> Dat
         return F.coalesce("inflow", F.lit(0.0)) * damping + floor
 
     edges = HotKeys.measure(pairs, ADDRESS).join(pairs, degrees, ADDRESS)
-    with PinnedRows(edges, ADDRESS) as edges:
+    with scratch.scope(edges.sparkSession) as keep, PinnedRows(edges, ADDRESS) as edges:
         for _ in range(iterations):
             inflows, flowed = scratch.materialize_observing(
                 edges.join(inflows, "left")
@@ -38,7 +38,8 @@ def pagerank(ledger: Ledger, iterations: int = 10, damping: float = 0.85) -> Dat
                 F.sum("inflow"),
             )
             floor = (1 - damping * (flowed or 0.0)) / address_count
-    return addresses.join(inflows, ADDRESS, "left").select("address", score(floor).alias("score"))
+        scores = addresses.join(inflows, ADDRESS, "left").withColumn("score", score(floor))
+        return keep(scores.drop("inflow"))
 
 
 def communities(ledger: Ledger) -> DataFrame:

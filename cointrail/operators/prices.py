@@ -41,7 +41,8 @@ def _quotes_by_second(rates: DataFrame) -> DataFrame:
 
 def _opening_quotes(quotes: DataFrame) -> DataFrame:
     """Each day's last quote, repeated at every midnight up to the next day that has one."""
-    closes = quotes.groupBy(day_of(F.col("epoch_s")).alias("day")).agg(F.max("quote").alias("quote"))
+    day = day_of(F.col("epoch_s")).alias("day")
+    closes = quotes.groupBy(day).agg(F.max("quote").alias("quote"))
     next_day = F.lead("day", default=LAST_BLOCK_S // DAY_S + 1).over(Window.orderBy("day"))
     return (
         closes.withColumn("days", F.sequence(F.col("day") + 1, next_day))

@@ -10,7 +10,7 @@ from cointrail.functions.amounts import AMOUNT, from_units, to_units
 from cointrail.ledger import TX, Ledger
 from cointrail.scaling.skew import PinnedRows
 from cointrail.scaling.traversal import repeat
-from cointrail.sources.scratch import materialize
+from cointrail.sources.scratch import materialize, scope
 
 # HyperLogLog sizes as powers of two: standard errors of about 0.8% and 3%.
 MONTH_SKETCH_BITS = 14
@@ -55,17 +55,19 @@ def downstream_reach(ledger: Ledger, depth: int) -> DataFrame:
     spend from it (Boldi, Rosa and Vigna, "HyperANF", 2011).
     """
     own = materialize(ledger.output_rows.groupBy(*TX).agg(_address_sketch(REACH_SKETCH_BITS)))
-    with PinnedRows(ledger.links, TX) as links:
+    with scope(own.sparkSession) as keep, PinnedRows(ledger.links, TX) as links:
 
         def widen(reach: DataFrame) -> DataFrame:
             inherited = links.join(reach).select("prev_tx", "sketch")
             return own.union(inherited).groupBy(*TX).agg(F.hll_union_agg("sketch").alias("sketch"))
 
         reach = repeat(widen, own, depth)
-    return reach.select(*TX, F.hll_sketch_estimate("sketch").alias("reach_estimate"))
+        return keep(reach.select(*TX, F.hll_sketch_estimate("sketch").alias("reach_estimate")))
 
 
-def monthly_value_quantiles(ledger: Ledger, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+def monthly_value_quantiles(
+    ledger: Ledger, percents: Sequence[int] = (10, 50, 90, 99)
+) -> DataFrame:
     """Each month's output count and, as `p<percent>_btc`, real amounts near those percentiles.
 
     Amounts are sketched as whole units, since a double cannot hold all 16 digits.

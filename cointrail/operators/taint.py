@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cointrail.functions.amounts import AMOUNT, TOTAL, ratio, total
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import coins, hops
+from cointrail.operators.tags import current_categories
 from cointrail.scaling.ordering import accumulate
 from cointrail.scaling.skew import PinnedRows
 from cointrail.scaling.traversal import repeat, require_depth
-from cointrail.sources.scratch import materialize, materialize_counting
+from cointrail.sources.scratch import materialize, materialize_counting, scope
 
 
 def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
@@ -38,7 +39,7 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
         ratio("target_btc", "spent_btc").alias("direct"),
         ratio("other_btc", "spent_btc").alias("weight"),
     )
-    with PinnedRows(weights, ["prev_tx"]) as links:
+    with scope(weights.sparkSession) as keep, PinnedRows(weights, ["prev_tx"]) as links:
         direct = materialize(
             links.rows.where("direct != 0").groupBy(*TX).agg(F.sum("direct").alias("share"))
         )
@@ -51,7 +52,7 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
                 .agg(F.sum("share").alias("share"))
             )
 
-        shares = repeat(dilute, direct, depth - 1)
+        shares = keep(repeat(dilute, direct, depth - 1))
     outputs = coins.with_spent_flag(ledger).where("address IS NOT NULL")
     tainted = F.col("value_btc") * F.when(is_target, 1.0).otherwise(F.col("share"))
     return (
@@ -66,6 +67,20 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
     )
 
 
+def by_category(tainted: DataFrame, tags: DataFrame) -> DataFrame:
+    """Sum the result of `pro_rata` by kind of owner, with `untagged` for all unknown ones."""
+    return (
+        tainted.join(current_categories(tags), "address", "left")
+        .fillna({"category": "untagged"})
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("address_count"),
+            F.sum("tainted_btc").alias("tainted_btc"),
+            F.sum("held_btc").alias("held_btc"),
+        )
+    )
+
+
 def first_in_first_out(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """`(tx_hash, n, address, tainted_btc)` when units keep their order for `depth` hops.
 
@@ -87,7 +102,11 @@ def first_in_first_out(ledger: Ledger, target: str, depth: int) -> DataFrame:
             F.col("value_btc").alias("high"),
         )
     ]
-    with PinnedRows(inputs, PREVOUT) as inputs, PinnedRows(outputs, TX) as outputs:
+    with (
+        scope(inputs.sparkSession) as keep,
+        PinnedRows(inputs, PREVOUT) as inputs,
+        PinnedRows(outputs, TX) as outputs,
+    ):
         for _ in range(depth):
             spent = inputs.join(as_prevouts(stretches[-1])).selectExpr(
                 "tx_hash", "start + low AS low", "start + high AS high"
@@ -98,11 +117,11 @@ def first_in_first_out(ledger: Ledger, target: str, depth: int) -> DataFrame:
             if not count:
                 break
             stretches.append(moved)
-    return (
-        reduce(DataFrame.unionByName, stretches)
-        .groupBy(*OUTPOINT, "address")
-        .agg(F.expr("sum(high - low)").cast(AMOUNT).alias("tainted_btc"))
-    )
+        return keep(
+            reduce(DataFrame.unionByName, stretches)
+            .groupBy(*OUTPOINT, "address")
+            .agg(F.expr("sum(high - low)").cast(AMOUNT).alias("tainted_btc"))
+        )
 
 
 def _laid_out(rows: DataFrame, order: list[str], wide: bool) -> DataFrame:

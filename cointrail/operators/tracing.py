@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
-from cointrail.scaling.skew import PinnedRows
+from cointrail.scaling.skew import PinnedRows, lookup
 from cointrail.scaling.traversal import least_hops, repeat, require_depth
-from cointrail.sources.scratch import materialize, materialize_if_large
+from cointrail.sources.scratch import materialize, materialize_if_large, scope
 
 
 def forward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """The addresses paid by transactions up to `depth` hops after the target's coins."""
     seeds = hops.spends_of(ledger, hops.receipts(ledger, target)).selectExpr("tx_hash AS node")
     reached = least_hops(seeds, ledger.links.toDF("node", "next_node"), depth)
-    outputs = ledger.output_rows.join(reached.toDF("tx_hash", "hop"), TX)
+    outputs = ledger.hot.creators.join(ledger.output_rows, reached.toDF("tx_hash", "hop"), TX)
     return _by_address(outputs, "received_btc")
 
 
@@ -23,11 +23,11 @@ def backward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     seeds = hops.outputs_to(ledger.output_rows, target).selectExpr("tx_hash AS node")
     reached = least_hops(seeds, ledger.links.toDF("next_node", "node"), depth)
     spent = (
-        ledger.input_rows.join(reached.toDF("tx_hash", "hop"), TX)
+        ledger.hot.spenders.join(ledger.input_rows, reached.toDF("tx_hash", "hop"), TX)
         .groupBy(*PREVOUT)
         .agg(F.min("hop").alias("hop"))
     )
-    return _by_address(hops.step(as_prevouts(ledger.output_rows), spent, PREVOUT), "spent_btc")
+    return _by_address(lookup(as_prevouts(ledger.output_rows), spent, PREVOUT), "spent_btc")
 
 
 def shortest_paths(
@@ -51,7 +51,7 @@ def shortest_paths(
     )
     longer = "struct(route.hops + 1 AS hops, array_append(route.tx_path, tx_hash) AS tx_path)"
     passable = ledger.with_outputs(outputs.where("is_exit IS NULL"))
-    with PinnedRows(passable.links, ["prev_tx"]) as links:
+    with scope(start.sparkSession) as keep, PinnedRows(passable.links, ["prev_tx"]) as links:
 
         def extend(routes: DataFrame) -> DataFrame:
             onward = links.join(routes.withColumnRenamed("tx_hash", "prev_tx"))
@@ -61,10 +61,9 @@ def shortest_paths(
                 .agg(F.min("route").alias("route"))
             )
 
-        routes = repeat(extend, start, depth - 1)
+        routes = keep(repeat(extend, start, depth - 1))
     return (
-        outputs.where("is_exit")
-        .join(routes, TX)
+        ledger.hot.creators.join(outputs.where("is_exit"), routes, TX)
         .groupBy("target", "address")
         .agg(F.min("route").alias("route"))
         .select("target", "address", "route.*")

@@ -8,7 +8,7 @@ from cointrail.ledger import ADDRESS, TX, Ledger
 from cointrail.operators import flows, funders, hops
 from cointrail.scaling.components import connected_components
 from cointrail.scaling.ordering import top_ranked
-from cointrail.scaling.skew import HotKeys
+from cointrail.scaling.skew import HotKeys, lookup
 from cointrail.sources.scratch import materialize, materialize_if_large
 
 
@@ -57,7 +57,7 @@ def revenue(ledger: Ledger, wallets: DataFrame, known: DataFrame) -> DataFrame:
     """What the wallets of some `known` addresses were paid by transactions not their own."""
     known = known.select("address").distinct().withColumn("is_known", F.lit(True))
     owners = wallets.join(known, ADDRESS).select("wallet_id").distinct()
-    members = materialize(hops.step(wallets, owners, ["wallet_id"]).join(known, ADDRESS, "left"))
+    members = materialize(lookup(wallets, owners, ["wallet_id"]).join(known, ADDRESS, "left"))
     received = materialize_if_large(
         ledger.hot.addresses.join(ledger.output_rows, members, ADDRESS).distinct()
     )

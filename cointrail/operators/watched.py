@@ -8,6 +8,7 @@ from cointrail.functions.amounts import TOTAL, ratio, total
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger
 from cointrail.operators import destinations, funders, hops
 from cointrail.scaling.ordering import accumulate
+from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize, materialize_if_large
 
 
@@ -77,7 +78,7 @@ def holding_times(ledger: Ledger, targets: DataFrame) -> DataFrame:
 
     held_in_all = F.sum(F.col("held_s").cast("decimal(10,0)") * F.col("coin_count"))
     return (
-        hops.step(placed, sizes, ["target"])
+        lookup(placed, sizes, ["target"])
         .groupBy("target", "spent_count")
         .agg(
             ratio(held_in_all, "spent_count").alias("mean_s"),

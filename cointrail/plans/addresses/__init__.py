@@ -7,7 +7,9 @@ from cointrail.operators import addresses
 from cointrail.sources.tables import write_table
 
 
-def address_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def address_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every address's receipts, balance, period of use, funders and destinations."""
     return write_table(addresses.profiles(Ledger.read(spark, data_dir)), output_dir)
 

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT month_label,
-           row_number() OVER (PARTITION BY month_label ORDER BY sum(value_btc) DESC, address) AS rank,
+           row_number() OVER (
+               PARTITION BY month_label ORDER BY sum(value_btc) DESC, address) AS rank,
            address, sum(value_btc)::DECIMAL(26, 8) AS received_btc, count(*) AS receipt_count,
            date_trunc('month', min(tx_date)) AS first_day
     FROM timed_outputs WHERE address IS NOT NULL GROUP BY month_label, address)

@@ -19,3 +19,8 @@ def invalid_spends(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each transaction's fee, and say where the ledger can't tell."""
     return audit.fees(Ledger.read(spark, data_dir))
+
+
+def monthly_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the fees of each month, and show for how many transactions they are known."""
+    return audit.monthly_fees(Ledger.read(spark, data_dir))

@@ -9,7 +9,9 @@ from cointrail.sources.tables import write_table
 from cointrail.sources.versioned import PartitionedTable
 
 
-def resolve_prevouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolve_prevouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every input with the amount and address of the output that it spends."""
     inputs = coins.resolved_inputs(Ledger.read(spark, data_dir))
     return write_table(inputs.withColumnRenamed("tx_hash", "spending_tx"), output_dir)

@@ -1,21 +1,33 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They favour clarity over speed, and serve as documentation and as a check on the Spark plans.
-Each can use the stored tables by name and the cleaned views of `ledger_views.sql`.
+Each can use the stored tables by name, the cleaned views of `ledger_views.sql`, and another
+query's result as `$name`.
 """
 
+import re
 from importlib.resources import files
 
 _PLANS = files("cointrail.plans")
 
 
+def with_ledger_views(query: str) -> str:
+    """Complete a query with the definitions of the cleaned views."""
+    views = _PLANS.joinpath("ledger_views.sql").read_text("utf-8")
+    return f"{views}SELECT * FROM (\n{query})"
+
+
 def sql_definitions() -> dict[str, str]:
     """A complete statement for each query that has one, by the query's name."""
-    views = _PLANS.joinpath("ledger_views.sql").read_text(encoding="utf-8")
-    return {
-        file.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{file.read_text('utf-8')})"
+    bodies = {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
         for subject in _PLANS.iterdir()
         if subject.is_dir()
         for file in subject.iterdir()
         if file.name.endswith(".sql")
     }
+
+    def expanded(name: str) -> str:
+        return re.sub(r"\$(\w+)", lambda mention: f"({expanded(mention[1])})", bodies[name])
+
+    return {name: with_ledger_views(expanded(name)) for name in bodies}

@@ -3,6 +3,8 @@
 A merge that is given the `output_dir` of an earlier run continues that run's table.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cointrail import dump_jobs
@@ -45,6 +47,15 @@ def quarantine_dump_lines(
     return lines
 
 
+def dump_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivery's lines and rejected lines, to spot short or damaged files."""
+    counts = (
+        dump.delivery_counts(read_table(spark, data_dir, name))
+        for name, dump in DUMP_FORMATS.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -39,7 +39,8 @@ spent_together AS (
 connected(address, member) AS (
     SELECT DISTINCT address, address FROM outputs o
     WHERE address IS NOT NULL
-      AND NOT EXISTS (SELECT 1 FROM spent_together t WHERE t.address = o.address AND other < t.address)
+      AND NOT EXISTS (SELECT 1 FROM spent_together t
+                      WHERE t.address = o.address AND other < t.address)
     UNION
     SELECT c.address, t.other FROM connected c JOIN spent_together t ON t.address = c.member),
 wallets AS (
@@ -49,7 +50,8 @@ wallets AS (
 
 tx_fields AS (
     SELECT *,
-           if(regexp_full_match(f[3], ' *[+-]?[0-9]+ *'), try_cast(f[3] AS BIGINT), NULL) AS epoch_s,
+           if(regexp_full_match(f[3], ' *[+-]?[0-9]+ *'),
+              try_cast(f[3] AS BIGINT), NULL) AS epoch_s,
            if(regexp_full_match(f[4], ' *[+-]?[0-9]+ *'), try_cast(f[4] AS INT), NULL) AS in_count,
            if(regexp_full_match(f[5], ' *[+-]?[0-9]+ *'), try_cast(f[5] AS INT), NULL) AS out_count
     FROM (SELECT *, string_split(raw_line, ',') AS f FROM dump_tx)),

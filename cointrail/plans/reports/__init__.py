@@ -51,6 +51,13 @@ def donation_source_addresses(
     return dump_jobs.source_address_report(_dumps(spark, data_dir), target, folder)
 
 
+def donation_source_address_counts(
+    spark: SparkSession, data_dir: str, target: str = DONATION_ADDRESS
+) -> DataFrame:
+    """Give the source address lists as counted rows, which suits transactions of any width."""
+    return funders.source_address_counts(_dumps(spark, data_dir), target)
+
+
 def ransom_onward_destinations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = RANSOM_ADDRESS
 ) -> DataFrame:

@@ -1,3 +1 @@
-SELECT strftime(make_timestamp(epoch_s * 1000000), '%Y-%m') AS month_label, count(*) AS tx_count
-FROM tx_lines
-GROUP BY month_label
+SELECT month_label, tx_count FROM $monthly_tx_counts

@@ -30,6 +30,14 @@ def ransom_taint_pro_rata(
     return taint.pro_rata(Ledger.read(spark, data_dir), target, depth)
 
 
+def ransom_taint_by_category(
+    spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS, depth: int = 10
+) -> DataFrame:
+    """Show which kinds of owner, such as exchanges, the diluted ransom money reached."""
+    tainted = ransom_taint_pro_rata(spark, data_dir, target, depth)
+    return taint.by_category(tainted, read_table(spark, data_dir, "address_tags"))
+
+
 def ransom_taint_fifo(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS, depth: int = 6
 ) -> DataFrame:

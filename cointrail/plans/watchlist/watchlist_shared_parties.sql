@@ -1,5 +1,6 @@
 WITH parties AS (
-    SELECT 'funders' AS side, target, sender AS party FROM payments JOIN targets ON target = receiver
+    SELECT 'funders' AS side, target, sender AS party
+    FROM payments JOIN targets ON target = receiver
     UNION ALL
     SELECT 'destinations', target, receiver FROM payments JOIN targets ON target = sender),
 sized AS (

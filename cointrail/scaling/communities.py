@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cointrail.scaling.contraction import compose, contract
 from cointrail.scaling.skew import HotKeys
-from cointrail.sources.scratch import materialize, materialize_observing
+from cointrail.sources.scratch import materialize, materialize_observing, scope
 
 SWEEPS_PER_LEVEL = 2
 
@@ -21,34 +21,37 @@ MIN_PROGRESS = 0.02
 def find_communities(edges: DataFrame) -> DataFrame:
     """`(node, label)` for every node of `edges`, a table `(a, b)` read as undirected."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS weight")
-    graph, weights = _summed(both_ways)
-    if not weights.whole:
-        return graph.selectExpr("a AS node", "b AS label")
-    levels = []
-    while True:
-        members = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-        members = members.selectExpr("node", "degree", "node AS label", "degree AS volume")
-        hot = HotKeys.measure(graph, ["a"])
-        for _ in range(SWEEPS_PER_LEVEL):
-            moved = materialize(_sweep(graph, members, weights.whole, hot))
-            members = _with_volumes(moved)
-        levels.append(moved.select("node", "label"))
-        inside_before = weights.inside
-        graph, weights = _summed(contract(graph, levels[-1]))
-        if weights.inside - inside_before < MIN_PROGRESS * weights.whole:
-            return compose(levels)
+    with scope(edges.sparkSession) as keep:
+        graph, weights = _summed(both_ways)
+        levels = []
+        while True:
+            levels.append(_moved_nodes(graph, weights.whole))
+            inside_before = weights.inside
+            graph, weights = _summed(contract(graph, levels[-1]))
+            if weights.inside - inside_before <= MIN_PROGRESS * weights.whole:
+                return keep(compose(levels))
 
 
 def _summed(edges: DataFrame) -> tuple[DataFrame, Row]:
     """Merge parallel edges, and take the `whole` weight and that `inside` single nodes."""
-    weights = F.expr("struct(sum(weight) AS whole, sum(if(a = b, weight, 0)) AS inside)")
+    weights = F.struct(
+        F.expr("coalesce(sum(weight), 0) AS whole"),
+        F.expr("coalesce(sum(if(a = b, weight, 0)), 0) AS inside"),
+    )
     summed = edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
     return materialize_observing(summed, weights)
 
 
-def _with_volumes(members: DataFrame) -> DataFrame:
-    hot = HotKeys.measure(members, ["label"])
-    return hot.with_aggregates(members, ["label"], volume=F.sum("degree"))
+def _moved_nodes(graph: DataFrame, whole_weight: int) -> DataFrame:
+    """`(node, label)` after one level's sweeps, starting with each node on its own."""
+    hot = HotKeys.measure(graph, ["a"])
+    degrees = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    members = degrees.selectExpr("node", "degree", "node AS label", "degree AS volume")
+    for _ in range(SWEEPS_PER_LEVEL):
+        moved = materialize(_sweep(graph, members, whole_weight, hot))
+        hot_labels = HotKeys.measure(moved, ["label"])
+        members = hot_labels.with_aggregates(moved, ["label"], volume=F.sum("degree"))
+    return moved.select("node", "label")
 
 
 def _sweep(graph: DataFrame, members: DataFrame, whole_weight: int, hot: HotKeys) -> DataFrame:

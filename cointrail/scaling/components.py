@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.scaling.contraction import compose, contract
-from cointrail.sources.scratch import materialize, materialize_counting
+from cointrail.sources.scratch import materialize, materialize_counting, scope
 
 EDGES_PER_TASK = 250_000
 
@@ -25,17 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is labelled with one of its nodes, with no promise about which.
     """
-    edges, edge_count = materialize_counting(_simplified(edges))
-    if not edge_count:
-        return edges.toDF("node", "label")
-    levels = []
-    while edge_count:
-        task_count = ceil(edge_count / EDGES_PER_TASK)
-        levels.append(materialize(_best_labels(edges, task_count, seed=len(levels))))
-        if task_count == 1:
-            break
-        edges, edge_count = materialize_counting(_simplified(contract(edges, levels[-1])))
-    return compose(levels)
+    with scope(edges.sparkSession) as keep:
+        levels = []
+        while True:
+            edges, edge_count = materialize_counting(_simplified(edges))
+            task_count = max(ceil(edge_count / EDGES_PER_TASK), 1)
+            labels = _best_labels(edges, task_count, seed=len(levels))
+            if task_count == 1:
+                return keep(compose([*levels, labels]))
+            levels.append(materialize(labels))
+            edges = contract(edges, levels[-1])
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

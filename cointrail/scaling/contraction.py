@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.scaling.skew import HotKeys
-from cointrail.sources.scratch import materialize
 
 
 def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def compose(levels: Sequence[DataFrame]) -> DataFrame:
     labels = levels[-1]
     for level in reversed(levels[:-1]):
         labels = _relabel(level, "label", labels, HotKeys.measure(level, ["label"]))
-    return materialize(labels) if len(levels) > 1 else labels
+    return labels
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys) -> DataFrame:

@@ -19,12 +19,14 @@ from cointrail.sources import scratch
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SLICE = 50_000
 ROWS_PER_TILE_SIDE = 1_000
+MATCHES_PER_TASK = 10_000_000
 MAX_SLICES = 4_096
 
 # A key outside the busiest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 _SALT = "_salt"
+_TILE = ("_tile_row", "_tile_column")
 
 
 @dataclass(frozen=True)
@@ -59,10 +61,12 @@ class HotKeys:
         """The busiest keys of the union of two tables."""
         return HotKeys(Counter(self.row_counts) + Counter(other.row_counts))
 
-    def most_matches(self, other: "HotKeys") -> int:
-        """The most rows that a key which is busy in both tables would yield in their join."""
-        matches = (count * other.row_counts.get(key, 0) for key, count in self.row_counts.items())
-        return max(matches, default=0)
+    def overloads_join_with(self, other: "HotKeys") -> bool:
+        """Whether a key that is busy in both tables has too many matches for one task."""
+        return any(
+            count * other.row_counts.get(key, 0) > MATCHES_PER_TASK
+            for key, count in self.row_counts.items()
+        )
 
     def join(
         self, rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -108,48 +112,59 @@ class HotKeys:
             return facts
         return facts.withColumn(_SALT, _each_slice(self.slices(keys, ROWS_PER_SLICE)))
 
-    def slices(self, keys: Sequence[str], rows_per_slice: int) -> Column | None:
-        """The number of slices for a row's key, or None if one is enough for every key."""
+    def slices(self, keys: Sequence[str], rows_per_slice: int) -> Column:
+        """The number of slices that a row's key needs."""
         counts = {
             f"{key}L": min(ceil(count / rows_per_slice), MAX_SLICES)
             for key, count in self.row_counts.items()
             if count > rows_per_slice
         }
         if not counts:
-            return None
+            return F.lit(1)
         # `IN` is a hash lookup, which spares ordinary rows the linear search of the map.
         key_hash = f"xxhash64({', '.join(keys)})"
         entries = ", ".join(f"{key}, {count}" for key, count in counts.items())
         return F.expr(f"if({key_hash} IN ({', '.join(counts)}), map({entries})[{key_hash}], 1)")
 
 
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a scan of a large table to `facts`, which has few rows per key but any size.
+
+    `facts` is materialized first, so its true size is known. If it is small, Spark broadcasts it
+    and `rows` is never shuffled. If not, the hot keys of `rows` are measured and salted.
+    """
+    facts = scratch.materialize_if_large(facts)
+    hot = HotKeys() if scratch.reads_little(facts) else HotKeys.measure(rows, keys)
+    return hot.join(rows, facts, keys, how)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_hot: HotKeys, right_hot: HotKeys
 ) -> DataFrame:
     """An inner many-to-many join of distinct rows that cuts each wide key into tiles.
 
     A key with 100,000 rows a side becomes 100 x 100 tiles of about a million matches each, and
-    the tiles spread over the cluster.
+    the tiles spread over the cluster. The hot keys may be those of the tables behind each side.
     """
-    tiles = []
-    if (slices := left_hot.slices(keys, ROWS_PER_TILE_SIDE)) is not None:
-        left, right = _cut(left, right, "_tile_row", slices)
-        tiles.append("_tile_row")
-    if (slices := right_hot.slices(keys, ROWS_PER_TILE_SIDE)) is not None:
-        right, left = _cut(right, left, "_tile_column", slices)
-        tiles.append("_tile_column")
-    if tiles:
-        # A broadcast, or merging of small partitions, would put the tiles back into one task.
-        task_count = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = (side.repartition(task_count, *keys, *tiles) for side in (left, right))
-    return left.join(right, [*keys, *tiles]).drop(*tiles)
+    if left_hot.overloads_join_with(right_hot):
+        # Tiles copy rows, so here the sides' own sizes are worth a pass over them.
+        left, right = scratch.materialize(left), scratch.materialize(right)
+        left_hot, right_hot = HotKeys.measure(left, keys), HotKeys.measure(right, keys)
+    if not (left_hot or right_hot or left_hot.overloads_join_with(right_hot)):
+        return left.join(right, list(keys))
+    left, right = _cut(left, right, _TILE[0], left_hot.slices(keys, ROWS_PER_TILE_SIDE))
+    right, left = _cut(right, left, _TILE[1], right_hot.slices(keys, ROWS_PER_TILE_SIDE))
+    # A broadcast, or merging of small partitions, would put the tiles back into one task.
+    task_count = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(task_count, *keys, *_TILE) for side in (left, right))
+    return left.join(right, [*keys, *_TILE]).drop(*_TILE)
 
 
 class PinnedRows:
     """Rows that a loop joins many times: salted, shuffled and sorted once, then cached.
 
     The rows are written to shared storage first, so a lost executor costs only a re-read.
-    Results that outlive the `with` block should be materialized inside it.
+    Results are best materialized inside the `with` block, while the cache lasts.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):

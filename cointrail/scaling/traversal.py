@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.scaling.skew import PinnedRows
-from cointrail.sources.scratch import materialize
+from cointrail.sources.scratch import materialize, scope
 
 # Bounds both the size of a plan and the work that a lost executor can undo.
 STEPS_PER_CHECKPOINT = 5
@@ -15,12 +15,12 @@ STEPS_PER_CHECKPOINT = 5
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
     """Apply `step`, which must read its argument only once, `times` times over.
 
-    The state is materialized every few steps and after the last.
+    The state is materialized every few steps.
     """
-    for done in range(1, times + 1):
-        state = step(state)
-        if done == times or done % STEPS_PER_CHECKPOINT == 0:
+    for done in range(times):
+        if done and done % STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
+        state = step(state)
     return state
 
 
@@ -37,10 +37,10 @@ def least_hops(seeds: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     """
     require_depth(depth)
     start = materialize(seeds.select("node").distinct().withColumn("hop", F.lit(1)))
-    with PinnedRows(links, ["node"]) as pinned:
+    with scope(links.sparkSession) as keep, PinnedRows(links, ["node"]) as pinned:
 
         def extend(reached: DataFrame) -> DataFrame:
             onward = pinned.join(reached).selectExpr("next_node AS node", "hop + 1 AS hop")
             return start.union(onward).groupBy("node").agg(F.min("hop").alias("hop"))
 
-        return repeat(extend, start, depth - 1)
+        return keep(repeat(extend, start, depth - 1))

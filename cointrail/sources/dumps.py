@@ -70,6 +70,14 @@ class DumpFormat(ABC):
             .select(F.lit(self.name).alias("dump_name"), "line_id", reason.alias("reason"), line)
         )
 
+    def delivery_counts(self, lines: DataFrame) -> DataFrame:
+        """`(dump_name, arrived_at, line_count, rejected_count)` for each delivery."""
+        return (
+            self._split(lines)
+            .groupBy(F.lit(self.name).alias("dump_name"), "arrived_at")
+            .agg(F.count("*").alias("line_count"), F.count(self._fault()).alias("rejected_count"))
+        )
+
     def _split(self, lines: DataFrame) -> DataFrame:
         # Filters cannot move below `inline`. Without it, Catalyst would copy the split and the
         # number patterns into every predicate and evaluate them several times per line.

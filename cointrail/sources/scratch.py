@@ -5,7 +5,7 @@ its true size, so that Spark broadcasts it only if it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -37,29 +37,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path whose contents go when the enclosing `scope`, or the application, ends."""
-    parent = _scope.get() or _application_folder(spark, shared_folder(spark))
-    return f"{parent.location}/{uuid4().hex}"
+    return _unused_path(_current_folder(spark))
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that a block used, for applications that run for a long time."""
-    folder = SharedPath(spark, new_folder(spark)).make_temporary_folder()
-    token = _scope.set(folder)
+def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch space that a block used when it ends.
+
+    The block is given a function `keep`, which materializes a result so that it outlives the block.
+    """
+    outer = _current_folder(spark)
+    inner = SharedPath(spark, _unused_path(outer)).make_temporary_folder()
+    token = _scope.set(inner)
     try:
-        yield
+        yield lambda rows: write_and_scan(rows, _unused_path(outer))
     finally:
         _scope.reset(token)
-        folder.remove()
+        inner.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return a scan of the written result."""
-    folder = new_folder(rows.sparkSession)
+def write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` to a new Parquet folder and return a scan of it."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, and return a scan of the written result."""
+    return write_and_scan(rows, new_folder(rows.sparkSession))
+
+
 def materialize_observing(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
     """Materialize `rows` and take one aggregate of them in the same pass."""
     observation = Observation()
@@ -84,6 +91,14 @@ def reads_little(rows: DataFrame) -> bool:
     return all(size <= SMALL_TABLE_BYTES for size in sizes)
 
 
+def _unused_path(parent: TemporaryFolder) -> str:
+    return f"{parent.location}/{uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return SharedPath(spark, f"{parent}/cointrail-{uuid4().hex}").make_temporary_folder()

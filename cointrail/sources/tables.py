@@ -34,7 +34,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a new Parquet table, in scratch space unless a folder is named, and read it back."""
-    spark = rows.sparkSession
-    folder = folder or scratch.new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return scratch.write_and_scan(rows, folder or scratch.new_folder(rows.sparkSession))

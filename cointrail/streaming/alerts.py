@@ -55,6 +55,7 @@ class SpendAlerts(StreamJob):
             .selectExpr("spending_tx", "prev_tx", "prev_n", "arrived_at AS spent_at")
             .dropna()
             .withWatermark("spent_at", DELIVERY_DISORDER)
+            .dropDuplicates()
         )
         # Spark adds intervals in the session's zone, where a day can be longer or shorter than
         # 24 hours. So the join allows a spare day, and the batch applies the exact limit.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cointrail.functions.amounts import total
 from cointrail.functions.dates import DAY_S
 from cointrail.ledger import ADDRESS, OUTPOINT, TX, Ledger
-from cointrail.operators import hops
+from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize_if_large
 from cointrail.sources.versioned import KeyedTable
 from cointrail.streaming.inbox import Inbox
@@ -48,8 +48,8 @@ class PaymentBursts(StreamJob):
         return {"bursts": self._each_batch(new_outputs, self._update, "update")}
 
     def _update(self, outputs: DataFrame, batch_id: int) -> None:
-        transactions = hops.step(self._transactions, outputs.select(*TX).distinct(), TX)
-        receipts = hops.step(outputs, Ledger.of(transactions).times, TX).selectExpr(
+        transactions = lookup(self._transactions, outputs.select(*TX).distinct(), TX)
+        receipts = lookup(outputs, Ledger.of(transactions).times, TX).selectExpr(
             "address",
             "epoch_s AS first_s",
             "epoch_s AS last_s",

@@ -8,6 +8,7 @@ from cointrail.functions.amounts import total
 from cointrail.ledger import ADDRESS, PREVOUT, TX, as_prevouts
 from cointrail.operators import hops
 from cointrail.scaling.ordering import top_ranked
+from cointrail.scaling.skew import lookup
 from cointrail.sources.tables import OUTPUTS
 from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
@@ -76,6 +77,6 @@ def _new_matches(weighted: DataFrame, rows: DataFrame, keys: list[str], batch_id
     def per_key(some: DataFrame) -> DataFrame:
         return some.groupBy(*keys).agg(F.sum("weight").alias("weight"))
 
-    return hops.step(rows, per_key(weighted.where(is_new)), keys).union(
-        hops.step(rows.where(is_new), per_key(weighted.where(~is_new)), keys)
+    return lookup(rows, per_key(weighted.where(is_new)), keys).union(
+        lookup(rows.where(is_new), per_key(weighted.where(~is_new)), keys)
     )

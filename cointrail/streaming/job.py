@@ -20,9 +20,6 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# No result waits for a watermark, so expired state can wait for the next batch with data.
-_COMMON_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoints and tables under `folder`, on shared storage.
@@ -52,7 +49,13 @@ class StreamJob(ABC):
         if inbox.text and self.needs_line_order:
             raise ValueError("this job needs numbered lines: deliver the text files as Parquet")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        settings = _COMMON_SETTINGS | (_LARGE_STATE_SETTINGS if self.has_large_state else {})
+        settings = {
+            # No result waits for a watermark, so expired state can wait for the next real batch.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # State partitions are never merged, and each costs time in every batch.
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            **(_LARGE_STATE_SETTINGS if self.has_large_state else {}),
+        }
         with default_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(

@@ -30,7 +30,9 @@ def replay(job: StreamJob, data_dir: str, deliveries: int, text: bool = False) -
     return job.result()
 
 
-def split_into_deliveries(tables: Mapping[str, DataFrame], count: int) -> list[dict[str, DataFrame]]:
+def split_into_deliveries(
+    tables: Mapping[str, DataFrame], count: int
+) -> list[dict[str, DataFrame]]:
     """Divide tables into consecutive periods of `arrived_at` or, if they have none, at random."""
     if not all("arrived_at" in rows.columns for rows in tables.values()):
         shares = [rows.randomSplit([1.0] * count, seed=0) for rows in tables.values()]

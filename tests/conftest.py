@@ -3,27 +3,26 @@ from pathlib import Path
 
 import pytest
 
-from cointrail import build_session
-from cointrail.operators import counterparties
-from cointrail.scaling import components, skew
-from cointrail.sources import scratch
 from tests.support.messy_ledger import messy_tables
+from tests.support.sessions import as_if_large, local_session
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            # Far from UTC, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
+
+
+@pytest.fixture
+def large_spark(spark):
+    """The session, set up to treat small tables as large and skewed."""
+    with as_if_large(spark):
+        yield spark
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -44,23 +43,3 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrink every size limit, so that small tables take the paths meant for skewed, large ones."""
-    monkeypatch.setattr(scratch, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 8)
-    monkeypatch.setattr(skew, "ROWS_PER_TILE_SIDE", 4)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
-    monkeypatch.setattr(counterparties, "MAX_LISTED_MATCHES", 100)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)

@@ -14,6 +14,7 @@ DAY_S = 86_400
 START_S = 1_262_304_000
 BUSY_ADDRESS = "{busy}"
 ODD_ADDRESSES = [None, None, "", "{é}", "{～}", "{\U0001f600}", "{a,b}", RANSOM_ADDRESS.lower()]
+CATEGORIES = ["exchange", "ransom", "personal", None]
 AMOUNTS = ["0", "0.00000001", "0.5", "0.5", "1", "1.995", "2", "2", "7.25", "-0.37"]
 ODD_TIMES = [None, 0, -5, START_S * 1000, START_S - 400 * DAY_S]
 ODD_NUMBERS = [
@@ -37,8 +38,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         tables[f"dump_{name}"] = _dump_lines(chance, f"dump_{name}", recent, times)
     tables["ledger_tx"] = [_spoiled(chance, row) for row in tables["ledger_tx"]]
     tables["address_tags"] = [
-        (tag_id, chance.choice(addresses), chance.choice(["exchange", "ransom", "personal", None]), None)
-        for tag_id in range(1, 60)
+        (tag_id, chance.choice(addresses), chance.choice(CATEGORIES), None) for tag_id in range(59)
     ]
     tables["watchlist"] = [
         (DONATION_ADDRESS, "donation", "quill"),
@@ -121,7 +121,7 @@ def _dump_lines(chance: random.Random, name: str, rows: list[tuple], times: dict
         line = ",".join(fields)
         if chance.random() < 0.08:
             header = DUMP_FORMATS[name].header
-            line = chance.choice(["", header, line[:12], f"{line},", f'"{line}"', f"﻿{line}"])
+            line = chance.choice(["", header, line[:12], f"{line},", f'"{line}"', f"\ufeff{line}"])
         day = times[row[0]] // DAY_S + chance.choice([-1, 1, 1, 1, 3, 4, 31, 200])
         lines.append((line_id * 3, _at(day * DAY_S), line))
     return lines

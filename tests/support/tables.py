@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from cointrail.plans.definitions import with_ledger_views
+
 _TIME = pa.timestamp("us", "UTC")
 _LINES = {"line_id": pa.int64(), "arrived_at": _TIME, "raw_line": pa.string()}
 _COLUMNS = {
@@ -62,6 +64,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def select(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the library's cleaned views."""
+    return rows_of(run_sql(data_dir, with_ledger_views(query)))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in an order that doesn't depend on floating-point noise."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,27 +1,71 @@
 """Every query that has a SQL definition returns exactly its rows, columns and types."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cointrail.plans.catalog import QUERIES
 from cointrail.plans.definitions import sql_definitions
+from tests.support.sessions import as_if_large, copy_of
 from tests.support.tables import assert_same_rows, run_sql
 
 DEFINITIONS = sql_definitions()
 
-pytestmark = pytest.mark.parametrize("name", sorted(DEFINITIONS))
 
+def run_selected_queries(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run a test class's queries several at a time, since each one alone leaves most cores idle."""
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        name: pool.submit(lambda query: query(copy_of(spark), data_dir).toArrow(), QUERIES[name])
+        for name in names
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_definition_belongs_to_a_query():
+    assert DEFINITIONS.keys() <= QUERIES.keys()
+
+
+@pytest.fixture(scope="class")
+def sample_results(request, spark, sample_dir):
+    yield from run_selected_queries(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def messy_results(request, spark, messy_dir):
+    with as_if_large(spark):
+        yield from run_selected_queries(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty_dir):
+    yield from run_selected_queries(request, spark, empty_dir)
+
+
+class TestSampleLedger:
+    @pytest.mark.parametrize("name", sorted(DEFINITIONS))
+    def test_matches_sql(self, sample_results, sample_dir, name):
+        expected = run_sql(sample_dir, DEFINITIONS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(sample_results[name].result(), expected)
 
-def test_on_sample_ledger(spark, sample_dir, name):
-    expected = run_sql(sample_dir, DEFINITIONS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
 
+class TestMessyLedgerWithHotKeysSplit:
+    @pytest.mark.parametrize("name", sorted(DEFINITIONS))
+    def test_matches_sql(self, messy_results, messy_dir, name):
+        expected = run_sql(messy_dir, DEFINITIONS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(messy_results[name].result(), expected)
 
-def test_on_messy_ledger_with_hot_keys_split(spark, messy_dir, as_if_large, name):
-    expected = run_sql(messy_dir, DEFINITIONS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, messy_dir), expected)
 
+class TestEmptyLedger:
+    @pytest.mark.parametrize("name", sorted(DEFINITIONS))
+    def test_matches_sql(self, empty_results, empty_dir, name):
+        assert_same_rows(empty_results[name].result(), run_sql(empty_dir, DEFINITIONS[name]))
 
-def test_on_empty_ledger(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, DEFINITIONS[name]))
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINITIONS.keys()))
+    def test_query_without_sql_gives_no_rows(self, empty_results, name):
+        assert empty_results[name].result().num_rows == 0
