@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cointrail import dump_jobs
 from cointrail.ledger import Ledger
+from cointrail.ledger_index import build_index
 from cointrail.operators import destinations, funders
 from cointrail.plans.catalog import QUERIES
 from cointrail.plans.targets import read_watchlist
@@ -108,6 +109,11 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
         print(*row, sep="\t")
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a data folder's cleaned and resolved ledger, which speeds up later queries."""
+    build_index(spark, options.data_dir)
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Number the lines of new dump files and add them to a streaming inbox."""
     Inbox(spark, options.inbox).deliver(_DUMPS[options.dump].name, read_lines(spark, options.paths))
@@ -185,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for writer in (counts, sources, onward, load, quarantine):
         writer.add_argument("--output-dir", required=True, help="results are never replaced")
+    command("index", _index).add_argument("--data-dir", required=True)
     _add_stream_jobs(command("stream", _stream))
     _add_queries(command("query", _query))
     return parser

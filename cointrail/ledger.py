@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cointrail.functions.amounts import total
 from cointrail.functions.dates import is_block_time
-from cointrail.scaling.skew import HotKeys
+from cointrail.scaling.skew import HotKeys, tiled_join
 from cointrail.sources.tables import read_table
 
 TX = ["tx_hash"]
@@ -103,6 +103,10 @@ class Ledger:
         """This ledger with some output rows left out or relabelled. It shares the measured skew."""
         return Ledger(lambda name: rows if name == "ledger_vout" else self._read(name), self.hot)
 
+    def pair_sides(self, input_side: DataFrame, output_side: DataFrame) -> DataFrame:
+        """Join distinct rows made from inputs with those made from outputs, by transaction."""
+        return tiled_join(input_side, output_side, TX, (self.hot.spenders, self.hot.creators))
+
     @cached_property
     def transaction_rows(self) -> DataFrame:
         """`(tx_hash, block_hash, epoch_s, in_count, out_count)` as stored."""
@@ -142,12 +146,12 @@ class Ledger:
     @cached_property
     def outputs(self) -> DataFrame:
         """Each output once, laid out for grouping and joining by transaction."""
-        return self.hot.creators.cluster(self.output_rows, TX).distinct()
+        return self.hot.creators.cluster(self.output_rows, TX).dropDuplicates(OUTPOINT)
 
     @cached_property
     def coins(self) -> DataFrame:
         """Each output once, laid out for joining by outpoint."""
-        return self.hot.creators.cluster(self.output_rows, OUTPOINT).distinct()
+        return self.hot.creators.cluster(self.output_rows, OUTPOINT).dropDuplicates(OUTPOINT)
 
     @cached_property
     def timed_outputs(self) -> DataFrame:

@@ -15,8 +15,7 @@ def count_mismatches(ledger: Ledger) -> DataFrame:
         "tx_hash", "in_count AS declared_in", "out_count AS declared_out", "true AS listed"
     )
     inputs = ledger.inputs.groupBy(*TX).agg(F.count("*").alias("found_in"))
-    outpoints = ledger.hot.creators.cluster(ledger.output_rows.select(*TX, "n"), TX).distinct()
-    outputs = outpoints.groupBy(*TX).agg(F.count("*").alias("found_out"))
+    outputs = ledger.outputs.groupBy(*TX).agg(F.count("*").alias("found_out"))
     problem = (
         F.when(F.isnull("listed"), "no_transaction_row")
         .when(F.expr("declared_in IS NULL OR declared_out IS NULL"), "undeclared")

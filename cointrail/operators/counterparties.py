@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, TX, Ledger
-from cointrail.scaling.skew import HotKeys, tiled_join
+from cointrail.scaling.skew import lookup, tiled_join
 from cointrail.sources.scratch import materialize
 
 
@@ -16,15 +16,12 @@ def counterparty_counts(ledger: Ledger) -> DataFrame:
     """
     senders = ledger.senders.select(*TX, "address").dropna()
     receivers = ledger.receivers.select(*TX, "address").dropna()
-    hot = ledger.hot
-    if hot.spenders.overloads_join_with(hot.creators):
+    if ledger.hot.spenders.overloads_join_with(ledger.hot.creators):
         senders, receivers = materialize(senders), materialize(receivers)
         funders = _count_beyond_widest(receivers, senders, "funder_count")
         destinations = _count_beyond_widest(senders, receivers, "destination_count")
         return funders.join(destinations, ADDRESS, "full").fillna(0)
-    pairs = tiled_join(
-        senders.toDF(*TX, "sender"), receivers.toDF(*TX, "receiver"), TX, hot.spenders, hot.creators
-    )
+    pairs = ledger.pair_sides(senders.toDF(*TX, "sender"), receivers.toDF(*TX, "receiver"))
     return (
         pairs.select("sender", "receiver")
         .distinct()
@@ -44,23 +41,16 @@ def _count_beyond_widest(members: DataFrame, partners: DataFrame, name: str) ->
     are listed, and they count unless the widest one has them too.
     """
     partners = partners.toDF(*TX, "partner")
-    hot_members, hot_partners = HotKeys.measure(members, TX), HotKeys.measure(partners, TX)
     widest = materialize(
-        hot_members.join(members, partners.groupBy(*TX).count(), TX)
+        lookup(members, partners.groupBy(*TX).count(), TX)
         .groupBy("address")
         .agg(F.max(F.struct("count", "tx_hash")).alias("widest"))
         .selectExpr("address", "widest.count", "widest.tx_hash AS widest_tx")
     )
-    others = (
-        HotKeys.measure(members, ADDRESS)
-        .join(members, widest.drop("count"), ADDRESS)
-        .where("tx_hash != widest_tx")
-    )
-    further = materialize(
-        tiled_join(others, partners, TX, hot_members, hot_partners).drop(*TX).distinct()
-    )
+    others = lookup(members, widest, ADDRESS).where("tx_hash != widest_tx").drop("count")
+    listed = materialize(tiled_join(others, partners, TX).drop(*TX).distinct())
     keys = ["widest_tx", "partner"]
-    further = HotKeys.measure(further, keys).join(further, partners.toDF(*keys), keys, "left_anti")
+    further = lookup(listed, partners.toDF(*keys), keys, "left_anti")
     return (
         further.selectExpr("address", "1L AS count")
         .union(widest.select("address", "count"))

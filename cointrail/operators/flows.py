@@ -11,7 +11,6 @@ from cointrail.functions import dates
 from cointrail.functions.amounts import ratio
 from cointrail.ledger import ADDRESS, OUTPOINT, TX, Ledger
 from cointrail.operators.tags import current_categories
-from cointrail.scaling.skew import tiled_join
 from cointrail.sources.scratch import materialize_if_large
 
 
@@ -19,7 +18,7 @@ def payment_pairs(ledger: Ledger) -> DataFrame:
     """Each `(from_address, to_address)` of different addresses that a transaction connects."""
     senders = ledger.senders.selectExpr("tx_hash", "address AS from_address").dropna()
     receivers = ledger.receivers.selectExpr("tx_hash", "address AS to_address").dropna()
-    pairs = tiled_join(senders, receivers, TX, ledger.hot.spenders, ledger.hot.creators)
+    pairs = ledger.pair_sides(senders, receivers)
     return pairs.where("from_address != to_address").drop(*TX).distinct()
 
 
@@ -58,7 +57,7 @@ def _sender_shares(ledger: Ledger) -> DataFrame:
 def _sum_flows(ledger: Ledger, shares: DataFrame, group: list[str]) -> DataFrame:
     receivers = ledger.receivers.dropna(subset="address").withColumnRenamed("address", "to_address")
     return (
-        tiled_join(shares, receivers, TX, ledger.hot.spenders, ledger.hot.creators)
+        ledger.pair_sides(shares, receivers)
         .groupBy(*group)
         .agg(F.expr("sum(share * credit_btc) AS flow_btc"), F.count("*").alias("tx_count"))
     )

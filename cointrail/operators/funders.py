@@ -89,7 +89,7 @@ def source_address_counts(ledger: Ledger, target: str) -> DataFrame:
         .agg(F.count("*").alias("output_count"))
     )
     return (
-        tiled_join(parents, paid_by_parents, ["prev_tx"], ledger.hot.parents, ledger.hot.creators)
+        tiled_join(parents, paid_by_parents, ["prev_tx"])
         .groupBy(*TX, "donation_btc", "address")
         .agg(F.expr("sum(path_count * output_count) AS combination_count"))
     )

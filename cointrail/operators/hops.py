@@ -46,8 +46,8 @@ def resolve(ledger: Ledger, inputs: DataFrame, keep_unresolved: bool = False) ->
     claims = inputs.where("prev_tx IS NOT NULL")
     sources = matching(as_prevouts(ledger.output_rows), claims, PREVOUT)
     if not keep_unresolved:
-        return ledger.hot.prevouts.join(claims, sources, PREVOUT)
-    resolved = ledger.hot.prevouts.join(claims, sources, PREVOUT, "left")
+        return lookup(claims, sources, PREVOUT)
+    resolved = lookup(claims, sources, PREVOUT, "left")
     return resolved.unionByName(inputs.where("prev_tx IS NULL"), allowMissingColumns=True)
 
 
@@ -73,7 +73,7 @@ def funding_inputs(ledger: Ledger, target: str) -> DataFrame:
     sources = inputs.selectExpr(
         *TX, *PREVOUT, "address AS source_address", "value_btc AS source_btc"
     )
-    return tiled_join(donations, sources, TX, ledger.hot.creators, ledger.hot.spenders)
+    return tiled_join(donations, sources, TX)
 
 
 def parent_outputs(ledger: Ledger, target: str) -> DataFrame:
@@ -85,7 +85,7 @@ def parent_outputs(ledger: Ledger, target: str) -> DataFrame:
     parents = materialize_if_large(inputs.select("tx_hash", "prev_tx").distinct())
     outputs = ledger.output_rows.toDF("prev_tx", "parent_n", "parent_btc", "parent_address")
     outputs = matching(outputs, parents, ["prev_tx"])
-    pairs = tiled_join(parents, outputs, ["prev_tx"], ledger.hot.parents, ledger.hot.creators)
+    pairs = tiled_join(parents, outputs, ["prev_tx"])
     return pairs.select("tx_hash", "prev_tx", "parent_n", "parent_address", "parent_btc")
 
 
@@ -105,5 +105,5 @@ def next_outputs(ledger: Ledger, target: str) -> DataFrame:
     spends = materialize_if_large(spending_inputs(ledger, target))
     outputs = ledger.output_rows.toDF("spending_tx", "next_n", "next_btc", "next_address")
     outputs = matching(outputs, spends, spender)
-    pairs = tiled_join(spends, outputs, spender, ledger.hot.spenders, ledger.hot.creators)
+    pairs = tiled_join(spends, outputs, spender)
     return pairs.select(*spends.columns, "next_n", "next_address", "next_btc")

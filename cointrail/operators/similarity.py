@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cointrail.ledger import ADDRESS, Ledger
 from cointrail.operators.flows import payment_pairs
 from cointrail.scaling.ordering import accumulate
-from cointrail.scaling.skew import HotKeys, tiled_join
+from cointrail.scaling.skew import HotKeys, lookup, tiled_join
 from cointrail.sources.scratch import materialize, materialize_if_large
 
 HASHES_PER_BAND = 3
@@ -40,16 +40,14 @@ def similar_funder_sets(
     profiles = materialize(_profiles(funding, threshold, min_funders))
     sets = profiles.groupBy("set_id", "size", "bands").agg(F.min("address").alias("address"))
     members = materialize_if_large(
-        HotKeys.measure(funding, ADDRESS)
-        .join(funding, sets.drop("bands"), ADDRESS)
-        .select("set_id", "size", "funder")
+        lookup(funding, sets.drop("bands"), ADDRESS).select("set_id", "size", "funder")
     )
     candidates = materialize(_candidates(members, sets.select("set_id", "bands"), threshold))
     identical = sets.selectExpr(
         "set_id", "set_id AS other_set", "size AS shared_count", "1D AS jaccard"
     )
     set_pairs = _verified(candidates, members, threshold).unionByName(identical)
-    return _address_pairs(materialize_if_large(set_pairs), profiles.select("set_id", "address"))
+    return _address_pairs(set_pairs, profiles.select("set_id", "address"))
 
 
 def _profiles(funding: DataFrame, threshold: Fraction, min_funders: int) -> DataFrame:
@@ -62,8 +60,7 @@ def _profiles(funding: DataFrame, threshold: Fraction, min_funders: int) -> Data
     sizes = funding.groupBy("address").agg(F.count("*").alias("size"))
     fingerprint = "bit_xor(xxhash64(1, funder)) || ':' || bit_xor(xxhash64(2, funder))"
     return (
-        HotKeys.measure(funding, ADDRESS)
-        .join(funding, sizes.where(F.col("size") >= min_funders), ADDRESS)
+        lookup(funding, sizes.where(F.col("size") >= min_funders), ADDRESS)
         .withColumn("token", F.xxhash64("funder"))
         .groupBy("address", "size")
         .agg(
@@ -93,9 +90,8 @@ def _candidates(members: DataFrame, bands: DataFrame, threshold: Fraction) -> Da
     # Of the smaller set, an even larger part must be shared.
     smaller = probes.where(_at_least(remaining, F.col("size"), 2 * threshold / (1 + threshold)))
     larger = probes.selectExpr("set_id AS other_set", "size AS other_size", *keys)
-    hot = HotKeys.measure(probes, keys)
     return (
-        tiled_join(smaller, larger, keys, hot, hot)
+        tiled_join(smaller, larger, keys)
         .where("size < other_size OR (size = other_size AND set_id < other_set)")
         .where(_at_least(F.col("size"), F.col("other_size"), threshold))
         .select("set_id", "size", "other_set", "other_size")
@@ -106,10 +102,9 @@ def _candidates(members: DataFrame, bands: DataFrame, threshold: Fraction) -> Da
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the shared funders of each candidate pair and keep the pairs that qualify."""
     members = members.select("set_id", "funder")
-    hot_candidates, hot_members = HotKeys.measure(candidates, _SET), HotKeys.measure(members, _SET)
     either = F.expr("size + other_size - shared_count")
     return (
-        tiled_join(candidates, members, _SET, hot_candidates, hot_members)
+        tiled_join(candidates, members, _SET)
         .join(members.toDF("other_set", "funder"), ["other_set", "funder"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_count"))
@@ -121,14 +116,9 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
 
 def _address_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Replace both sets of each pair with every address that has that set of funders."""
-    hot_owners = HotKeys.measure(owners, _SET)
-    halves = materialize_if_large(
-        tiled_join(set_pairs, owners, _SET, HotKeys.measure(set_pairs, _SET), hot_owners)
-    )
-    keys = ["other_set"]
-    others = owners.toDF("other_set", "other")
+    halves = tiled_join(set_pairs, owners, _SET)
     return (
-        tiled_join(halves, others, keys, HotKeys.measure(halves, keys), hot_owners)
+        tiled_join(halves, owners.toDF("other_set", "other"), ["other_set"])
         .where("set_id != other_set OR address < other")
         .selectExpr(
             "least(address, other) AS address_a",

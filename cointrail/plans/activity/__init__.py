@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import activity
 
 TIME_ZONES = ("UTC", "Europe/London", "America/Los_Angeles", "Asia/Kolkata")
@@ -14,25 +14,25 @@ def monthly_tx_counts_by_zone(
     spark: SparkSession, data_dir: str, time_zones: Sequence[str] = TIME_ZONES
 ) -> DataFrame:
     """Count stored rows per local month in several zones, since month boundaries differ."""
-    transactions = Ledger.read(spark, data_dir).transaction_rows
+    transactions = open_ledger(spark, data_dir).transaction_rows
     return activity.monthly_counts_by_zone(transactions, time_zones)
 
 
 def daily_tx_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a gap-free daily series of counts with moving average, running total and growth."""
-    return activity.daily_trend(Ledger.read(spark, data_dir))
+    return activity.daily_trend(open_ledger(spark, data_dir))
 
 
 def monthly_tx_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the mix of simple payments, sweeps and batch payouts changes, with subtotals."""
-    return activity.monthly_shapes(Ledger.read(spark, data_dir))
+    return activity.monthly_shapes(open_ledger(spark, data_dir))
 
 
 def monthly_value_moved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's output value into minted coins, change and value that moved."""
-    return activity.monthly_value_moved(Ledger.read(spark, data_dir))
+    return activity.monthly_value_moved(open_ledger(spark, data_dir))
 
 
 def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every block: time, transactions, value paid out and gap since the last."""
-    return activity.block_summary(Ledger.read(spark, data_dir))
+    return activity.block_summary(open_ledger(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import addresses
 from cointrail.sources.tables import write_table
 
@@ -11,29 +11,29 @@ def address_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every address's receipts, balance, period of use, funders and destinations."""
-    return write_table(addresses.profiles(Ledger.read(spark, data_dir)), output_dir)
+    return write_table(addresses.profiles(open_ledger(spark, data_dir)), output_dir)
 
 
 def address_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every address a statement: each transaction's credit, debit and running balance."""
-    return addresses.statements(Ledger.read(spark, data_dir))
+    return addresses.statements(open_ledger(spark, data_dir))
 
 
 def monthly_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the receiving, sending and newly seen addresses of each month."""
-    return addresses.monthly_active(Ledger.read(spark, data_dir))
+    return addresses.monthly_active(open_ledger(spark, data_dir))
 
 
 def address_reuse_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of the addresses first paid in a month are paid again in later ones."""
-    return addresses.reuse_cohorts(Ledger.read(spark, data_dir))
+    return addresses.reuse_cohorts(open_ledger(spark, data_dir))
 
 
 def monthly_top_receivers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the addresses that received most in each month, with their place the month before."""
-    return addresses.monthly_top_receivers(Ledger.read(spark, data_dir), k)
+    return addresses.monthly_top_receivers(open_ledger(spark, data_dir), k)
 
 
 def balance_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly unspent coins are spread, by percentile of addresses."""
-    return addresses.balance_concentration(Ledger.read(spark, data_dir))
+    return addresses.balance_concentration(open_ledger(spark, data_dir))

@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import audit
 
 
 def reconcile_declared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find incomplete transactions by checking declared counts against the stored rows."""
-    return audit.count_mismatches(Ledger.read(spark, data_dir))
+    return audit.count_mismatches(open_ledger(spark, data_dir))
 
 
 def invalid_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find inputs that name no known output, spend one twice, or are dated before it."""
-    return audit.invalid_spends(Ledger.read(spark, data_dir))
+    return audit.invalid_spends(open_ledger(spark, data_dir))
 
 
 def transaction_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each transaction's fee, and say where the ledger can't tell."""
-    return audit.fees(Ledger.read(spark, data_dir))
+    return audit.fees(open_ledger(spark, data_dir))
 
 
 def monthly_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the fees of each month, and show for how many transactions they are known."""
-    return audit.monthly_fees(Ledger.read(spark, data_dir))
+    return audit.monthly_fees(open_ledger(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import coins
 from cointrail.sources.scratch import new_folder
 from cointrail.sources.tables import write_table
@@ -13,7 +13,7 @@ def resolve_prevouts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every input with the amount and address of the output that it spends."""
-    inputs = coins.resolved_inputs(Ledger.read(spark, data_dir))
+    inputs = coins.resolved_inputs(open_ledger(spark, data_dir))
     return write_table(inputs.withColumnRenamed("tx_hash", "spending_tx"), output_dir)
 
 
@@ -24,7 +24,7 @@ def output_lifetimes(
 
     Given a `month` such as `2013-04`, only that month of the table in `output_dir` is rebuilt.
     """
-    lifetimes = coins.lifetimes(Ledger.read(spark, data_dir))
+    lifetimes = coins.lifetimes(open_ledger(spark, data_dir))
     folder = output_dir or new_folder(spark)
     table = PartitionedTable(spark, folder, lifetimes.schema, "month_label")
     table.replace(lifetimes, only=[month] if month else None)
@@ -33,14 +33,14 @@ def output_lifetimes(
 
 def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every output that nothing has spent: the coins that forward traces drop."""
-    return coins.unspent(Ledger.read(spark, data_dir))
+    return coins.unspent(open_ledger(spark, data_dir))
 
 
 def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each day's spending by how long the coins had rested, to tell old money from churn."""
-    return coins.coin_days_destroyed(Ledger.read(spark, data_dir))
+    return coins.coin_days_destroyed(open_ledger(spark, data_dir))
 
 
 def unspent_age_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the unspent coins at every month's end and split them by age."""
-    return coins.unspent_age_by_month(Ledger.read(spark, data_dir))
+    return coins.unspent_age_by_month(open_ledger(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import similarity, sketches
 from cointrail.sources.tables import write_table
 
@@ -11,27 +11,27 @@ def approx_receiving_addresses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the addresses paid per month, per year and overall, from stored monthly sketches."""
-    monthly = sketches.monthly_address_sketches(Ledger.read(spark, data_dir))
+    monthly = sketches.monthly_address_sketches(open_ledger(spark, data_dir))
     return sketches.addresses_by_period(write_table(monthly, output_dir))
 
 
 def approx_downstream_reach(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
     """Estimate for every transaction how many addresses a forward trace would reach."""
-    return sketches.downstream_reach(Ledger.read(spark, data_dir), depth)
+    return sketches.downstream_reach(open_ledger(spark, data_dir), depth)
 
 
 def approx_output_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme payment sizes for each month."""
-    return sketches.monthly_value_quantiles(Ledger.read(spark, data_dir))
+    return sketches.monthly_value_quantiles(open_ledger(spark, data_dir))
 
 
 def approx_busiest_addresses(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """Find the addresses that take a noticeable share of all outputs, as candidates to watch."""
-    return sketches.busiest_addresses(Ledger.read(spark, data_dir).output_rows, one_in)
+    return sketches.busiest_addresses(open_ledger(spark, data_dir).output_rows, one_in)
 
 
 def approx_similar_funder_sets(
     spark: SparkSession, data_dir: str, min_jaccard: float = 0.8, min_funders: int = 5
 ) -> DataFrame:
     """Find pairs of addresses that are funded by nearly the same addresses."""
-    return similarity.similar_funder_sets(Ledger.read(spark, data_dir), min_jaccard, min_funders)
+    return similarity.similar_funder_sets(open_ledger(spark, data_dir), min_jaccard, min_funders)

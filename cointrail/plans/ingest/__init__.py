@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cointrail import dump_jobs
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import merges
 from cointrail.sources.dumps import (
     DUMP_FORMATS,
@@ -60,14 +60,14 @@ def upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the transaction dump into the history, keeping each one's latest block and time."""
-    table = merges.transaction_table(output_dir or new_folder(spark), Ledger.read(spark, data_dir))
+    table = merges.transaction_table(output_dir or new_folder(spark), open_ledger(spark, data_dir))
     table.merge(_parsed(spark, data_dir, TRANSACTION_DUMP))
     return table.read()
 
 
 def upsert_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the output dump into the history by outpoint, taking corrections and late rows."""
-    table = merges.output_table(output_dir or new_folder(spark), Ledger.read(spark, data_dir))
+    table = merges.output_table(output_dir or new_folder(spark), open_ledger(spark, data_dir))
     table.merge(_parsed(spark, data_dir, OUTPUT_DUMP))
     return table.read()
 
@@ -76,7 +76,7 @@ def append_new_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the dump's inputs to the history without adding any that are already there."""
-    table = merges.InputTable(output_dir or new_folder(spark), Ledger.read(spark, data_dir))
+    table = merges.InputTable(output_dir or new_folder(spark), open_ledger(spark, data_dir))
     table.merge(_parsed(spark, data_dir, INPUT_DUMP))
     return table.read()
 
@@ -85,7 +85,7 @@ def refresh_unspent_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored unspent outputs up to date, adding new coins and deleting spent ones."""
-    table = merges.UnspentTable(output_dir or new_folder(spark), Ledger.read(spark, data_dir))
+    table = merges.UnspentTable(output_dir or new_folder(spark), open_ledger(spark, data_dir))
     table.merge(_parsed(spark, data_dir, OUTPUT_DUMP), _parsed(spark, data_dir, INPUT_DUMP))
     return table.read()
 
@@ -94,7 +94,7 @@ def refresh_monthly_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored monthly counts from the dump without counting a resent hash twice."""
-    table = merges.MonthlyCountTable(output_dir or new_folder(spark), Ledger.read(spark, data_dir))
+    table = merges.MonthlyCountTable(output_dir or new_folder(spark), open_ledger(spark, data_dir))
     table.merge(_parsed(spark, data_dir, TRANSACTION_DUMP))
     return table.read()
 

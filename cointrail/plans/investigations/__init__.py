@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import campaigns, destinations, funders, hops
 from cointrail.plans.targets import DONATION_ADDRESS, RANSOM_ADDRESS
 
@@ -11,42 +11,42 @@ def donation_receipts(
     spark: SparkSession, data_dir: str, target: str = DONATION_ADDRESS
 ) -> DataFrame:
     """List every output that pays the target, the starting point of each trace."""
-    return hops.receipts(Ledger.read(spark, data_dir), target)
+    return hops.receipts(open_ledger(spark, data_dir), target)
 
 
 def donation_funding_inputs(
     spark: SparkSession, data_dir: str, target: str = DONATION_ADDRESS
 ) -> DataFrame:
     """List the evidence behind the donor ranking: each donation with each of its inputs."""
-    return hops.funding_inputs(Ledger.read(spark, data_dir), target)
+    return hops.funding_inputs(open_ledger(spark, data_dir), target)
 
 
 def donation_parent_outputs(
     spark: SparkSession, data_dir: str, target: str = DONATION_ADDRESS
 ) -> DataFrame:
     """List the evidence behind the source lists: each donation with its parents' outputs."""
-    return hops.parent_outputs(Ledger.read(spark, data_dir), target)
+    return hops.parent_outputs(open_ledger(spark, data_dir), target)
 
 
 def donors_pro_rata(
     spark: SparkSession, data_dir: str, target: str = DONATION_ADDRESS
 ) -> DataFrame:
     """Attribute donations to funders in proportion to their inputs, counting no coin twice."""
-    return funders.pro_rata(Ledger.read(spark, data_dir), target)
+    return funders.pro_rata(open_ledger(spark, data_dir), target)
 
 
 def ransom_spending_inputs(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS
 ) -> DataFrame:
     """List each spent output of the target with the transaction that spent it."""
-    return hops.spending_inputs(Ledger.read(spark, data_dir), target)
+    return hops.spending_inputs(open_ledger(spark, data_dir), target)
 
 
 def ransom_next_outputs(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS
 ) -> DataFrame:
     """List the evidence behind the onward flow: each spent output with each output that follows."""
-    pairs = hops.next_outputs(Ledger.read(spark, data_dir), target)
+    pairs = hops.next_outputs(open_ledger(spark, data_dir), target)
     return pairs.withColumnRenamed("value_btc", "ransom_btc")
 
 
@@ -54,7 +54,7 @@ def destinations_pro_rata(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS
 ) -> DataFrame:
     """Attribute the target's spending to its destinations in proportion to what each received."""
-    totals = destinations.pro_rata(Ledger.read(spark, data_dir), target)
+    totals = destinations.pro_rata(open_ledger(spark, data_dir), target)
     return totals.withColumnRenamed("traced_btc", "ransom_btc")
 
 
@@ -62,11 +62,11 @@ def ransom_payment_sizes(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS, k: int = 3
 ) -> DataFrame:
     """Find the ransom demanded over time from the amounts most often paid in each month."""
-    return campaigns.payment_sizes(Ledger.read(spark, data_dir), target, k)
+    return campaigns.payment_sizes(open_ledger(spark, data_dir), target, k)
 
 
 def ransom_lookalike_addresses(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS
 ) -> DataFrame:
     """Find addresses that may belong to a campaign, being paid its usual amounts while it ran."""
-    return campaigns.lookalike_addresses(Ledger.read(spark, data_dir), target)
+    return campaigns.lookalike_addresses(open_ledger(spark, data_dir), target)

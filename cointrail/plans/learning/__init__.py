@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.models import classifiers, features, forecast, outliers, segments
 from cointrail.operators.activity import daily_counts
 from cointrail.sources.scratch import materialize, materialize_counting, new_folder
@@ -44,7 +44,7 @@ def segment_addresses(
 ) -> DataFrame:
     """Group all addresses into segments of similar use, without labels."""
     model_dir = f"{output_dir or new_folder(spark)}/model"
-    usage, row_count = materialize_counting(segments.address_usage(Ledger.read(spark, data_dir)))
+    usage, row_count = materialize_counting(segments.address_usage(open_ledger(spark, data_dir)))
     if not row_count:
         return usage.withColumn("segment_no", F.lit(0))
     segments.fit(usage, segment_count).save(model_dir)
@@ -55,7 +55,7 @@ def forecast_daily_tx_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon_days: int = 28
 ) -> DataFrame:
     """Forecast daily transaction counts from trend and weekly rhythm, tested on the last weeks."""
-    series = daily_counts(Ledger.read(spark, data_dir))
+    series = daily_counts(open_ledger(spark, data_dir))
     days = materialize(forecast.forecast_daily_counts(series, horizon_days))
     _report(forecast.held_out_error(days), output_dir or new_folder(spark))
     return days
@@ -65,14 +65,14 @@ def score_unusual_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn what is normal in amounts, fees, width and coin age, and rank the unusual."""
-    measures = materialize(features.transaction_measures(Ledger.read(spark, data_dir)))
+    measures = materialize(features.transaction_measures(open_ledger(spark, data_dir)))
     model = write_table(outliers.fit(measures), f"{output_dir or new_folder(spark)}/model")
     return outliers.score(measures, model)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = read_table(spark, data_dir, "address_tags")
-    return classifiers.labelled_examples(Ledger.read(spark, data_dir), tags)
+    return classifiers.labelled_examples(open_ledger(spark, data_dir), tags)
 
 
 def _report(evaluation: DataFrame, folder: str) -> None:

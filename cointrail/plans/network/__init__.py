@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import flows, network, wallets
 from cointrail.plans.targets import DONATION_ADDRESS, read_watchlist
 from cointrail.sources.tables import read_table, write_table
@@ -12,18 +12,18 @@ def address_flow_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the graph of who paid whom, with value attributed in proportion to inputs."""
-    return write_table(flows.flow_edges(Ledger.read(spark, data_dir)), output_dir)
+    return write_table(flows.flow_edges(open_ledger(spark, data_dir)), output_dir)
 
 
 def monthly_category_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the value that moves between kinds of address each month, such as ransom to exchange."""
     tags = read_table(spark, data_dir, "address_tags")
-    return flows.monthly_category_flows(Ledger.read(spark, data_dir), tags)
+    return flows.monthly_category_flows(open_ledger(spark, data_dir), tags)
 
 
 def address_wallets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every address's wallet, taking addresses that are spent together to have one owner."""
-    return write_table(wallets.address_wallets(Ledger.read(spark, data_dir)), output_dir)
+    return write_table(wallets.address_wallets(open_ledger(spark, data_dir)), output_dir)
 
 
 def top_donor_wallets(
@@ -35,7 +35,7 @@ def top_donor_wallets(
 ) -> DataFrame:
     """Rank the largest donors by wallet instead of by address, counting every donation once."""
     owners = _wallet_table(spark, data_dir, wallet_dir)
-    return wallets.top_funding_wallets(Ledger.read(spark, data_dir), owners, target, k)
+    return wallets.top_funding_wallets(open_ledger(spark, data_dir), owners, target, k)
 
 
 def ransom_wallet_revenue(
@@ -44,7 +44,7 @@ def ransom_wallet_revenue(
     """Estimate each ransom operator's whole revenue by widening known addresses to wallets."""
     owners = _wallet_table(spark, data_dir, wallet_dir)
     known = read_watchlist(spark, data_dir, category)
-    return wallets.revenue(Ledger.read(spark, data_dir), owners, known)
+    return wallets.revenue(open_ledger(spark, data_dir), owners, known)
 
 
 def wallet_flow_edges(
@@ -52,17 +52,17 @@ def wallet_flow_edges(
 ) -> DataFrame:
     """Show who paid whom by wallet, which leaves out an owner's transfers to themselves."""
     owners = _wallet_table(spark, data_dir, wallet_dir)
-    return wallets.flow_edges(Ledger.read(spark, data_dir), owners)
+    return wallets.flow_edges(open_ledger(spark, data_dir), owners)
 
 
 def address_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Score every address by its importance in the payment graph, to find the hubs."""
-    return network.pagerank(Ledger.read(spark, data_dir), iterations)
+    return network.pagerank(open_ledger(spark, data_dir), iterations)
 
 
 def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the payment graph into communities of addresses that trade mostly among themselves."""
-    return network.communities(Ledger.read(spark, data_dir))
+    return network.communities(open_ledger(spark, data_dir))
 
 
 def _wallet_table(spark: SparkSession, data_dir: str, wallet_dir: str | None) -> DataFrame:

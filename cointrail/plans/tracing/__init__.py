@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import mixing, patterns, taint, tracing
 from cointrail.operators.tags import current_categories
 from cointrail.plans.targets import DONATION_ADDRESS, RANSOM_ADDRESS, read_watchlist
@@ -13,21 +13,21 @@ def trace_forward_hops(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS, depth: int = 6
 ) -> DataFrame:
     """List every address that the target's coins may have reached within `depth` transactions."""
-    return tracing.forward(Ledger.read(spark, data_dir), target, depth)
+    return tracing.forward(open_ledger(spark, data_dir), target, depth)
 
 
 def trace_backward_hops(
     spark: SparkSession, data_dir: str, target: str = DONATION_ADDRESS, depth: int = 6
 ) -> DataFrame:
     """List every address that the target's coins may have come from within `depth` transactions."""
-    return tracing.backward(Ledger.read(spark, data_dir), target, depth)
+    return tracing.backward(open_ledger(spark, data_dir), target, depth)
 
 
 def ransom_taint_pro_rata(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS, depth: int = 10
 ) -> DataFrame:
     """Estimate the ransom money that each address received and holds, diluted in proportion."""
-    return taint.pro_rata(Ledger.read(spark, data_dir), target, depth)
+    return taint.pro_rata(open_ledger(spark, data_dir), target, depth)
 
 
 def ransom_taint_by_category(
@@ -42,7 +42,7 @@ def ransom_taint_fifo(
     spark: SparkSession, data_dir: str, target: str = RANSOM_ADDRESS, depth: int = 6
 ) -> DataFrame:
     """Follow ransom money unit by unit, first in, first out, so that it stays undiluted."""
-    return taint.first_in_first_out(Ledger.read(spark, data_dir), target, depth)
+    return taint.first_in_first_out(open_ledger(spark, data_dir), target, depth)
 
 
 def ransom_paths_to_exchanges(spark: SparkSession, data_dir: str, depth: int = 8) -> DataFrame:
@@ -50,25 +50,25 @@ def ransom_paths_to_exchanges(spark: SparkSession, data_dir: str, depth: int = 8
     targets = read_watchlist(spark, data_dir, "ransom")
     categories = current_categories(read_table(spark, data_dir, "address_tags"))
     exchanges = categories.where("category = 'exchange'")
-    paths = tracing.shortest_paths(Ledger.read(spark, data_dir), targets, exchanges, depth)
+    paths = tracing.shortest_paths(open_ledger(spark, data_dir), targets, exchanges, depth)
     return paths.withColumnRenamed("address", "exchange_address")
 
 
 def likely_change_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the outputs that probably return change, which gross totals count as payments."""
-    return patterns.likely_change_outputs(Ledger.read(spark, data_dir))
+    return patterns.likely_change_outputs(open_ledger(spark, data_dir))
 
 
 def peel_chains(spark: SparkSession, data_dir: str, min_steps: int = 3) -> DataFrame:
     """Find chains in which a large coin sheds a small payment at every step, a way to launder."""
-    return patterns.peel_chains(Ledger.read(spark, data_dir), min_steps)
+    return patterns.peel_chains(open_ledger(spark, data_dir), min_steps)
 
 
 def mixing_transactions(spark: SparkSession, data_dir: str, min_parties: int = 3) -> DataFrame:
     """Flag transactions that pool coins into equal outputs, which makes traces unreliable."""
-    return mixing.mixing_transactions(Ledger.read(spark, data_dir), min_parties)
+    return mixing.mixing_transactions(open_ledger(spark, data_dir), min_parties)
 
 
 def link_mixed_inputs_to_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which inputs funded which outputs inside mixes, so that traces can continue."""
-    return mixing.link_inputs_to_outputs(Ledger.read(spark, data_dir))
+    return mixing.link_inputs_to_outputs(open_ledger(spark, data_dir))

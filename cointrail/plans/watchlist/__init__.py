@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import Ledger
+from cointrail.ledger_index import open_ledger
 from cointrail.operators import campaigns, destinations, funders, watched
 from cointrail.plans.targets import read_watchlist
 from cointrail.sources.tables import read_table
@@ -10,38 +10,38 @@ from cointrail.sources.tables import read_table
 
 def watchlist_monthly_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow what each watched address received, month by month and in total so far."""
-    return watched.monthly_receipts(Ledger.read(spark, data_dir), read_watchlist(spark, data_dir))
+    return watched.monthly_receipts(open_ledger(spark, data_dir), read_watchlist(spark, data_dir))
 
 
 def watchlist_top_donors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the largest funders of every watched address, by both donor measures."""
     targets = read_watchlist(spark, data_dir)
-    return funders.top_funders_of_each(Ledger.read(spark, data_dir), targets, k)
+    return funders.top_funders_of_each(open_ledger(spark, data_dir), targets, k)
 
 
 def watchlist_onward_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every watched address one hop forward, however busy it is."""
     targets = read_watchlist(spark, data_dir)
-    return destinations.destinations_of_each(Ledger.read(spark, data_dir), targets)
+    return destinations.destinations_of_each(open_ledger(spark, data_dir), targets)
 
 
 def watchlist_trace_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each watched address's receipts the one-hop traces can account for."""
-    return watched.trace_coverage(Ledger.read(spark, data_dir), read_watchlist(spark, data_dir))
+    return watched.trace_coverage(open_ledger(spark, data_dir), read_watchlist(spark, data_dir))
 
 
 def watchlist_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each watched address holds coins before moving them on."""
-    return watched.holding_times(Ledger.read(spark, data_dir), read_watchlist(spark, data_dir))
+    return watched.holding_times(open_ledger(spark, data_dir), read_watchlist(spark, data_dir))
 
 
 def watchlist_shared_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find watched addresses that have funders or destinations in common."""
-    return watched.shared_parties(Ledger.read(spark, data_dir), read_watchlist(spark, data_dir))
+    return watched.shared_parties(open_ledger(spark, data_dir), read_watchlist(spark, data_dir))
 
 
 def ransom_impact_in_usd(spark: SparkSession, data_dir: str, category: str = "ransom") -> DataFrame:
     """Value each ransom case's receipts in dollars at the price of their time."""
     cases = read_watchlist(spark, data_dir, category)
     rates = read_table(spark, data_dir, "usd_rates")
-    return campaigns.receipts_in_usd(Ledger.read(spark, data_dir), cases, rates)
+    return campaigns.receipts_in_usd(open_ledger(spark, data_dir), cases, rates)

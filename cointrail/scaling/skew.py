@@ -139,17 +139,21 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_hot: HotKeys, right_hot: HotKeys
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    bounds: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """An inner many-to-many join of distinct rows that cuts each wide key into tiles.
 
     A key with 100,000 rows a side becomes 100 x 100 tiles of about a million matches each, and
-    the tiles spread over the cluster. The hot keys may be those of the tables behind each side.
+    the tiles spread over the cluster. Both sides are materialized and measured, unless `bounds`,
+    the hot keys of the tables behind them, show that no key is wide on both.
     """
-    if left_hot.overloads_join_with(right_hot):
-        # Tiles copy rows, so here the sides' own sizes are worth a pass over them.
-        left, right = scratch.materialize(left), scratch.materialize(right)
-        left_hot, right_hot = HotKeys.measure(left, keys), HotKeys.measure(right, keys)
+    if bounds is None or bounds[0].overloads_join_with(bounds[1]):
+        left, right = scratch.materialize_if_large(left), scratch.materialize_if_large(right)
+        bounds = HotKeys.measure(left, keys), HotKeys.measure(right, keys)
+    left_hot, right_hot = bounds
     if not (left_hot or right_hot or left_hot.overloads_join_with(right_hot)):
         return left.join(right, list(keys))
     left, right = _cut(left, right, _TILE[0], left_hot.slices(keys, ROWS_PER_TILE_SIDE))

@@ -79,9 +79,9 @@ class DumpFormat(ABC):
         )
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        # Filters cannot move below `inline`. Without it, Catalyst would copy the split and the
-        # number patterns into every predicate and evaluate them several times per line.
-        fields = lines.withColumn("fields", F.split("raw_line", ","))
+        # Filters cannot move below a generator. Without these two, each of one row, Catalyst would
+        # copy the split and the number patterns into every predicate and repeat them per line.
+        fields = lines.withColumn("fields", F.explode(F.array(F.split("raw_line", ","))))
         return fields.select("*", F.inline(F.array(F.struct(*self._required_numbers()))))
 
     @abstractmethod

@@ -29,6 +29,17 @@ class SharedPath:
         names = (child.getPath().getName() for child in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def qualified(self) -> str:
+        """This path in full, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def read_last_child(self) -> str | None:
+        """The text of the file whose name sorts last in this folder, if there is any."""
+        names = self.child_names()
+        if not names:
+            return None
+        return SharedPath(self._spark, f"{self._location}/{names[-1]}").read_text()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -81,7 +81,7 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Materialize `rows` unless computing them again is cheaper than writing them."""
-    return rows if reads_little(rows) else materialize(rows)
+    return rows if reads_little(rows) or _is_plain_scan(rows) else materialize(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -91,6 +91,14 @@ def reads_little(rows: DataFrame) -> bool:
     return all(size <= SMALL_TABLE_BYTES for size in sizes)
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` is a mere projection of stored files."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _unused_path(parent: TemporaryFolder) -> str:
     return f"{parent.location}/{uuid4().hex}"
 

@@ -57,11 +57,8 @@ class VersionedTable:
         return [self._data_path(name) for name in names if name not in used]
 
     def _manifest(self) -> Manifest:
-        names = SharedPath(self.spark, f"{self.folder}/versions").child_names()
-        if not names:
-            return Manifest()
-        text = SharedPath(self.spark, f"{self.folder}/versions/{names[-1]}").read_text()
-        return Manifest(**json.loads(text))
+        text = SharedPath(self.spark, f"{self.folder}/versions").read_last_child()
+        return Manifest(**json.loads(text)) if text else Manifest()
 
     def _commit(self, previous: Manifest, batch_id: int | None = None, **changed) -> None:
         if batch_id is not None:

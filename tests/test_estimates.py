@@ -57,7 +57,8 @@ def test_quantiles_are_real_amounts_near_their_rank(setting):
     for month, count, *quantiles in rows:
         assert count == len(amounts[month])
         for fraction, value in zip((0.1, 0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(amounts[month], value) + 1, bisect_right(amounts[month], value)
+            first = bisect_left(amounts[month], value) + 1
+            last = bisect_right(amounts[month], value)
             slack = 0.001 * count + 1
             assert first <= last
             assert first - slack <= fraction * count <= last + slack

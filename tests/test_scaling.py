@@ -66,7 +66,7 @@ def test_salted_join_spreads_the_hot_key(large_spark):
 
 def test_tiled_join_spreads_a_wide_key_and_loses_no_match(large_spark):
     left, right = skewed_rows(large_spark, 60), skewed_rows(large_spark, 40).toDF("key", "other")
-    pairs = tiled_join(left, right, KEY, HotKeys.measure(left, KEY), HotKeys.measure(right, KEY))
+    pairs = tiled_join(left, right, KEY)
     assert rows_of(pairs) == rows_of(left.join(right, KEY))
     assert largest_task_share(pairs) < 0.5
 
