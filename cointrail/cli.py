@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from cointrail import dump_jobs
 from cointrail.ledger import Ledger
-from cointrail.ledger_index import build_index
-from cointrail.operators import destinations, funders
+from cointrail.ledger_index import build_index, open_ledger
+from cointrail.operators import destinations, funders, merges
 from cointrail.plans.catalog import QUERIES
 from cointrail.plans.targets import read_watchlist
 from cointrail.session import build_session
@@ -30,6 +30,13 @@ from cointrail.streaming.outputs import OutputLoader
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 _DUMPS = dict(zip(("transactions", "outputs", "inputs"), DUMP_FORMATS.values()))
+_MERGED_TABLES = {
+    "transactions": (merges.transaction_table, ["transactions"]),
+    "outputs": (merges.output_table, ["outputs"]),
+    "inputs": (merges.InputTable, ["inputs"]),
+    "unspent": (merges.UnspentTable, ["outputs", "inputs"]),
+    "monthly-counts": (merges.MonthlyCountTable, ["transactions"]),
+}
 _STREAM_JOBS = {
     "monthly-counts": MonthlyCounts,
     "sliding-counts": SlidingCounts,
@@ -109,6 +116,13 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
         print(*row, sep="\t")
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge new dump files into a table, which starts from a data folder's history."""
+    open_table, dump_names = _MERGED_TABLES[options.table]
+    lines = [_DUMPS[name].parse(read_lines(spark, getattr(options, name))) for name in dump_names]
+    open_table(options.output_dir, open_ledger(spark, options.data_dir)).merge(*lines)
+
+
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store a data folder's cleaned and resolved ledger, which speeds up later queries."""
     build_index(spark, options.data_dir)
@@ -192,11 +206,22 @@ def _parser() -> argparse.ArgumentParser:
     for writer in (counts, sources, onward, load, quarantine):
         writer.add_argument("--output-dir", required=True, help="results are never replaced")
     command("index", _index).add_argument("--data-dir", required=True)
+    _add_merged_tables(command("merge", _merge))
     _add_stream_jobs(command("stream", _stream))
     _add_queries(command("query", _query))
     return parser
 
 
+def _add_merged_tables(parser: argparse.ArgumentParser) -> None:
+    tables = parser.add_subparsers(dest="table", required=True, metavar="table")
+    for name, (open_table, dump_names) in _MERGED_TABLES.items():
+        table = tables.add_parser(name, help=_summary(open_table))
+        table.add_argument("--data-dir", required=True, help="holds the history")
+        table.add_argument("--output-dir", required=True, help="holds the table between runs")
+        for dump_name in dump_names:
+            table.add_argument(f"--{dump_name}", nargs="+", required=True, help="dump files")
+
+
 def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job_type in _STREAM_JOBS.items():

@@ -5,7 +5,7 @@ equals its `(prev_tx, prev_n)`. In every view `tx_hash` is the transaction that
 so for an input it is the transaction that spends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +30,11 @@ def as_prevouts(outputs: DataFrame) -> DataFrame:
 
 
 class LedgerSkew:
-    """The busiest values of each join key, measured when a join first needs them."""
+    """The busiest values of each join key. Those not `known` are measured on first use."""
 
-    def __init__(self, read: TableReader):
+    def __init__(self, read: TableReader, known: Mapping[str, HotKeys] | None = None):
         self._read = read
+        vars(self).update(known or {})
 
     @cached_property
     def creators(self) -> HotKeys:
@@ -115,7 +116,9 @@ class Ledger:
     @cached_property
     def output_rows(self) -> DataFrame:
         """`(tx_hash, n, value_btc, address)` as stored."""
-        return self._read("ledger_vout").select(*OUTPOINT, "value_btc", "address")
+        # Joins would add this filter anyway; with it, their shuffle can be shared by other uses.
+        rows = self._read("ledger_vout").where("tx_hash IS NOT NULL AND n IS NOT NULL")
+        return rows.select(*OUTPOINT, "value_btc", "address")
 
     @cached_property
     def input_rows(self) -> DataFrame:

@@ -9,14 +9,15 @@ import json
 import logging
 import time
 from dataclasses import asdict, dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cointrail.ledger import TX, Ledger
+from cointrail.ledger import TX, Ledger, LedgerSkew
 from cointrail.scaling.skew import HotKeys
 from cointrail.sources.files import SharedPath
-from cointrail.sources.tables import table_path
+from cointrail.sources.tables import read_table, table_path
 
 _log = logging.getLogger(__name__)
 
@@ -36,22 +37,28 @@ class _Build:
     hot_keys: dict[str, list[tuple[int, int]]]
 
 
+class _IndexedLedger(Ledger):
+    """A ledger whose costly views are stored tables. The other views build on them as usual."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, build: _Build):
+        read = partial(read_table, spark, data_dir)
+        known = {key: HotKeys(dict(counts)) for key, counts in build.hot_keys.items()}
+        super().__init__(read, LedgerSkew(read, known))
+        stored = partial(_stored_view, spark, data_dir, build)
+        self.transactions = stored("transactions")
+        self.times = self.transactions.select(*TX, "epoch_s").dropna()
+        self.outputs = self.coins = stored("outputs")
+        self.inputs = stored("inputs")
+        self.spends = stored("spends")
+
+
 def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """The ledger of a data folder, through its index if that is up to date."""
-    ledger = Ledger.read(spark, data_dir)
-    build = _latest_build(spark, data_dir)
-    if build is None:
-        return ledger
-    if build.source_stamp != _source_stamp(spark, data_dir):
+    if build := _latest_build(spark, data_dir):
+        if build.source_stamp == _source_stamp(spark, data_dir):
+            return _IndexedLedger(spark, data_dir, build)
         _log.warning("ignoring the index of %s, since the ledger has changed", data_dir)
-        return ledger
-    for view in _VIEWS:
-        setattr(ledger, view, _stored_view(spark, data_dir, build, view))
-    for key in _JOIN_KEYS:
-        setattr(ledger.hot, key, HotKeys(dict(build.hot_keys[key])))
-    ledger.coins = ledger.outputs
-    ledger.times = ledger.transactions.select(*TX, "epoch_s").dropna()
-    return ledger
+    return Ledger.read(spark, data_dir)
 
 
 def build_index(spark: SparkSession, data_dir: str) -> None:

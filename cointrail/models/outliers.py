@@ -52,20 +52,27 @@ def score(measures: DataFrame, model: DataFrame) -> DataFrame:
     rarest = model.agg(F.max("surprise")).scalar()
     surprise = F.when(F.isnull("bin"), 0.0).otherwise(F.coalesce("surprise", rarest))
     # A measure has under 200 doubling bins, which bounds the model whatever the data's size.
-    scored = (
+    surprises = (
         measures.select("*", F.inline(_cells()))
         .join(F.broadcast(model), _CELL, "left")
         .withColumn("surprise", surprise)
         .groupBy(*measures.columns)
-        .agg(
-            F.round(F.sum("surprise"), 6).alias("score"),
-            F.expr("max(struct(surprise, histogram)).histogram AS main_reason"),
-        )
+        .agg(F.array(*map(_surprise_in, HISTOGRAMS)).alias("parts"))
+    )
+    scored = surprises.selectExpr(
+        *measures.columns,
+        "round(aggregate(parts.surprise, 0D, (sum, part) -> sum + part), 6) AS score",
+        "array_max(parts).histogram AS main_reason",
     )
     ranked = accumulate(scored, [], [F.desc("score"), *TX], sums={"ahead": F.lit(1)})
     return ranked.selectExpr("ahead + 1 AS rank", *TX, "score", "main_reason", *BIN_UNITS)
 
 
+def _surprise_in(histogram: str) -> Column:
+    surprise = F.max(F.when(F.col("histogram") == histogram, F.col("surprise")))
+    return F.struct(surprise.alias("surprise"), F.lit(histogram).alias("histogram"))
+
+
 def _cells() -> Column:
     return F.array(
         *(

@@ -30,9 +30,16 @@ def receipts(ledger: Ledger, targets: Targets) -> DataFrame:
     return outputs_to(ledger.output_rows, targets).distinct()
 
 
+def with_times(ledger: Ledger, rows: DataFrame) -> DataFrame:
+    """The rows of timed transactions with their `epoch_s`, without timing all the others."""
+    rows = materialize_if_large(rows)
+    listings = lookup(ledger.transaction_rows, rows.select(*TX).distinct(), TX)
+    return lookup(rows, Ledger.of(transactions=listings).times, TX)
+
+
 def timed_receipts(ledger: Ledger, targets: Targets) -> DataFrame:
     """The `receipts` of timed transactions, with their `epoch_s`."""
-    return ledger.with_outputs(outputs_to(ledger.output_rows, targets)).timed_outputs
+    return with_times(ledger, receipts(ledger, targets))
 
 
 def matching(table: DataFrame, traced: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,14 +10,14 @@ from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger
 from cointrail.operators import hops
 from cointrail.scaling.ordering import accumulate
 from cointrail.scaling.skew import lookup
-from cointrail.sources.scratch import materialize
+from cointrail.sources.scratch import materialize, materialize_if_large
 
 _INPUT = [*TX, *PREVOUT]
 
 
 def mixing_transactions(ledger: Ledger, min_parties: int = 3) -> DataFrame:
     """Transactions with enough senders, and as many addresses paid one `denomination_btc`."""
-    denominations = (
+    denominations = materialize_if_large(
         ledger.outputs.groupBy(*TX, "value_btc")
         .agg(F.count_distinct("address").alias("receivers"), F.count("*").alias("outputs"))
         .groupBy(*TX)
@@ -27,8 +27,13 @@ def mixing_transactions(ledger: Ledger, min_parties: int = 3) -> DataFrame:
         )
         .where(F.col("commonest.receivers") >= min_parties)
     )
-    senders = ledger.senders.groupBy(*TX).agg(F.count("address").alias("sender_count"))
-    return denominations.join(senders.where(F.col("sender_count") >= min_parties), TX).selectExpr(
+    senders = (
+        hops.spends_by(ledger, denominations)
+        .groupBy(*TX)
+        .agg(F.count_distinct("address").alias("sender_count"))
+        .where(F.col("sender_count") >= min_parties)
+    )
+    return denominations.join(senders, TX).selectExpr(
         "tx_hash",
         "sender_count",
         "commonest.value_btc AS denomination_btc",

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.ledger import ADDRESS, Ledger
-from cointrail.operators.flows import payment_pairs
+from cointrail.ledger import Ledger
+from cointrail.operators.flows import by_party, payment_pairs
 from cointrail.operators.wallets import name_groups
 from cointrail.scaling.communities import find_communities
 from cointrail.scaling.skew import HotKeys, PinnedRows
 from cointrail.sources import scratch
 
+_NODE = ["node"]
+
 
 def pagerank(ledger: Ledger, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """`(address, score)`; the scores add up to 1.
@@ -17,35 +19,45 @@ def pagerank(ledger: Ledger, iterations: int = 10, damping: float = 0.85) -> Dat
     A score is `floor + damping * inflow`. The floor is the same for all addresses: it spreads
     whatever didn't flow along an edge. So an iteration stores only the inflows and their sum.
     """
-    addresses, address_count = scratch.materialize_counting(ledger.addresses)
-    inflows = addresses.withColumn("inflow", F.lit(0.0)).limit(0)
-    if not address_count:
-        return inflows.toDF("address", "score")
-    pairs = scratch.materialize_if_large(payment_pairs(ledger).toDF("address", "to_address"))
-    degrees = pairs.groupBy("address").agg(F.count("*").alias("degree"))
-    floor = 1 / address_count
-
-    def score(floor: float) -> Column:
-        return F.coalesce("inflow", F.lit(0.0)) * damping + floor
-
-    edges = HotKeys.measure(pairs, ADDRESS).join(pairs, degrees, ADDRESS)
-    with scratch.scope(edges.sparkSession) as keep, PinnedRows(edges, ADDRESS) as edges:
-        for _ in range(iterations):
-            inflows, flowed = scratch.materialize_observing(
-                edges.join(inflows, "left")
-                .groupBy(F.col("to_address").alias("address"))
-                .agg(F.sum(score(floor) / F.col("degree")).alias("inflow")),
-                F.sum("inflow"),
-            )
-            floor = (1 - damping * (flowed or 0.0)) / address_count
-        scores = addresses.join(inflows, ADDRESS, "left").withColumn("score", score(floor))
-        return keep(scores.drop("inflow"))
+    numbered = ledger.addresses.withColumn("node", F.monotonically_increasing_id())
+    with scratch.scope(numbered.sparkSession) as keep:
+        nodes, node_count = scratch.materialize_counting(numbered)
+        inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
+        floor = 1 / max(node_count, 1)
+
+        def score(floor: float) -> Column:
+            return F.coalesce("inflow", F.lit(0.0)) * damping + floor
+
+        with PinnedRows(_numbered_edges(ledger, nodes), _NODE) as edges:
+            for _ in range(iterations if node_count else 0):
+                inflows, flowed = scratch.materialize_observing(
+                    edges.join(inflows, "left")
+                    .groupBy(F.col("next_node").alias("node"))
+                    .agg(F.sum(score(floor) / F.col("degree")).alias("inflow")),
+                    F.sum("inflow"),
+                )
+                floor = (1 - damping * (flowed or 0.0)) / node_count
+        scores = nodes.join(inflows, _NODE, "left")
+        return keep(scores.select("address", score(floor).alias("score")))
 
 
 def communities(ledger: Ledger) -> DataFrame:
     """`(address, community_id, community_size)`: circles that trade mostly among themselves.
 
-    A community takes the name of its least address; an address without payments is its own.
+    A community takes the name of its least address; an address without payments is its own. The
+    search runs on 64-bit hashes of the addresses, which shuffle far faster and break ties the same
+    way in every run. Should two addresses share a hash, they merely share a community.
     """
-    members = find_communities(payment_pairs(ledger).toDF("a", "b"))
-    return name_groups(ledger, members, "community")
+    node = F.when(F.isnotnull("address"), F.xxhash64("address"))
+    hashed = ledger.with_outputs(ledger.output_rows.withColumn("address", node))
+    labels = find_communities(payment_pairs(hashed).toDF("a", "b"))
+    members = ledger.addresses.withColumn("node", node).join(labels, _NODE).drop("node")
+    return name_groups(ledger, scratch.materialize_if_large(members), "community")
+
+
+def _numbered_edges(ledger: Ledger, nodes: DataFrame) -> DataFrame:
+    """`(node, next_node, degree)`. Numbers are a fraction of the size of addresses to shuffle."""
+    pairs = payment_pairs(by_party(ledger, nodes.toDF("address", "party")))
+    pairs = scratch.materialize_if_large(pairs.toDF("node", "next_node"))
+    degrees = pairs.groupBy("node").agg(F.count("*").alias("degree"))
+    return HotKeys.measure(pairs, _NODE).join(pairs, degrees, _NODE)

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
-from cointrail.scaling.skew import PinnedRows, lookup
-from cointrail.scaling.traversal import least_hops, repeat, require_depth
-from cointrail.sources.scratch import materialize, materialize_if_large, scope
+from cointrail.scaling.skew import lookup
+from cointrail.scaling.traversal import breadth_first
+from cointrail.sources.scratch import materialize_if_large
 
 
 def forward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """The addresses paid by transactions up to `depth` hops after the target's coins."""
     seeds = hops.spends_of(ledger, hops.receipts(ledger, target)).selectExpr("tx_hash AS node")
-    reached = least_hops(seeds, ledger.links.toDF("node", "next_node"), depth)
+    reached = breadth_first(seeds, ledger.links.toDF("node", "next_node"), depth)
     outputs = ledger.hot.creators.join(ledger.output_rows, reached.toDF("tx_hash", "hop"), TX)
     return _by_address(outputs, "received_btc")
 
@@ -21,7 +21,7 @@ def forward(ledger: Ledger, target: str, depth: int) -> DataFrame:
 def backward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """The addresses whose outputs were spent up to `depth` hops before the target was paid."""
     seeds = hops.outputs_to(ledger.output_rows, target).selectExpr("tx_hash AS node")
-    reached = least_hops(seeds, ledger.links.toDF("next_node", "node"), depth)
+    reached = breadth_first(seeds, ledger.links.toDF("next_node", "node"), depth)
     spent = (
         ledger.hot.spenders.join(ledger.input_rows, reached.toDF("tx_hash", "hop"), TX)
         .groupBy(*PREVOUT)
@@ -38,30 +38,16 @@ def shortest_paths(
     Coins that reach one of the `exits`, such as an exchange, are not followed further. Of several
     shortest chains the first in hash order is kept.
     """
-    require_depth(depth)
     exits = exits.select("address").distinct().withColumn("is_exit", F.lit(True))
     outputs = materialize_if_large(
         ledger.hot.addresses.join(ledger.output_rows, exits, ADDRESS, "left")
     )
-    start = materialize(
-        hops.spends_of(ledger, hops.receipts(ledger, targets))
-        .selectExpr("address AS target", "tx_hash")
-        .distinct()
-        .withColumn("route", F.expr("struct(1 AS hops, array(tx_hash) AS tx_path)"))
+    seeds = hops.spends_of(ledger, hops.receipts(ledger, targets))
+    seeds = seeds.selectExpr("address AS target", "tx_hash AS node")
+    links = ledger.with_outputs(outputs.where("is_exit IS NULL")).links.toDF("node", "next_node")
+    routes = breadth_first(seeds, links, depth, with_paths=True).selectExpr(
+        "target", "node AS tx_hash", "struct(hop AS hops, path AS tx_path) AS route"
     )
-    longer = "struct(route.hops + 1 AS hops, array_append(route.tx_path, tx_hash) AS tx_path)"
-    passable = ledger.with_outputs(outputs.where("is_exit IS NULL"))
-    with scope(start.sparkSession) as keep, PinnedRows(passable.links, ["prev_tx"]) as links:
-
-        def extend(routes: DataFrame) -> DataFrame:
-            onward = links.join(routes.withColumnRenamed("tx_hash", "prev_tx"))
-            return (
-                start.union(onward.selectExpr("target", "tx_hash", longer))
-                .groupBy("target", *TX)
-                .agg(F.min("route").alias("route"))
-            )
-
-        routes = keep(repeat(extend, start, depth - 1))
     return (
         ledger.hot.creators.join(outputs.where("is_exit"), routes, TX)
         .groupBy("target", "address")

@@ -41,12 +41,12 @@ def trace_coverage(ledger: Ledger, targets: DataFrame) -> DataFrame:
     funded = _flagged(hops.spends_by(ledger, receipts), "backward")
     paying = _flagged(hops.matching(ledger.output_rows.select(*TX), spends, TX), "pays")
     spent = (
-        ledger.hot.spenders.join(spends, paying, TX, "left")
+        lookup(spends, paying, TX, "left")
         .groupBy(*PREVOUT)
         .agg(F.count("pays") > 0)
         .toDF(*OUTPOINT, "forward")
     )
-    traced = ledger.hot.creators.join(receipts, funded, TX, "left").join(spent, OUTPOINT, "left")
+    traced = lookup(receipts, funded, TX, "left").join(spent, OUTPOINT, "left")
     coverage = traced.groupBy("address").agg(
         F.count("*").alias("receipt_count"),
         total("value_btc").alias("received_btc"),
@@ -63,7 +63,7 @@ def holding_times(ledger: Ledger, targets: DataFrame) -> DataFrame:
     receipts = hops.timed_receipts(ledger, targets)
     spends = hops.spends_of(ledger, receipts.withColumnRenamed("epoch_s", "created_s"))
     histogram = materialize(
-        ledger.hot.spenders.join(spends, ledger.times, TX)
+        hops.with_times(ledger, spends)
         .groupBy(F.col("address").alias("target"), *PREVOUT)
         .agg(F.expr("greatest(min(epoch_s - created_s), 0) AS held_s"))
         .groupBy("target", "held_s")

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from cointrail.scaling.contraction import compose, contract
 from cointrail.scaling.skew import HotKeys
-from cointrail.sources.scratch import materialize, materialize_observing, scope
+from cointrail.sources.scratch import (
+    materialize,
+    materialize_if_large,
+    materialize_observing,
+    scope,
+)
 
 SWEEPS_PER_LEVEL = 2
 
@@ -46,7 +51,7 @@ def _moved_nodes(graph: DataFrame, whole_weight: int) -> DataFrame:
     """`(node, label)` after one level's sweeps, starting with each node on its own."""
     hot = HotKeys.measure(graph, ["a"])
     degrees = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = degrees.selectExpr("node", "degree", "node AS label", "degree AS volume")
+    members = materialize_if_large(degrees).selectExpr("*", "node AS label", "degree AS volume")
     for _ in range(SWEEPS_PER_LEVEL):
         moved = materialize(_sweep(graph, members, whole_weight, hot))
         hot_labels = HotKeys.measure(moved, ["label"])

@@ -57,8 +57,7 @@ def accumulate(
     carried = F.col("_carried")
     results = {name: local[name] + F.coalesce(carried[name], F.lit(0)) for name in sums}
     results |= {name: F.greatest(local[name], carried[name]) for name in maxima}
-    # There is one carry row per slice, however large the data.
-    carries = F.broadcast(_carries(sliced, group, sums, maxima))
+    carries = _carries(sliced, group, sums, maxima)
     return sliced.join(carries, keys, "left").withColumns(results).drop(_SLICE, "_carried")
 
 
@@ -78,7 +77,7 @@ def _carries(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column],
 ) -> DataFrame:
-    """What each slice inherits. Only a slice's last group can continue in the next slice."""
+    """One row per slice with what it inherits. Only a slice's last group can run on."""
     last_groups = (
         sliced.groupBy(_SLICE, *group)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.scaling.skew import PinnedRows
-from cointrail.sources.scratch import materialize, scope
+from cointrail.sources.scratch import materialize, materialize_counting, scope
 
 # Bounds both the size of a plan and the work that a lost executor can undo.
 STEPS_PER_CHECKPOINT = 5
@@ -30,17 +30,32 @@ def require_depth(depth: int) -> None:
         raise ValueError(f"depth must be at least 1, not {depth}")
 
 
-def least_hops(seeds: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """`(node, hop)` for all nodes within `depth` hops, the `seeds` being at hop 1.
+def breadth_first(
+    seeds: DataFrame, links: DataFrame, depth: int, with_paths: bool = False
+) -> DataFrame:
+    """The least `hop` of every `node` within `depth` hops, the `seeds` being at hop 1.
 
-    `seeds` has a column `node`, and `links` leads from `node` to `next_node`.
+    `links` leads from `node` to `next_node`. Any further columns of `seeds` name separate
+    searches, which advance together. `with_paths` adds the shortest `path` that sorts first.
     """
     require_depth(depth)
-    start = materialize(seeds.select("node").distinct().withColumn("hop", F.lit(1)))
+    keys = seeds.columns
+    frontier = seeds.distinct()
+    if with_paths:
+        frontier = frontier.withColumn("path", F.array("node"))
     with scope(links.sparkSession) as keep, PinnedRows(links, ["node"]) as pinned:
-
-        def extend(reached: DataFrame) -> DataFrame:
-            onward = pinned.join(reached).selectExpr("next_node AS node", "hop + 1 AS hop")
-            return start.union(onward).groupBy("node").agg(F.min("hop").alias("hop"))
-
-        return keep(repeat(extend, start, depth - 1))
+        reached = frontier = materialize(frontier.withColumn("hop", F.lit(1)))
+        for hop in range(2, depth + 1):
+            onward = pinned.join(frontier).withColumn("node", F.col("next_node"))
+            if with_paths:
+                path = F.min(F.array_append("path", F.col("node")))
+                onward = onward.groupBy(*keys).agg(path.alias("path"))
+            else:
+                onward = onward.select(*keys).distinct()
+            frontier, size = materialize_counting(
+                onward.join(reached, keys, "left_anti").withColumn("hop", F.lit(hop))
+            )
+            if not size:
+                break
+            reached = reached.unionByName(frontier)
+        return keep(reached)

@@ -32,6 +32,9 @@ class Manifest:
     parts: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
     batch_id: int = -1
+    schema: str = ""
+    key: list[str] = field(default_factory=list)
+    partition_column: str | None = None
 
     def includes(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.batch_id
@@ -40,6 +43,9 @@ class Manifest:
 class VersionedTable:
     """What all stored tables share: a declared schema, data folders and manifests."""
 
+    key: Sequence[str] = ()
+    column: str | None = None
+
     def __init__(self, spark: SparkSession, folder: str, schema: str | StructType):
         self.spark = spark
         self.folder = folder
@@ -57,13 +63,19 @@ class VersionedTable:
         return [self._data_path(name) for name in names if name not in used]
 
     def _manifest(self) -> Manifest:
-        text = SharedPath(self.spark, f"{self.folder}/versions").read_last_child()
-        return Manifest(**json.loads(text)) if text else Manifest()
+        return _latest_manifest(self.spark, self.folder)
 
     def _commit(self, previous: Manifest, batch_id: int | None = None, **changed) -> None:
         if batch_id is not None:
             changed["batch_id"] = batch_id
-        manifest = replace(previous, version=previous.version + 1, **changed)
+        manifest = replace(
+            previous,
+            version=previous.version + 1,
+            schema=self.schema.toDDL(),
+            key=list(self.key),
+            partition_column=self.column,
+            **changed,
+        )
         path = SharedPath(self.spark, f"{self.folder}/versions/{manifest.version:010d}.json")
         path.publish_text(json.dumps(asdict(manifest)))
 
@@ -206,5 +218,22 @@ class PartitionedTable(VersionedTable):
         self._commit(manifest, parts=kept + [f"{name}/{partition}" for partition in written])
 
 
+def read_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of any table that one of the classes above keeps in `folder`."""
+    manifest = _latest_manifest(spark, folder)
+    if not manifest.version:
+        raise FileNotFoundError(f"{folder} holds no versioned table")
+    if manifest.key:
+        return KeyedTable(spark, folder, manifest.schema, manifest.key).read()
+    if manifest.partition_column:
+        return PartitionedTable(spark, folder, manifest.schema, manifest.partition_column).read()
+    return PlainTable(spark, folder, manifest.schema).read()
+
+
+def _latest_manifest(spark: SparkSession, folder: str) -> Manifest:
+    text = SharedPath(spark, f"{folder}/versions").read_last_child()
+    return Manifest(**json.loads(text)) if text else Manifest()
+
+
 def _top_folder(part: str) -> str:
     return part.partition("/")[0]

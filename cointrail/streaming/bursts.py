@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cointrail.functions.amounts import total
 from cointrail.functions.dates import DAY_S
-from cointrail.ledger import ADDRESS, OUTPOINT, TX, Ledger
-from cointrail.scaling.skew import lookup
+from cointrail.ledger import ADDRESS, OUTPOINT, Ledger
+from cointrail.operators import hops
 from cointrail.sources.scratch import materialize_if_large
 from cointrail.sources.versioned import KeyedTable
 from cointrail.streaming.inbox import Inbox
@@ -36,7 +36,7 @@ class PaymentBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, transactions: DataFrame):
         super().__init__(spark, folder)
-        self._transactions = transactions
+        self._ledger = Ledger.of(transactions=transactions)
         self._runs = KeyedTable(spark, f"{folder}/bursts", _BURSTS, _BURST)
 
     def result(self) -> DataFrame:
@@ -48,8 +48,7 @@ class PaymentBursts(StreamJob):
         return {"bursts": self._each_batch(new_outputs, self._update, "update")}
 
     def _update(self, outputs: DataFrame, batch_id: int) -> None:
-        transactions = lookup(self._transactions, outputs.select(*TX).distinct(), TX)
-        receipts = lookup(outputs, Ledger.of(transactions).times, TX).selectExpr(
+        receipts = hops.with_times(self._ledger, outputs).selectExpr(
             "address",
             "epoch_s AS first_s",
             "epoch_s AS last_s",

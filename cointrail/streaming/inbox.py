@@ -38,7 +38,9 @@ class Inbox:
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table's subfolder as new files."""
         if self._holds_text(table):
-            rows.select("raw_line").write.mode("append").text(f"{self.folder}/{table}")
+            # A stray line break would turn one damaged line into two that might look sound.
+            line = F.regexp_replace("raw_line", r"[\r\n]", "\N{REPLACEMENT CHARACTER}")
+            rows.select(line).write.mode("append").text(f"{self.folder}/{table}")
         else:
             rows.write.mode("append").parquet(f"{self.folder}/{table}")
 

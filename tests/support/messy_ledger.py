@@ -19,7 +19,7 @@ AMOUNTS = ["0", "0.00000001", "0.5", "0.5", "1", "1.995", "2", "2", "7.25", "-0.
 ODD_TIMES = [None, 0, -5, START_S * 1000, START_S - 400 * DAY_S]
 ODD_NUMBERS = [
     *("", " ", "x", "1.0", "1_2", "NaN", "Infinity", "\t1", "١", "2147483648", "1e9"),
-    *(" 1 ", "+1", "01", "-1", "1e-05", ".5", "5.", "0.000000005", "253402300799"),
+    *(" 1 ", "+1", "01", "-1", "1e-05", ".5", "5.", "0.000000005", "253402300799", "7\r"),
 ]
 
 

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from cointrail import read_versioned
 from cointrail.cli import main
 from cointrail.plans.definitions import sql_definitions
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 # Made up for the test, damaged lines included. {D} takes donations and {R} takes ransoms.
 TRANSACTIONS = """\
@@ -188,6 +189,15 @@ def test_quarantine_counts_every_dropped_line(run):
     ]
 
 
+def test_text_files_merge_into_a_stored_table(spark, run, tmp_path):
+    history = [("old", 1, 0, "{R}"), ("r2", 7, 0, "{R}")]
+    data_dir = write_tables(tmp_path / "data", ledger_vout=history)
+    files = "--outputs @outputs.csv --inputs @inputs.csv.gz"
+    run(f"merge unspent {files} --data-dir {data_dir} --output-dir @coins")
+    held = read_versioned(spark, f"{tmp_path}/coins/unspent").where("address = '{R}'")
+    assert_same_rows(held.select("tx_hash", "n"), [("old", 0), ("r3", 0), ("s2", 1)])
+
+
 def test_delivered_files_reach_a_streaming_job(run):
     run("deliver transactions @transactions.csv --inbox @inbox")
     shown = run("stream monthly-counts --inbox @inbox --output-dir @job")

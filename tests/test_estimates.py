@@ -64,11 +64,12 @@ def test_quantiles_are_real_amounts_near_their_rank(setting):
             assert first - slack <= fraction * count <= last + slack
 
 
-def test_busiest_addresses_among_more_than_the_sketch_tracks(spark, large_sample_dir):
+def test_busiest_addresses_are_all_found(setting):
+    spark, data_dir = setting
     query = "SELECT address, count(*) FROM ledger_vout WHERE address IS NOT NULL GROUP BY address"
-    counts = dict(select(large_sample_dir, query))
+    counts = dict(select(data_dir, query))
     thousandth = sum(counts.values()) / 1000
-    found = dict(rows_of(estimates.approx_busiest_addresses(spark, large_sample_dir)))
+    found = dict(rows_of(estimates.approx_busiest_addresses(spark, data_dir)))
     assert found.keys() >= {address for address in counts if counts[address] >= 2 * thousandth}
     for address, estimate in found.items():
         assert counts[address] >= thousandth

@@ -1,6 +1,7 @@
 """The learned jobs, judged on held-out rows or on structure planted in the data."""
 
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import mean
 
 import numpy as np
@@ -55,6 +56,29 @@ def test_ransom_addresses_outscore_the_others(examples, tmp_path):
     assert_same_rows(classifiers.held_out_ranking(scores, "ransom"), expected)
 
 
+def test_planted_behaviour_is_learned_and_the_model_and_its_quality_are_saved(spark, tmp_path):
+    # Made up: ransom addresses take 2 coins and miners 50. Overridden and empty tags mislead.
+    outputs, tags, categories = [("orphan", 0, 0, None)], [(0, "{never paid}", "ransom", None)], {}
+    for number in range(1, 121):
+        address, category = f"{{a{number}}}", "mining" if number % 3 else "ransom"
+        categories[address] = category
+        outputs += [(f"t{number}", 2 if category == "ransom" else 50, 0, address)] * 2
+        if number <= 100:
+            reports = enumerate(["exchange", category, None])
+            tags += [(1000 * age + number, address, reported, None) for age, reported in reports]
+    data_dir = write_tables(tmp_path / "data", ledger_vout=outputs, address_tags=tags)
+
+    predictions = learning.classify_addresses(spark, data_dir, f"{tmp_path}/classes")
+    assert dict(rows_of(predictions.select("address", "predicted_category"))) == categories
+    splits = rows_of(predictions.groupBy("data_split").count())
+    assert splits == [("test", 20), ("train", 80), ("unlabelled", 20)]
+    recall = spark.read.parquet(f"{tmp_path}/classes/evaluation")
+    assert rows_of(recall) == [("mining", 14, 1.0), ("ransom", 6, 1.0)]
+
+    learning.score_ransom_addresses(spark, data_dir, f"{tmp_path}/ransom")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/ransom/evaluation")) == [(6, 14, 1.0)]
+
+
 def test_training_on_a_single_category(spark, messy_dir, tmp_path):
     tags = read_table(spark, messy_dir, "address_tags").where("category = 'exchange'")
     examples = classifiers.labelled_examples(Ledger.read(spark, messy_dir), tags)
@@ -83,6 +107,16 @@ def test_segments_are_tight_and_their_saved_model_places_addresses(spark, sample
     assert rows_of(segments.assign(busy.drop("segment_no"), model)) == rows_of(busy)
 
 
+def test_fewer_distinct_points_than_segments(spark, tmp_path):
+    # Made up: nothing is spent, so one measure is constant, and a negative sum counts as 0.
+    paid = [(5, "{A}"), (5, "{B}"), (0, "{C}"), (-3, ""), (1, None)]
+    outputs = [("t", value, n, address) for n, (value, address) in enumerate(paid)]
+    segmented = learning.segment_addresses(spark, write_tables(tmp_path, ledger_vout=outputs * 2))
+    segment = dict(rows_of(segmented.select("address", "segment_no")))
+    assert len(segment) == 4
+    assert segment["{A}"] == segment["{B}"] != segment["{C}"] == segment[""]
+
+
 def growing_series(spark, days: int, held_out_factor: int = 1):
     count = f"(200 + id) * if(id % 7 < 2, 1, 2) * if(id >= {days - 28}, {held_out_factor}, 1)"
     return spark.range(days).selectExpr("int(15000 + id) AS day", f"{count} AS tx_count")
@@ -132,6 +166,20 @@ def test_planted_oddities_rank_as_most_unusual(spark, tmp_path):
     assert reasons["costly"].startswith("fee")
 
 
+def test_communities_are_the_circles_that_pay_each_other(spark, tmp_path):
+    # Made up: two circles, one payment between them, and payments that link nobody.
+    payments = [pair for circle in ("abcde", "vwxyz") for pair in permutations(circle, 2)]
+    payments += [("e", "v"), ("self", "self"), ("a", None), (None, "z"), (None, "alone")]
+    outputs, inputs = [], []
+    for number, (sender, receiver) in enumerate(payments):
+        outputs += [(f"fund{number}", 1, 0, sender), (f"pay{number}", 1, 0, receiver)]
+        inputs += [(f"pay{number}", f"fund{number}", 0), (f"fund{number}", None, None)]
+    data_dir = write_tables(tmp_path, ledger_vout=outputs * 2, ledger_vin=inputs * 2)
+    expected = [(member, circle[0], 5) for circle in ("abcde", "vwxyz") for member in circle]
+    expected += [("alone", "alone", 1), ("self", "self", 1)]
+    assert_same_rows(network.address_communities(spark, data_dir), expected)
+
+
 def test_communities_keep_most_payments_inside(spark, sample_dir):
     rows = rows_of(network.address_communities(spark, sample_dir))
     community = {address: name for address, name, _ in rows}

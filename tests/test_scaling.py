@@ -11,7 +11,7 @@ from cointrail.scaling.communities import find_communities
 from cointrail.scaling.components import connected_components
 from cointrail.scaling.ordering import accumulate, top_per_group
 from cointrail.scaling.skew import HotKeys, PinnedRows, lookup, tiled_join
-from cointrail.scaling.traversal import least_hops
+from cointrail.scaling.traversal import breadth_first
 from tests.support.plans import plan_of
 from tests.support.tables import rows_of
 
@@ -96,13 +96,13 @@ def test_components_of_a_long_path_a_hub_and_a_loop(any_spark):
     assert groups_of(connected_components(edge_table(any_spark, edges))) == expected
 
 
-def test_least_hops_stops_at_the_depth_and_in_cycles(spark):
+def test_search_stops_at_the_depth_and_in_cycles(spark):
     links = edge_table(spark, [tuple(link) for link in ("ab", "bc", "ca", "ac", "cd", "de")])
     seeds = spark.sql("SELECT 'a' AS node")
-    reached = least_hops(seeds, links.toDF("node", "next_node"), depth=3)
+    reached = breadth_first(seeds, links.toDF("node", "next_node"), depth=3)
     assert rows_of(reached) == [("a", 1), ("b", 2), ("c", 2), ("d", 3)]
     with pytest.raises(ValueError, match="depth"):
-        least_hops(seeds, links, depth=0)
+        breadth_first(seeds, links, depth=0)
 
 
 def test_communities_recover_a_ring_of_cliques(any_spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cointrail.plans.coins import output_lifetimes
 from cointrail.sources import scratch, versioned
 from cointrail.sources.files import SharedPath
-from cointrail.sources.versioned import KeyedTable, PlainTable
+from cointrail.sources.versioned import KeyedTable, PlainTable, read_versioned
 from tests.support.tables import rows_of, write_tables
 
 SCHEMA = "name string, amount int"
@@ -68,7 +68,7 @@ def test_a_repeated_batch_is_skipped(spark, tmp_path):
     assert rows_of(table.read()) == []
     for batch_id in (0, 0, 1):
         table.append(values(spark, f"('a', {batch_id})"), batch_id)
-    assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+    assert rows_of(read_versioned(spark, str(tmp_path))) == [("a", 0), ("a", 1)]
 
 
 def test_a_failed_change_is_never_seen(spark, tmp_path):
@@ -88,6 +88,7 @@ def test_merges_apply_in_order_and_survive_folding(spark, tmp_path, monkeypatch)
     table.merge(values(spark, "('a', 2), ('d', 2)"), deletes=values(spark, "('b', 0)"))
     table.merge(values(spark, "('b', 3)"), deletes=values(spark, "('d', 0), ('x', 0)"))
     assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
+    assert rows_of(read_versioned(spark, str(tmp_path))) == rows_of(table.read())
     assert table.unused_folders() == []
 
     table.increment(values(spark, "('c', 4), ('e', 4)"), batch_id=0)
@@ -107,6 +108,6 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
     before = files_of(output_lifetimes(spark, ledger_paying("old", "{A}"), table_dir))
     rebuilt = output_lifetimes(spark, ledger_paying("new", "{B}"), table_dir, month="2009-02")
 
-    months = rows_of(rebuilt.select("month_label", "address"))
+    months = rows_of(read_versioned(spark, table_dir).select("month_label", "address"))
     assert months == [("2009-01", "{A}"), ("2009-02", "{B}"), ("unknown", "{A}")]
     assert {file.parent.name for file in before ^ files_of(rebuilt)} == {"month_label=2009-02"}
