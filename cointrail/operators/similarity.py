@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cointrail.ledger import ADDRESS, Ledger
 from cointrail.operators.flows import payment_pairs
 from cointrail.scaling.ordering import accumulate
-from cointrail.scaling.skew import HotKeys, lookup, tiled_join
+from cointrail.scaling.skew import lookup, tiled_join
 from cointrail.sources.scratch import materialize, materialize_if_large
 
 HASHES_PER_BAND = 3
@@ -37,7 +37,7 @@ def similar_funder_sets(
         raise ValueError(f"min_jaccard must lie between 0 and 1, not {min_jaccard}")
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     funding = materialize(payment_pairs(ledger).toDF("funder", "address"))
-    profiles = materialize(_profiles(funding, threshold, min_funders))
+    profiles = materialize(_profiles(funding, threshold).where(F.col("size") >= min_funders))
     sets = profiles.groupBy("set_id", "size", "bands").agg(F.min("address").alias("address"))
     members = materialize_if_large(
         lookup(funding, sets.drop("bands"), ADDRESS).select("set_id", "size", "funder")
@@ -50,20 +50,19 @@ def similar_funder_sets(
     return _address_pairs(set_pairs, profiles.select("set_id", "address"))
 
 
-def _profiles(funding: DataFrame, threshold: Fraction, min_funders: int) -> DataFrame:
+def _profiles(funding: DataFrame, threshold: Fraction) -> DataFrame:
     """Each address's number of funders, a 128-bit fingerprint of them, and its MinHash bands."""
     band_count = ceil(log(MISS_CHANCE) / log(1 - threshold**HASHES_PER_BAND))
     bands = (
         ", ".join(f"min(xxhash64({band}, {row}, token))" for row in range(HASHES_PER_BAND))
         for band in range(band_count)
     )
-    sizes = funding.groupBy("address").agg(F.count("*").alias("size"))
     fingerprint = "bit_xor(xxhash64(1, funder)) || ':' || bit_xor(xxhash64(2, funder))"
     return (
-        lookup(funding, sizes.where(F.col("size") >= min_funders), ADDRESS)
-        .withColumn("token", F.xxhash64("funder"))
-        .groupBy("address", "size")
+        funding.withColumn("token", F.xxhash64("funder"))
+        .groupBy("address")
         .agg(
+            F.count("*").alias("size"),
             F.expr(fingerprint).alias("set_id"),
             F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("bands"),
         )
@@ -77,15 +76,15 @@ def _candidates(members: DataFrame, bands: DataFrame, threshold: Fraction) -> Da
     "Efficient similarity joins for near duplicate detection", 2008), so that test loses no pair.
     """
     frequencies = members.groupBy("funder").agg(F.count("*").alias("frequency"))
-    weighed = HotKeys.measure(members, ["funder"]).join(members, frequencies, ["funder"])
+    weighed = lookup(members, frequencies, ["funder"])
     ranked = accumulate(weighed, _SET, ["frequency", "funder"], sums={"rarer": F.lit(1)})
     remaining = F.expr("size - rarer")
     early = ranked.where((F.col("frequency") > 1) & _at_least(remaining, F.col("size"), threshold))
     keys = ["funder", "band"]
     probes = materialize_if_large(
-        HotKeys.measure(members, _SET)
-        .join(early, bands, _SET)
-        .select("set_id", "size", "rarer", "funder", F.explode("bands").alias("band"))
+        lookup(early, bands, _SET).select(
+            "set_id", "size", "rarer", "funder", F.explode("bands").alias("band")
+        )
     )
     # Of the smaller set, an even larger part must be shared.
     smaller = probes.where(_at_least(remaining, F.col("size"), 2 * threshold / (1 + threshold)))

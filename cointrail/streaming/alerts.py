@@ -9,15 +9,13 @@ from cointrail.sources.dumps import INPUT_DUMP, OUTPUT_DUMP
 from cointrail.sources.versioned import PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
+from cointrail.streaming.state import without_copies
 
 MATCH_HOURS = 720
 
 # How long after a later delivery the files of an earlier one may still be picked up.
 DELIVERY_DISORDER = "1 day"
 
-# The inputs that name one outpoint are spread over this many partitions of the join's state.
-SLICES_PER_OUTPOINT = 4
-
 _ALERT = ["target", "tx_hash", "n", "value_btc", "spending_tx"]
 _ALERTS = """
     target string, tx_hash string, n int, value_btc decimal(16,8), spending_tx string,
@@ -28,15 +26,18 @@ _ALERTS = """
 class SpendAlerts(StreamJob):
     """One alert for each spend of a target's output, if both lines arrive within 30 days.
 
-    Either line may come first. The join forgets a line once it is too old to match.
+    Either line may come first. The join forgets a line once it is too old to match. The inputs
+    that name one outpoint are spread over `slices` partitions of its state, each with a copy of
+    the watched output; that number must stay the same for the life of the job.
     """
 
     tables = ("dump_vout", "dump_vin")
     has_large_state = True
 
-    def __init__(self, spark: SparkSession, folder: str, targets: hops.Targets):
+    def __init__(self, spark: SparkSession, folder: str, targets: hops.Targets, slices: int = 4):
         super().__init__(spark, folder)
         self._targets = targets
+        self._slices = slices
         self._alerts = PlainTable(spark, f"{folder}/alerts", _ALERTS)
 
     def result(self) -> DataFrame:
@@ -46,16 +47,14 @@ class SpendAlerts(StreamJob):
         outputs = (
             hops.outputs_to(OUTPUT_DUMP.parse(inbox.stream("dump_vout")), self._targets)
             .selectExpr("address AS target", "tx_hash", "n", "value_btc", "arrived_at AS paid_at")
-            .withWatermark("paid_at", DELIVERY_DISORDER)
-            .dropDuplicates()
-            .withColumn("slice", F.explode(F.lit(list(range(SLICES_PER_OUTPOINT)))))
+            .transform(without_copies, "paid_at", DELIVERY_DISORDER)
+            .withColumn("slice", F.explode(F.lit(list(range(self._slices)))))
         )
         inputs = (
             INPUT_DUMP.parse(inbox.stream("dump_vin"))
             .selectExpr("spending_tx", "prev_tx", "prev_n", "arrived_at AS spent_at")
             .dropna()
-            .withWatermark("spent_at", DELIVERY_DISORDER)
-            .dropDuplicates()
+            .transform(without_copies, "spent_at", DELIVERY_DISORDER)
         )
         # Spark adds intervals in the session's zone, where a day can be longer or shorter than
         # 24 hours. So the join allows a spare day, and the batch applies the exact limit.
@@ -64,7 +63,7 @@ class SpendAlerts(StreamJob):
             inputs,
             F.expr(f"""
                 tx_hash = prev_tx AND n = prev_n
-                AND slice = pmod(hash(spending_tx), {SLICES_PER_OUTPOINT})
+                AND slice = pmod(hash(spending_tx), {self._slices})
                 AND spent_at >= paid_at - {reach} AND spent_at <= paid_at + {reach}
             """),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cointrail.ledger import PREVOUT, TX
+from cointrail.scaling.skew import lookup
 from cointrail.sources.dumps import ARRIVAL_ORDER, INPUT_DUMP, OUTPUT_DUMP, TRANSACTION_DUMP
 from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
@@ -56,16 +57,21 @@ class TransactionStatus(StreamJob):
         return {"status": self._each_batch(pieces, self._reassess)}
 
     def _reassess(self, pieces: DataFrame, batch_id: int) -> None:
-        self._pieces.append(pieces, batch_id)
-        touched = self._pieces.read().join(pieces.select(*TX).distinct(), TX, "left_semi")
+        self._pieces.append(_first_arrivals(pieces), batch_id)
+        touched = lookup(self._pieces.read(), pieces.select(*TX).distinct(), TX)
         self._status.merge(_status_of(touched), batch_id=batch_id)
 
 
+def _first_arrivals(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy(*TX, "kind", "prev_tx", "position").agg(
+        F.min("arrived_at").alias("arrived_at"), F.min("declared").alias("declared")
+    )
+
+
 def _status_of(pieces: DataFrame) -> DataFrame:
     # The window runs over one row per delivery, however many pieces a transaction has.
     per_delivery = (
-        pieces.groupBy(*TX, "kind", "prev_tx", "position")
-        .agg(F.min("arrived_at").alias("arrived_at"), F.min("declared").alias("declared"))
+        _first_arrivals(pieces)
         .groupBy(*TX, "arrived_at")
         .agg(
             F.expr("count_if(kind = 'input') AS inputs"),

@@ -1,7 +1,8 @@
 """Stateful steps shared by the streaming jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,19 @@ def first_seen(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) ->
         .where("is_new")
         .select(*key, "first.*")
     )
+
+
+def without_copies(stream: DataFrame, time_column: str, delay: str) -> DataFrame:
+    """Each row once, watermarked on `time_column`. Write the result in append mode.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so all copies of a row would meet
+    in one task. Each task therefore first drops the copies within its own Arrow batches.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.to_batches()
+
+    thinned = stream.mapInArrow(thin, stream.schema)
+    return thinned.withWatermark(time_column, delay).dropDuplicates()

@@ -1,5 +1,6 @@
 """Sessions for the tests."""
 
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,7 +24,8 @@ _SETTINGS = {
 
 
 def local_session() -> SparkSession:
-    spark = build_session("local[*]", _SETTINGS)
+    warehouse = {"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-")}
+    spark = SparkSession.getActiveSession() or build_session("local[*]", _SETTINGS | warehouse)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
