@@ -20,6 +20,11 @@ LAST_BLOCK_S = 4_294_967_295
 _MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
 
 
+def is_calendar_time(epoch_s: Column) -> Column:
+    """Whether a time falls in the years 1 to 9999."""
+    return epoch_s.between(FIRST_CALENDAR_S, LAST_CALENDAR_S)
+
+
 def is_block_time(epoch_s: Column) -> Column:
     """False for the zeros and millisecond values that stand in for a time in dirty rows."""
     return epoch_s.between(1, LAST_BLOCK_S)
@@ -29,7 +34,8 @@ def wall_clock_s(epoch_s: Column, time_zone: str) -> Column:
     """Shift Unix seconds so that their UTC reading is the local time in `time_zone`."""
     if time_zone == "UTC":
         return epoch_s
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_s), time_zone))
+    instant = F.timestamp_seconds(F.when(is_calendar_time(epoch_s), epoch_s))
+    return F.unix_seconds(F.from_utc_timestamp(instant, time_zone))
 
 
 def day_of(epoch_s: Column) -> Column:

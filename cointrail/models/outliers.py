@@ -22,7 +22,7 @@ BIN_UNITS = {
     "input_age_s": 600,
 }
 
-# Each histogram, with the measure that it judges and the one, if any, that it takes as given.
+# Each histogram, with the measure that it scores and the one, if any, that it takes as given.
 HISTOGRAMS = {
     "amount": ("output_btc", None),
     "smallest_output": ("smallest_btc", "output_btc"),

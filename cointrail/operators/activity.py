@@ -24,7 +24,7 @@ def count_by_month(transactions: DataFrame, time_zone: str = "UTC") -> DataFrame
     """`(month, tx_count)` for a batch or stream of rows with an `epoch_s`. Repeats count again."""
     local_s = dates.wall_clock_s(F.col("epoch_s"), time_zone)
     return (
-        transactions.where(local_s.between(dates.FIRST_CALENDAR_S, dates.LAST_CALENDAR_S))
+        transactions.where(dates.is_calendar_time(local_s))
         .groupBy(dates.month_of(local_s).alias("month"))
         .agg(F.count("*").alias("tx_count"))
     )

@@ -85,9 +85,9 @@ def first_in_first_out(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """`(tx_hash, n, address, tainted_btc)` when units keep their order for `depth` hops.
 
     A transaction lays its inputs end to end, and its outputs too; a unit passes to the same
-    position (Anderson, Shumailov and Ahmed, "Making Bitcoin Legal", 2018). Taint is kept as
-    stretches `[low, high)` of an output. Each unit has one predecessor, so the stretches found at
-    different hops never overlap, and each hop moves only those of the hop before.
+    position (Anderson, Shumailov and Ahmed, 2018). Taint is kept as stretches `[low, high)` of an
+    output. Each unit has one predecessor, so the stretches found at different hops never overlap,
+    and each hop moves only those of the hop before.
     """
     require_depth(depth)
     wide = bool(ledger.hot.transactions)

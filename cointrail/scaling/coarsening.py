@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cointrail.scaling.skew import HotKeys
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def coarsen(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace the ends `a` and `b` of materialized edges with their labels."""
-    contracted = edges
+    coarser = edges
     for end in ("a", "b"):
-        contracted = _relabel(contracted, end, labels, HotKeys.measure(edges, [end]))
-    return contracted
+        coarser = _relabel(coarser, end, labels, HotKeys.measure(edges, [end]))
+    return coarser
 
 
 def compose(levels: Sequence[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ community larger than its own, or neighbours would swap places for ever.
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cointrail.scaling.contraction import compose, contract
+from cointrail.scaling.coarsening import coarsen, compose
 from cointrail.scaling.skew import HotKeys
 from cointrail.sources.scratch import (
     materialize,
@@ -32,7 +32,7 @@ def find_communities(edges: DataFrame) -> DataFrame:
         while True:
             levels.append(_moved_nodes(graph, weights.whole))
             inside_before = weights.inside
-            graph, weights = _summed(contract(graph, levels[-1]))
+            graph, weights = _summed(coarsen(graph, levels[-1]))
             if weights.inside - inside_before <= MIN_PROGRESS * weights.whole:
                 return keep(compose(levels))
 

@@ -1,9 +1,10 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeatedly shrinking the graph.
 
 In each pass, every task joins up the nodes of its own share of the edges, each node adopts the
 best label that any task proposes for it, and the edges are rewritten in those labels. Labels are
 ranked by a fresh hash, so a pass removes at least a quarter of the nodes on average, however long
 the paths are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+No task ever takes much more than `EDGES_PER_TASK` edges; the pass that needs only one is the last.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.scaling.contraction import compose, contract
+from cointrail.scaling.coarsening import coarsen, compose
 from cointrail.sources.scratch import materialize, materialize_counting, scope
 
 EDGES_PER_TASK = 250_000
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if task_count == 1:
                 return keep(compose([*levels, labels]))
             levels.append(materialize(labels))
-            edges = contract(edges, levels[-1])
+            edges = coarsen(edges, levels[-1])
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -50,6 +51,8 @@ def _best_labels(edges: DataFrame, task_count: int, seed: int) -> DataFrame:
         share = pd.concat(frames)
         ends = np.concatenate([share["a"], share["b"]])
         by_rank = np.argsort(np.concatenate([share["a_rank"], share["b_rank"]]))
+        # Nodes are numbered by rank. Each root hooks onto its least neighbouring root, and pointer
+        # jumping flattens the trees again, until no edge joins two trees.
         numbers = np.empty_like(by_rank)
         numbers[by_rank], nodes = pd.factorize(ends[by_rank])
         a, b = np.split(numbers, 2)

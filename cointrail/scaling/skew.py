@@ -40,9 +40,12 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """`sample` the busiest keys, unless the whole table would fit one task anyway."""
+        return cls() if scratch.reads_little(rows) else cls.sample(rows, keys)
+
+    @classmethod
+    def sample(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the busiest keys from a sample of the key columns. Null is a key like any other."""
-        if scratch.reads_little(rows):
-            return cls()
         busiest = (
             rows.select(*keys)
             .sample(SAMPLE_FRACTION, seed=0)
@@ -148,18 +151,22 @@ def tiled_join(
 
     A key with 100,000 rows a side becomes 100 x 100 tiles of about a million matches each, and
     the tiles spread over the cluster. Both sides are materialized and measured, unless `bounds`,
-    the hot keys of the tables behind them, show that no key is wide on both.
+    the hot keys of the tables behind them, show that no key is wide on both. A `right` side that
+    proves small is broadcast instead, with the rows of `left` dealt evenly over the tasks.
     """
+    # Fixing the number of tasks stops Spark from merging those whose input is small.
+    task_count = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if bounds is None or bounds[0].overloads_join_with(bounds[1]):
-        left, right = scratch.materialize_if_large(left), scratch.materialize_if_large(right)
-        bounds = HotKeys.measure(left, keys), HotKeys.measure(right, keys)
+        right = scratch.materialize_if_large(right)
+        if scratch.reads_little(right):
+            return left.repartition(task_count, *left.columns).join(F.broadcast(right), list(keys))
+        left = scratch.materialize_if_large(left)
+        bounds = HotKeys.sample(left, keys), HotKeys.sample(right, keys)
     left_hot, right_hot = bounds
     if not (left_hot or right_hot or left_hot.overloads_join_with(right_hot)):
         return left.join(right, list(keys))
     left, right = _cut(left, right, _TILE[0], left_hot.slices(keys, ROWS_PER_TILE_SIDE))
     right, left = _cut(right, left, _TILE[1], right_hot.slices(keys, ROWS_PER_TILE_SIDE))
-    # A broadcast, or merging of small partitions, would put the tiles back into one task.
-    task_count = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.repartition(task_count, *keys, *_TILE) for side in (left, right))
     return left.join(right, [*keys, *_TILE]).drop(*_TILE)
 

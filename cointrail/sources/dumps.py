@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cointrail.functions.dates import FIRST_CALENDAR_S, LAST_CALENDAR_S
+from cointrail.functions.dates import is_calendar_time
 from cointrail.functions.fields import parse_amount, parse_integer
 from cointrail.sources.tables import LINES
 
@@ -109,7 +109,7 @@ class TransactionDump(DumpFormat):
 
     def _fault(self) -> Column:
         epoch_s = F.col("epoch_s")
-        bad_time = epoch_s.isNull() | ~epoch_s.between(FIRST_CALENDAR_S, LAST_CALENDAR_S)
+        bad_time = epoch_s.isNull() | ~is_calendar_time(epoch_s)
         return F.when(F.size("fields") < 3, "field_count").when(bad_time, "bad_time")
 
     def _columns(self) -> list[Column | str]:

@@ -1,5 +1,7 @@
 """Small files and folders on any file system that Spark can write to."""
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,12 +24,14 @@ class SharedPath:
         if self.exists():
             raise FileExistsError(f"{self._location} already exists")
 
-    def child_names(self) -> list[str]:
-        """The sorted names in this folder, without hidden files; none if the folder is absent."""
-        if not self.exists():
-            return []
-        names = (child.getPath().getName() for child in self._file_system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def child_names(self) -> Iterator[str]:
+        """The names in this folder, if it exists, from last to first and without hidden files."""
+        # A glob comes back sorted, so the last name is found without fetching all the others.
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._location)
+        pattern = SharedPath(self._spark, f"{literal}/*")._path
+        for child in reversed(self._file_system.globStatus(pattern) or []):
+            if not (name := child.getPath().getName()).startswith(("_", ".")):
+                yield name
 
     def qualified(self) -> str:
         """This path in full, with its file system."""
@@ -35,10 +39,8 @@ class SharedPath:
 
     def read_last_child(self) -> str | None:
         """The text of the file whose name sorts last in this folder, if there is any."""
-        names = self.child_names()
-        if not names:
-            return None
-        return SharedPath(self._spark, f"{self._location}/{names[-1]}").read_text()
+        name = next(self.child_names(), None)
+        return SharedPath(self._spark, f"{self._location}/{name}").read_text() if name else None
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

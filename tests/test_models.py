@@ -1,4 +1,4 @@
-"""The learned jobs, judged on held-out rows or on structure planted in the data."""
+"""The learned jobs, measured on held-out rows or on structure planted in the data."""
 
 from collections import Counter, defaultdict
 from itertools import permutations

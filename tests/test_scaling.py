@@ -64,8 +64,8 @@ def test_salted_join_spreads_the_hot_key(large_spark):
         assert largest_task_share(pinned.join(facts)) < 0.7
 
 
-def test_tiled_join_spreads_a_wide_key_and_loses_no_match(large_spark):
-    left, right = skewed_rows(large_spark, 60), skewed_rows(large_spark, 40).toDF("key", "other")
+def test_tiled_join_spreads_a_wide_key_and_loses_no_match(any_spark):
+    left, right = skewed_rows(any_spark, 60), skewed_rows(any_spark, 40).toDF("key", "other")
     pairs = tiled_join(left, right, KEY)
     assert rows_of(pairs) == rows_of(left.join(right, KEY))
     assert largest_task_share(pairs) < 0.5

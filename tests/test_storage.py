@@ -63,6 +63,14 @@ def test_published_files_are_never_replaced(spark, tmp_path):
     assert path.read_text() == "first"
 
 
+def test_the_last_file_of_a_folder_with_an_odd_name(spark, tmp_path):
+    folder = tmp_path / "case {1}, [a]"
+    assert SharedPath(spark, str(folder)).read_last_child() is None
+    for name in ("02", "10", "01", "_draft"):
+        SharedPath(spark, f"{folder}/{name}").publish_text(name)
+    assert SharedPath(spark, str(folder)).read_last_child() == "10"
+
+
 def test_a_repeated_batch_is_skipped(spark, tmp_path):
     table = PlainTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []
