@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cointrail import dump_jobs
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cointrail").setLevel(logging.INFO)
     try:
         options.handler(build_session(options.master), options)
-    except (FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         print(f"cointrail: {error}", file=sys.stderr)
         return 1
     return 0

@@ -13,8 +13,12 @@ LEVEL_DAYS = 28
 TREND_HALF_LIFE_DAYS = 56
 RHYTHM_HALF_LIFE_DAYS = 182
 
-# Each day ahead continues this share of the previous day's trend.
+# Each day ahead continues this share of the previous day's trend, up to a share of the level.
 DAMPING = 0.95
+MAX_TREND_SHARE = 0.1
+
+# A day is a freak if it has this many times the count of a busy day in the weeks around it.
+FREAK_FACTOR = 2
 
 # A weekday's factor is pulled towards 1 as if this many ordinary transactions had been seen too.
 RHYTHM_PRIOR_COUNT = 50
@@ -26,34 +30,22 @@ def forecast_daily_counts(series: DataFrame, horizon_days: int = 28) -> DataFram
     The last `horizon_days` are held out and forecast, along with as many days after them. A series
     shorter than three horizons gives no rows.
     """
-    whole = Window.partitionBy()
-    is_last = F.col("day") == F.col("last_day")
-    days = (
-        series.withColumn("last_day", F.max("day").over(whole))
-        .withColumn("length", F.count("*").over(whole))
-        .where(F.col("length") >= 3 * horizon_days)
-        .withColumn("later", F.explode(F.sequence(F.lit(0), is_last.cast("int") * horizon_days)))
-        .selectExpr(
-            "day + later AS day",
-            "if(later = 0, tx_count, NULL) AS actual_count",
-            f"day + later - (last_day - {horizon_days}) AS ahead",
-        )
-        .withColumn("known", F.expr("if(ahead <= 0, actual_count, NULL)"))
-    )
     week_around = Window.orderBy("day").rowsBetween(-(WEEK_DAYS // 2), WEEK_DAYS // 2)
-    level = F.avg(F.when(F.col("ahead") > -LEVEL_DAYS, F.col("known"))).over(whole)
+    recent = F.when(F.col("ahead") > -LEVEL_DAYS, F.col("known"))
     days_from_level = F.col("ahead") + (LEVEL_DAYS - 1) / 2
-    trend_days = (1 - F.pow(F.lit(DAMPING), days_from_level)) / (1 - DAMPING)
+    trend = F.col("slope") * (1 - F.pow(F.lit(DAMPING), days_from_level)) / (1 - DAMPING)
+    limit = F.col("level") * MAX_TREND_SHARE
+    expected = F.col("level") + F.greatest(F.least(trend, limit), -limit)
     return (
-        days.withColumn("week_mean", F.avg("known").over(week_around))
-        .withColumns({"level": level, "slope": _slope(), "rhythm": _weekday_factor()})
+        _training_and_forecast_days(series, horizon_days)
+        .withColumn("week_mean", F.avg("known").over(week_around))
+        .withColumn("level", F.avg(recent).over(Window.partitionBy()))
+        .withColumns({"slope": _slope(), "rhythm": _weekday_factor()})
         .where("ahead > 0")
         .select(
             F.date_from_unix_date("day").alias("tx_date"),
             "actual_count",
-            F.greatest(
-                (F.col("level") + F.col("slope") * trend_days) * F.col("rhythm"), F.lit(0.0)
-            ).alias("forecast_count"),
+            (expected * F.col("rhythm")).alias("forecast_count"),
         )
     )
 
@@ -68,6 +60,31 @@ def held_out_error(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _training_and_forecast_days(series: DataFrame, horizon_days: int) -> DataFrame:
+    """Extend the series, count each day `ahead` of the training days, and give those a `known`.
+
+    A freak day, such as a flood of spam, is cut back so that it isn't learned as trend or rhythm.
+    """
+    whole = Window.partitionBy()
+    month_around = Window.orderBy("day").rowsBetween(-LEVEL_DAYS // 2, LEVEL_DAYS // 2)
+    busy_day = F.percentile("known", 0.9).over(month_around)
+    days_to_add = F.when(F.col("day") == F.col("last_day"), horizon_days).otherwise(0)
+    return (
+        series.withColumn("last_day", F.max("day").over(whole))
+        .withColumn("length", F.count("*").over(whole))
+        .where(F.col("length") >= 3 * horizon_days)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), days_to_add)))
+        .selectExpr(
+            "day + later AS day",
+            "if(later = 0, tx_count, NULL) AS actual_count",
+            f"day + later - (last_day - {horizon_days}) AS ahead",
+        )
+        .withColumn("known", F.expr("if(ahead <= 0, actual_count, NULL)"))
+        .withColumn("ceiling", FREAK_FACTOR * busy_day + 1)
+        .withColumn("known", F.expr("if(known > ceiling, ceiling, known)"))
+    )
+
+
 def _recency(half_life_days: int) -> Column:
     """A training day's weight, which halves with age; null for all other days."""
     return F.when(F.isnotnull("known"), F.pow(F.lit(2.0), F.col("ahead") / half_life_days))

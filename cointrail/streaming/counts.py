@@ -17,7 +17,7 @@ TIMELY_S = 3 * dates.DAY_S
 
 
 class MonthlyCounts(StreamJob):
-    """`(month_label, tx_count)`. The state is one row per month, so no line is ever too late."""
+    """Transactions per month. The state is one row per month, so no line is ever too late."""
 
     tables = ("dump_tx",)
 
@@ -35,7 +35,7 @@ class MonthlyCounts(StreamJob):
 
 
 class SlidingCounts(StreamJob):
-    """`(first_date, tx_count)` for seven-day windows that start at every UTC midnight.
+    """Transactions in seven-day windows, one of which starts at every UTC midnight.
 
     A line counts if it arrives within three days after its time; the others go to
     `untimely_lines`. Deciding that from the line itself, not from the watermark, makes the counts

@@ -20,7 +20,7 @@ _TOTALS = "address string, total_btc decimal(26,8)"
 
 
 class TopDonors(StreamJob):
-    """`(rank, address, total_btc)` by gross input value, as in `funders.top_funders`.
+    """The largest funders of an address by gross input value, as in the batch ranking.
 
     Rows never expire and repeats count again, so a join of the streams would multiply copies by
     copies. Instead the rows are kept in a table, and each batch adds only the combinations that

@@ -166,6 +166,10 @@ def test_existing_reports_are_left_alone(run, tmp_path, command, existing):
     assert [path for path in (tmp_path / "report").rglob("*") if path.is_file()] == [kept]
 
 
+def test_a_missing_file_ends_with_a_failure_status(run):
+    run("monthly-counts @missing.csv --output-dir @report", status=1)
+
+
 def test_load_keeps_line_order_and_repeats(spark, run, tmp_path):
     run("load transactions @transactions.csv --output-dir @table")
     rows = spark.read.parquet(str(tmp_path / "table")).orderBy("line_id").drop("line_id").collect()

@@ -130,6 +130,13 @@ def test_forecast_learns_trend_and_rhythm_from_training_days_only(spark):
     assert [day[-1] for day in changed] == [day[-1] for day in days]
 
 
+def test_a_freak_day_does_not_bend_the_forecast(spark):
+    flood = F.expr("if(day = 15140, 100000, tx_count)")
+    series = growing_series(spark, 210).withColumn("tx_count", flood)
+    days = rows_of(forecast.forecast_daily_counts(series))[:28]
+    assert all(predicted == pytest.approx(actual, rel=0.08) for _, actual, predicted in days)
+
+
 def test_forecast_needs_twelve_weeks(spark):
     assert forecast.forecast_daily_counts(growing_series(spark, 83)).count() == 0
     assert forecast.forecast_daily_counts(growing_series(spark, 84)).count() == 56
