@@ -63,11 +63,11 @@ def held_out_error(forecast: DataFrame) -> DataFrame:
 def _training_and_forecast_days(series: DataFrame, horizon_days: int) -> DataFrame:
     """Extend the series, count each day `ahead` of the training days, and give those a `known`.
 
-    A freak day, such as a flood of spam, is cut back so that it isn't learned as trend or rhythm.
+    A freak day, such as a flood of spam, counts as a usual one, so it shapes no trend or rhythm.
     """
     whole = Window.partitionBy()
     month_around = Window.orderBy("day").rowsBetween(-LEVEL_DAYS // 2, LEVEL_DAYS // 2)
-    busy_day = F.percentile("known", 0.9).over(month_around)
+    usual_day, busy_day = (F.percentile("known", part).over(month_around) for part in (0.5, 0.9))
     days_to_add = F.when(F.col("day") == F.col("last_day"), horizon_days).otherwise(0)
     return (
         series.withColumn("last_day", F.max("day").over(whole))
@@ -80,8 +80,8 @@ def _training_and_forecast_days(series: DataFrame, horizon_days: int) -> DataFra
             f"day + later - (last_day - {horizon_days}) AS ahead",
         )
         .withColumn("known", F.expr("if(ahead <= 0, actual_count, NULL)"))
-        .withColumn("ceiling", FREAK_FACTOR * busy_day + 1)
-        .withColumn("known", F.expr("if(known > ceiling, ceiling, known)"))
+        .withColumns({"usual": usual_day, "ceiling": FREAK_FACTOR * busy_day + 1})
+        .withColumn("known", F.expr("if(known > ceiling, usual, known)"))
     )
 
 
