@@ -23,6 +23,7 @@ def parse_integer(text: Column, data_type: str = "int") -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A number such as `2`, `.5` or `1e-05`, to 8 places with halves going away from zero."""
-    vanishes = F.upper(text).contains("E") & text.rlike(_VANISHING)
+    # Not `upper`, whose first use makes every executor build Unicode tables for several seconds.
+    vanishes = (text.contains("e") | text.contains("E")) & text.rlike(_VANISHING)
     readable = F.when(vanishes, "0").otherwise(text)
     return F.when(text.rlike(_DECIMAL), readable.try_cast(AMOUNT))

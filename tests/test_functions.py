@@ -24,6 +24,7 @@ AMOUNTS = {
     "99999999.999999994": "99999999.99999999",
     "0" * 60 + "1.5": "1.5",
     "0e999": "0",
+    "0.0E+999": "0",
     "1e-400": "0",
     "1e-99999999999": "0",
 }
