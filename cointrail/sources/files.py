@@ -50,13 +50,16 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see either all of it or none of it."""
         self.require_absent()
         folder = self._location.rpartition("/")[0]
         draft = SharedPath(self._spark, f"{folder}/_{uuid4().hex}")._path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._path):
