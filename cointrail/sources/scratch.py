@@ -40,6 +40,11 @@ def new_folder(spark: SparkSession) -> str:
     return _unused_path(_current_folder(spark))
 
 
+def lasting_path(spark: SparkSession) -> str:
+    """An unused path whose contents stay until the application ends, whatever the `scope`."""
+    return _unused_path(_application_folder(spark, shared_folder(spark)))
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free the scratch space that a block used when it ends.
