@@ -35,7 +35,7 @@ class Words(NamedTuple):
         parts = mix(eights[self.starts[word] + skipped] & _LOW_BYTES[rest])
         parts = mix(parts + skipped.view(np.uint64))
         hashes[long] += np.add.reduceat(parts, offsets_of(counts)[:-1])
-        return hashes
+        return hashes + self.lengths.view(np.uint64)
 
 
 def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
