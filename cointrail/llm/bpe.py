@@ -76,6 +76,23 @@ class Vocabulary:
             "word", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={}
         )
 
+    def splitter(self) -> regex.Pattern:
+        """The compiled pattern. `regex` may know a later Unicode version than `tiktoken`, so the
+        letters and numbers that `tiktoken` doesn't know are taken out of those classes."""
+        pattern, single_bytes = self.pattern, {bytes([byte]): byte for byte in range(256)}
+        characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+        for name in (r"\p{L}", r"\p{N}"):
+            members = "".join(regex.findall(f"{name}+", characters))
+            probe = tiktoken.Encoding(
+                "probe", pat_str=f"{name}+", mergeable_ranks=single_bytes, special_tokens={}
+            )
+            known = bytes(probe.encode_ordinary(members)).decode()
+            points = np.array(sorted(map(ord, set(members) - set(known))), np.int64)
+            runs = pairwise(arrays.runs(points - np.arange(len(points))))
+            if newer := "".join(f"{chr(points[a])}-{chr(points[b - 1])}" for a, b in runs):
+                pattern = pattern.replace(name, f"[{name}--[{newer[0]}-{newer[-1]}&&[{newer}]]]")
+        return regex.compile(pattern, regex.VERSION1)
+
     def token_table(self) -> pa.Array:
         """The bytes of each token by id, then the replacement character for all unknown ids."""
         tokens = {rank: token for token, rank in self.ranks.items()}
@@ -96,7 +113,7 @@ def encode(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text"))
-    blocks = map_batches(texts, partial(_explode, vocabulary.pattern, block_words), _BLOCKS)
+    blocks = map_batches(texts, partial(_explode, vocabulary.splitter(), block_words), _BLOCKS)
     # The layouts are the bulk of the data. Bucketed, they wait for their answers without moving.
     blocks = materialize_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
     word_count = blocks.agg(F.sum("word_count")).first()[0] or 0
@@ -165,11 +182,11 @@ class _Block:
         )
 
 
-def _explode(pattern: str, block_words: int, batches: Batches) -> Batches:
-    split, block = regex.compile(pattern).findall, _Block()
+def _explode(splitter: regex.Pattern, block_words: int, batches: Batches) -> Batches:
+    block = _Block()
     for rows in arrays.text_slices(batches):
         for row_id, text in zip(rows["id"].to_pylist(), rows["text"].to_pylist()):
-            block.add(row_id, split(text))
+            block.add(row_id, splitter.findall(text))
             if block.load() >= block_words:
                 yield block.row()
                 block = _Block()
