@@ -21,6 +21,7 @@ from cointrail.sources.tables import read_table, table_path
 
 _log = logging.getLogger(__name__)
 
+_FORMAT = 2
 _SOURCES = ("ledger_tx", "ledger_vout", "ledger_vin")
 _VIEWS = ("transactions", "outputs", "inputs", "spends")
 _JOIN_KEYS = ("creators", "addresses", "spenders", "parents", "prevouts")
@@ -28,13 +29,16 @@ _JOIN_KEYS = ("creators", "addresses", "spenders", "parents", "prevouts")
 
 @dataclass(frozen=True)
 class _Build:
-    """One finished index. `bucket_count` is None if a hot transaction ruled out buckets."""
+    """One finished index. `bucket_count` is None if a hot transaction ruled out buckets.
+
+    `hot_keys` has each join key's number of busy values and the rows of the busiest.
+    """
 
     name: str
     source_stamp: int
     bucket_count: int | None
     schemas: dict[str, str]
-    hot_keys: dict[str, list[tuple[int, int]]]
+    hot_keys: dict[str, tuple[int, int]]
 
 
 class _IndexedLedger(Ledger):
@@ -42,7 +46,7 @@ class _IndexedLedger(Ledger):
 
     def __init__(self, spark: SparkSession, data_dir: str, build: _Build):
         read = partial(read_table, spark, data_dir)
-        known = {key: HotKeys(dict(counts)) for key, counts in build.hot_keys.items()}
+        known = {key: _stored_hot_keys(spark, data_dir, build, key) for key in build.hot_keys}
         super().__init__(read, LedgerSkew(read, known))
         stored = partial(_stored_view, spark, data_dir, build)
         self.transactions = stored("transactions")
@@ -69,13 +73,17 @@ def build_index(spark: SparkSession, data_dir: str) -> None:
     """
     ledger = Ledger.read(spark, data_dir)
     partition_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    measured = {key: getattr(ledger.hot, key) for key in _JOIN_KEYS}
     build = _Build(
         name=f"{time.time_ns()}_{uuid4().hex[:8]}",
         source_stamp=_source_stamp(spark, data_dir),
         bucket_count=None if ledger.hot.transactions else partition_count,
         schemas={view: getattr(ledger, view).schema.toDDL() for view in _VIEWS},
-        hot_keys={key: list(getattr(ledger.hot, key).row_counts.items()) for key in _JOIN_KEYS},
+        hot_keys={key: (hot.key_count, hot.greatest) for key, hot in measured.items()},
     )
+    for key, hot in measured.items():
+        if hot.key_count:
+            hot.counts.write.parquet(_view_folder(data_dir, build, f"busy_{key}"))
     for view in _VIEWS:
         rows, folder = getattr(ledger, view), _view_folder(data_dir, build, view)
         if build.bucket_count:
@@ -94,10 +102,17 @@ def _latest_build(spark: SparkSession, data_dir: str) -> _Build | None:
 
 
 def _source_stamp(spark: SparkSession, data_dir: str) -> int:
-    """A hash of the names, sizes and times of the ledger's files. No file is opened."""
+    """A hash of the index format and the names, sizes and times of the ledger's files."""
     paths = [table_path(data_dir, name) for name in _SOURCES]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    stamp = f"bit_xor(xxhash64({_FORMAT}, path, length, modificationTime))"
+    return files.selectExpr(stamp).first()[0]
+
+
+def _stored_hot_keys(spark: SparkSession, data_dir: str, build: _Build, key: str) -> HotKeys:
+    key_count, greatest = build.hot_keys[key]
+    folder = _view_folder(data_dir, build, f"busy_{key}")
+    return HotKeys(spark.read.parquet(folder) if key_count else None, key_count, greatest)
 
 
 def _stored_view(spark: SparkSession, data_dir: str, build: _Build, view: str) -> DataFrame:

@@ -4,23 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, TX, Ledger
+from cointrail.scaling import skew
 from cointrail.scaling.skew import lookup, tiled_join
-from cointrail.sources.scratch import materialize
+from cointrail.sources.scratch import materialize, materialize_counting
 
 
 def counterparty_counts(ledger: Ledger) -> DataFrame:
     """`(address, funder_count, destination_count)`; a count can include the address itself.
 
-    Addresses without any counterparty have no row. Normally the counts come from the distinct
-    sender-receiver pairs; a transaction too wide for that is counted without listing its pairs.
+    Addresses without any counterparty have no row. The counts come from the distinct sender-receiver
+    pairs, except for the addresses of a transaction too wide to list its pairs.
     """
     senders = ledger.senders.select(*TX, "address").dropna()
     receivers = ledger.receivers.select(*TX, "address").dropna()
-    if ledger.hot.spenders.overloads_join_with(ledger.hot.creators):
-        senders, receivers = materialize(senders), materialize(receivers)
-        funders = _count_beyond_widest(receivers, senders, "funder_count")
-        destinations = _count_beyond_widest(senders, receivers, "destination_count")
-        return funders.join(destinations, ADDRESS, "full").fillna(0)
+    wide = _wide_transactions(ledger)
+    if wide is None:
+        return _count_pairs(ledger, senders, receivers)
+    senders, receivers = sides = materialize(senders), materialize(receivers)
+    involved = materialize(lookup(senders.union(receivers), wide, TX).select("address").distinct())
+    usual = _count_pairs(ledger, *(lookup(side, wide, TX, "left_anti") for side in sides))
+    sending, receiving = (materialize(lookup(side, involved, ADDRESS)) for side in sides)
+    funders = _count_beyond_widest(receiving, senders, "funder_count")
+    destinations = _count_beyond_widest(sending, receivers, "destination_count")
+    special = funders.join(destinations, ADDRESS, "full").fillna(0)
+    return usual.join(involved, ADDRESS, "left_anti").unionByName(special)
+
+
+def _wide_transactions(ledger: Ledger) -> DataFrame | None:
+    """The transactions whose input and output rows make too many pairs for one task, if any."""
+    if not ledger.hot.spenders.overloads_join_with(ledger.hot.creators):
+        return None
+    inputs = ledger.input_rows.groupBy(*TX).agg(F.count("*").alias("inputs"))
+    widths = ledger.output_rows.groupBy(*TX).agg(F.count("*").alias("outputs")).join(inputs, TX)
+    is_wide = F.expr("double(inputs) * outputs") > skew.MATCHES_PER_TASK
+    wide, count = materialize_counting(widths.where(is_wide).select(*TX))
+    return wide if count else None
+
+
+def _count_pairs(ledger: Ledger, senders: DataFrame, receivers: DataFrame) -> DataFrame:
     pairs = ledger.pair_sides(senders.toDF(*TX, "sender"), receivers.toDF(*TX, "receiver"))
     return (
         pairs.select("sender", "receiver")

@@ -19,7 +19,7 @@ from cointrail.ledger import ADDRESS, Ledger
 from cointrail.operators.flows import payment_pairs
 from cointrail.scaling.ordering import accumulate
 from cointrail.scaling.skew import lookup, tiled_join
-from cointrail.sources.scratch import materialize, materialize_if_large
+from cointrail.sources.scratch import materialize, materialize_if_large, scope
 
 HASHES_PER_BAND = 3
 
@@ -36,6 +36,11 @@ def similar_funder_sets(
     if not 0 < min_jaccard < 1:
         raise ValueError(f"min_jaccard must lie between 0 and 1, not {min_jaccard}")
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
+    with scope(ledger.output_rows.sparkSession) as keep:
+        return keep(_similar_pairs(ledger, threshold, min_funders))
+
+
+def _similar_pairs(ledger: Ledger, threshold: Fraction, min_funders: int) -> DataFrame:
     funding = materialize(payment_pairs(ledger).toDF("funder", "address"))
     profiles = materialize(_profiles(funding, threshold).where(F.col("size") >= min_funders))
     sets = profiles.groupBy("set_id", "size", "bands").agg(F.min("address").alias("address"))

@@ -64,7 +64,8 @@ def _best_labels(edges: DataFrame, task_count: int, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes, "label": nodes[root]})
 
     # Ranges keep a node's edges together, yet split a hub's edges like any others.
-    shares = edges.repartitionByRange(task_count, "a", "b").select(
+    dealt = edges.coalesce(1) if task_count == 1 else edges.repartitionByRange(task_count, "a", "b")
+    shares = dealt.select(
         *(F.col(end).cast("binary") for end in ("a", "b")),
         *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b")),
     )

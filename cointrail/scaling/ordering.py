@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cointrail.sources.scratch import materialize
+from cointrail.scaling.skew import HotKeys
+from cointrail.sources.scratch import materialize, materialize_if_large
 
 _SLICE = "_slice"
 
@@ -61,6 +62,21 @@ def accumulate(
     return sliced.join(carries, keys, "left").withColumns(results).drop(_SLICE, "_carried")
 
 
+def accumulate_by_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`accumulate` that slices only the groups measured to be hot, and gives the rest a window."""
+    rows = materialize_if_large(rows)
+    hot = HotKeys.measure(rows, group)
+    large, small = hot.split(rows, group) if hot else (None, rows)
+    result = accumulate(small, group, order, sums, maxima, large_groups=False)
+    return result.unionByName(accumulate(large, group, order, sums, maxima)) if hot else result
+
+
 def _over_earlier_rows(
     group: Sequence[str], order: Order, sums: Mapping[str, Column], maxima: Mapping[str, Column]
 ) -> dict[str, Column]:

@@ -6,10 +6,9 @@ misses a key whose few rows pair up into very many. The helpers here measure the
 first and salt only those. A measurement steers where rows go and never changes a result.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from math import ceil
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,56 +19,68 @@ SAMPLE_FRACTION = 0.01
 ROWS_PER_SLICE = 50_000
 ROWS_PER_TILE_SIDE = 1_000
 MATCHES_PER_TASK = 10_000_000
-MAX_SLICES = 4_096
 
-# A key outside the busiest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# The most rows, as counted, of a side of `tiled_join` and of a table of busy keys to be broadcast.
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 _SALT = "_salt"
+_SLICES = "_slices"
 _TILE = ("_tile_row", "_tile_column")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Estimated row counts of a table's busiest keys, by key hash.
+    """A table's busy keys. It is true if any has more rows than one task should take.
 
-    It is true if any key has more rows than one task should take.
+    `counts` is a table `(_key_hash, _key_rows)` of the `key_count` keys that are estimated to have
+    more than `ROWS_PER_TILE_SIDE` rows, however many they are. No key has many more than `greatest`.
     """
 
-    row_counts: Mapping[int, int] = field(default_factory=dict)
+    counts: DataFrame | None = None
+    key_count: int = 0
+    greatest: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """`sample` the busiest keys, unless the whole table would fit one task anyway."""
-        return cls() if scratch.reads_little(rows) else cls.sample(rows, keys)
+        """`sample` the busy keys, unless the whole table would fit one task anyway."""
+        if scratch.reads_little(rows):
+            return cls(greatest=scratch.SMALL_TABLE_ROWS)
+        return cls.sample(rows, keys)
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the busiest keys from a sample of the key columns. Null is a key like any other."""
-        busiest = (
-            rows.select(*keys)
+        """Find the busy keys from a sample of the key columns. Null is a key like any other."""
+        return cls._stored(
+            rows.select(F.xxhash64(*keys).alias("_key_hash"))
             .sample(SAMPLE_FRACTION, seed=0)
-            .groupBy(F.xxhash64(*keys))
-            .count()
-            .where(F.col("count") > ROWS_PER_TILE_SIDE * SAMPLE_FRACTION)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .groupBy("_key_hash")
+            .agg(F.ceil(F.count("*") / SAMPLE_FRACTION).alias("_key_rows"))
+            .where(F.col("_key_rows") > ROWS_PER_TILE_SIDE)
         )
-        return cls({key: ceil(count / SAMPLE_FRACTION) for key, count in busiest})
+
+    @classmethod
+    def _stored(cls, counts: DataFrame) -> "HotKeys":
+        # A ledger keeps its measurements beyond the scope in which it first needs them.
+        folder = scratch.lasting_path(counts.sparkSession)
+        metric = F.struct(F.count("*").alias("keys"), F.max("_key_rows").alias("greatest"))
+        counts, (key_count, greatest) = scratch.materialize_observing(counts, metric, folder)
+        return cls(counts, key_count, greatest) if key_count else cls(greatest=ROWS_PER_TILE_SIDE)
 
     def __bool__(self) -> bool:
-        return any(count > ROWS_PER_SLICE for count in self.row_counts.values())
+        return self.counts is not None and self.greatest > ROWS_PER_SLICE
 
     def __add__(self, other: "HotKeys") -> "HotKeys":
-        """The busiest keys of the union of two tables."""
-        return HotKeys(Counter(self.row_counts) + Counter(other.row_counts))
+        """The busy keys of the union of two tables."""
+        tables = [side.counts for side in (self, other) if side.counts is not None]
+        if not tables:
+            return HotKeys(greatest=self.greatest + other.greatest)
+        by_key = reduce(DataFrame.union, tables).groupBy("_key_hash")
+        return self._stored(by_key.agg(F.sum("_key_rows").alias("_key_rows")))
 
     def overloads_join_with(self, other: "HotKeys") -> bool:
-        """Whether a key that is busy in both tables has too many matches for one task."""
-        return any(
-            count * other.row_counts.get(key, 0) > MATCHES_PER_TASK
-            for key, count in self.row_counts.items()
-        )
+        """Whether some key might have too many matches in the two tables for one task."""
+        return self.greatest * other.greatest > MATCHES_PER_TASK
 
     def join(
         self, rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -107,37 +118,43 @@ class HotKeys:
         """
         if not self:
             return rows
-        return rows.withColumn(_SALT, F.spark_partition_id() % self.slices(keys, ROWS_PER_SLICE))
+        sliced = self.with_slices(rows, keys, ROWS_PER_SLICE)
+        return sliced.withColumn(_SALT, F.spark_partition_id() % F.col(_SLICES)).drop(_SLICES)
 
     def replicate(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy the facts of a hot key to each of its slices."""
         if not self:
             return facts
-        return facts.withColumn(_SALT, _each_slice(self.slices(keys, ROWS_PER_SLICE)))
-
-    def slices(self, keys: Sequence[str], rows_per_slice: int) -> Column:
-        """The number of slices that a row's key needs."""
-        counts = {
-            f"{key}L": min(ceil(count / rows_per_slice), MAX_SLICES)
-            for key, count in self.row_counts.items()
-            if count > rows_per_slice
-        }
-        if not counts:
-            return F.lit(1)
-        # `IN` is a hash lookup, which spares ordinary rows the linear search of the map.
-        key_hash = f"xxhash64({', '.join(keys)})"
-        entries = ", ".join(f"{key}, {count}" for key, count in counts.items())
-        return F.expr(f"if({key_hash} IN ({', '.join(counts)}), map({entries})[{key_hash}], 1)")
+        return _to_each_slice(self.with_slices(facts, keys, ROWS_PER_SLICE), _SALT)
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and those of all others."""
+        sliced, is_hot = self.with_slices(rows, keys, ROWS_PER_SLICE), F.col(_SLICES) > 1
+        return sliced.where(is_hot).drop(_SLICES), sliced.where(~is_hot).drop(_SLICES)
+
+    def with_slices(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+        """Add `_slices`, the number of slices that a row's key needs.
+
+        Too many keys to broadcast are joined by a plain shuffle, which adaptive execution splits.
+        """
+        if self.counts is None:
+            return rows.withColumn(_SLICES, F.lit(1))
+        counts = self.counts.where(F.col("_key_rows") > rows_per_slice)
+        if self.key_count <= MAX_BROADCAST_KEYS:
+            counts = F.broadcast(counts)
+        slices = F.coalesce(F.ceil(F.col("_key_rows") / rows_per_slice), F.lit(1)).cast("int")
+        joined = rows.join(counts, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return joined.withColumn(_SLICES, slices).drop("_key_hash", "_key_rows")
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a scan of a large table to `facts`, which has few rows per key but any size.
 
-    `facts` is materialized first, so its true size is known. If it is small, Spark broadcasts it
+    `facts` is materialized first, so its true size is known. If it is tiny, Spark broadcasts it
     and `rows` is never shuffled. If not, the hot keys of `rows` are measured and salted.
     """
     facts = scratch.materialize_if_large(facts)
-    hot = HotKeys() if scratch.reads_little(facts) else HotKeys.measure(rows, keys)
+    hot = HotKeys() if scratch.reads_little(facts, share=0.2) else HotKeys.measure(rows, keys)
     return hot.join(rows, facts, keys, how)
 
 
@@ -151,24 +168,25 @@ def tiled_join(
 
     A key with 100,000 rows a side becomes 100 x 100 tiles of about a million matches each, and
     the tiles spread over the cluster. Both sides are materialized and measured, unless `bounds`,
-    the hot keys of the tables behind them, show that no key is wide on both. A `right` side that
-    proves small is broadcast instead, with the rows of `left` dealt evenly over the tasks.
+    the hot keys of the tables behind them, show that no key can have many matches. A `right` side
+    that is counted to be small is broadcast instead, with the rows of `left` dealt evenly.
     """
     # Fixing the number of tasks stops Spark from merging those whose input is small.
     task_count = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if bounds is None or bounds[0].overloads_join_with(bounds[1]):
-        right = scratch.materialize_if_large(right)
-        if scratch.reads_little(right):
-            return left.repartition(task_count, *left.columns).join(F.broadcast(right), list(keys))
+        right, right_count = scratch.materialize_counting(right)
+        if right_count <= MAX_BROADCAST_ROWS:
+            dealt = left.repartition(task_count, *left.columns)
+            return scratch.multiplied(dealt.join(F.broadcast(right), list(keys)))
         left = scratch.materialize_if_large(left)
         bounds = HotKeys.sample(left, keys), HotKeys.sample(right, keys)
     left_hot, right_hot = bounds
-    if not (left_hot or right_hot or left_hot.overloads_join_with(right_hot)):
-        return left.join(right, list(keys))
-    left, right = _cut(left, right, _TILE[0], left_hot.slices(keys, ROWS_PER_TILE_SIDE))
-    right, left = _cut(right, left, _TILE[1], right_hot.slices(keys, ROWS_PER_TILE_SIDE))
+    if not left_hot.overloads_join_with(right_hot):
+        return scratch.multiplied(left.join(right, list(keys)))
+    left, right = _cut(left, right, keys, left_hot, _TILE[0])
+    right, left = _cut(right, left, keys, right_hot, _TILE[1])
     left, right = (side.repartition(task_count, *keys, *_TILE) for side in (left, right))
-    return left.join(right, [*keys, *_TILE]).drop(*_TILE)
+    return scratch.multiplied(left.join(right, [*keys, *_TILE]).drop(*_TILE))
 
 
 class PinnedRows:
@@ -200,11 +218,13 @@ class PinnedRows:
 
 
 def _cut(
-    divided: DataFrame, copied: DataFrame, name: str, slices: Column
+    divided: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    one_slice = F.pmod(F.xxhash64(*divided.columns), slices).cast("int")
-    return divided.withColumn(name, one_slice), copied.withColumn(name, _each_slice(slices))
+    one_slice = F.pmod(F.xxhash64(*divided.columns), F.col(_SLICES)).cast("int")
+    divided, copied = (hot.with_slices(side, keys, ROWS_PER_TILE_SIDE) for side in (divided, copied))
+    return divided.withColumn(name, one_slice).drop(_SLICES), _to_each_slice(copied, name)
 
 
-def _each_slice(slices: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), slices - 1))
+def _to_each_slice(sliced: DataFrame, name: str) -> DataFrame:
+    each_slice = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
+    return sliced.withColumn(name, each_slice).drop(_SLICES)

@@ -65,15 +65,48 @@ class SharedPath:
         if not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self._location} first")
 
-    def make_temporary_folder(self) -> "TemporaryFolder":
-        """Create a new folder here that lasts until the application ends, at the latest."""
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this file's content, decompressed if its name says so, starts with `prefix`."""
+        codecs = self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._file_system.getConf()).getCodec(self._path)
+        stream = self._file_system.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
+    def parquet_row_count(self) -> int:
+        """The number of rows that this Parquet file's footer records."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._file_system.getConf(), self._path)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
+    def move_to(self, location: str) -> None:
+        """Give this file or folder a new path, which must be free."""
+        target = SharedPath(self._spark, location)
+        target.require_absent()
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self._location} to {location}")
+
+    def make_folder(self) -> "OwnFolder":
+        """Create a new folder here."""
         self.require_absent()
         self._file_system.mkdirs(self._path)
+        return OwnFolder(self._location, self._file_system, self._path)
+
+    def make_temporary_folder(self) -> "OwnFolder":
+        """Create a new folder here that lasts until the application ends, at the latest."""
+        folder = self.make_folder()
         self._file_system.deleteOnExit(self._path)
-        return TemporaryFolder(self._location, self._file_system, self._path)
+        return folder
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder that this application made. It is the only thing the library ever removes."""
 
     def __init__(self, location: str, file_system, path):

@@ -8,19 +8,26 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, lru_cache
+from math import inf
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cointrail.sources.files import SharedPath, TemporaryFolder
+from cointrail.sources.files import OwnFolder, SharedPath
 
-# Tables up to this size fit one task with ease, so guarding them against skew only costs time.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# Tables of up to this many rows fit one task with ease, so guarding against skew only costs time.
+SMALL_TABLE_ROWS = 100_000
 
-_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+# Rows are counted from Parquet footers. A table beyond these limits is large without counting.
+_MAX_COUNTED_BYTES = 16 * 1024 * 1024
+_MAX_COUNTED_FILES = 32
+_MULTIPLIED = "multiplied_rows"
+
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,10 +79,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_scan(rows, new_folder(rows.sparkSession))
 
 
-def materialize_observing(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
-    """Materialize `rows` and take one aggregate of them in the same pass."""
+def materialize_observing(
+    rows: DataFrame, metric: Column, folder: str | None = None
+) -> tuple[DataFrame, Any]:
+    """Materialize `rows`, in a new `folder` if given, and take one aggregate in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, metric.alias("metric")))
+    observed = rows.observe(observation, metric.alias("metric"))
+    stored = write_and_scan(observed, folder or new_folder(rows.sparkSession))
     return stored, observation.get["metric"]
 
 
@@ -89,11 +99,37 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if reads_little(rows) or _is_plain_scan(rows) else materialize(rows)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether every table behind `rows` is known to be small. Unknown sizes count as large."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return all(size <= SMALL_TABLE_BYTES for size in sizes)
+def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether every table behind `rows` is counted to have at most a `share` of a small table's
+    rows. Tables that can't be counted without a job are large, and so are `multiplied` rows."""
+    plan = rows._jdf.queryExecution().analyzed()
+    tables = plan.collectLeaves()
+    counts = (_row_count(rows.sparkSession, tables.apply(index)) for index in range(tables.size()))
+    limit = share * SMALL_TABLE_ROWS
+    return all(count <= limit for count in counts) and _MULTIPLIED not in plan.toString()
+
+
+def multiplied(rows: DataFrame) -> DataFrame:
+    """Mark `rows`, such as those of a many-to-many join, as possibly far more than their tables'."""
+    return rows.alias(_MULTIPLIED)
+
+
+def _row_count(spark: SparkSession, table) -> float:
+    if table.nodeName() != "LogicalRelation":
+        bound = table.maxRows()
+        return bound.get() if bound.isDefined() else inf
+    relation = table.relation()
+    size = relation.sizeInBytes()
+    if size > _MAX_COUNTED_BYTES or relation.toString() != "parquet":
+        return inf
+    files = relation.inputFiles()
+    return _rows_in(spark, tuple(files), size) if len(files) <= _MAX_COUNTED_FILES else inf
+
+
+@lru_cache(maxsize=1_024)
+def _rows_in(spark: SparkSession, files: tuple[str, ...], size: int) -> int:
+    """The rows of some Parquet files. Their `size` keeps a rewritten file out of the cache."""
+    return sum(SharedPath(spark, unquote(file)).parquet_row_count() for file in files)
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:
@@ -104,14 +140,14 @@ def _is_plain_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation"
 
 
-def _unused_path(parent: TemporaryFolder) -> str:
+def _unused_path(parent: OwnFolder) -> str:
     return f"{parent.location}/{uuid4().hex}"
 
 
-def _current_folder(spark: SparkSession) -> TemporaryFolder:
+def _current_folder(spark: SparkSession) -> OwnFolder:
     return _scope.get() or _application_folder(spark, shared_folder(spark))
 
 
 @cache
-def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+def _application_folder(spark: SparkSession, parent: str) -> OwnFolder:
     return SharedPath(spark, f"{parent}/cointrail-{uuid4().hex}").make_temporary_folder()
