@@ -20,7 +20,7 @@ from cointrail.sources.scratch import materialize
 # A label is held out for testing if the number of the report that gave it is a multiple of this.
 HOLD_OUT_EVERY = 5
 
-MAX_CLASSES = 100
+MAX_CATEGORIES = 100
 TRAINING_ROWS_PER_TASK = 200_000
 FOREST = {"numTrees": 40, "maxDepth": 8, "minInstancesPerNode": 3, "seed": 0}
 
@@ -42,13 +42,14 @@ def labelled_examples(ledger: Ledger, tags: DataFrame) -> DataFrame:
     )
 
 
-def classify(examples: DataFrame, model_dir: str) -> DataFrame:
+def classify(examples: DataFrame, model_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Fit and save a model, then give each example its `predicted_category` from the saved copy.
 
-    Without training rows there is no model, and the predictions are null.
+    Without training rows there is no model, and the predictions are null. Every tree node keeps a
+    count per category, so more than `max_categories` are refused as a likely fault in the tags.
     """
     training = _training_rows(examples.withColumn("class", F.col("known_category")))
-    if class_sizes := _class_sizes(training):
+    if class_sizes := _class_sizes(training, max_categories):
         _fit(training, class_sizes).save(model_dir)
         predicted = PipelineModel.load(model_dir).transform(examples)
     else:
@@ -66,7 +67,7 @@ def score_category(examples: DataFrame, category: str, model_dir: str) -> DataFr
     """
     is_member = F.col("known_category") == category
     training = _training_rows(examples.withColumn("class", is_member.cast("string")))
-    class_sizes = _class_sizes(training)
+    class_sizes = _class_sizes(training, limit=2)
     score = F.lit(0.5)
     if len(class_sizes) == 2:
         _fit(training, class_sizes).stages[0].save(model_dir)
@@ -113,10 +114,10 @@ def _training_rows(examples: DataFrame) -> DataFrame:
     return examples.where("data_split = 'train'").select("address", "class", "features")
 
 
-def _class_sizes(training: DataFrame) -> dict[str, int]:
-    sizes = training.groupBy("class").count().orderBy("class").take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the tags name more than {MAX_CLASSES} categories")
+def _class_sizes(training: DataFrame, limit: int) -> dict[str, int]:
+    sizes = training.groupBy("class").count().orderBy("class").take(limit + 1)
+    if len(sizes) > limit:
+        raise ValueError(f"the tags name more than {limit} categories; raise max_categories")
     return dict(sizes)
 
 

@@ -20,11 +20,14 @@ _log = logging.getLogger(__name__)
 
 
 def classify_addresses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_categories: int = classifiers.MAX_CATEGORIES,
 ) -> DataFrame:
     """Learn from tagged addresses what kind of owner every address has."""
     folder = output_dir or new_folder(spark)
-    predictions = classifiers.classify(_examples(spark, data_dir), f"{folder}/model")
+    predictions = classifiers.classify(_examples(spark, data_dir), f"{folder}/model", max_categories)
     _report(classifiers.held_out_recall(predictions), folder)
     return predictions
 
