@@ -72,9 +72,10 @@ def onward_flow_report(ledger: Ledger, target: str, output_dir: str) -> OnwardFl
     total_folder, address_folder = f"{output_dir}/totalbtc", f"{output_dir}/sorted addresses"
     for folder in (total_folder, address_folder):
         SharedPath(ledger.output_rows.sparkSession, folder).require_absent()
+    receipts = destinations.Receipts.stored(ledger, target)
     flow = OnwardFlow(
-        materialize(destinations.receipt_totals(ledger, target)),
-        materialize(destinations.gross_totals(ledger, target).drop("target")),
+        destinations.receipt_totals(ledger, receipts),
+        materialize(destinations.gross_totals(ledger, receipts).drop("target")),
     )
     text_reports.write_totals(destinations.labelled_total(flow.receipts), "label", total_folder)
     text_reports.write_totals(flow.destinations, "address", address_folder)

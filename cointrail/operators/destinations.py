@@ -5,6 +5,8 @@ with repeated rows counting again, so totals can exceed the receipts. Each step
 row per key before the next join. `pro_rata` is the measure that conserves value.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,23 @@ from cointrail.functions.amounts import ratio, total
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
 from cointrail.scaling.skew import lookup
-from cointrail.sources.scratch import materialize_if_large
+from cointrail.sources.scratch import materialize, materialize_if_large
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """The rows that pay a target, found once. It stands for the target in several measures."""
+
+    rows: DataFrame
 
+    @classmethod
+    def stored(cls, ledger: Ledger, target: str) -> "Receipts":
+        return cls(materialize(hops.outputs_to(ledger.output_rows, target)))
 
-def receipt_totals(ledger: Ledger, target: str) -> DataFrame:
+
+def receipt_totals(ledger: Ledger, target: str | Receipts) -> DataFrame:
     """One row: the `receipt_count` and `total_btc` (null if unpaid) of the rows paying a target."""
-    return hops.outputs_to(ledger.output_rows, target).agg(
+    return _paid_to(ledger, target).agg(
         F.count("*").alias("receipt_count"), F.sum("value_btc").alias("total_btc")
     )
 
@@ -27,7 +40,7 @@ def labelled_total(receipts: DataFrame) -> DataFrame:
     return receipts.where("receipt_count > 0").select(F.lit("totalbtc").alias("label"), "total_btc")
 
 
-def gross_totals(ledger: Ledger, targets: hops.Targets) -> DataFrame:
+def gross_totals(ledger: Ledger, targets: hops.Targets | Receipts) -> DataFrame:
     """`(target, address, total_btc)` for each address paid by a transaction spending a target."""
     return (
         _onward_outputs(ledger, targets)
@@ -36,7 +49,7 @@ def gross_totals(ledger: Ledger, targets: hops.Targets) -> DataFrame:
     )
 
 
-def destination_count(ledger: Ledger, target: str) -> DataFrame:
+def destination_count(ledger: Ledger, target: str | Receipts) -> DataFrame:
     """One row: the exact number of addresses in `gross_totals`."""
     outputs = _onward_outputs(ledger, target)
     return outputs.agg(F.count_distinct("address").alias("destination_count"))
@@ -44,8 +57,9 @@ def destination_count(ledger: Ledger, target: str) -> DataFrame:
 
 def flow_summary(ledger: Ledger, target: str) -> DataFrame:
     """One row: `receipt_totals` beside `destination_count`."""
-    count = destination_count(ledger, target).scalar()
-    return receipt_totals(ledger, target).withColumn("destination_count", count)
+    receipts = Receipts.stored(ledger, target)
+    count = destination_count(ledger, receipts).scalar()
+    return receipt_totals(ledger, receipts).withColumn("destination_count", count)
 
 
 def destinations_of_each(ledger: Ledger, targets: DataFrame) -> DataFrame:
@@ -86,10 +100,16 @@ def pro_rata(ledger: Ledger, target: str) -> DataFrame:
     )
 
 
-def _onward_outputs(ledger: Ledger, targets: hops.Targets) -> DataFrame:
+def _paid_to(ledger: Ledger, targets: hops.Targets | Receipts) -> DataFrame:
+    if isinstance(targets, Receipts):
+        return targets.rows
+    return hops.outputs_to(ledger.output_rows, targets)
+
+
+def _onward_outputs(ledger: Ledger, targets: hops.Targets | Receipts) -> DataFrame:
     """The addressed output rows of transactions that spend `spent_btc` of a `target`."""
     received = (
-        hops.outputs_to(ledger.output_rows, targets)
+        _paid_to(ledger, targets)
         .groupBy(F.col("address").alias("target"), *OUTPOINT)
         .agg(F.sum("value_btc").alias("spent_btc"))
     )

@@ -4,26 +4,34 @@ Lines are split at every comma, and quotes are ordinary characters. Spark's CSV
 used for this: it honours quotes, and the lines it rejects depend on the columns a query selects.
 """
 
+import re
 from abc import ABC, abstractmethod
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cointrail.functions.dates import is_calendar_time
 from cointrail.functions.fields import parse_amount, parse_integer
+from cointrail.sources.files import SharedPath
 from cointrail.sources.tables import LINES
 
 ARRIVAL_ORDER = ["arrived_at", "line_id"]
 REJECTED = "dump_name string, line_id bigint, reason string, raw_line string"
 
+_SCHEME = "^[^:/]+:/+"
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read dump files as `(line_id, arrived_at, raw_line)`.
 
     Paths that end in `.parquet` hold lines that were numbered on receipt. Any other path is text,
     plain or compressed: a line arrived when its file was last changed, and `line_id` grows, with
-    gaps, through each file.
+    gaps, through each file. A line ends at LF or CRLF; a lone CR and a byte order mark stay.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     stored = {path.rstrip("/").endswith(".parquet") for path in paths}
@@ -31,13 +39,44 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         raise ValueError("name at least one dump path, and only text or only Parquet")
     if stored.pop():
         return spark.read.schema(LINES).parquet(*paths)
-    return spark.read.text(paths).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    text = spark.read.text(paths, lineSep="\n")
+    lines = as_lines(text, F.monotonically_increasing_id())
+    return _with_byte_order_marks(lines, text.inputFiles())
+
+
+def as_lines(text: DataFrame, line_id: Column) -> DataFrame:
+    """Name the columns of text files that were split at LF alone, and drop the CR of a CRLF."""
+    line = F.col("value")
+    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select(
+        line_id.alias("line_id"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("raw_line"),
+        without_cr.alias("raw_line"),
     )
 
 
+def _with_byte_order_marks(lines: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Put back the marks that Spark's reader takes off the start of a file."""
+
+    def is_marked(file: str) -> bool:
+        return SharedPath(lines.sparkSession, unquote(file)).starts_with(BOM_UTF8)
+
+    with ThreadPoolExecutor() as pool:
+        marked = [_path_of(file) for file in compress(files, pool.map(is_marked, files))]
+    if not marked:
+        return lines
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    located = lines.select("*", F.when(F.col("_metadata.file_block_start") == 0, file).alias("file"))
+    firsts = located.where(F.col("file").isin(marked)).groupBy("file")
+    marks = firsts.agg(F.min("line_id").alias("line_id"), F.lit(BOM_UTF8.decode()).alias("mark"))
+    restored = F.concat_ws("", "mark", "raw_line").alias("raw_line")
+    return lines.join(F.broadcast(marks), "line_id", "left").select("line_id", "arrived_at", restored)
+
+
+def _path_of(file: str) -> str:
+    return re.sub(_SCHEME, "", file)
+
+
 class DumpFormat(ABC):
     """The layout of one dump. `parse` and `rejected` divide any batch or stream of its lines."""
 

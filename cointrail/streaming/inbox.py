@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cointrail.sources.dumps import DUMP_FORMATS
+from cointrail.sources.dumps import DUMP_FORMATS, as_lines
 from cointrail.sources.tables import SCHEMAS
 
 
@@ -14,7 +14,8 @@ class Inbox:
     """A folder with one subfolder of Parquet files per table, such as `dump_tx/`.
 
     With `text` set, the dumps come as plain text files instead. A line then arrives when its file
-    was last changed, and has no `line_id`. `max_files_per_batch` paces the reading of a backlog.
+    was last changed, it has no `line_id`, and a byte order mark that starts a file is skipped.
+    `max_files_per_batch` paces the reading of a backlog.
     """
 
     spark: SparkSession
@@ -29,11 +30,8 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         if not self._holds_text(table):
             return reader.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
-        return reader.text(f"{self.folder}/{table}").select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("raw_line"),
-        )
+        text = reader.text(f"{self.folder}/{table}", lineSep="\n")
+        return as_lines(text, line_id=F.lit(None).cast("bigint"))
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table's subfolder as new files."""

@@ -53,6 +53,13 @@ def test_a_dump_line_is_split_once(spark, sample_dir):
     assert plan_of(reports.address_total_received(spark, sample_dir)).count("split(") == 1
 
 
+def test_a_flow_summary_parses_the_outputs_once_more_than_for_its_receipts(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = plan_of(reports.ransom_flow_summary(session, sample_dir), "formatted")
+    assert plan.count("dump_vout.parquet") == 1
+
+
 @pytest.mark.parametrize("view", ["spends", "timed_outputs"])
 def test_dropping_repeats_shares_the_shuffle_of_the_join(spark, sample_dir, view):
     session = spark.newSession()
