@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from cointrail.llm import arrays
 from cointrail.llm.runtime import Batches, each_row, map_batches, shuffle_partitions, workspace
-from cointrail.scaling.ordering import top_per_group
 from cointrail.scaling.skew import lookup
-from cointrail.sources.scratch import materialize, materialize_counting
+from cointrail.sources.scratch import materialize, materialize_counting, materialize_observing
 
 SLICE_ROWS = 16_384
 QUERY_BLOCK_ROWS = 1_024
@@ -94,20 +93,25 @@ def nearest_codes(
         for table in (queries, rows)
     )
     with workspace(rows.sparkSession) as keep:
-        queries, rows = (materialize(table).dropna() for table in (queries, rows))
-        width = queries.union(rows).agg(F.max(F.length("code"))).first()[0] or 1
-        queries, rows = (
-            table.withColumn("code", F.rpad("code", width, F.lit(b"\0"))).distinct()
-            for table in (queries, rows)
-        )
+        longest = F.max(F.length("code"))
+        stored, widths = zip(*(materialize_observing(each, longest) for each in (queries, rows)))
+        width = max(each or 1 for each in widths)
+        padded = F.rpad("code", width, F.lit(b"\0"))
+        queries, rows = (table.dropna().withColumn("code", padded) for table in stored)
         # Of the rows that share a code, only the first k can be anyone's nearest.
-        entries, count = materialize_counting(top_per_group(rows, ["code"], ["id"], k).drop("rank"))
+        entries, count = materialize_counting(_first_distinct(rows, ["id"], k).drop("rank"))
         segments = _Segments.suited_to(width, count)
         found = _search(queries.select("code").distinct(), _index(entries, segments), segments, k)
-        answers = lookup(materialize(queries), materialize(found), ["code"])
+        answers = lookup(queries.distinct(), materialize(found), ["code"])
         return keep(answers.selectExpr("id AS query_id", "rank", "neighbour_id", "distance"))
 
 
+def _first_distinct(rows: DataFrame, order: list[Column | str], k: int) -> DataFrame:
+    """Each code's first `k` distinct rows with their `rank`. Spark thins them before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("code").orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
+
 def _index(entries: DataFrame, segments: _Segments) -> DataFrame:
     """One row for each slice of each cell. Ranges split a crowded cell like any other rows."""
     schema = "segment bigint, cell bigint, id bigint, code binary"
@@ -119,22 +123,24 @@ def _index(entries: DataFrame, segments: _Segments) -> DataFrame:
 
 
 def _search(codes: DataFrame, index: DataFrame, segments: _Segments, k: int) -> DataFrame:
-    spark = codes.sparkSession
-    pending, best, settled = materialize(codes), spark.createDataFrame([], _FOUND).limit(0), []
-    widest = ceil(8 * segments.width / segments.count)
+    """Each code's `k` nearest rows. Until it has that many, a row without a neighbour ranks last."""
+    best = materialize(codes).selectExpr(
+        "code", "bigint(NULL) AS neighbour_id", "int(NULL) AS distance", "1 AS rank"
+    )
+    settled, widest = [], ceil(8 * segments.width / segments.count)
     for radius in range(widest + 1):
         schema = "segment bigint, cell bigint, queries binary"
-        visits = map_batches(pending, partial(_visit, segments, radius), schema)
+        visits = map_batches(best.where("rank = 1"), partial(_visit, segments, radius), schema)
         met = index.join(visits.hint("merge"), ["segment", "cell"])
-        met = met.repartition(shuffle_partitions(spark), F.xxhash64(*met.columns))
+        met = met.repartition(shuffle_partitions(codes.sparkSession), F.xxhash64(*met.columns))
         found = map_batches(met, partial(_probe, segments, radius, k), _FOUND)
-        ranked = top_per_group(best.union(found).distinct(), ["code"], ["distance", "neighbour_id"], k)
+        nearness = [F.asc_nulls_last("distance"), "neighbour_id"]
+        ranked = _first_distinct(found.union(best.drop("rank")), nearness, k)
         is_covered = (F.col("rank") == k) & (F.col("distance") < segments.count * (radius + 1))
-        is_final = F.bool_or(is_covered).over(Window.partitionBy("code")) | F.lit(radius == widest)
-        ranked = materialize(ranked.withColumn("is_final", is_final))
-        settled.append(ranked.where("is_final"))
-        best = ranked.where("NOT is_final").drop("rank", "is_final")
-        pending, left = materialize_counting(pending.join(settled[-1], "code", "left_anti"))
+        is_open = (F.count_if(is_covered).over(Window.partitionBy("code")) == 0) & (radius < widest)
+        ranked, left = materialize_observing(ranked.withColumn("open", is_open), F.count_if("open"))
+        settled.append(ranked.where("NOT open AND neighbour_id IS NOT NULL"))
+        best = ranked.where("open").drop("open")
         if not left:
             break
     return reduce(DataFrame.union, settled)
