@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cointrail.ledger_index import open_ledger
 from cointrail.operators import coins
 from cointrail.sources.scratch import new_folder
-from cointrail.sources.tables import write_table
-from cointrail.sources.versioned import PartitionedTable
+from cointrail.sources.tables import write_partitions, write_table
 
 
 def resolve_prevouts(
@@ -25,10 +24,7 @@ def output_lifetimes(
     Given a `month` such as `2013-04`, only that month of the table in `output_dir` is rebuilt.
     """
     lifetimes = coins.lifetimes(open_ledger(spark, data_dir))
-    folder = output_dir or new_folder(spark)
-    table = PartitionedTable(spark, folder, lifetimes.schema, "month_label")
-    table.replace(lifetimes, only=[month] if month else None)
-    return table.read()
+    return write_partitions(lifetimes, output_dir or new_folder(spark), "month_label", only=month)
 
 
 def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """The Parquet tables of a ledger data folder."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cointrail.sources import scratch
+from cointrail.sources.files import SharedPath
 
 TRANSACTIONS = "tx_hash string, block_hash string, epoch_s bigint, in_count int, out_count int"
 OUTPUTS = "tx_hash string, value_btc decimal(16,8), n int, address string"
@@ -35,3 +39,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a new Parquet table, in scratch space unless a folder is named, and read it back."""
     return scratch.write_and_scan(rows, folder or scratch.new_folder(rows.sparkSession))
+
+
+def write_partitions(rows: DataFrame, folder: str, column: str, only: str | None = None) -> DataFrame:
+    """Write a plain Parquet table with a subfolder per value of `column`, and read it back.
+
+    In an existing table this replaces the partition `only`, or else all, even with no rows. That is
+    a dynamic partition overwrite which loses nothing: the replaced subfolders are kept under
+    `_replaced`, where Parquet readers don't look.
+    """
+    spark, run = rows.sparkSession, uuid4().hex
+    wanted = rows if only is None else rows.where(F.col(column) == only)
+    # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    writer = wanted.hint("rebalance", column).write.partitionBy(column)
+    if not SharedPath(spark, folder).exists():
+        writer.parquet(folder)
+    else:
+        draft = SharedPath(spark, f"{folder}/_draft_{run}").make_temporary_folder()
+        writer.mode("append").parquet(draft.location)
+        for name in SharedPath(spark, folder).child_names():
+            if name.startswith(f"{column}=") and only in (None, name.partition("=")[2]):
+                SharedPath(spark, f"{folder}/{name}").move_to(f"{folder}/_replaced/{run}/{name}")
+        for name in SharedPath(spark, draft.location).child_names():
+            SharedPath(spark, f"{draft.location}/{name}").move_to(f"{folder}/{name}")
+        draft.remove()
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
