@@ -1,27 +1,43 @@
 """Parquet tables that a job can change safely, even if it stops midway and runs again.
 
 A change is written to a new folder under `data/`. It takes effect when a small manifest, which
-lists the folders that make up the table, appears under `versions/`. Nothing is overwritten or
-deleted, so readers are never disturbed and an interrupted change is simply never seen. A table
-takes one writer at a time.
+lists the folders that make up the table, appears under `versions/`. Nothing is overwritten, so
+readers are never disturbed and an interrupted change is simply never seen. A table takes one
+writer at a time.
+
+A folder is merged with the later ones once they hold more than twice its rows. A table therefore
+has few folders, and a row is rewritten only a few times, however small the changes are. The merged
+folders stay, unless the session sets `spark.cointrail.removeSuperseded` to `true`: then a job removes
+those that it wrote itself, which can fail a reader that is still on the old version.
 """
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from itertools import groupby
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cointrail.sources.files import SharedPath
+from cointrail.sources.files import OwnFolder, SharedPath
 from cointrail.sources.scratch import materialize_if_large
 
-# A keyed table folds its pending change sets into its base when there are this many.
-MAX_CHANGE_SETS = 16
+REMOVE_SUPERSEDED = "spark.cointrail.removeSuperseded"
+
+# A table with a lookup key partitions its large folders by the key's hash, into slots of this size.
+ROWS_PER_SLOT = 200_000
+_MAX_SLOT_BITS = 16
+
+
+@dataclass(frozen=True)
+class Part:
+    """A data folder, partitioned into `2 ** slot_bits` slots unless that is one."""
+
+    name: str
+    rows: int
+    slot_bits: int = 0
 
 
 @dataclass(frozen=True)
@@ -29,85 +45,140 @@ class Manifest:
     """One version of a table. `batch_id` is the last streaming batch that it includes."""
 
     version: int = 0
-    parts: list[str] = field(default_factory=list)
-    change_sets: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
     batch_id: int = -1
     schema: str = ""
     key: list[str] = field(default_factory=list)
-    partition_column: str | None = None
 
     def includes(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.batch_id
 
 
-class VersionedTable:
-    """What all stored tables share: a declared schema, data folders and manifests."""
+class VersionedTable(ABC):
+    """What all stored tables share. A change with a known `batch_id` is skipped."""
 
     key: Sequence[str] = ()
-    column: str | None = None
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | StructType, lookup_key: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._lookup_key = lookup_key
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether any change has taken effect."""
         return self._manifest().version > 0
 
+    def read(self) -> DataFrame:
+        return self._current([self._paths(part) for part in self._manifest().parts])
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The rows with a lookup key that `wanted` has, and some others. Unwanted slots aren't read."""
+        parts, slots = self._manifest().parts, None
+        if any(part.slot_bits for part in parts):
+            found = wanted.select(self._slot(_MAX_SLOT_BITS)).distinct().collect()
+            slots = [slot for (slot,) in found]
+        return self._current([self._paths(part, slots) for part in parts], slots)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._change(self._conform(rows), batch_id, keep_earlier=False)
+
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to remove."""
-        manifest = self._manifest()
-        used = {_top_folder(part) for part in manifest.parts + manifest.change_sets}
+        used = {part.name for part in self._manifest().parts}
         names = SharedPath(self.spark, f"{self.folder}/data").child_names()
         return [self._data_path(name) for name in names if name not in used]
 
-    def _manifest(self) -> Manifest:
-        return _latest_manifest(self.spark, self.folder)
-
-    def _commit(self, previous: Manifest, batch_id: int | None = None, **changed) -> None:
-        if batch_id is not None:
-            changed["batch_id"] = batch_id
-        manifest = replace(
-            previous,
-            version=previous.version + 1,
-            schema=self.schema.toDDL(),
-            key=list(self.key),
-            partition_column=self.column,
-            **changed,
-        )
+    @abstractmethod
+    def _combined(self, paths: list[list[str]], from_start: bool) -> DataFrame:
+        """The rows of some consecutive parts as one part, the table's first if `from_start`."""
+
+    def _current(self, paths: list[list[str]], slots: list[int] | None = None) -> DataFrame:
+        rows = self._combined(paths, from_start=True)
+        if slots is None:
+            return rows
+        # Parts are cut more or less finely, so only the keys of these very slots are complete.
+        listed = ", ".join(map(str, [-1, *slots]))
+        slotted = rows.withColumn("_slot", self._slot(_MAX_SLOT_BITS))
+        return slotted.where(f"_slot IN ({listed})").drop("_slot")
+
+    def _change(self, rows: DataFrame, batch_id: int | None, keep_earlier: bool = True) -> None:
+        previous = self._manifest()
+        if previous.includes(batch_id):
+            return
+        parts = self._compacted([*(previous.parts if keep_earlier else []), *self._write(rows)])
+        batch_id = previous.batch_id if batch_id is None else batch_id
+        manifest = Manifest(previous.version + 1, parts, batch_id, self.schema.toDDL(), list(self.key))
         path = SharedPath(self.spark, f"{self.folder}/versions/{manifest.version:010d}.json")
         path.publish_text(json.dumps(asdict(manifest)))
+        # No reader has ever seen a folder that is in neither version.
+        is_tidy = self.spark.conf.get(REMOVE_SUPERSEDED, "false") == "true"
+        for name in self._written.keys() - {part.name for part in parts}:
+            folder = self._written.pop(name)
+            if is_tidy or all(name != part.name for part in previous.parts):
+                folder.remove()
+
+    def _compacted(self, parts: list[Part]) -> list[Part]:
+        """Merge from the first part that the later ones have outgrown, or that lacks its slots."""
+        for first, part in enumerate(parts):
+            rows = sum(each.rows for each in parts[first:])
+            if rows > 3 * part.rows or self._slot_bits(part.rows) > part.slot_bits:
+                merged = self._combined(list(map(self._paths, parts[first:])), from_start=not first)
+                return parts[:first] + self._write(merged, self._slot_bits(rows))
+        return parts
+
+    def _write(self, rows: DataFrame, slot_bits: int = 0) -> list[Part]:
+        """Write a new part, and return it unless it is empty."""
+        name, observation = uuid4().hex, Observation()
+        self._written[name] = SharedPath(self.spark, self._data_path(name)).make_folder()
+        if slot_bits:
+            # Rebalancing gives a usual slot one file and splits a crowded one over many tasks.
+            rows = rows.withColumn("slot", self._slot(slot_bits)).hint("rebalance", "slot")
+        writer = rows.observe(observation, F.count("*").alias("rows")).write.mode("append")
+        writer.parquet(self._data_path(name), partitionBy="slot" if slot_bits else None)
+        count = observation.get["rows"]
+        return [Part(name, count, slot_bits)] if count else []
+
+    def _slot_bits(self, rows: int) -> int:
+        wanted = (max(rows - 1, 0) // ROWS_PER_SLOT).bit_length() if self._lookup_key else 0
+        return min(wanted, _MAX_SLOT_BITS)
+
+    def _slot(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup_key), F.lit(1 << bits))
+
+    def _paths(self, part: Part, slots: list[int] | None = None) -> list[str]:
+        folder = self._data_path(part.name)
+        wanted = {slot % (1 << part.slot_bits) for slot in slots or ()}
+        if slots is None or 2 * len(wanted) > 1 << part.slot_bits:
+            return [folder]
+        paths = (f"{folder}/slot={slot}" for slot in wanted)
+        return [path for path in paths if SharedPath(self.spark, path).exists()]
+
+    def _scan(self, paths: list[list[str]], schema: StructType) -> DataFrame:
+        folders = [folder for part in paths for folder in part]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _manifest(self) -> Manifest:
+        return _latest_manifest(self.spark, self.folder)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        name = uuid4().hex
-        rows.write.parquet(self._data_path(name), partitionBy=partition_by)
-        return name
-
-    def _scan(self, parts: Iterable[str], schema: StructType, **options: str) -> DataFrame:
-        paths = [self._data_path(part) for part in parts]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
-
-    def _data_path(self, part: str) -> str:
-        return f"{self.folder}/data/{part}"
+    def _data_path(self, name: str) -> str:
+        return f"{self.folder}/data/{name}"
 
 
 class PlainTable(VersionedTable):
-    """A table that grows or is replaced whole. A change with a known `batch_id` is skipped."""
-
-    def read(self) -> DataFrame:
-        return self._scan(self._manifest().parts, self.schema)
+    """A table that grows or is replaced whole."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        manifest = self._manifest()
-        if not manifest.includes(batch_id):
-            part = self._write(self._conform(rows))
-            self._commit(manifest, batch_id, parts=[*manifest.parts, part])
+        self._change(self._conform(rows), batch_id)
 
     def append_absent(
         self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None
@@ -116,106 +187,74 @@ class PlainTable(VersionedTable):
         self.append(self.absent(rows, key), batch_id)
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The `rows` whose key isn't stored; null equals null.
+        """The `rows` whose key, which includes any lookup key, isn't stored; null equals null.
 
         The table is first narrowed to the keys of `rows`, so a small delivery never shuffles it.
         """
         same_key = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in key))
-        stored = self.read().select(*(F.col(name).alias(f"stored_{name}") for name in key))
+        stored = self.read_around(rows).select(*(F.col(name).alias(f"stored_{name}") for name in key))
         return rows.join(stored.join(rows, same_key, "left_semi"), same_key, "left_anti")
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        manifest = self._manifest()
-        if not manifest.includes(batch_id):
-            self._commit(manifest, batch_id, parts=[self._write(self._conform(rows))])
+    def _combined(self, paths: list[list[str]], from_start: bool) -> DataFrame:
+        return self._scan(paths, self.schema)
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per non-null key, where a merge writes only the changed rows.
 
     Hashes and addresses scatter every delivery over all files of a table, so rewriting the files
-    that a merge touches would rewrite them all. Changes are kept beside the base instead, applied
-    on reading, and folded in from time to time.
+    that a merge touches would rewrite them all. Changes are kept beside the first part instead and
+    applied on reading. A lookup key must be a part of the key.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str | StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        lookup_key: Sequence[str] = (),
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, lookup_key)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        manifest = self._manifest()
-        base = self._scan(manifest.parts, self.schema)
-        if not manifest.change_sets:
-            return base
-        schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "integer")
-        changes = latest = self._scan(manifest.change_sets, schema)
-        if len(manifest.change_sets) > 1:
-            newest = F.max_by(F.struct(*schema.names), "_version").alias("newest")
-            latest = changes.groupBy(*self.key).agg(newest).select("newest.*")
-        untouched = base.join(changes, self.key, "left_anti")
-        changed = latest.where("NOT _deleted").select(*self.schema.names)
-        return changed.unionByName(untouched)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._commit(self._manifest(), parts=[self._write(self._conform(rows))], change_sets=[])
-
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Store `upserts` and remove the keys of `deletes`. No key may occur twice among them."""
-        manifest = self._manifest()
-        if manifest.includes(batch_id):
-            return
-        changes = self._conform(upserts)
-        if not manifest.parts:
-            self._commit(manifest, batch_id, parts=[self._write(changes)])
-            return
-        changes = changes.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        change_set = self._write(changes.withColumn("_version", F.lit(manifest.version)))
-        self._commit(manifest, batch_id, change_sets=[*manifest.change_sets, change_set])
-        if len(manifest.change_sets) + 1 >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+        manifest, changes = self._manifest(), self._conform(upserts)
+        if manifest.parts:
+            changes = changes.withColumn("_deleted", F.lit(False))
+            if deletes is not None:
+                removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+                changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.withColumn("_version", F.lit(manifest.version))
+        self._change(changes, batch_id)
 
     def increment(self, amounts: DataFrame, batch_id: int) -> None:
         """Add `amounts`, one row per key, to the stored numbers. An absent key starts from 0."""
         amounts = materialize_if_large(self._conform(amounts))
-        stored = self.read().join(amounts, self.key, "left_semi")
+        stored = self.read_around(amounts).join(amounts, self.key, "left_semi")
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
         self.merge(amounts.unionByName(stored).groupBy(*self.key).agg(*sums), batch_id=batch_id)
 
+    def _combined(self, paths: list[list[str]], from_start: bool) -> DataFrame:
+        if not from_start:
+            return self._latest_changes(paths)
+        base = self._scan(paths[:1], self.schema)
+        if len(paths) <= 1:
+            return base
+        untouched = base.join(self._scan(paths[1:], self.schema), self.key, "left_anti")
+        changed = self._latest_changes(paths[1:]).where("NOT _deleted")
+        return changed.select(*self.schema.names).unionByName(untouched)
 
-class PartitionedTable(VersionedTable):
-    """A table with one folder per value of a column, where each folder can be replaced alone."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType, column: str):
-        super().__init__(spark, folder, schema)
-        self.column = column
-
-    def read(self) -> DataFrame:
-        """The table's rows. A filter on the partition column skips the other folders."""
-        scans = [
-            self._scan(parts, self.schema, basePath=self._data_path(name))
-            for name, parts in groupby(sorted(self._manifest().parts), _top_folder)
-        ]
-        return reduce(DataFrame.unionByName, scans, self._scan([], self.schema))
-
-    def replace(self, rows: DataFrame, only: Sequence[str] | None = None) -> None:
-        """Replace the partitions named in `only`, or the whole table, with their `rows`."""
-        manifest = self._manifest()
-        kept = []
-        if only is not None:
-            rows = rows.where(F.col(self.column).isin(*only))
-            kept = [part for part in manifest.parts if part.rpartition("=")[2] not in only]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        name = self._write(self._conform(rows).hint("rebalance", self.column), self.column)
-        written = SharedPath(self.spark, self._data_path(name)).child_names()
-        self._commit(manifest, parts=kept + [f"{name}/{partition}" for partition in written])
+    def _latest_changes(self, paths: list[list[str]]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "integer")
+        changes = self._scan(paths, schema)
+        if len(paths) == 1:
+            return changes
+        newest = F.max_by(F.struct(*schema.names), "_version").alias("newest")
+        return changes.groupBy(*self.key).agg(newest).select("newest.*")
 
 
 def read_versioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,15 +264,9 @@ def read_versioned(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} holds no versioned table")
     if manifest.key:
         return KeyedTable(spark, folder, manifest.schema, manifest.key).read()
-    if manifest.partition_column:
-        return PartitionedTable(spark, folder, manifest.schema, manifest.partition_column).read()
     return PlainTable(spark, folder, manifest.schema).read()
 
 
 def _latest_manifest(spark: SparkSession, folder: str) -> Manifest:
-    text = SharedPath(spark, f"{folder}/versions").read_last_child()
-    return Manifest(**json.loads(text)) if text else Manifest()
-
-
-def _top_folder(part: str) -> str:
-    return part.partition("/")[0]
+    fields = json.loads(SharedPath(spark, f"{folder}/versions").read_last_child() or "{}")
+    return Manifest(**fields | {"parts": [Part(**part) for part in fields.get("parts", [])]})

@@ -4,76 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cointrail.ledger import OUTPOINT
 from cointrail.operators import hops
+from cointrail.scaling.skew import lookup
 from cointrail.sources.dumps import INPUT_DUMP, OUTPUT_DUMP
-from cointrail.sources.versioned import PlainTable
+from cointrail.sources.scratch import materialize_if_large
+from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
-from cointrail.streaming.state import without_copies
 
 MATCH_HOURS = 720
 
-# How long after a later delivery the files of an earlier one may still be picked up.
-DELIVERY_DISORDER = "1 day"
-
 _ALERT = ["target", "tx_hash", "n", "value_btc", "spending_tx"]
-_ALERTS = """
-    target string, tx_hash string, n int, value_btc decimal(16,8), spending_tx string,
-    alerted_at timestamp
-"""
+_COIN = "target string, tx_hash string, n int, value_btc decimal(16,8)"
+_SPENDS = "tx_hash string, n int, spending_tx string, spent_at timestamp"
+_ALERTS = f"{_COIN}, spending_tx string, alerted_at timestamp"
 
 
 class SpendAlerts(StreamJob):
     """One alert for each spend of a target's output, if both lines arrive within 30 days.
 
-    Either line may come first. The join forgets a line once it is too old to match. The inputs
-    that name one outpoint are spread over `slices` partitions of its state, each with a copy of
-    the watched output; that number must stay the same for the life of the job.
+    Either line may come first, and files may be read in any order, so there is no watermark and
+    nothing is held in state. The lines wait in two tables instead. A batch looks its inputs up among
+    the watched outputs, and reads stored inputs only for the watched outputs that it brings.
+
+    An alert is added once. Only if an older file is read later can its `alerted_at` move back.
     """
 
     tables = ("dump_vout", "dump_vin")
-    has_large_state = True
 
-    def __init__(self, spark: SparkSession, folder: str, targets: hops.Targets, slices: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, targets: hops.Targets):
         super().__init__(spark, folder)
         self._targets = targets
-        self._slices = slices
-        self._alerts = PlainTable(spark, f"{folder}/alerts", _ALERTS)
+        self._coins = PlainTable(spark, f"{folder}/coins", f"{_COIN}, paid_at timestamp", OUTPOINT)
+        self._spends = PlainTable(spark, f"{folder}/spends", _SPENDS, OUTPOINT)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, _ALERT, OUTPOINT)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _writers(self, inbox: Inbox) -> dict[str, DataStreamWriter]:
-        outputs = (
-            hops.outputs_to(OUTPUT_DUMP.parse(inbox.stream("dump_vout")), self._targets)
-            .selectExpr("address AS target", "tx_hash", "n", "value_btc", "arrived_at AS paid_at")
-            .transform(without_copies, "paid_at", DELIVERY_DISORDER)
-            .withColumn("slice", F.explode(F.lit(list(range(self._slices)))))
-        )
-        inputs = (
-            INPUT_DUMP.parse(inbox.stream("dump_vin"))
-            .selectExpr("spending_tx", "prev_tx", "prev_n", "arrived_at AS spent_at")
-            .dropna()
-            .transform(without_copies, "spent_at", DELIVERY_DISORDER)
+        watched = hops.outputs_to(OUTPUT_DUMP.parse(inbox.stream("dump_vout")), self._targets)
+        coins = watched.selectExpr(
+            "address AS target", *OUTPOINT, "value_btc", "arrived_at AS paid_at"
         )
-        # Spark adds intervals in the session's zone, where a day can be longer or shorter than
-        # 24 hours. So the join allows a spare day, and the batch applies the exact limit.
-        reach = f"INTERVAL {MATCH_HOURS + 24} HOURS"
-        matches = outputs.join(
-            inputs,
-            F.expr(f"""
-                tx_hash = prev_tx AND n = prev_n
-                AND slice = pmod(hash(spending_tx), {self._slices})
-                AND spent_at >= paid_at - {reach} AND spent_at <= paid_at + {reach}
-            """),
+        spends = INPUT_DUMP.parse(inbox.stream("dump_vin")).selectExpr(
+            "prev_tx AS tx_hash", "prev_n AS n", "spending_tx", "arrived_at AS spent_at"
         )
-        return {"alerts": self._each_batch(matches, self._raise_new)}
+        lines = coins.unionByName(spends.dropna(), allowMissingColumns=True)
+        return {"alerts": self._each_batch(lines, self._raise_new)}
 
-    def _raise_new(self, matches: DataFrame, batch_id: int) -> None:
+    def _raise_new(self, lines: DataFrame, batch_id: int) -> None:
+        coins, spends = (
+            lines.select(*table.schema.names).dropna() for table in (self._coins, self._spends)
+        )
+        self._coins.append(coins.distinct(), batch_id)
+        matches = lookup(self._spends.read_around(coins), coins.distinct(), OUTPOINT).unionByName(
+            lookup(spends, self._coins.read_around(spends), OUTPOINT)
+        )
         apart_micros = F.abs(F.unix_micros("spent_at") - F.unix_micros("paid_at"))
-        alerts = (
+        alerts = materialize_if_large(
             matches.where(apart_micros <= MATCH_HOURS * 3_600 * 1_000_000)
             .groupBy(*_ALERT)
             .agg(F.min(F.greatest("paid_at", "spent_at")).alias("alerted_at"))
         )
-        self._alerts.append_absent(alerts, _ALERT, batch_id)
+        raised = self._alerts.read_around(alerts).withColumnRenamed("alerted_at", "raised_at")
+        new = alerts.join(raised, _ALERT, "left").where("raised_at IS NULL OR alerted_at < raised_at")
+        self._alerts.merge(new, batch_id=batch_id)
+        self._spends.append(spends.distinct(), batch_id)

@@ -9,20 +9,29 @@ from cointrail.ledger import ADDRESS, OUTPOINT, PREVOUT
 from cointrail.sources.versioned import KeyedTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
-from cointrail.streaming.state import with_batch_time
+from cointrail.streaming.state import KeyHistory
 
 _BALANCES = """
     address string, receipt_count bigint, received_btc decimal(26,8),
     unspent_count bigint, balance_btc decimal(26,8)
 """
+_COINS = KeyHistory(
+    OUTPOINT,
+    earlier={"earlier_outputs": "value_btc IS NOT NULL", "earlier_spends": "value_btc IS NULL"},
+    overall={
+        "value_btc": "max(value_btc)",
+        "address": "max(address)",
+        "is_spent": "any(value_btc IS NULL)",
+    },
+)
 
 
 class AddressBalances(StreamJob):
     """Each address's receipts and unspent coins, whatever the order of rows and their repeats.
 
-    The state is kept per outpoint, so a busy address is spread over all its partitions: the
-    batches in which the output was first seen and first spent. From those, a batch knows what it
-    changed, and only these changes are summed per address.
+    The state is kept per outpoint, so a busy address is spread over all its partitions: how
+    often the output was seen and spent. From that, a batch knows what it changed, and only these
+    changes are summed per address and added to those addresses' stored balances.
     """
 
     tables = ("ledger_vout", "ledger_vin")
@@ -30,37 +39,25 @@ class AddressBalances(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._balances = KeyedTable(spark, f"{folder}/balances", _BALANCES, ADDRESS)
+        self._balances = KeyedTable(spark, f"{folder}/balances", _BALANCES, ADDRESS, ADDRESS)
 
     def result(self) -> DataFrame:
         return self._balances.read()
 
     def _writers(self, inbox: Inbox) -> dict[str, DataStreamWriter]:
         spends = inbox.stream("ledger_vin").select(*PREVOUT).dropna().toDF(*OUTPOINT)
-        touched_coins = (
-            inbox.stream("ledger_vout")
-            .unionByName(spends, allowMissingColumns=True)
-            .transform(with_batch_time)
-            .groupBy(*OUTPOINT)
-            .agg(
-                F.max("value_btc").alias("value_btc"),
-                F.max("address").alias("address"),
-                F.expr("min(if(value_btc IS NOT NULL, batch_time, NULL)) AS paid_in"),
-                F.expr("min(if(value_btc IS NULL, batch_time, NULL)) AS spent_in"),
-                F.max("batch_time").alias("this_batch"),
-            )
-        )
-        return {"balances": self._each_batch(touched_coins, self._update, "update")}
+        rows = inbox.stream("ledger_vout").unionByName(spends, allowMissingColumns=True)
+        return {"balances": self._each_batch(_COINS.track(rows), self._update, "update")}
 
-    def _update(self, coins: DataFrame, batch_id: int) -> None:
-        was_unspent = "paid_in < this_batch AND coalesce(spent_in, this_batch) = this_batch"
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         changes = (
-            coins.where("address IS NOT NULL")
+            _COINS.touched(batch)
+            .where("address IS NOT NULL")
             .selectExpr(
                 "address",
                 "value_btc",
-                "int(paid_in = this_batch) AS received",
-                f"int(spent_in IS NULL) - int({was_unspent}) AS held",
+                "int(earlier_outputs = 0) AS received",
+                "int(NOT is_spent) - int(earlier_outputs > 0 AND earlier_spends = 0) AS held",
             )
             .where("received != 0 OR held != 0")
             .groupBy("address")

@@ -6,17 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cointrail.functions.amounts import total
 from cointrail.functions.dates import DAY_S
-from cointrail.ledger import ADDRESS, OUTPOINT, Ledger
-from cointrail.operators import hops
-from cointrail.sources.scratch import materialize_if_large
-from cointrail.sources.versioned import KeyedTable
+from cointrail.ledger import ADDRESS, OUTPOINT, TX, Ledger
+from cointrail.scaling.skew import lookup
+from cointrail.sources.scratch import materialize, materialize_if_large
+from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
-from cointrail.streaming.state import first_seen
+from cointrail.streaming.state import FirstSeen
 
 GAP_S = DAY_S
 MIN_RECEIPTS = 3
 
+_NEW_OUTPUTS = FirstSeen(OUTPOINT, ["value_btc", "address"])
 _BURST = ["address", "first_s"]
 _BURSTS = """
     address string, first_s bigint, last_s bigint, receipt_count bigint, received_btc decimal(26,8)
@@ -29,6 +30,9 @@ class PaymentBursts(StreamJob):
     No output is too late, and a late one can join two bursts, so shorter runs are stored as well.
     Spark's session windows would need a watermark and hold a busy address in one task. Here an
     address's outputs are first summed per day, and runs are merged from those sums.
+
+    The times of the fixed table `transactions` are stored by the job's first batch, in a form in
+    which later batches can look up just their own.
     """
 
     tables = ("ledger_vout",)
@@ -37,18 +41,22 @@ class PaymentBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, transactions: DataFrame):
         super().__init__(spark, folder)
         self._ledger = Ledger.of(transactions=transactions)
-        self._runs = KeyedTable(spark, f"{folder}/bursts", _BURSTS, _BURST)
+        self._times = PlainTable(spark, f"{folder}/times", "tx_hash string, epoch_s bigint", TX)
+        self._runs = KeyedTable(spark, f"{folder}/bursts", _BURSTS, _BURST, ADDRESS)
 
     def result(self) -> DataFrame:
         return self._runs.read().where(F.col("receipt_count") >= MIN_RECEIPTS)
 
     def _writers(self, inbox: Inbox) -> dict[str, DataStreamWriter]:
         outputs = inbox.stream("ledger_vout").where("address IS NOT NULL")
-        new_outputs = first_seen(outputs, OUTPOINT, ["value_btc", "address"])
-        return {"bursts": self._each_batch(new_outputs, self._update, "update")}
-
-    def _update(self, outputs: DataFrame, batch_id: int) -> None:
-        receipts = hops.with_times(self._ledger, outputs).selectExpr(
+        return {"bursts": self._each_batch(_NEW_OUTPUTS.track(outputs), self._update, "update")}
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._times.exists():
+            self._times.replace(self._ledger.times)
+        outputs = materialize_if_large(_NEW_OUTPUTS.touched(batch))
+        times = self._times.read_around(outputs).join(outputs, TX, "left_semi")
+        receipts = lookup(outputs, times, TX).selectExpr(
             "address",
             "epoch_s AS first_s",
             "epoch_s AS last_s",
@@ -56,8 +64,9 @@ class PaymentBursts(StreamJob):
             "value_btc AS received_btc",
         )
         # Outputs within one period of the gap's length always belong to the same run.
-        arrivals = materialize_if_large(_combined(receipts, F.expr(f"first_s DIV {GAP_S}")))
-        stored = materialize_if_large(self._runs.read().join(arrivals, ADDRESS, "left_semi"))
+        arrivals = materialize(_combined(receipts, F.expr(f"first_s DIV {GAP_S}")))
+        stored = self._runs.read_around(arrivals).join(arrivals, ADDRESS, "left_semi")
+        stored = materialize_if_large(stored)
         runs = _merged(arrivals.unionByName(stored))
         changed = runs.join(stored, [*_BURST, "receipt_count"], "left_anti")
         self._runs.merge(changed, stored.join(runs, _BURST, "left_anti"), batch_id)

@@ -22,7 +22,7 @@ class TransactionStatus(StreamJob):
     """The inputs and outputs seen of each declared transaction, and when it became complete.
 
     A transaction's first line with positive counts declares it. Pieces come in any order and never
-    expire, so they are kept in a table, and each batch reassesses the transactions it touches.
+    expire, so they are kept in a table, of which a batch reads the transactions that it touches.
     """
 
     tables = ("dump_tx", "dump_vout", "dump_vin")
@@ -30,7 +30,7 @@ class TransactionStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pieces = PlainTable(spark, f"{folder}/pieces", _PIECES)
+        self._pieces = PlainTable(spark, f"{folder}/pieces", _PIECES, TX)
         self._status = KeyedTable(spark, f"{folder}/status", _STATUS, TX)
 
     def result(self) -> DataFrame:
@@ -58,7 +58,7 @@ class TransactionStatus(StreamJob):
 
     def _reassess(self, pieces: DataFrame, batch_id: int) -> None:
         self._pieces.append(_first_arrivals(pieces), batch_id)
-        touched = lookup(self._pieces.read(), pieces.select(*TX).distinct(), TX)
+        touched = lookup(self._pieces.read_around(pieces), pieces.select(*TX).distinct(), TX)
         self._status.merge(_status_of(touched), batch_id=batch_id)
 
 

@@ -8,7 +8,7 @@ from cointrail.functions import dates
 from cointrail.operators.activity import count_by_month
 from cointrail.sources.dumps import TRANSACTION_DUMP
 from cointrail.sources.tables import TRANSACTIONS
-from cointrail.sources.versioned import KeyedTable, PlainTable
+from cointrail.sources.versioned import PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
 
@@ -38,17 +38,16 @@ class SlidingCounts(StreamJob):
     """Transactions in seven-day windows, one of which starts at every UTC midnight.
 
     A line counts if it arrives within three days after its time; the others go to
-    `untimely_lines`. Deciding that from the line itself, not from the watermark, makes the counts
-    independent of batch boundaries. The watermark only frees windows that no timely line can
-    reach any more, so files must be read in order of arrival.
+    `untimely_lines`. That is decided from the line itself and not by a watermark, so files may be
+    read in any order and at any pace. The state is one count per day of the calendar. A window is
+    final once the files up to three days after its end have been read.
     """
 
     tables = ("dump_tx",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "first_date date, tx_count bigint"
-        self._counts = KeyedTable(spark, f"{folder}/counts", schema, ["first_date"])
+        self._counts = PlainTable(spark, f"{folder}/counts", "first_date date, tx_count bigint")
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -62,18 +61,16 @@ class SlidingCounts(StreamJob):
         lines = TRANSACTION_DUMP.parse(inbox.stream("dump_tx"))
         delay_s = F.unix_micros("arrived_at").cast("decimal(20,0)") / 1_000_000 - F.col("epoch_s")
         timely = delay_s.between(0, TIMELY_S)
-        counts = (
-            lines.where(timely)
-            .select(F.timestamp_seconds("epoch_s").alias("time"))
-            .withWatermark("time", f"{TIMELY_S} seconds")
-            .groupBy(F.window("time", f"{WINDOW_DAYS} days", "1 day"))
-            .agg(F.count("*").alias("tx_count"))
-            .select(dates.date_of(F.unix_seconds("window.start")).alias("first_date"), "tx_count")
-        )
+        days = lines.where(timely).groupBy(dates.date_of(F.col("epoch_s")).alias("date")).count()
         return {
-            "counts": self._each_batch(counts, self._store, "update"),
+            "counts": self._each_batch(days, self._store, "complete"),
             "untimely": self._side_table(lines.where(~timely), "untimely"),
         }
 
-    def _store(self, counts: DataFrame, batch_id: int) -> None:
-        self._counts.merge(counts, batch_id=batch_id)
+    def _store(self, days: DataFrame, batch_id: int) -> None:
+        windows = (
+            days.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+            .groupBy(F.date_sub("date", "age").alias("first_date"))
+            .agg(F.sum("count").alias("tx_count"))
+        )
+        self._counts.replace(windows, batch_id)

@@ -9,13 +9,13 @@ from cointrail.ledger import ADDRESS, PREVOUT, TX, as_prevouts
 from cointrail.operators import hops
 from cointrail.scaling.ordering import top_ranked
 from cointrail.scaling.skew import lookup
-from cointrail.sources.tables import OUTPUTS
+from cointrail.sources.scratch import materialize, materialize_observing
 from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
 
-_ROWS = f"{OUTPUTS}, prev_tx string, prev_n int, batch_id bigint"
-_CLAIMS = "prev_tx string, prev_n int, weight bigint, batch_id bigint"
+_TX = "tx_hash string"
+_PREVOUT = "prev_tx string, prev_n int"
 _TOTALS = "address string, total_btc decimal(26,8)"
 
 
@@ -23,8 +23,8 @@ class TopDonors(StreamJob):
     """The largest funders of an address by gross input value, as in the batch ranking.
 
     Rows never expire and repeats count again, so a join of the streams would multiply copies by
-    copies. Instead the rows are kept in a table, and each batch adds only the combinations that
-    it completes: new left rows with all right rows, and older left rows with new right rows.
+    copies. Instead the target's payments are counted per transaction and joined to its inputs, and
+    those are counted per outpoint and joined to the outputs that they spend.
     """
 
     tables = ("ledger_vout", "ledger_vin")
@@ -33,9 +33,10 @@ class TopDonors(StreamJob):
         super().__init__(spark, folder)
         self._target = target
         self._k = k
-        self._rows = PlainTable(spark, f"{folder}/rows", _ROWS)
-        self._claims = PlainTable(spark, f"{folder}/claims", _CLAIMS)
-        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, ADDRESS)
+        self._inputs = _GrowingJoin(spark, f"{folder}/inputs", TX, _TX, _PREVOUT)
+        source = "value_btc decimal(16,8), address string"
+        self._sources = _GrowingJoin(spark, f"{folder}/sources", PREVOUT, _PREVOUT, source)
+        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, ADDRESS, ADDRESS)
         self._ranking = PlainTable(spark, f"{folder}/ranking", f"rank int, {_TOTALS}")
 
     def result(self) -> DataFrame:
@@ -48,35 +49,47 @@ class TopDonors(StreamJob):
         return {"ranking": self._each_batch(rows, self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id)
-        self._rows.append(batch.withColumn("batch_id", number), batch_id)
-        rows = self._rows.read()
-        inputs = rows.where("prev_tx IS NOT NULL").select(*TX, *PREVOUT, "batch_id")
-        outputs = rows.where("prev_tx IS NULL").drop(*PREVOUT)
-
+        inputs = batch.where("prev_tx IS NOT NULL").select(*TX, *PREVOUT)
+        outputs = batch.where("prev_tx IS NULL").drop(*PREVOUT)
         payments = hops.outputs_to(outputs, self._target).withColumn("weight", F.lit(1))
-        new_claims = _new_matches(payments, inputs, TX, batch_id).groupBy(*PREVOUT)
-        self._claims.append(
-            new_claims.agg(F.sum("weight").alias("weight"), number.alias("batch_id")), batch_id
-        )
-
-        gains = (
-            _new_matches(self._claims.read(), as_prevouts(outputs), PREVOUT, batch_id)
+        claims = materialize(self._inputs.new_matches(payments, inputs, batch_id))
+        gains, least_gain = materialize_observing(
+            self._sources.new_matches(claims, as_prevouts(outputs), batch_id)
             .groupBy("address")
-            .agg(total(F.expr("value_btc * weight")).alias("total_btc"))
+            .agg(total(F.expr("value_btc * weight")).alias("total_btc")),
+            F.min("total_btc"),
         )
         self._totals.increment(gains, batch_id)
+        if least_gain is None:
+            return
+        # Unless a total fell, only the ranked addresses and those that gained can be ranked now.
+        contenders = self._ranking.read().select(*ADDRESS).union(gains.select(*ADDRESS))
+        totals = self._totals.read() if least_gain < 0 else self._totals.read_around(contenders)
         order = [F.desc("total_btc"), "address"]
-        self._ranking.replace(top_ranked(self._totals.read(), order, self._k), batch_id)
+        self._ranking.replace(top_ranked(totals, order, self._k), batch_id)
 
 
-def _new_matches(weighted: DataFrame, rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """The `rows`, each with the `weight` of the matches that it gains in this batch."""
-    is_new = F.col("batch_id") == batch_id
+class _GrowingJoin:
+    """A join of arriving weights with arriving rows. Both wait in tables that a batch can prune."""
 
-    def per_key(some: DataFrame) -> DataFrame:
-        return some.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], key_types: str, rest: str):
+        self._keys = keys
+        self._weights, self._rows = (
+            PlainTable(spark, f"{folder}/{name}", f"{key_types}, {columns}, batch_id bigint", keys)
+            for name, columns in (("weights", "weight bigint"), ("rows", rest))
+        )
+
+    def new_matches(self, weights: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return each row with the `weight` of the matches that it gains:
+        all rows with the new weights, and the new rows with the older weights."""
+        weights = self._per_key(weights)
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        self._weights.append(weights.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._rows.append(rows, batch_id)
+        older = self._weights.read_around(rows).where(F.col("batch_id") < batch_id)
+        return lookup(self._rows.read_around(weights), weights, self._keys).unionByName(
+            lookup(rows, self._per_key(older), self._keys)
+        )
 
-    return lookup(rows, per_key(weighted.where(is_new)), keys).union(
-        lookup(rows.where(is_new), per_key(weighted.where(~is_new)), keys)
-    )
+    def _per_key(self, weights: DataFrame) -> DataFrame:
+        return weights.groupBy(*self._keys).agg(F.sum("weight").alias("weight"))

@@ -8,12 +8,13 @@ from cointrail.sources.dumps import ARRIVAL_ORDER, OUTPUT_DUMP, REJECTED
 from cointrail.sources.versioned import PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
-from cointrail.streaming.state import first_seen
+from cointrail.streaming.state import FirstSeen
 
 _OUTPUTS = """
     tx_hash string, n int, value_btc decimal(16,8), address string,
     line_id bigint, arrived_at timestamp
 """
+_NEW_OUTPUTS = FirstSeen(OUTPOINT, [*ARRIVAL_ORDER, "value_btc", "address"])
 
 
 class OutputLoader(StreamJob):
@@ -36,9 +37,11 @@ class OutputLoader(StreamJob):
 
     def _writers(self, inbox: Inbox) -> dict[str, DataStreamWriter]:
         lines = inbox.stream("dump_vout")
-        columns = [*ARRIVAL_ORDER, "value_btc", "address"]
-        new_outputs = first_seen(OUTPUT_DUMP.parse(lines), OUTPOINT, columns)
+        outputs = _NEW_OUTPUTS.track(OUTPUT_DUMP.parse(lines))
         return {
-            "outputs": self._each_batch(new_outputs, self._outputs.append, "update"),
+            "outputs": self._each_batch(outputs, self._append_new, "update"),
             "quarantine": self._side_table(OUTPUT_DUMP.rejected(lines), "quarantine"),
         }
+
+    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        self._outputs.append(_NEW_OUTPUTS.touched(batch), batch_id)

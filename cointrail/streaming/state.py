@@ -1,46 +1,52 @@
 """Stateful steps shared by the streaming jobs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add `batch_time`, which marks a row's batch and is the same when Spark repeats the batch."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+@dataclass(frozen=True)
+class KeyHistory:
+    """Tells a batch, for each key that it touches, what earlier batches had of that key.
 
+    `earlier` names SQL conditions, and gives the number of rows of earlier batches that met each.
+    `overall` names SQL aggregates over all rows so far, this batch's included.
 
-def first_seen(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each key once, in the batch that first has it, with that batch's least `columns`.
-
-    `dropDuplicates` would keep an arbitrary row and shuffle every copy; an aggregate does neither.
-    Write the result in update mode.
+    The state store counts all rows so far, and the batch's own rows come along to be taken off
+    again. So no clock has to tell batches apart, and copies of a row are combined before any shuffle.
     """
-    return (
-        with_batch_time(stream)
-        .groupBy(*key)
-        .agg(
-            F.min(F.struct(*columns)).alias("first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+
+    key: Sequence[str]
+    earlier: Mapping[str, str]
+    overall: Mapping[str, str]
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        """The stream to write, in update mode, to a handler that calls `touched`."""
+        totals = stream.groupBy(*self.key).agg(
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in self.earlier.items()),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in self.overall.items()),
+        )
+        own = (f"-bigint({test}) AS {name}" for name, test in self.earlier.items())
+        return totals.unionByName(stream.selectExpr(*self.key, *own), allowMissingColumns=True)
+
+    def touched(self, batch: DataFrame) -> DataFrame:
+        """One row for each key of the batch, with the `earlier` and `overall` columns."""
+        return batch.groupBy(*self.key).agg(
+            *(F.sum(name).alias(name) for name in self.earlier),
+            *(F.max(name).alias(name) for name in self.overall),
         )
-        .where("is_new")
-        .select(*key, "first.*")
-    )
 
 
-def without_copies(stream: DataFrame, time_column: str, delay: str) -> DataFrame:
-    """Each row once, watermarked on `time_column`. Write the result in append mode.
+class FirstSeen(KeyHistory):
+    """Gives each key once, in the batch that first has it, with that batch's least `columns`.
 
-    A stream's `dropDuplicates` has no step before its shuffle, so all copies of a row would meet
-    in one task. Each task therefore first drops the copies within its own Arrow batches.
+    `dropDuplicates` would keep an arbitrary row and shuffle every copy.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
+    def __init__(self, key: Sequence[str], columns: Sequence[str]):
+        super().__init__(key, {"seen": "true"}, {"least": f"min(struct({', '.join(columns)}))"})
 
-    thinned = stream.mapInArrow(thin, stream.schema)
-    return thinned.withWatermark(time_column, delay).dropDuplicates()
+    def touched(self, batch: DataFrame) -> DataFrame:
+        return super().touched(batch).where("seen = 0").select(*self.key, "least.*")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from cointrail import build_session
 from cointrail.scaling import components, skew
-from cointrail.sources import scratch
+from cointrail.sources import scratch, versioned
 
 _SETTINGS = {
     "spark.driver.memory": "4g",
@@ -40,12 +40,14 @@ def as_if_large(spark: SparkSession) -> Iterator[SparkSession]:
     }
     previous = {key: spark.conf.get(key) for key in settings}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(scratch, "SMALL_TABLE_BYTES", 0)
+        patch.setattr(scratch, "SMALL_TABLE_ROWS", 0)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         patch.setattr(skew, "ROWS_PER_SLICE", 8)
         patch.setattr(skew, "ROWS_PER_TILE_SIDE", 4)
         patch.setattr(skew, "MATCHES_PER_TASK", 100)
         patch.setattr(components, "EDGES_PER_TASK", 20)
+        patch.setattr(versioned, "ROWS_PER_SLOT", 50)
         _configure(spark, settings)
         try:
             yield spark

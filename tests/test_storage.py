@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cointrail.plans.coins import output_lifetimes
+from cointrail.session import default_settings
 from cointrail.sources import scratch, versioned
 from cointrail.sources.files import SharedPath
 from cointrail.sources.versioned import KeyedTable, PlainTable, read_versioned
@@ -88,8 +89,7 @@ def test_a_failed_change_is_never_seen(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_merges_apply_in_order_and_survive_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
+def test_merges_apply_in_order_and_survive_folding(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.merge(values(spark, "('a', 1), ('b', 1), ('c', 1)"))
     first_version = table.read()
@@ -101,10 +101,28 @@ def test_merges_apply_in_order_and_survive_folding(spark, tmp_path, monkeypatch)
 
     table.increment(values(spark, "('c', 4), ('e', 4)"), batch_id=0)
     assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 5), ("e", 4)]
-    assert len(table.unused_folders()) == 4
+    assert len(table.unused_folders()) == 3
     assert rows_of(first_version) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_small_merges_leave_the_base_alone_and_can_clean_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_SLOT", 50)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], lookup_key=["name"])
+    table.replace(spark.range(400).selectExpr("string(id) AS name", "1 AS amount"))
+    base = files_of(table.read())
+    with default_settings(spark, {versioned.REMOVE_SUPERSEDED: "true"}):
+        table.merge(values(spark, "('a', 1)").limit(0), deletes=values(spark, "('7', 0)"))
+        for batch_id in range(4):
+            table.increment(values(spark, "('8', 1)"), batch_id)
+        table.merge(values(spark, "('a', 1)").limit(0))
+    assert base < files_of(table.read())
+    assert len(list((tmp_path / "data").iterdir())) == 3 and table.unused_folders() == []
+    near = table.read_around(values(spark, "('7', 0), ('8', 0)"))
+    assert len(files_of(near) & base) <= len(base) / 4
+    assert rows_of(near.where("name IN ('7', '8')")) == [("8", 5)]
+    assert read_versioned(spark, str(tmp_path)).count() == 399
+
+
 def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
     transactions = [("jan", "b1", 1231006505, 1, 1), ("feb", "b2", 1233446400, 1, 1)]
 
@@ -116,6 +134,9 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
     before = files_of(output_lifetimes(spark, ledger_paying("old", "{A}"), table_dir))
     rebuilt = output_lifetimes(spark, ledger_paying("new", "{B}"), table_dir, month="2009-02")
 
-    months = rows_of(read_versioned(spark, table_dir).select("month_label", "address"))
+    months = rows_of(spark.read.parquet(table_dir).select("month_label", "address"))
     assert months == [("2009-01", "{A}"), ("2009-02", "{B}"), ("unknown", "{A}")]
     assert {file.parent.name for file in before ^ files_of(rebuilt)} == {"month_label=2009-02"}
+
+    output_lifetimes(spark, write_tables(tmp_path / "empty"), table_dir, month="2009-01")
+    assert rows_of(spark.read.parquet(table_dir).select("month_label", "address")) == months[1:]

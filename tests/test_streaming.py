@@ -1,11 +1,16 @@
 """Streaming jobs across batch boundaries and restarts. All rows are made up for the tests."""
 
+import os
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
+from shutil import copyfile
 
+import pyarrow.dataset
 import pytest
 
 from cointrail.functions.dates import DAY_S
+from cointrail.sources import versioned
 from cointrail.sources.tables import read_table
 from cointrail.streaming.alerts import SpendAlerts
 from cointrail.streaming.balances import AddressBalances
@@ -166,3 +171,86 @@ def test_a_late_output_joins_two_bursts(spark, tmp_path, folder, feed):
         {"ledger_vout": [outputs[3], outputs[0], ("untimed", 1, 0, "{A}")]},
     )
     assert bursts == [("{A}", 1, 2 * DAY_S + 1, 7, Decimal("3.5"))]
+
+
+def newest_first(spark, tmp_path, *deliveries: dict[str, list[tuple]]) -> Inbox:
+    """An inbox with a backlog that is read one file at a time, the last delivery first."""
+    for age, delivery in enumerate(deliveries):
+        data_dir = write_tables(tmp_path / f"delivery{age}", **delivery)
+        for table in delivery:
+            (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
+            file = copyfile(Path(data_dir, f"{table}.parquet"), tmp_path / "inbox" / table / str(age))
+            os.utime(file, (1e9 - age, 1e9 - age))
+    return Inbox(spark, str(tmp_path / "inbox"), max_files_per_batch=1)
+
+
+def test_sliding_counts_lose_nothing_of_a_backlog(spark, tmp_path, folder):
+    backlog = ({"dump_tx": lines(n, *[f"t,b,{int(day(n).timestamp())}"] * (n + 1))} for n in (0, 20, 40))
+    job = SlidingCounts(spark, folder)
+    job.run(newest_first(spark, tmp_path, *backlog))
+    expected = [(day(n - age).date(), n + 1) for n in (0, 20, 40) for age in range(7)]
+    assert rows_of(job.result()) == sorted(expected)
+
+
+def test_alerts_lose_nothing_of_a_backlog_and_hold_no_state(spark, tmp_path, folder):
+    inbox = newest_first(
+        spark,
+        tmp_path,
+        {"dump_vout": lines(0, "a,1,0,{W}", "b,1,0,{W}"), "dump_vin": lines(0, "s,a,0")},
+        {"dump_vout": lines(20, "c,1,0,{W}"), "dump_vin": lines(20, "s,b,0")},
+        {"dump_vout": lines(40, "a,1,0,{W}"), "dump_vin": lines(40, "s,a,0", "s,c,0", "late,b,0")},
+    )
+    job = SpendAlerts(spark, folder, "{W}")
+    [query] = job.start(inbox)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 3
+    alerts = rows_of(job.result().select("tx_hash", "alerted_at"))
+    assert alerts == [("a", day(0)), ("b", day(20)), ("c", day(40))]
+
+
+def chain_of(steps: range) -> dict[str, list[tuple]]:
+    """Transactions that each spend the one before and pay `{W}` and an address of their own."""
+    outputs = [(f"t{n}", 1, place, to) for n in steps for place, to in enumerate([f"a{n}", "{W}"])]
+    inputs = [(f"t{n}", f"t{n - 1}", place) for n in steps for place in range(2)]
+    transactions = [(f"t{n}", "b", n, 2, 2) for n in steps]
+    typed = {"tx": transactions, "vout": outputs, "vin": inputs}
+    dumps = {name: lines(0, *(",".join(map(str, row)) for row in rows)) for name, rows in typed.items()}
+    return {f"ledger_{k}": v for k, v in typed.items()} | {f"dump_{k}": v for k, v in dumps.items()}
+
+
+@pytest.mark.parametrize(
+    "job_type", [TopDonors, TransactionStatus, PaymentBursts, AddressBalances, SpendAlerts]
+)
+def test_a_small_batch_reads_little_of_the_history(spark, tmp_path, folder, monkeypatch, job_type):
+    monkeypatch.setattr(versioned, "ROWS_PER_SLOT", 100)
+    history = write_tables(tmp_path / "history", **chain_of(range(1, 1_501)))
+    news = write_tables(tmp_path / "news", **chain_of(range(1_500, 1_502)))
+    times = read_table(spark, history, "ledger_tx").union(read_table(spark, news, "ledger_tx"))
+    settings = {TopDonors: ["{W}", 1], SpendAlerts: ["{W}"], PaymentBursts: [times]}
+    job, inbox = job_type(spark, folder, *settings.get(job_type, [])), Inbox(spark, f"{tmp_path}/inbox")
+    scan, shares = versioned.VersionedTable._scan, []
+
+    def measured_scan(table, paths, schema):
+        if (stored := sum(part.rows for part in table._manifest().parts)) > 1_000:
+            read = sum(pyarrow.dataset.dataset(path).count_rows() for part in paths for path in part)
+            shares.append(read / stored)
+        return scan(table, paths, schema)
+
+    for data_dir in (history, news):
+        for table in job.tables:
+            inbox.deliver(table, read_table(spark, data_dir, table))
+        job.run(inbox)
+        monkeypatch.setattr(versioned.VersionedTable, "_scan", measured_scan)
+    assert 0 < max(shares) < 0.35
+
+
+def test_a_donor_whose_total_falls_leaves_the_ranking(spark, folder, feed, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_SLOT", 2)
+    sources = [("p", 9 - n, n, f"{{{n}}}") for n in range(8)]
+    ranking = feed(
+        TopDonors(spark, folder, "{D}", k=1),
+        {"ledger_vout": [*sources, ("d", 1, 0, "{D}")], "ledger_vin": [("d", "p", n) for n in range(9)]},
+        {"ledger_vout": [("p", -5, 8, "{0}")]},
+        dies_after_commit=5,
+    )
+    assert ranking == [(1, "{1}", 8)]
