@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cointrail.functions.amounts import AMOUNT, TOTAL, ratio, total
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
-from cointrail.operators import coins, hops
+from cointrail.operators import hops
 from cointrail.operators.tags import current_categories
-from cointrail.scaling.ordering import accumulate
-from cointrail.scaling.skew import PinnedRows
+from cointrail.operators.tracing import downstream
+from cointrail.scaling.ordering import accumulate_by_size
+from cointrail.scaling.skew import HotKeys, PinnedRows, lookup
 from cointrail.scaling.traversal import repeat, require_depth
 from cointrail.sources.scratch import materialize, materialize_counting, scope
 
@@ -19,13 +20,34 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """`(address, tainted_btc, held_btc)` when taint dilutes in proportion for `depth` hops.
 
     Outputs paying the target are wholly tainted. All other outputs of a transaction have one
-    share, the weighted mean of what it spends, so the shares are computed per transaction.
+    share, the weighted mean of what it spends, so shares are computed per transaction, and only
+    for the transactions downstream of the target.
     """
-    require_depth(depth)
+    with scope(ledger.output_rows.sparkSession) as keep:
+        spends = materialize(hops.spends_by(ledger, downstream(ledger, target, depth)))
+        shares = _shares(spends, target, depth)
+        diluted = lookup(ledger.output_rows.where(F.col("address") != target), shares, TX)
+        whole = hops.outputs_to(ledger.output_rows, target).withColumn("share", F.lit(1.0))
+        outputs = materialize(as_prevouts(diluted.unionByName(whole).distinct()))
+        spent = hops.matching(ledger.input_rows.select(*PREVOUT), outputs, PREVOUT)
+        tainted = F.col("value_btc") * F.col("share")
+        return keep(
+            outputs.join(spent.withColumn("is_spent", F.lit(True)), PREVOUT, "left")
+            .groupBy("address")
+            .agg(
+                F.sum(tainted).alias("tainted_btc"),
+                F.sum(F.when(F.col("is_spent"), 0.0).otherwise(tainted)).alias("held_btc"),
+            )
+            .where("tainted_btc > 0")
+        )
+
+
+def _shares(spends: DataFrame, target: str, depth: int) -> DataFrame:
+    """`(tx_hash, share)` after `depth` steps, given all that these transactions spend."""
     is_target = F.col("address").eqNullSafe(target)
-    hot = ledger.hot.spenders
+    hot = HotKeys.measure(spends, TX)
     parents = (
-        hot.cluster(ledger.spends, TX)
+        hot.cluster(spends, TX)
         .groupBy(*TX, "prev_tx")
         .agg(
             total("value_btc", where=is_target).alias("target_btc"),
@@ -52,19 +74,7 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
                 .agg(F.sum("share").alias("share"))
             )
 
-        shares = keep(repeat(dilute, direct, depth - 1))
-    outputs = coins.with_spent_flag(ledger).where("address IS NOT NULL")
-    tainted = F.col("value_btc") * F.when(is_target, 1.0).otherwise(F.col("share"))
-    return (
-        ledger.hot.creators.join(outputs, shares, TX, "left")
-        .where(tainted.isNotNull())
-        .groupBy("address")
-        .agg(
-            F.sum(tainted).alias("tainted_btc"),
-            F.sum(F.when(F.col("is_spent"), 0.0).otherwise(tainted)).alias("held_btc"),
-        )
-        .where("tainted_btc > 0")
-    )
+        return keep(repeat(dilute, direct, depth - 1))
 
 
 def by_category(tainted: DataFrame, tags: DataFrame) -> DataFrame:
@@ -87,32 +97,17 @@ def first_in_first_out(ledger: Ledger, target: str, depth: int) -> DataFrame:
     A transaction lays its inputs end to end, and its outputs too; a unit passes to the same
     position (Anderson, Shumailov and Ahmed, 2018). Taint is kept as stretches `[low, high)` of an
     output. Each unit has one predecessor, so the stretches found at different hops never overlap,
-    and each hop moves only those of the hop before.
+    and each hop moves only those of the hop before, through the transactions that spend them.
     """
     require_depth(depth)
-    wide = bool(ledger.hot.transactions)
     ledger = ledger.with_outputs(ledger.output_rows.where("value_btc > 0"))
-    inputs = _laid_out(ledger.spends, PREVOUT, wide).select(*TX, *PREVOUT, "start")
-    outputs = _laid_out(ledger.outputs, ["n"], wide)
-    stretches = [
-        hops.receipts(ledger, target).select(
-            *OUTPOINT,
-            "address",
-            F.lit(0).cast(AMOUNT).alias("low"),
-            F.col("value_btc").alias("high"),
-        )
-    ]
-    with (
-        scope(inputs.sparkSession) as keep,
-        PinnedRows(inputs, PREVOUT) as inputs,
-        PinnedRows(outputs, TX) as outputs,
-    ):
+    receipts = hops.receipts(ledger, target).select(
+        *OUTPOINT, "address", F.lit(0).cast(AMOUNT).alias("low"), F.col("value_btc").alias("high")
+    )
+    with scope(receipts.sparkSession) as keep:
+        stretches = [materialize(receipts)]
         for _ in range(depth):
-            spent = inputs.join(as_prevouts(stretches[-1])).selectExpr(
-                "tx_hash", "start + low AS low", "start + high AS high"
-            )
-            reached = outputs.join(spent.select(*TX).distinct())
-            moved = _cut_by_output(spent, reached, wide)
+            moved = _moved(ledger, as_prevouts(stretches[-1]))
             moved, count = materialize_counting(moved.where(~F.col("address").eqNullSafe(target)))
             if not count:
                 break
@@ -124,13 +119,24 @@ def first_in_first_out(ledger: Ledger, target: str, depth: int) -> DataFrame:
         )
 
 
-def _laid_out(rows: DataFrame, order: list[str], wide: bool) -> DataFrame:
+def _moved(ledger: Ledger, held: DataFrame) -> DataFrame:
+    """Where the `held` stretches lie in the outputs of the transactions that spend them."""
+    spends = hops.spends_by(ledger, hops.matching(ledger.input_rows, held, PREVOUT))
+    inputs = materialize(_laid_out(spends, PREVOUT).select(*TX, *PREVOUT, "start"))
+    outputs = _laid_out(hops.matching(ledger.output_rows, inputs, TX), ["n"])
+    spent = lookup(inputs, held, PREVOUT).selectExpr(
+        "tx_hash", "start + low AS low", "start + high AS high"
+    )
+    return _cut_by_output(spent, outputs)
+
+
+def _laid_out(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add each row's `start`: its position when its transaction lays these rows end to end."""
-    placed = accumulate(rows, TX, order, sums={"start": F.col("value_btc")}, large_groups=wide)
+    placed = accumulate_by_size(rows, TX, order, sums={"start": F.col("value_btc")})
     return placed.withColumn("start", F.col("start").cast(TOTAL))
 
 
-def _cut_by_output(spent: DataFrame, outputs: DataFrame, wide: bool) -> DataFrame:
+def _cut_by_output(spent: DataFrame, outputs: DataFrame) -> DataFrame:
     """Turn stretches of a transaction's inputs into stretches of its outputs.
 
     One sweep over the sorted ends of both replaces comparing every stretch with every output.
@@ -143,13 +149,12 @@ def _cut_by_output(spent: DataFrame, outputs: DataFrame, wide: bool) -> DataFram
         "struct(start, value_btc, n, address) AS output",
     )
     ends = stretch_ends.unionByName(output_ends, allowMissingColumns=True)
-    swept = accumulate(
+    swept = accumulate_by_size(
         ends,
         TX,
         ["position"],
         sums={"open_stretches": F.col("opens")},
         maxima={"previous": F.col("position"), "within": F.col("output")},
-        large_groups=wide,
     )
     pieces = swept.where(
         "open_stretches > 0 AND previous < position AND position <= within.start + within.value_btc"

@@ -1,32 +1,44 @@
-"""Traces of several hops: everything that coins may have reached or come from."""
+"""Traces of several hops: everything that coins may have reached or come from.
+
+Each hop looks its frontier up in the ledger's tables, so what is shuffled or written grows with
+what the trace reaches, not with the ledger.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.ledger import ADDRESS, PREVOUT, TX, Ledger, as_prevouts
+from cointrail.ledger import ADDRESS, OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
 from cointrail.scaling.skew import lookup
 from cointrail.scaling.traversal import breadth_first
 from cointrail.sources.scratch import materialize_if_large
 
 
+def downstream(ledger: Ledger, target: str, depth: int) -> DataFrame:
+    """`(tx_hash, hop)` for the transactions up to `depth` hops after the target's coins."""
+
+    def children(nodes: DataFrame) -> DataFrame:
+        return _spenders(ledger, hops.matching(ledger.output_rows, nodes.toDF(*TX), TX))
+
+    seeds = hops.spends_of(ledger, hops.receipts(ledger, target)).selectExpr("tx_hash AS node")
+    return breadth_first(seeds, children, depth).toDF(*TX, "hop")
+
+
 def forward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """The addresses paid by transactions up to `depth` hops after the target's coins."""
-    seeds = hops.spends_of(ledger, hops.receipts(ledger, target)).selectExpr("tx_hash AS node")
-    reached = breadth_first(seeds, ledger.links.toDF("node", "next_node"), depth)
-    outputs = ledger.hot.creators.join(ledger.output_rows, reached.toDF("tx_hash", "hop"), TX)
+    outputs = lookup(ledger.output_rows, downstream(ledger, target, depth), TX)
     return _by_address(outputs, "received_btc")
 
 
 def backward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """The addresses whose outputs were spent up to `depth` hops before the target was paid."""
+
+    def parents(nodes: DataFrame) -> DataFrame:
+        return hops.spends_by(ledger, nodes.toDF(*TX)).select(*TX, "prev_tx")
+
     seeds = hops.outputs_to(ledger.output_rows, target).selectExpr("tx_hash AS node")
-    reached = breadth_first(seeds, ledger.links.toDF("next_node", "node"), depth)
-    spent = (
-        ledger.hot.spenders.join(ledger.input_rows, reached.toDF("tx_hash", "hop"), TX)
-        .groupBy(*PREVOUT)
-        .agg(F.min("hop").alias("hop"))
-    )
+    reached = breadth_first(seeds, parents, depth).toDF(*TX, "hop")
+    spent = lookup(ledger.input_rows, reached, TX).groupBy(*PREVOUT).agg(F.min("hop").alias("hop"))
     return _by_address(lookup(as_prevouts(ledger.output_rows), spent, PREVOUT), "spent_btc")
 
 
@@ -38,24 +50,33 @@ def shortest_paths(
     Coins that reach one of the `exits`, such as an exchange, are not followed further. Of several
     shortest chains the first in hash order is kept.
     """
-    exits = exits.select("address").distinct().withColumn("is_exit", F.lit(True))
-    outputs = materialize_if_large(
-        ledger.hot.addresses.join(ledger.output_rows, exits, ADDRESS, "left")
-    )
+    exits = materialize_if_large(exits.select("address").distinct())
+
+    def outputs_of(transactions: DataFrame, exit_join: str) -> DataFrame:
+        outputs = materialize_if_large(hops.matching(ledger.output_rows, transactions, TX))
+        return lookup(outputs, exits, ADDRESS, exit_join)
+
+    def children(nodes: DataFrame) -> DataFrame:
+        return _spenders(ledger, outputs_of(nodes.toDF(*TX), "left_anti"))
+
     seeds = hops.spends_of(ledger, hops.receipts(ledger, targets))
     seeds = seeds.selectExpr("address AS target", "tx_hash AS node")
-    links = ledger.with_outputs(outputs.where("is_exit IS NULL")).links.toDF("node", "next_node")
-    routes = breadth_first(seeds, links, depth, with_paths=True).selectExpr(
+    routes = breadth_first(seeds, children, depth, with_paths=True).selectExpr(
         "target", "node AS tx_hash", "struct(hop AS hops, path AS tx_path) AS route"
     )
     return (
-        ledger.hot.creators.join(outputs.where("is_exit"), routes, TX)
+        lookup(outputs_of(routes, "inner"), routes, TX)
         .groupBy("target", "address")
         .agg(F.min("route").alias("route"))
         .select("target", "address", "route.*")
     )
 
 
+def _spenders(ledger: Ledger, outputs: DataFrame) -> DataFrame:
+    """`(prev_tx, tx_hash)`: each output's transaction with each one that spends the output."""
+    return hops.spends_of(ledger, outputs.select(*OUTPOINT)).select("prev_tx", *TX)
+
+
 def _by_address(outputs: DataFrame, total_name: str) -> DataFrame:
     return (
         outputs.where("address IS NOT NULL")

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.scaling.skew import PinnedRows
-from cointrail.sources.scratch import materialize, materialize_counting, scope
+from cointrail.scaling.skew import lookup
+from cointrail.sources.scratch import materialize, materialize_counting, materialize_if_large, scope
 
 # Bounds both the size of a plan and the work that a lost executor can undo.
 STEPS_PER_CHECKPOINT = 5
@@ -31,22 +31,30 @@ def require_depth(depth: int) -> None:
 
 
 def breadth_first(
-    seeds: DataFrame, links: DataFrame, depth: int, with_paths: bool = False
+    seeds: DataFrame,
+    links_from: Callable[[DataFrame], DataFrame],
+    depth: int,
+    with_paths: bool = False,
 ) -> DataFrame:
     """The least `hop` of every `node` within `depth` hops, the `seeds` being at hop 1.
 
-    `links` leads from `node` to `next_node`. Any further columns of `seeds` name separate
-    searches, which advance together. `with_paths` adds the shortest `path` that sorts first.
+    `links_from` is given a table of one column, the nodes of the frontier, and returns their links
+    as two columns, from and to. So the search touches no other part of the graph. Any further
+    columns of `seeds` name separate searches, which advance together. `with_paths` adds the
+    shortest `path` that sorts first.
     """
     require_depth(depth)
     keys = seeds.columns
     frontier = seeds.distinct()
     if with_paths:
         frontier = frontier.withColumn("path", F.array("node"))
-    with scope(links.sparkSession) as keep, PinnedRows(links, ["node"]) as pinned:
+    with scope(seeds.sparkSession) as keep:
         reached = frontier = materialize(frontier.withColumn("hop", F.lit(1)))
         for hop in range(2, depth + 1):
-            onward = pinned.join(frontier).withColumn("node", F.col("next_node"))
+            onward = links_from(frontier.select("node")).toDF("node", "next_node")
+            if with_paths or len(keys) > 1:
+                onward = lookup(materialize_if_large(onward.distinct()), frontier, ["node"])
+            onward = onward.withColumn("node", F.col("next_node"))
             if with_paths:
                 path = F.min(F.array_append("path", F.col("node")))
                 onward = onward.groupBy(*keys).agg(path.alias("path"))
