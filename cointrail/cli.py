@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -248,7 +249,7 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         for setting in _settings_of(function):
             query.add_argument(
                 f"--{setting.name.replace('_', '-')}",
-                type=setting.annotation if setting.annotation in (int, float) else str,
+                type=setting.annotation if setting.annotation in (int, float, Decimal) else str,
                 nargs="+" if isinstance(setting.default, tuple) else None,
                 default=setting.default,
                 help="default: %(default)s",

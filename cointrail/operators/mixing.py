@@ -2,15 +2,17 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.functions.amounts import AMOUNT, TOTAL, ratio
 from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger
 from cointrail.operators import hops
-from cointrail.scaling.ordering import accumulate
+from cointrail.scaling.ordering import accumulate_by_size
 from cointrail.scaling.skew import lookup
-from cointrail.sources.scratch import materialize, materialize_if_large
+from cointrail.sources.scratch import materialize, materialize_if_large, scope
+
+MAX_FEE_BTC = Decimal("0.0005")
 
 _INPUT = [*TX, *PREVOUT]
 
@@ -42,14 +44,16 @@ def mixing_transactions(ledger: Ledger, min_parties: int = 3) -> DataFrame:
     )
 
 
-def link_inputs_to_outputs(ledger: Ledger, max_fee_btc: Decimal = Decimal("0.0005")) -> DataFrame:
+def link_inputs_to_outputs(ledger: Ledger, max_fee_btc: Decimal = MAX_FEE_BTC) -> DataFrame:
     """Estimate how value passes from inputs `(prev_tx, prev_n)` to outputs `n` in each mix.
 
     A participant gets one equal output and the rest of their coin, less a fee, as change. The
     equal outputs reveal nothing, but the change does. Each row's `evidence` is one of:
 
     - `exact_amount`: the input covers the change, the denomination and at most `max_fee_btc`.
-    - `largest_fit`: no input covers it alone; this is the largest one that can be a part of it.
+    - `largest_fit`: no input covers it alone; this is the largest one left that can be a part.
+    - `ambiguous`: either of those, but `k` equal inputs or change outputs fit alike. Each such input
+      is linked to one output with a `k`th of the amount, and the rest goes through the pool.
     - `into_pool`: the unlinked rest of an input, so `n` is null.
     - `from_pool`: the unlinked rest of an output, so the input is null.
 
@@ -61,13 +65,17 @@ def link_inputs_to_outputs(ledger: Ledger, max_fee_btc: Decimal = Decimal("0.000
     inputs = materialize(
         hops.spends_by(ledger, mixes).selectExpr(*_INPUT, "value_btc AS input_btc")
     )
-    outputs = lookup(ledger.output_rows, mixes, TX).distinct()
-    outputs = outputs.selectExpr(*OUTPOINT, "value_btc AS output_btc", "denomination_btc")
-    links = materialize(_change_links(ledger, inputs, outputs, max_fee_btc))
+    outputs = materialize(
+        lookup(ledger.output_rows, mixes, TX)
+        .distinct()
+        .selectExpr(*OUTPOINT, "value_btc AS output_btc", "denomination_btc")
+    )
+    with scope(mixes.sparkSession) as keep:
+        links = keep(_change_links(inputs, outputs, max_fee_btc))
 
     def unlinked(side: DataFrame, key: list[str], amount: str, evidence: str) -> DataFrame:
         return (
-            side.join(links.select(*key, "linked_btc"), key, "left")
+            side.join(links.groupBy(*key).agg(F.sum("linked_btc").alias("linked_btc")), key, "left")
             .withColumn("linked_btc", F.expr(f"{amount} - coalesce(linked_btc, 0)").cast(AMOUNT))
             .withColumn("evidence", F.lit(evidence))
             .where("linked_btc > 0")
@@ -85,40 +93,73 @@ def link_inputs_to_outputs(ledger: Ledger, max_fee_btc: Decimal = Decimal("0.000
     )
 
 
-def _change_links(
-    ledger: Ledger, inputs: DataFrame, outputs: DataFrame, max_fee_btc: Decimal
-) -> DataFrame:
-    """Link change outputs to inputs one to one, by sorting both along a single scale of amounts."""
-    changes = outputs.where("output_btc > 0 AND output_btc != denomination_btc").withColumn(
-        "needed_btc", F.expr("output_btc + denomination_btc")
-    )
-    offers = inputs.where("input_btc > 0").select(
-        *TX, F.col("input_btc").alias("level"), F.struct("input_btc", *PREVOUT).alias("input")
-    )
-    scale = offers.unionByName(
-        changes.withColumn("level", (F.col("needed_btc") + max_fee_btc).cast(TOTAL)),
-        allowMissingColumns=True,
+def _change_links(inputs: DataFrame, outputs: DataFrame, max_fee_btc: Decimal) -> DataFrame:
+    """Link change outputs to inputs that cover them exactly, then the rest to the largest left."""
+    inputs = _with_equals(inputs.where("input_btc > 0"), "input_btc", "equal_inputs")
+    changes = outputs.where("output_btc > 0 AND output_btc != denomination_btc")
+    changes = _with_equals(changes, "output_btc", "equal_outputs")
+    amount, needed = F.col("input_btc"), F.expr("output_btc + denomination_btc")
+    exact = _matched(inputs, changes, amount, needed, needed + max_fee_btc, "exact_amount")
+    inputs = inputs.join(exact, _INPUT, "left_anti")
+    changes = changes.join(exact, OUTPOINT, "left_anti")
+    partial = _matched(inputs, changes, -amount, -needed, F.lit(0), "largest_fit")
+    ties = F.greatest("equal_inputs", "equal_outputs")
+    return exact.unionByName(partial).select(
+        *_INPUT,
+        "n",
+        "output_btc",
+        F.when(ties > 1, "ambiguous").otherwise(F.col("evidence")).alias("evidence"),
+        F.floor(F.least("input_btc", "output_btc") / ties, 8).cast(AMOUNT).alias("linked_btc"),
     )
-    nearest = accumulate(
-        scale,
-        TX,
-        ["level", "n", "input"],
-        maxima={"below": F.col("input")},
-        large_groups=bool(ledger.hot.transactions),
-    )
-    claim = F.expr(
-        "struct(input_btc < needed_btc AS is_short, abs(input_btc - needed_btc), n, output_btc)"
+
+
+def _with_equals(rows: DataFrame, amount: str, name: str) -> DataFrame:
+    """Add the number of rows of the transaction that have the same amount."""
+    counts = rows.groupBy(*TX, amount).agg(F.count("*").alias(name))
+    return materialize(lookup(rows, counts, [*TX, amount]))
+
+
+def _matched(
+    inputs: DataFrame, changes: DataFrame, level: Column, low: Column, high: Column, evidence: str
+) -> DataFrame:
+    """Let each change, in order of `low`, take the first free input with a `level` up to `high`.
+
+    An input that equals a taken one, but is left over, is matched with that one's change too.
+    """
+    offers = inputs.withColumns({"level": level.cast(TOTAL), "step": F.lit(1)})
+    ends = F.posexplode(F.array(low.cast(TOTAL), high.cast(TOTAL))).alias("step", "level")
+    bands = changes.select("*", ends).withColumn("step", 2 * F.col("step"))
+    scale = offers.unionByName(bands, allowMissingColumns=True)
+    before = {"place": F.expr("int(step = 1)")}
+    scale = materialize(accumulate_by_size(scale, TX, ["level", "step", *PREVOUT], sums=before))
+    change = F.struct("n", "output_btc", "equal_outputs").alias("change")
+    choices = (
+        scale.where("step != 1")
+        .groupBy(*TX, change)
+        .agg(*map(F.expr, ["min(level) AS low", "min(place) AS first", "max(place) AS end"]))
+        .where("first < end")
     )
-    return (
-        nearest.where("n IS NOT NULL AND below IS NOT NULL")
-        .select(*OUTPOINT, "output_btc", "needed_btc", "below.*")
-        .groupBy(*_INPUT, "input_btc")
-        .agg(F.min(claim).alias("best"))
-        .selectExpr(
-            *_INPUT,
-            "best.n",
-            "best.output_btc",
-            "if(best.is_short, 'largest_fit', 'exact_amount') AS evidence",
-            "least(input_btc, best.output_btc) AS linked_btc",
-        )
+    taken = materialize(
+        scale.where("step = 1")
+        .select(*inputs.columns, "place")
+        .join(_first_free_places(choices), [*TX, "place"], "left")
     )
+    amount = [*TX, "input_btc"]
+    of_equals = taken.groupBy(*amount).agg(F.min("change").alias("other")).where("other IS NOT NULL")
+    matches = lookup(taken, of_equals, amount).withColumn("change", F.coalesce("change", "other"))
+    return matches.select(*inputs.columns, "change.*", F.lit(evidence).alias("evidence"))
+
+
+def _first_free_places(choices: DataFrame) -> DataFrame:
+    """Give each change the `place`, from `first` up to `end`, after the last one's place.
+
+    Within a run of overlapping ranges, that is its rank plus the greatest `first - rank` so far.
+    """
+    order = ["low", "change"]
+    ranked = accumulate_by_size(choices, TX, order, {"rank": F.lit(1)}, {"reach": F.col("end")})
+    opened = F.expr("if(first < reach, NULL, rank)")
+    runs = accumulate_by_size(ranked, TX, order, maxima={"run": opened})
+    own = F.struct(F.coalesce(opened, "run").alias("run"), F.expr("first - rank AS lead"))
+    pushed = accumulate_by_size(runs, TX, order, maxima={"earlier": own})
+    placed = pushed.withColumn("place", F.col("rank") + F.greatest(own, "earlier")["lead"])
+    return placed.where("place < end").select(*TX, "place", "change")

@@ -1,5 +1,7 @@
 """Following coins through many transactions, and the patterns that hinder it."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cointrail.ledger_index import open_ledger
@@ -69,6 +71,8 @@ def mixing_transactions(spark: SparkSession, data_dir: str, min_parties: int = 3
     return mixing.mixing_transactions(open_ledger(spark, data_dir), min_parties)
 
 
-def link_mixed_inputs_to_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_mixed_inputs_to_outputs(
+    spark: SparkSession, data_dir: str, max_fee_btc: Decimal = mixing.MAX_FEE_BTC
+) -> DataFrame:
     """Estimate which inputs funded which outputs inside mixes, so that traces can continue."""
-    return mixing.link_inputs_to_outputs(open_ledger(spark, data_dir))
+    return mixing.link_inputs_to_outputs(open_ledger(spark, data_dir), max_fee_btc)

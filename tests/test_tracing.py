@@ -2,12 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from cointrail import Ledger
 from cointrail.functions.amounts import UNIT
+from cointrail.operators import taint
+from cointrail.operators.tracing import backward, forward, shortest_paths
 from cointrail.plans import tracing
+from cointrail.sources import scratch
 from tests.support.tables import assert_same_rows, rows_of, select, write_tables
 
 TARGET = "{R}"
@@ -91,6 +98,60 @@ def test_paths_to_exchanges_in_a_messy_ledger(large_spark, messy_dir):
     assert_same_rows(paths, paths_by_search(messy_dir, depth=4))
 
 
+@pytest.fixture(scope="module")
+def long_chain(spark) -> Ledger:
+    """A made-up ledger in which each of 150,000 transactions spends the one before."""
+    steps = spark.range(150_000, numPartitions=2).selectExpr("id", "md5(string(id)) AS tx_hash")
+    outputs = steps.selectExpr(
+        "tx_hash", "CAST(1 AS decimal(16,8)) AS value_btc", "0 AS n", "string(id) AS address"
+    )
+    inputs = steps.selectExpr("tx_hash AS spending_tx", "md5(string(id - 1)) AS prev_tx", "0 AS prev_n")
+    return Ledger.of(outputs=scratch.materialize(outputs), inputs=scratch.materialize(inputs))
+
+
+def path_to_the_second_next(ledger: Ledger, target: str, depth: int):
+    exits = ledger.output_rows.sparkSession.sql(f"SELECT '{int(target) + 2}' AS address")
+    return shortest_paths(ledger, target, exits, depth)
+
+
+@pytest.mark.parametrize(
+    "trace", [forward, backward, path_to_the_second_next, taint.pro_rata, taint.first_in_first_out]
+)
+def test_a_quiet_target_moves_nothing_of_ledger_size(spark, long_chain, monkeypatch, trace):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    write, earlier, written = scratch.write_and_scan, shuffle_files(), []
+
+    def counted(rows, folder: str):
+        stored = write(rows, folder)
+        written.extend(file.stat().st_size for file in Path(urlparse(folder).path).glob("part-*"))
+        return stored
+
+    monkeypatch.setattr(scratch, "write_and_scan", counted)
+    assert 1 <= len(trace(long_chain, "500", 2).collect()) <= 3
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            written.append(file.stat().st_size)
+    assert max(written) < 10_000
+
+
+def test_close_change_outputs_each_find_an_input_and_ties_are_shown(spark, tmp_path):
+    # Made up: three inputs within one fee of each other, two equal ones, and one with a high fee.
+    coins = ["3.0001", "3.0002", "3.0003", "5.0001", "5.0001", "8.002"]
+    paid = ["2.0000", "2.0001", "2.0002", "4", "7", *["1"] * 6]
+    outputs = [("before", value, n, f"{{in{n}}}") for n, value in enumerate(coins)]
+    outputs += [("mix", value, n, f"{{out{n}}}") for n, value in enumerate(paid)]
+    inputs = [("mix", "before", n) for n in range(len(coins))]
+    data_dir = write_tables(tmp_path, ledger_vout=outputs, ledger_vin=inputs)
+
+    links = tracing.link_mixed_inputs_to_outputs(spark, data_dir, max_fee_btc=Decimal("0.002"))
+    expected = [(n, n, "exact_amount", 1.0) for n in range(3)]
+    expected += [(3, 3, "ambiguous", 0.5), (4, 3, "ambiguous", 0.5), (5, 4, "exact_amount", 1.0)]
+    assert_same_rows(links.dropna().select("prev_n", "n", "evidence", "share"), expected)
+
+
 def test_change_in_a_mix_is_linked_to_its_owner(any_spark, tmp_path):
     # Made up: four owners each take one equal output of 1 and pay a fee of 0.0001. The third brings
     # two coins, and the fourth needs no change.
