@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cointrail.ledger_index import open_ledger
-from cointrail.operators import flows, network, wallets
+from cointrail.operators import flows, network, rings, wallets
 from cointrail.plans.targets import DONATION_ADDRESS, read_watchlist
 from cointrail.sources.tables import read_table, write_table
 
@@ -65,6 +65,11 @@ def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.communities(open_ledger(spark, data_dir))
 
 
+def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every three addresses that pay one another in a circle, a sign of sham trade."""
+    return rings.payment_rings(open_ledger(spark, data_dir))
+
+
 def _wallet_table(spark: SparkSession, data_dir: str, wallet_dir: str | None) -> DataFrame:
     """The table that `address_wallets` stored in `wallet_dir`, or else a fresh one."""
     return spark.read.parquet(wallet_dir) if wallet_dir else address_wallets(spark, data_dir)

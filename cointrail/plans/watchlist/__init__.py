@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cointrail.ledger_index import open_ledger
 from cointrail.operators import campaigns, destinations, funders, watched
+from cointrail.operators.cases import export_cases
 from cointrail.plans.targets import read_watchlist
+from cointrail.sources.scratch import new_folder
 from cointrail.sources.tables import read_table
 
 
@@ -45,3 +47,11 @@ def ransom_impact_in_usd(spark: SparkSession, data_dir: str, category: str = "ra
     cases = read_watchlist(spark, data_dir, category)
     rates = read_table(spark, data_dir, "usd_rates")
     return campaigns.receipts_in_usd(open_ledger(spark, data_dir), cases, rates)
+
+
+def export_case_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cut out for every case a small ledger on which its donor and onward traces can be repeated."""
+    ledger, cases = open_ledger(spark, data_dir), read_watchlist(spark, data_dir)
+    return export_cases(ledger, cases, output_dir or new_folder(spark))
