@@ -5,7 +5,7 @@ language is split in two halves by a hash, each half trains a model, and every d
 the model of the half that it, and any copy of it, does not hash to.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.llm import kneser_ney
@@ -118,17 +118,8 @@ def _cross_entropies(texts: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    """`(language, lower, upper)` in bits, from a histogram of every distinct score."""
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
-    lower, upper = (F.min(F.when(F.col("share") >= each, F.col("bits"))) for each in quantiles)
-    return (
-        scored.select("language", "symbols", "bits")
-        .dropna()
-        .distinct()
-        .groupBy("language", (F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT).alias("bits"))
-        .count()
-        .withColumn("share", share)
-        .groupBy("language")
-        .agg(lower.alias("lower"), upper.alias("upper"))
-    )
+    """`(language, lower, upper)` in bits. Each task sends a histogram of its distinct scores."""
+    step = F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT
+    lower, upper = (F.percentile(step, each) for each in quantiles)
+    distinct = scored.select("language", "symbols", "bits").distinct()
+    return distinct.groupBy("language").agg(lower.alias("lower"), upper.alias("upper"))
