@@ -32,24 +32,30 @@ def as_prevouts(outputs: DataFrame) -> DataFrame:
 class LedgerSkew:
     """The busiest values of each join key. Those not `known` are measured on first use."""
 
-    def __init__(self, read: TableReader, known: Mapping[str, HotKeys] | None = None):
+    def __init__(
+        self,
+        read: TableReader,
+        known: Mapping[str, HotKeys] | None = None,
+        measure: Callable[[DataFrame, list[str]], HotKeys] = HotKeys.measure,
+    ):
         self._read = read
+        self._measure = measure
         vars(self).update(known or {})
 
     @cached_property
     def creators(self) -> HotKeys:
         """Transactions by their number of output rows."""
-        return HotKeys.measure(self._read("ledger_vout"), TX)
+        return self._measure(self._read("ledger_vout"), TX)
 
     @cached_property
     def addresses(self) -> HotKeys:
         """Addresses by their number of output rows."""
-        return HotKeys.measure(self._read("ledger_vout"), ADDRESS)
+        return self._measure(self._read("ledger_vout"), ADDRESS)
 
     @cached_property
     def spenders(self) -> HotKeys:
         """Transactions by their number of input rows."""
-        return HotKeys.measure(self._read("ledger_vin"), ["spending_tx"])
+        return self._measure(self._read("ledger_vin"), ["spending_tx"])
 
     @cached_property
     def transactions(self) -> HotKeys:
@@ -59,12 +65,12 @@ class LedgerSkew:
     @cached_property
     def parents(self) -> HotKeys:
         """Transactions by the number of input rows that name them."""
-        return HotKeys.measure(self._read("ledger_vin").dropna(subset="prev_tx"), ["prev_tx"])
+        return self._measure(self._read("ledger_vin").dropna(subset="prev_tx"), ["prev_tx"])
 
     @cached_property
     def prevouts(self) -> HotKeys:
         """Outpoints by the number of input rows that name them."""
-        return HotKeys.measure(self._read("ledger_vin").dropna(subset="prev_tx"), PREVOUT)
+        return self._measure(self._read("ledger_vin").dropna(subset="prev_tx"), PREVOUT)
 
 
 class Ledger:

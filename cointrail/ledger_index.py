@@ -71,7 +71,8 @@ def build_index(spark: SparkSession, data_dir: str) -> None:
     Queries save most when they run with that same number of shuffle partitions. An earlier index
     stays in place, and in use until this one is complete.
     """
-    ledger = Ledger.read(spark, data_dir)
+    read = partial(read_table, spark, data_dir)
+    ledger = Ledger(read, LedgerSkew(read, measure=HotKeys.sample))
     partition_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     measured = {key: getattr(ledger.hot, key) for key in _JOIN_KEYS}
     build = _Build(
