@@ -84,7 +84,7 @@ def train_language_filters(
     """Learn a filter for each language. Rows without a language are left out.
 
     A language with more than `documents_per_language` rows is learned from about that many, chosen
-    by a hash of the text. More than `MAX_LANGUAGES` languages are an error.
+    by a hash of the text; copies count once. More than `MAX_LANGUAGES` languages are an error.
     """
     rows = labelled.select(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
@@ -126,7 +126,7 @@ def _filters(rows: DataFrame, sizes: dict[str, int], limit: int) -> list[tuple[i
     """Each language's number and packed Bloom filter."""
     number = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     drawn = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[number]) < limit
-    sample = rows.where(drawn).select(number.alias("number"), "text")
+    sample = rows.where(drawn).select(number.alias("number"), "text").distinct()
     with workspace(rows.sparkSession):
         counts = materialize(
             map_batches(sample, _count_ngrams, "number bigint, hash bigint, count bigint")
