@@ -1,19 +1,18 @@
 """Banded alignment of many pairs of symbol sequences at once.
 
-This is the diagonal form of Ukkonen's method ("Algorithms for approximate string matching", 1985):
-after `d` edits only the `2d + 1` diagonals around the main one can be reached, and only the furthest
-point on each matters. The band widens until the end is reached or the allowed edits are used up, so
-near copies cost little, however long they are.
+An alignment with at most `d` edits stays within a band of `d + 1` diagonals of the edit table
+(Ukkonen, "Algorithms for approximate string matching", 1985). The cells of one anti-diagonal don't
+depend on each other, so each step fills the whole band, for all pairs of about one length together.
 """
 
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 
-from cointrail.llm.arrays import portions
+from cointrail.llm import arrays
 
-_UNREACHED = -(2**40)
-_CELLS_PER_STEP = 1_000_000
+_CELLS_PER_STEP = 100_000
+_NARROW_BAND = 1_024
 
 
 def allowed_edits(length_a: np.ndarray, length_b: np.ndarray, similarity: float) -> np.ndarray:
@@ -24,50 +23,64 @@ def allowed_edits(length_a: np.ndarray, length_b: np.ndarray, similarity: float)
 def are_similar(
     symbols: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float
 ) -> np.ndarray:
-    """For each pair of rows `(a, b)` of a ragged array, whether their edit similarity suffices."""
-    lengths = np.diff(offsets)
-    limits = allowed_edits(lengths[a], lengths[b], similarity)
-    pairs = np.stack([offsets[a], lengths[a], offsets[b], lengths[b], limits])
-    similar = np.zeros(len(a), bool)
-    for part in portions(lengths[a] + lengths[b] + 1, _CELLS_PER_STEP):
-        similar[part] = _within_limits(symbols, pairs[:, part])
+    """For each pair of rows `(a, b)` of a ragged array, whether their edit similarity suffices.
+
+    Long pairs are tried in narrow bands first, so near copies don't pay for the full width.
+    """
+    lengths, symbols = np.diff(offsets), np.pad(symbols, (0, 1))
+    allowed = allowed_edits(lengths[a], lengths[b], similarity)
+    gap = np.abs(lengths[a] - lengths[b])
+    similar, is_open, band = np.zeros(len(a), bool), gap <= allowed, _NARROW_BAND
+    while is_open.any():
+        limits = np.minimum(allowed, band)
+        tried = np.flatnonzero(is_open & (gap <= limits))
+        tried = tried[np.argsort(lengths[a[tried]])]
+        for start, end in pairwise(arrays.runs(np.frexp(lengths[a[tried]] + 32)[1])):
+            alike = tried[start:end]
+            for part in arrays.portions(limits[alike] + 8, _CELLS_PER_STEP):
+                some = alike[part]
+                similar[some] = _within_limits(symbols, offsets, a[some], b[some], limits[some])
+        is_open &= ~similar & (allowed > band)
+        band *= 8
     return similar
 
 
-def _within_limits(symbols: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    within = np.zeros(pairs.shape[1], bool)
-    active = np.flatnonzero(np.abs(pairs[1] - pairs[3]) <= pairs[4])
-    reach = np.zeros((len(active), 1), np.int64)
-    for edits in count():
-        if not len(active):
-            return within
-        start_a, length_a, start_b, length_b, limit = pairs[:, active, None]
-        diagonal = np.arange(-edits, edits + 1)
-        last = np.minimum(length_a, length_b - diagonal)
-        reach = np.minimum(reach, last)
-        inside = (reach >= 0) & (reach + diagonal >= 0)
-        room = np.where(inside, last - reach, 0)
-        matched = _common_lengths(symbols, start_a + reach, start_b + reach + diagonal, room)
-        reach = np.where(inside, reach + matched, _UNREACHED)
-        arrived = ((reach == length_a) & (diagonal == length_b - length_a)).any(axis=1)
-        within[active[arrived]] = True
-        goes_on = ~arrived & (edits < limit[:, 0])
-        active = active[goes_on]
-        wider = np.full((len(active), len(diagonal) + 4), _UNREACHED)
-        wider[:, 2:-2] = reach[goes_on]
-        reach = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
-
-
-def _common_lengths(symbols: np.ndarray, a: np.ndarray, b: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How many symbols agree from the places `a` and `b` on, up to `room`, in growing strides."""
-    matched = np.zeros(room.size, np.int64)
-    open_, stride = np.flatnonzero(room), 1
-    while len(open_):
-        ahead = matched[open_, None] + np.arange(stride)
-        here, there = (symbols.take(at.ravel()[open_, None] + ahead, mode="clip") for at in (a, b))
-        agree = (here == there) & (ahead < room.ravel()[open_, None])
-        steps = np.where(agree.all(axis=1), stride, agree.argmin(axis=1))
-        matched[open_] += steps
-        open_ = open_[steps == stride]
-        stride = min(4 * stride, 1 + _CELLS_PER_STEP // (len(open_) + 1))
-    return matched.reshape(room.shape)
+def _within_limits(
+    symbols: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Whether each pair is at most its limit of edits apart.
+
+    Both sequences are padded alike at both ends. That leaves their distance as it is, so pairs of
+    different lengths can start and stop together. Arrays have a column for each pair.
+    """
+    length_a, length_b = (offsets[rows + 1] - offsets[rows] for rows in (a, b))
+    final = length_b - length_a
+    lowest = -((limits - final) // 2)
+    half = int(limits.max()) // 2 + 1
+    steps = int(length_a.max()) + half
+    places = np.arange(steps + half)[:, None]
+    backwards = _padded(symbols, offsets[a], length_a, steps - 1 - places)
+    forwards = _padded(symbols, offsets[b], length_b, lowest + places)
+
+    # The edits so far on each diagonal. The two outermost lie beyond the band and never change.
+    edits = np.abs(lowest + np.arange(-1, 2 * half + 1)[:, None])
+    edits[[0, -1]] = limits + 1
+    edits = edits.astype(np.min_scalar_type(4 * half + 2))
+    odd, even = edits[0::2].copy(), edits[1::2].copy()
+    turns = (even[:-1], odd[:-1], odd[1:]), (odd[1:], even[:-1], even[1:])
+    for step in range(steps):
+        here = backwards[steps - 1 - step :][:half]
+        for start, (cells, left, right) in enumerate(turns, step):
+            cells += here != forwards[start : start + half]
+            np.minimum(cells, np.minimum(left, right) + 1, out=cells)
+        if step % 256 == 0 and (np.minimum(odd, even) > limits).all():
+            break
+    edits[0::2], edits[1::2] = odd, even
+    return edits[final - lowest + 1, np.arange(len(a))] <= limits
+
+
+def _padded(
+    symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The symbols at `places` of each sequence, and the last of `symbols` outside it."""
+    return symbols.take(np.where((places >= 0) & (places < lengths), starts + places, -1))

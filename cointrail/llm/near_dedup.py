@@ -98,16 +98,18 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _words(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`(node, words)`, with a 32-bit hash of each word, for just these nodes."""
-    wanted = materialize(nodes.selectExpr("least AS key", "node")).hint("shuffle_hash")
-    found = texts.join(wanted, "key").select("node", "text")
-    return materialize(map_batches(found, _hash_words, "node bigint, words binary"))
+    """`(node, sketches, words)`, with a 32-bit hash of each word, for just these nodes."""
+    wanted = materialize(nodes.selectExpr("least AS key", "node", "sketches"))
+    found = texts.join(wanted.hint("shuffle_hash"), "key").drop("key")
+    schema = "node bigint, sketches array<bigint>, words binary"
+    return materialize(map_batches(found, _hash_words, schema))
 
 
 def _links_to_pivots(members: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     pairs = materialize(members.where("node != pivot").select("node", "pivot").distinct())
     pairs = lookup(pairs, words.selectExpr("node AS pivot", "words AS pivot_words"), ["pivot"])
-    return map_batches(pairs.join(words, "node"), partial(_align_pairs, similarity), _EDGES)
+    pairs = pairs.join(words.drop("sketches"), "node")
+    return map_batches(pairs, partial(_align_pairs, similarity), _EDGES)
 
 
 def _links_between_clusters(
@@ -147,7 +149,7 @@ def _hash_words(batches: Batches) -> Batches:
     for rows in arrays.text_slices(batches):
         words, offsets = _word_hashes(rows["text"])
         packed = arrays.binary_array(words.astype(np.uint32), offsets)
-        yield pa.record_batch({"node": rows["node"], "words": packed})
+        yield pa.record_batch({"node": rows["node"], "sketches": rows["sketches"], "words": packed})
 
 
 def _unpacked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,12 +166,18 @@ def _align_pairs(similarity: float, batches: Batches) -> Batches:
 
 
 def _align_tile(similarity: float, tile: pa.Table) -> pa.Table:
-    """Edges that connect whatever is similar in a tile. Pairs already connected are skipped."""
+    """Edges that connect whatever is similar in a tile.
+
+    A pair is left to the least bucket that it shares, and skipped once it is connected anyway.
+    """
     node, cluster, block = (tile[name].to_numpy() for name in ("node", "cluster", "block"))
     side = node if tile["first_block"][0] == tile["second_block"][0] else block
     words, offsets = _unpacked(tile["words"].combine_chunks())
     pairs = np.argwhere((side[:, None] < side) & _share_enough_words(words, offsets, similarity))
-    a, b = np.random.default_rng(0).permutation(pairs).T
+    sketches = arrays.ragged_values(tile["sketches"].combine_chunks())[0].reshape(len(node), -1)
+    ours, theirs = sketches[pairs.T]
+    met_before = ((ours == theirs) & (ours < tile["bucket"][0].as_py())).any(axis=1)
+    a, b = np.random.default_rng(0).permutation(pairs[~met_before]).T
     _, firsts, numbers = np.unique(cluster, return_index=True, return_inverse=True)
     root, wave = firsts[numbers], len(node)
     while (apart := root[a] != root[b]).any():

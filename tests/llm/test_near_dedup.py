@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,16 @@ def test_banded_alignment_equals_the_full_table(sequences, similarity):
     assert found.tolist() == [is_similar(sequences[i], sequences[j], similarity) for i, j in zip(a, b)]
 
 
+@pytest.mark.parametrize("length", [600, 6_000])
+def test_long_sequences_are_judged_exactly_at_the_threshold(length):
+    whole, most = np.arange(length, dtype=np.uint32), length // 5
+    variants = [whole, whole[most:], whole[most + 1 :]]
+    variants += [np.roll(whole, most // 2), np.roll(whole, most // 2 + 1)]
+    offsets = arrays.offsets_of(list(map(len, variants)))
+    found = are_similar(np.concatenate(variants), offsets, np.zeros(5, int), np.arange(5), 0.8)
+    assert found.tolist() == [True, True, False, True, False]
+
+
 def test_sketches_feel_order_and_repeats():
     blocks = [prose(seed, 100) for seed in range(10)]
     text = " ".join(blocks)
