@@ -1,81 +1,97 @@
 """Communities of high modularity, by the Louvain method with all nodes moving at once.
 
 On each level, nodes move to the neighbouring community that gains most; the communities then
-become the nodes of the next, much smaller, level (Blondel et al., 2008). A node moves only to a
-community larger than its own, or neighbours would swap places for ever.
+become the nodes of the next, much smaller, level (Blondel et al., 2008). A node waits if its
+best community is smaller than its own, or neighbours would swap places for ever. A sweep is kept
+only if it raises the modularity, and the search ends with the level on which none does.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cointrail.scaling.coarsening import coarsen, compose
 from cointrail.scaling.skew import HotKeys
-from cointrail.sources.scratch import (
-    materialize,
-    materialize_if_large,
-    materialize_observing,
-    scope,
-)
+from cointrail.sources.scratch import materialize, materialize_observing, scope
 
-SWEEPS_PER_LEVEL = 2
+# Once a sweep adds less modularity than this, the search goes on at the next level, which is cheaper.
+SWEEP_GAIN = 0.01
 
-# The search ends when a level brings less than this share of all weight inside communities.
-MIN_PROGRESS = 0.02
+_ROUNDING = 1e-12
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """`(node, label)` for every node of `edges`, a table `(a, b)` read as undirected."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS weight")
     with scope(edges.sparkSession) as keep:
-        graph, weights = _summed(both_ways)
+        graph, whole_weight = materialize_observing(_summed(both_ways), F.sum("weight"))
         levels = []
         while True:
-            levels.append(_moved_nodes(graph, weights.whole))
-            inside_before = weights.inside
-            graph, weights = _summed(coarsen(graph, levels[-1]))
-            if weights.inside - inside_before <= MIN_PROGRESS * weights.whole:
+            labels, improved = _moved_nodes(graph, whole_weight or 1)
+            levels.append(labels)
+            if not improved:
                 return keep(compose(levels))
+            graph = materialize(_summed(coarsen(graph, labels)))
 
 
-def _summed(edges: DataFrame) -> tuple[DataFrame, Row]:
-    """Merge parallel edges, and take the `whole` weight and that `inside` single nodes."""
-    weights = F.struct(
-        F.expr("coalesce(sum(weight), 0) AS whole"),
-        F.expr("coalesce(sum(if(a = b, weight, 0)), 0) AS inside"),
-    )
-    summed = edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-    return materialize_observing(summed, weights)
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+
 
+def _moved_nodes(graph: DataFrame, whole_weight: int) -> tuple[DataFrame, bool]:
+    """`(node, label)` after one level's sweeps, and whether they beat each node being on its own.
 
-def _moved_nodes(graph: DataFrame, whole_weight: int) -> DataFrame:
-    """`(node, label)` after one level's sweeps, starting with each node on its own."""
+    Moves that each gain can lose together. If a level's first sweep does, ever fewer nodes move.
+    """
     hot = HotKeys.measure(graph, ["a"])
     degrees = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize_if_large(degrees).selectExpr("*", "node AS label", "degree AS volume")
-    for _ in range(SWEEPS_PER_LEVEL):
-        moved = materialize(_sweep(graph, members, whole_weight, hot))
+    alone = materialize(degrees).selectExpr("*", "node AS label", "degree AS volume")
+    best, standing = _weigh_moves(graph, alone, whole_weight, hot)
+    improved, one_in = False, 1
+    for sweep in count():
+        if standing.movers < one_in:
+            break
+        takes_turn = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(one_in)) == 0
+        moved = best.withColumn("label", F.when(takes_turn, F.col("wish")).otherwise(F.col("label")))
         hot_labels = HotKeys.measure(moved, ["label"])
-        members = hot_labels.with_aggregates(moved, ["label"], volume=F.sum("degree"))
-    return moved.select("node", "label")
+        members = hot_labels.with_aggregates(moved.drop("wish"), ["label"], volume=F.sum("degree"))
+        trial, outcome = _weigh_moves(graph, members, whole_weight, hot)
+        gain = outcome.modularity - standing.modularity
+        if gain > _ROUNDING:
+            best, standing, improved = trial, outcome, True
+        else:
+            one_in *= 2
+        if improved and gain < SWEEP_GAIN:
+            break
+    return best.select("node", "label"), improved
 
 
-def _sweep(graph: DataFrame, members: DataFrame, whole_weight: int, hot: HotKeys) -> DataFrame:
-    """Let every node weigh its own community against those of its neighbours."""
-    offers = hot.join(graph.where("a != b"), members.withColumnRenamed("node", "a"), ["a"])
+def _weigh_moves(
+    graph: DataFrame, members: DataFrame, whole_weight: int, hot: HotKeys
+) -> tuple[DataFrame, Row]:
+    """Each node's `wish` for a community; how many `movers` there are, and today's `modularity`."""
+    offers = hot.join(graph, members.withColumnRenamed("node", "a"), ["a"])
     options = (
-        offers.selectExpr("b AS node", "label", "volume", "weight")
-        .union(members.selectExpr("node", "label", "volume", "0L"))
+        offers.selectExpr("b AS node", "label", "volume", "weight", "a = b AS is_loop")
+        .union(members.selectExpr("node", "label", "volume", "0L", "false"))
         .groupBy("node", "label", "volume")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(is_loop, 0, weight)) AS to_others"))
     )
     current = members.selectExpr("node", "degree", "struct(volume, label) AS own")
     is_own = F.expr("label = own.label")
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / whole_weight * others_volume
+    gain = F.col("to_others") - F.col("degree") / whole_weight * others_volume
+    excess = F.col("weight") - F.col("degree") / whole_weight * F.col("volume")
     best = F.max(F.struct(gain, is_own, F.struct("volume", "label").alias("community")))
-    return (
+    wishes = (
         hot.join(options, current, ["node"])
         .groupBy("node", "degree", "own")
-        .agg(best["community"].alias("best"))
-        .selectExpr("node", "degree", "greatest(own, best).label AS label")
+        .agg(
+            F.greatest("own", best["community"])["label"].alias("wish"),
+            F.sum(F.when(is_own, excess / whole_weight)).alias("modularity"),
+        )
+        .select("node", "degree", "own.label", "wish", "modularity")
     )
+    totals = F.expr("struct(count_if(wish != label) AS movers, sum(modularity) AS modularity)")
+    return materialize_observing(wishes, totals)

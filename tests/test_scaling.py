@@ -2,16 +2,19 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cointrail.scaling import skew
 from cointrail.scaling.communities import find_communities
 from cointrail.scaling.components import connected_components
-from cointrail.scaling.ordering import accumulate, top_per_group
+from cointrail.scaling.ordering import accumulate, accumulate_by_size, top_per_group
 from cointrail.scaling.skew import HotKeys, PinnedRows, lookup, tiled_join
 from cointrail.scaling.traversal import breadth_first
+from cointrail.sources.scratch import materialize, reads_little
 from tests.support.plans import plan_of
 from tests.support.tables import rows_of
 
@@ -42,7 +45,34 @@ def groups_of(labels) -> set[frozenset]:
 def test_sampling_finds_a_hot_key_at_the_real_limits(spark):
     hot = HotKeys.measure(skewed_rows(spark, 2_000_000), KEY)
     assert hot
-    assert list(hot.row_counts.values()) == [pytest.approx(1_800_000, rel=0.05)]
+    assert (hot.key_count, hot.greatest) == (1, pytest.approx(1_800_000, rel=0.05))
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    copies = materialize(spark.range(20_000_000, numPartitions=4).selectExpr("7 AS key"))
+    hot = HotKeys.measure(copies, KEY)
+    assert hot.replicate(spark.sql("SELECT 7 AS key"), KEY).count() == pytest.approx(400, rel=0.05)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, skew.MAX_BROADCAST_KEYS])
+def test_more_than_a_thousand_hot_keys_are_all_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    hot = HotKeys.measure(spark.range(77_000_000).selectExpr("id % 1100 AS key"), KEY)
+    slices = hot.replicate(spark.range(1_200).toDF("key"), KEY).groupBy("key").count()
+    assert rows_of(slices) == [(key, 2 if key < 1_100 else 1) for key in range(1_200)]
+
+
+@pytest.mark.parametrize("other_rows", [0, 200_000])
+def test_a_lopsided_transaction_is_spread_at_the_real_limits(spark, other_rows):
+    def side(wide: int, name: str):
+        rows = spark.range(wide + other_rows)
+        return materialize(rows.selectExpr(f"if(id < {wide}, 0, id * {wide}) AS key", f"id AS {name}"))
+
+    senders, receivers = side(499, "sender"), side(45_007, "receiver")
+    bounds = HotKeys.measure(senders, KEY), HotKeys.measure(receivers, KEY)
+    pairs = tiled_join(senders, receivers, KEY, bounds)
+    assert largest_task_share(pairs) * 499 * 45_007 < skew.MATCHES_PER_TASK
+    assert not reads_little(pairs)
 
 
 def test_even_keys_are_left_unsalted(spark):
@@ -79,6 +109,8 @@ def test_sliced_accumulation_equals_a_plain_window(large_spark, group):
     sliced = accumulate(rows, group, order, **measures)
     plain = accumulate(rows, group, order, **measures, large_groups=False)
     assert rows_of(sliced) == rows_of(plain)
+    if group:
+        assert rows_of(accumulate_by_size(rows, group, order, **measures)) == rows_of(plain)
 
 
 def test_top_per_group_thins_groups_before_the_shuffle(spark):
@@ -99,10 +131,10 @@ def test_components_of_a_long_path_a_hub_and_a_loop(any_spark):
 def test_search_stops_at_the_depth_and_in_cycles(spark):
     links = edge_table(spark, [tuple(link) for link in ("ab", "bc", "ca", "ac", "cd", "de")])
     seeds = spark.sql("SELECT 'a' AS node")
-    reached = breadth_first(seeds, links.toDF("node", "next_node"), depth=3)
+    reached = breadth_first(seeds, lambda nodes: links.join(nodes.toDF("a"), "a"), depth=3)
     assert rows_of(reached) == [("a", 1), ("b", 2), ("c", 2), ("d", 3)]
     with pytest.raises(ValueError, match="depth"):
-        breadth_first(seeds, links, depth=0)
+        breadth_first(seeds, lambda nodes: links, depth=0)
 
 
 def test_communities_recover_a_ring_of_cliques(any_spark):
@@ -111,3 +143,11 @@ def test_communities_recover_a_ring_of_cliques(any_spark):
     edges += [(cliques[place - 1][0], clique[1]) for place, clique in enumerate(cliques)]
     found = groups_of(find_communities(edge_table(any_spark, edges)))
     assert found == set(map(frozenset, cliques))
+
+
+def test_communities_recover_large_sparse_circles(spark):
+    chance = random.Random(0)
+    circles = [[f"{chance.random()}" for _ in range(1_000)] for _ in range(4)]
+    edges = [pair for circle in circles for pair in combinations(circle, 2) if chance.random() < 0.06]
+    edges += [(circles[place - 1][0], circle[1]) for place, circle in enumerate(circles)]
+    assert groups_of(find_communities(edge_table(spark, edges))) == set(map(frozenset, circles))
