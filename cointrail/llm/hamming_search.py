@@ -11,7 +11,7 @@ A query travels only to the cells within the radius, and probes the remaining bi
 
 from dataclasses import dataclass
 from functools import cache, partial, reduce
-from itertools import combinations, pairwise
+from itertools import combinations
 from math import ceil, log2
 
 import numpy as np
@@ -28,6 +28,8 @@ SLICE_ROWS = 16_384
 QUERY_BLOCK_ROWS = 1_024
 
 _PROBES_PER_STEP = 500_000
+_CELL = ["segment", "cell"]
+_CELL_COLUMNS = "segment bigint, cell bigint"
 _FOUND = "code binary, neighbour_id bigint, distance int"
 
 
@@ -113,34 +115,40 @@ def _first_distinct(rows: DataFrame, order: list[Column | str], k: int) -> DataF
 
 
 def _index(entries: DataFrame, segments: _Segments) -> DataFrame:
-    """One row for each slice of each cell. Ranges split a crowded cell like any other rows."""
-    schema = "segment bigint, cell bigint, id bigint, code binary"
-    order = ["segment", "cell", "id"]
+    """One row for each slice of each cell. A cell has as many slices as its rows need."""
+    schema = f"{_CELL_COLUMNS}, id bigint, code binary"
     placed = materialize(map_batches(entries, partial(_place, segments), schema))
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "segment bigint, cell bigint, ids binary, codes binary"
-    return materialize(map_batches(ordered, partial(_slice, SLICE_ROWS), schema))
+    sized = lookup(placed, materialize(placed.groupBy(*_CELL).count()), _CELL)
+    number = F.pmod(F.xxhash64("id", "code"), F.ceil(F.col("count") / SLICE_ROWS))
+    slices = sized.withColumn("slice", number).groupBy(*_CELL, "slice")
+    return materialize(slices.applyInArrow(_pack, f"{_CELL_COLUMNS}, ids binary, codes binary"))
 
 
 def _search(codes: DataFrame, index: DataFrame, segments: _Segments, k: int) -> DataFrame:
-    """Each code's `k` nearest rows. Until it has that many, a row without a neighbour ranks last."""
-    best = materialize(codes).selectExpr(
-        "code", "bigint(NULL) AS neighbour_id", "int(NULL) AS distance", "1 AS rank"
-    )
+    """Each code's `k` nearest rows.
+
+    Until it has that many, a row without a neighbour ranks last, and its k-th distance `kth` is null.
+    """
+    unknown = ["bigint(NULL) AS neighbour_id", "int(NULL) AS distance", "int(NULL) AS kth"]
+    best = materialize(codes).selectExpr("code", "1 AS rank", *unknown)
     settled, widest = [], ceil(8 * segments.width / segments.count)
     for radius in range(widest + 1):
-        schema = "segment bigint, cell bigint, queries binary"
+        schema = f"{_CELL_COLUMNS}, queries binary, limits binary"
         visits = map_batches(best.where("rank = 1"), partial(_visit, segments, radius), schema)
-        met = index.join(visits.hint("merge"), ["segment", "cell"])
+        met = index.join(visits.hint("merge"), _CELL)
         met = met.repartition(shuffle_partitions(codes.sparkSession), F.xxhash64(*met.columns))
         found = map_batches(met, partial(_probe, segments, radius, k), _FOUND)
         nearness = [F.asc_nulls_last("distance"), "neighbour_id"]
-        ranked = _first_distinct(found.union(best.drop("rank")), nearness, k)
-        is_covered = (F.col("rank") == k) & (F.col("distance") < segments.count * (radius + 1))
-        is_open = (F.count_if(is_covered).over(Window.partitionBy("code")) == 0) & (radius < widest)
-        ranked, left = materialize_observing(ranked.withColumn("open", is_open), F.count_if("open"))
+        kth = F.max(F.when(F.col("rank") == k, F.col("distance"))).over(Window.partitionBy("code"))
+        is_covered = (F.col("kth") < segments.count * (radius + 1)).eqNullSafe(True)
+        ranked, left = materialize_observing(
+            _first_distinct(found.union(best.select(*found.columns)), nearness, k)
+            .withColumn("kth", kth)
+            .withColumn("open", ~is_covered & (radius < widest)),
+            F.count_if("open"),
+        )
         settled.append(ranked.where("NOT open AND neighbour_id IS NOT NULL"))
-        best = ranked.where("open").drop("open")
+        best = ranked.where("open")
         if not left:
             break
     return reduce(DataFrame.union, settled)
@@ -155,39 +163,38 @@ def _place(segments: _Segments, batches: Batches) -> Batches:
             yield pa.record_batch(place | {"id": batch["id"], "code": batch["code"]})
 
 
-def _slice(slice_rows: int, batches: Batches) -> Batches:
-    for batch in batches:
-        edges = np.union1d(*(arrays.runs(batch[name].to_numpy()) for name in ("segment", "cell")))
-        for start, end in pairwise(np.union1d(edges, np.arange(0, len(batch), slice_rows))):
-            rows = batch[start:end]
-            ids, codes = rows["id"].to_numpy(), arrays.ragged_bytes(rows["code"])[0]
-            place = {name: rows[name][:1] for name in ("segment", "cell")}
-            yield pa.record_batch(place | {"ids": [ids.tobytes()], "codes": [codes.tobytes()]})
+def _pack(rows: pa.Table) -> pa.Table:
+    ids, codes = rows["id"].to_numpy(), arrays.ragged_bytes(rows["code"].combine_chunks())[0]
+    place = {name: rows[name][:1] for name in _CELL}
+    return pa.table(place | {"ids": [ids.tobytes()], "codes": [codes.tobytes()]})
 
 
 def _visit(segments: _Segments, radius: int, batches: Batches) -> Batches:
     """Send blocks of queries to every cell whose bits are within `radius` of their own."""
     flips = np.concatenate([_flips(segments.cell_bits, weight) for weight in range(radius + 1)])
-    for batch in batches:
-        all_codes = segments.matrix(arrays.ragged_bytes(batch["code"])[0])
-        step = max(min(QUERY_BLOCK_ROWS, _PROBES_PER_STEP // len(flips)), 1)
-        for codes in np.split(all_codes, range(step, len(all_codes), step)):
-            for segment in range(segments.count):
-                cells = (segments.cells_and_keys(codes, segment)[0][:, None] ^ flips).ravel()
-                order = np.argsort(cells, kind="stable")
-                offsets = arrays.runs(cells[order])
-                visitors = codes[order // len(flips)].ravel()
-                yield pa.record_batch(
-                    {
-                        "segment": np.full(len(offsets) - 1, segment),
-                        "cell": cells[order[offsets[:-1]]],
-                        "queries": arrays.binary_array(visitors, offsets * segments.width),
-                    }
-                )
+    step = max(min(QUERY_BLOCK_ROWS, _PROBES_PER_STEP // len(flips)), 1)
+    for block in (each.slice(at, step) for each in batches for at in range(0, len(each), step)):
+        codes = segments.matrix(arrays.ragged_bytes(block["code"])[0])
+        limits = block["kth"].fill_null(8 * segments.width).to_numpy()
+        for segment in range(segments.count):
+            cells = (segments.cells_and_keys(codes, segment)[0][:, None] ^ flips).ravel()
+            order = np.argsort(cells, kind="stable")
+            offsets, sent = arrays.runs(cells[order]), order // len(flips)
+            yield pa.record_batch(
+                {
+                    "segment": np.full(len(offsets) - 1, segment),
+                    "cell": cells[order[offsets[:-1]]],
+                    "queries": arrays.binary_array(codes[sent].ravel(), offsets * segments.width),
+                    "limits": arrays.binary_array(limits[sent], offsets),
+                }
+            )
 
 
 def _probe(segments: _Segments, radius: int, k: int, batches: Batches) -> Batches:
-    """Each query's best `k` among a slice's rows whose segment is exactly `radius` bits away."""
+    """Each query's best `k` among a slice's rows whose segment is exactly `radius` bits away.
+
+    Rows beyond the k-th distance that a query has so far can't matter, and go no further.
+    """
     for met in each_row(batches):
         ids, segment = np.frombuffer(met["ids"], np.int64), met["segment"]
         codes, queries = segments.matrix(met["codes"]), segments.matrix(met["queries"])
@@ -196,7 +203,8 @@ def _probe(segments: _Segments, radius: int, k: int, batches: Batches) -> Batche
         left = radius - np.bitwise_count(cells ^ met["cell"]).astype(np.int64)
         for query, row in table.matches(keys, left):
             distance = np.bitwise_count(queries[query] ^ codes[row]).sum(axis=1, dtype=np.int32)
-            best = _first_of_each(query, distance, ids[row], k)
+            near = np.flatnonzero(distance <= np.frombuffer(met["limits"], np.int32)[query])
+            best = near[_first_of_each(query[near], distance[near], ids[row[near]], k)]
             offsets = np.arange(len(best) + 1) * segments.width
             yield pa.record_batch(
                 {
