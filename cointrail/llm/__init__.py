@@ -3,7 +3,8 @@
 The rest of the library doesn't depend on this subpackage. These rules hold for every operator:
 
 - Whole texts are processed, however long. A null text counts as an empty one.
-- Ids are integers. A row whose id is null or repeated is still a row of its own, except in a search.
+- Ids are integers. A row whose id is null or repeated is still a row of its own, except in a
+  search.
 - An empty table gives an empty result with the usual columns.
 - Other columns may have any name. One that is named like a result column is replaced by it.
 - Results don't depend on row order or partitioning.

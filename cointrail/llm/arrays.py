@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are worked on in slices of about this size, so that temporary arrays stay in the CPU's cache.
+# Texts are worked on in slices of about this size, so that temporary arrays fit the CPU's cache.
 SLICE_BYTES = 256 * 1024
 MAX_TALLIED_KEYS = 1_500_000
 

@@ -112,17 +112,21 @@ def encode(
     are encoded like any others, and other columns are ignored. A block holds about `block_words`.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text"))
+    texts = docs.select(
+        F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text")
+    )
     blocks = map_batches(texts, partial(_explode, vocabulary.splitter(), block_words), _BLOCKS)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     # The layouts are the bulk of the data. Bucketed, they wait for their answers without moving.
-    blocks = materialize_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    blocks = materialize_bucketed(blocks, "block")
     word_count = blocks.agg(F.sum("word_count")).first()[0] or 0
     shards = max(ceil(word_count / WORDS_PER_SHARD), shuffle_partitions(spark))
     requests = map_batches(blocks.select("block", "words"), partial(_ask, shards), _REQUESTS)
     by_word = requests.repartitionById(shards, "shard").sortWithinPartitions("shard")
     encoder = partial(_encode_once, spark.sparkContext.broadcast(vocabulary))
     answers = map_batches(by_word, encoder, _ANSWERS)
-    by_block = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "ids")).alias("answers"))
+    gathered = F.collect_list(F.struct("slots", "ids"))
+    by_block = answers.groupBy("block").agg(gathered.alias("answers"))
     joined = blocks.drop("words").join(by_block.hint("merge"), "block", "left")
     return map_batches(joined, _reassemble, "id bigint, ids array<int>").toDF(id_col, "ids")
 

@@ -36,7 +36,8 @@ def tiles(members: DataFrame, block_rows: int) -> DataFrame:
         .where("part.total > 1")
     )
     pooled = parts.where("cluster IS NULL").select("bucket", F.col("part").alias("pool"))
-    placed = lookup(lookup(members, parts, ["bucket", "cluster"], "left"), pooled, ["bucket"], "left")
+    placed = lookup(members, parts, ["bucket", "cluster"], "left")
+    placed = lookup(placed, pooled, ["bucket"], "left")
     whole = F.expr("named_struct('first', 0L, 'own', 1L, 'total', 1L, 'skipped', 0L)")
     return (
         placed.withColumn("part", F.coalesce("part", "pool", whole))

@@ -1,12 +1,13 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-A code is cut into `m` segments, each with a hash table of its own. Two codes less than `m * (r + 1)`
-bits apart differ by at most `r` bits in some segment (Norouzi, Punjani and Fleet, "Fast exact search
-in Hamming space with multi-index hashing", 2014). Round `r` therefore probes every table at radius
-`r`, and a query leaves the search once its k-th verified distance is below that bound.
-
-The tables are spread over cells by a segment's leading bits, and a crowded cell over several slices.
-A query travels only to the cells within the radius, and probes the remaining bits there.
+A code is cut into `m` segments, each with a hash table of its own. Two codes less than
+`m * (r + 1)` bits apart differ by at most `r` bits in some segment (Norouzi, Punjani and Fleet,
+"Fast exact search in Hamming space with multi-index hashing", 2014). Round `r` therefore probes
+every table at radius `r`, and a query leaves the search once its k-th verified distance is below
+that bound.
+
+The tables are spread over cells by a segment's leading bits, and a crowded cell over several
+slices. A query travels only to the cells within the radius, and probes the remaining bits there.
 """
 
 from dataclasses import dataclass
@@ -45,10 +46,12 @@ class _Segments:
     def suited_to(cls, width: int, rows: int) -> "_Segments":
         """Segments of about `log2(rows)` bits, so that a probe finds about one row."""
         count = ceil(8 * width / max(log2(rows + 1), 4))
-        return cls(width, count, min(max(rows // SLICE_ROWS, 1).bit_length() - 1, 8 * width // count))
+        cell_bits = max(rows // SLICE_ROWS, 1).bit_length() - 1
+        return cls(width, count, min(cell_bits, 8 * width // count))
 
     def bits(self, segment: int) -> range:
-        return range(8 * self.width * segment // self.count, 8 * self.width * (segment + 1) // self.count)
+        start, end = (8 * self.width * each // self.count for each in (segment, segment + 1))
+        return range(start, end)
 
     def key_bits(self, segment: int) -> int:
         return len(self.bits(segment)) - self.cell_bits
@@ -72,7 +75,8 @@ def sign_code(vector: Column) -> Column:
             value = F.get(vector, place)
             return 2 * byte + F.when((value > 0) & ~F.isnan(value), 1).otherwise(0)
 
-        return F.lpad(F.hex(F.aggregate(F.sequence(first, first + 7), F.lit(0), shifted_in)), 2, "0")
+        byte = F.aggregate(F.sequence(first, first + 7), F.lit(0), shifted_in)
+        return F.lpad(F.hex(byte), 2, "0")
 
     digits = F.transform(F.sequence(F.lit(0), F.size(vector) - 1, F.lit(8)), byte_at)
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(digits, "")))
@@ -81,7 +85,7 @@ def sign_code(vector: Column) -> Column:
 def nearest_codes(
     queries: DataFrame, rows: DataFrame, k: int, id_col: str = "vec_id", code_col: str = "code"
 ) -> DataFrame:
-    """`(query_id, rank, neighbour_id, distance)`: each query's `k` nearest rows by Hamming distance.
+    """`(query_id, rank, neighbour_id, distance)`: each query's `k` nearest rows, counting bits.
 
     Ranks run from 1, and ties go to the smaller id. A query that is among `rows` finds itself too.
     With fewer than `k` rows it gets them all. Codes are binary values; shorter ones are padded with
@@ -109,7 +113,7 @@ def nearest_codes(
 
 
 def _first_distinct(rows: DataFrame, order: list[Column | str], k: int) -> DataFrame:
-    """Each code's first `k` distinct rows with their `rank`. Spark thins them before the shuffle."""
+    """Each code's first `k` distinct rows with their `rank`, thinned before the shuffle too."""
     rank = F.dense_rank().over(Window.partitionBy("code").orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
@@ -127,7 +131,7 @@ def _index(entries: DataFrame, segments: _Segments) -> DataFrame:
 def _search(codes: DataFrame, index: DataFrame, segments: _Segments, k: int) -> DataFrame:
     """Each code's `k` nearest rows.
 
-    Until it has that many, a row without a neighbour ranks last, and its k-th distance `kth` is null.
+    Until it has that many, a row without a neighbour ranks last, and the `kth` distance is null.
     """
     unknown = ["bigint(NULL) AS neighbour_id", "int(NULL) AS distance", "int(NULL) AS kth"]
     best = materialize(codes).selectExpr("code", "1 AS rank", *unknown)

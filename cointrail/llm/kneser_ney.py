@@ -5,8 +5,8 @@ modeling", 1998). The symbols are the bytes of the text, so any script works and
 All digits read as 0, and a word that repeats the one before it reads as a ditto mark, so that a
 short context can see stuttering.
 
-An n-gram is one integer: its bytes, the oldest lowest, under its model's number. At most 256 n-grams
-share a context or a suffix, so no grouping or join of the count tables has a hot key.
+An n-gram is one integer: its bytes, the oldest lowest, under its model's number. At most 256
+n-grams share a context or a suffix, so no grouping or join of the count tables has a hot key.
 """
 
 from dataclasses import dataclass
@@ -29,8 +29,8 @@ ORDER = 5
 MAX_MODELS = 2**15 - 1
 POOLED = 0
 
-# An n-gram with more than this fraction of all uses would be a hot key in the join with the texts.
-# There can't be more than this many of them, so they are broadcast instead.
+# An n-gram with more than one in this many of all uses would be a hot key in the join with the
+# texts. There can't be more than this many such n-grams, so they are broadcast instead.
 MAX_BROADCAST_NGRAMS = 2**22
 
 # Bytes that UTF-8 never uses.
@@ -55,8 +55,7 @@ def train(texts: DataFrame, order: int = ORDER) -> NgramCounts:
     if not 1 <= order <= 6:
         raise ValueError("order must be from 1 to 6")
     with workspace(texts.sparkSession) as keep:
-        counts = _partial_counts(texts, order).groupBy("ngram").agg(F.sum("count").alias("count"))
-        return NgramCounts(keep(counts), order)
+        return NgramCounts(keep(_counted(texts, order)), order)
 
 
 def cross_entropies(texts: DataFrame, counts: NgramCounts) -> DataFrame:
@@ -67,12 +66,14 @@ def cross_entropies(texts: DataFrame, counts: NgramCounts) -> DataFrame:
     """
     spark = texts.sparkSession
     with workspace(spark) as keep:
-        uses = _partial_counts(texts, counts.order).groupBy("ngram").agg(F.sum("count").alias("uses"))
+        uses = _counted(texts, counts.order).withColumnRenamed("count", "uses")
         uses, total = materialize_observing(uses, F.sum("uses"))
         costs = materialize(ngram_costs(uses, counts))
         is_hot = F.col("uses") > 1 + (total or 0) // MAX_BROADCAST_NGRAMS
         hot = costs.where(is_hot).select("ngram", "cost").toArrow()
-        shared = spark.sparkContext.broadcast(pd.Series(hot["cost"].to_numpy(), hot["ngram"].to_numpy()))
+        shared = spark.sparkContext.broadcast(
+            pd.Series(hot["cost"].to_numpy(), hot["ngram"].to_numpy())
+        )
         schema = f"{KEY}, symbols bigint, cost bigint, others array<bigint>"
         scorer = partial(_add_hot_costs, shared, counts.order)
         begun = materialize(map_batches(texts.select("key", "model", "text"), scorer, schema))
@@ -111,7 +112,9 @@ def _all_orders(longest: DataFrame, order: int) -> DataFrame:
         suffix = F.shiftright("ngram", 8)
         weight = F.when(suffix % 256 == START, F.col("count")).otherwise(F.least("count", F.lit(1)))
         shorter = levels[-1].select(suffix.alias("ngram"), weight.alias("count"))
-        levels.append(shorter.groupBy("ngram").agg(F.sum("count").alias("count"), F.lit(n).alias("n")))
+        levels.append(
+            shorter.groupBy("ngram").agg(F.sum("count").alias("count"), F.lit(n).alias("n"))
+        )
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -132,7 +135,7 @@ def _weights(counts: DataFrame) -> DataFrame:
 def _discounts(counts: DataFrame) -> DataFrame:
     """For each model and order, what is taken from a count of 0, 1, 2, and 3 or more.
 
-    Where the counts of counts give no usable estimate, a count `c` up to 3 is discounted by `c / 2`.
+    Where the counts of counts give no usable estimate, a count `c` up to 3 loses `c / 2`.
     """
     seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
     y = F.try_divide(seen[1], seen[1] + 2 * seen[2])
@@ -145,13 +148,14 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("model", "n").agg(discounts.alias("discounts"))
 
 
-def _partial_counts(texts: DataFrame, order: int) -> DataFrame:
+def _counted(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Batches) -> Batches:
         ngrams = (_ngrams(rows, order)[0] for rows in arrays.text_slices(batches, _SLICE_BYTES))
         for ngram, times in arrays.tally(ngrams):
             yield pa.record_batch({"ngram": ngram, "count": times})
 
-    return map_batches(texts.select("model", "text"), count, "ngram bigint, count bigint")
+    by_task = map_batches(texts.select("model", "text"), count, "ngram bigint, count bigint")
+    return by_task.groupBy("ngram").agg(F.sum("count").alias("count"))
 
 
 def _add_hot_costs(hot: Broadcast, order: int, batches: Batches) -> Batches:
@@ -189,5 +193,6 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, text = words.hashes(), arrays.row_numbers(words.offsets)
     repeats = 1 + np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]))
     symbols[words.starts[repeats]] = DITTO
-    symbols = np.delete(symbols, arrays.ranges(words.starts[repeats] + 1, words.lengths[repeats] - 1))
+    rests = arrays.ranges(words.starts[repeats] + 1, words.lengths[repeats] - 1)
+    symbols = np.delete(symbols, rests)
     return symbols, np.concatenate([[0], np.flatnonzero(symbols == END) + 1])

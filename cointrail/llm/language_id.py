@@ -8,7 +8,7 @@ language, each count is corrected for that filter's false positives, and the gre
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,9 @@ class LanguageFilters:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            for rows in arrays.portions(pc.binary_length(texts).to_numpy() + 256, arrays.SLICE_BYTES):
+            # Each text also needs a histogram of the 256 masks.
+            sizes = pc.binary_length(texts).to_numpy() + 256
+            for rows in arrays.portions(sizes, arrays.SLICE_BYTES):
                 shares, totals = self.shares(texts[rows])
                 best[rows] = np.where(totals > 0, shares.argmax(axis=1), best[rows])
                 score[rows] = shares.max(axis=1).clip(0, 1)
@@ -101,7 +103,9 @@ def train_language_filters(
     return LanguageFilters(tuple(sizes), cells, rates)
 
 
-def identify_languages(docs: DataFrame, model: LanguageFilters, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageFilters, text_col: str = "text"
+) -> DataFrame:
     """Add `lang_pred` and `score`, the share of the whole text's n-grams found in that language.
 
     Only the text decides. A null text or one without letters gets `und` and 0, as does every text
@@ -119,7 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageFilters, text_col: str =
     found = predict.asNondeterministic()(whole_text(text_col))
     predicted = docs.select(F.struct("*").alias("row"), found.alias("found"))
     row = F.col("row").withField("lang_pred", F.col("found.lang_pred"))
-    return predicted.select(row.withField("score", F.col("found.score")).alias("row")).select("row.*")
+    row = row.withField("score", F.col("found.score"))
+    return predicted.select(row.alias("row")).select("row.*")
 
 
 def _filters(rows: DataFrame, sizes: dict[str, int], limit: int) -> list[tuple[int, bytes]]:
@@ -178,7 +183,8 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     starts = arrays.offsets_of(pc.utf8_length(texts).to_numpy())
     is_letter = symbols != ord(" ")
     ends_ngram = is_letter | np.roll(is_letter, 1)
-    text = np.repeat(np.arange(len(texts)), np.add.reduceat(ends_ngram, starts[:-1], dtype=np.int32))
+    counts = np.add.reduceat(ends_ngram, starts[:-1], dtype=np.int32)
+    text = np.repeat(np.arange(len(texts)), counts)
     stays = ends_ngram.copy()
     stays[(starts[:-1, None] + np.arange(margin)).ravel()] = True
     symbols, ends_ngram = symbols[stays].astype(np.uint64), ends_ngram[stays][margin:]

@@ -94,7 +94,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """`(bucket, node, pivot)` for the buckets that have more than one node."""
     members = nodes.select("node", F.explode("sketches").alias("bucket"))
     sized = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return materialize(lookup(members, materialize(sized.where("size > 1").drop("size")), ["bucket"]))
+    pivots = materialize(sized.where("size > 1").drop("size"))
+    return materialize(lookup(members, pivots, ["bucket"]))
 
 
 def _words(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -198,4 +199,5 @@ def _share_enough_words(words: np.ndarray, offsets: np.ndarray, similarity: floa
     column = (with_occurrences(words, offsets) % columns).view(np.int64)
     np.add.at(counts.ravel(), arrays.row_numbers(offsets) * columns + column, np.float32(1))
     unmatched = counts @ (counts == 0).astype(np.float32).T
-    return np.maximum(unmatched, unmatched.T) <= allowed_edits(lengths[:, None], lengths, similarity)
+    allowed = allowed_edits(lengths[:, None], lengths, similarity)
+    return np.maximum(unmatched, unmatched.T) <= allowed

@@ -2,7 +2,8 @@
 
 One pass over the corpus gathers BM25's statistics and the bytes under each topic, a topic being the
 term of a document that hashes lowest. Two documents share it as often as they share terms, so
-shards of consecutive topics keep likely neighbours together; a large topic simply spans many shards.
+shards of consecutive topics keep likely neighbours together; a large topic simply spans many
+shards.
 
 Each shard then builds its inverted index. A seed document opens a window, and the unused documents
 that score highest for it fill the window greedily. The one that overflows is cut, and its rest
@@ -53,14 +54,14 @@ def pack_related_documents(
 ) -> DataFrame:
     """Cut the documents into pieces that fill sequences of at most `window` tokens.
 
-    A document is its ids and then `end_id`, `doc_tokens` in all, and each lies in exactly one piece.
-    A piece has its document's id column, the `start` and `length` of its tokens there, its
+    A document is its ids and then `end_id`, `doc_tokens` in all, and each lies in exactly one
+    piece. A piece has its document's id column, the `start` and `length` of its tokens there, its
     `sequence_id`, its gapless `offset` in that sequence, and its `ids` as little-endian unsigned
     32-bit integers. Sequence ids have gaps. Equal scores go to the smaller id.
 
-    A null or empty text is just `end_id`. Rows with null or repeated ids are packed like any others,
-    and other columns are ignored. A task holds one shard of about `shard_bytes` of text at a time,
-    which is also how far it looks for neighbours.
+    A null or empty text is just `end_id`. Rows with null or repeated ids are packed like any
+    others, and other columns are ignored. A task holds one shard of about `shard_bytes` of text at
+    a time, which is also how far it looks for neighbours.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

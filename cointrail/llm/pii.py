@@ -50,7 +50,9 @@ def _alone(pattern: str) -> str:
 
 
 # Context words in English, German, French and Spanish.
-_HARMLESS = "version|build|release|isbn|sku|order|invoice|serial|tracking|bestellung|commande|pedido"
+_HARMLESS = (
+    "version|build|release|isbn|sku|order|invoice|serial|tracking|bestellung|commande|pedido"
+)
 _MAIL = "e-?mail|mailto|contact|kontakt|courriel|correo"
 _HOST = "ip|host|server|client|address|adresse|dirección"
 _CARD = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
@@ -101,7 +103,9 @@ RECOGNIZERS = (
     Recognizer("ipv6", _alone(f"(?=[A-Fa-f:]{{0,38}}[0-9]){_IPV6}"), 0.6, _HOST),
     Recognizer("local_phone", _alone(_LOCAL_PHONE), 0.3, _PHONE, _is_phone),
     Recognizer("ssn", _alone(_SSN), 0.5, "ssn|social security"),
-    Recognizer("sin", _alone(_SIN), 0.3, "social insurance|assurance sociale", checksums.passes_luhn),
+    Recognizer(
+        "sin", _alone(_SIN), 0.3, "social insurance|assurance sociale", checksums.passes_luhn
+    ),
     Recognizer("nhs", _alone(_NHS), 0.3, "nhs|patient", checksums.passes_mod_11),
 )
 

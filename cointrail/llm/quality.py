@@ -109,7 +109,8 @@ def _cross_entropies(texts: DataFrame, trusted: DataFrame) -> DataFrame:
         if len(names) > kneser_ney.MAX_MODELS:
             raise ValueError("the trusted text has too many languages")
         names = F.lit(sorted(name for (name,) in names)).cast("array<string>")
-        counts = kneser_ney.train(trusted.withColumn("model", F.array_position(names, F.col("name"))))
+        number = F.array_position(names, F.col("name"))
+        counts = kneser_ney.train(trusted.withColumn("model", number))
         counts = kneser_ney.NgramCounts(keep(counts.table), counts.order)
     numbers = (F.nullif(F.array_position(names, name), F.lit(0)) for name in (other, own))
     model = F.when(F.col("language.name").isNotNull(), F.coalesce(*numbers))

@@ -52,7 +52,9 @@ ALLOW_LIST = (
     r"(?i:example|placeholder|changeme|redacted|xxxxxx|abcdefgh|0123456789)",
 )
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _MIN_ASSIGNED_CHARACTERS = 12
 
 

@@ -16,7 +16,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Words as ranges of `data`. Each text's bytes are at `text_offsets`, its words at `offsets`."""
+    """Words as ranges of `data`. A text's bytes are at `text_offsets`, its words at `offsets`."""
 
     data: np.ndarray
     text_offsets: np.ndarray

@@ -49,7 +49,9 @@ def test_a_deep_forest_misses_as_few_pairs_as_it_should():
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     rows = list(enumerate(unusable))
-    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.1])]
+    rows += [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.1])
+    ]
     rows += [(22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0]), (None, None)]
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).coalesce(2)
     expected = [(key, 0, key, True) for key in [*range(12), 22, 23, None]]

@@ -38,14 +38,18 @@ def test_neighbours_are_exact_across_cells_ties_and_copies(spark, monkeypatch, w
     codes = dict(enumerate(chance.sample(values, len(values))))
     asking = {row: codes[row] for row in range(30)} | {-1: 0}
     tables = (table_of(spark, each, width) for each in (asking, codes))
-    assert bag(nearest_codes(*tables, k=7, code_col="bits"), "*") == by_brute_force(asking, codes, 7)
+    assert bag(
+        nearest_codes(*tables, k=7, code_col="bits"), "*"
+    ) == by_brute_force(asking, codes, 7)
 
 
 def test_odd_rows_and_fewer_rows_than_k(spark):
     rows = [(1, b"\xf0"), (1, b"\xf0"), (2, b"\x0f\xff"), (3, None), (None, b"\xf0"), (4, b"")]
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).coalesce(2)
     codes = {1: 0xF000, 2: 0x0FFF, 4: 0}
-    assert bag(nearest_codes(table, table, 5, code_col="bits"), "*") == by_brute_force(codes, codes, 5)
+    assert bag(
+        nearest_codes(table, table, 5, code_col="bits"), "*"
+    ) == by_brute_force(codes, codes, 5)
     assert nearest_codes(table, table.limit(0), 5, code_col="bits").collect() == []
     assert nearest_codes(table.limit(0), table, 5, code_col="bits").collect() == []
 
@@ -60,4 +64,6 @@ def test_the_neighbours_of_the_embeddings(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/embeddings.parquet").collect()
     codes = {r.vec_id: sum((x > 0) << bit for bit, x in enumerate(r.embedding)) for r in rows}
     asking = {row: code for row, code in codes.items() if row % 100 == 0}
-    assert bag(queries.nearest_sign_codes(spark, sample_dir), "*") == by_brute_force(asking, codes, 10)
+    assert bag(
+        queries.nearest_sign_codes(spark, sample_dir), "*"
+    ) == by_brute_force(asking, codes, 10)

@@ -33,7 +33,9 @@ def test_unseen_texts_score_high_and_unknown_scripts_low(model):
 
 
 def test_more_languages_than_one_byte_of_mask(spark):
-    texts = [prose(0).translate({ord(c): 0x4E00 + 99 * n + ord(c) for c in "aeinrt"}) for n in range(11)]
+    texts = [
+        prose(0).translate({ord(c): 0x4E00 + 99 * n + ord(c) for c in "aeinrt"}) for n in range(11)
+    ]
     rows = [(number, text, f"l{number:02}") for number, text in enumerate(texts)]
     docs = documents(spark, rows)
     predicted = identify_languages(docs, train_language_filters(docs))

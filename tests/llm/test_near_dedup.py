@@ -49,7 +49,9 @@ def test_banded_alignment_equals_the_full_table(sequences, similarity):
     symbols = np.array([symbol for each in sequences for symbol in each], np.uint32)
     a, b = np.indices([len(sequences)] * 2).reshape(2, -1)
     found = are_similar(symbols, arrays.offsets_of(list(map(len, sequences))), a, b, similarity)
-    assert found.tolist() == [is_similar(sequences[i], sequences[j], similarity) for i, j in zip(a, b)]
+    assert found.tolist() == [
+        is_similar(sequences[i], sequences[j], similarity) for i, j in zip(a, b)
+    ]
 
 
 @pytest.mark.parametrize("length", [600, 6_000])
@@ -65,7 +67,9 @@ def test_long_sequences_are_judged_exactly_at_the_threshold(length):
 def test_sketches_feel_order_and_repeats():
     blocks = [prose(seed, 100) for seed in range(10)]
     text = " ".join(blocks)
-    others = [edited(text, 5, random.Random(0)), " ".join(reversed(blocks)), f"{text} {text} {text}"]
+    others = [
+        edited(text, 5, random.Random(0)), " ".join(reversed(blocks)), f"{text} {text} {text}"
+    ]
     sketches = sketches_of([text, *others], OrderMinHash(sketches=400))
     near, reordered, repeated = (sketches[1:] == sketches[0]).mean(axis=1)
     assert near > 0.8 and reordered < 0.05 and repeated < 0.1

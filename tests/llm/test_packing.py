@@ -76,7 +76,9 @@ def test_index_scores_follow_the_formula():
 def test_the_best_unused_neighbours_fill_a_window_and_the_overflow_seeds_the_next():
     scores = {0: [9, 1, 5, 7, 0], 2: [9, 1, 9, 9, 2], 1: [0] * 5}
     pieces = fill_windows([4, 9, 5, 3, 2], lambda seed: np.array(scores[seed]), window=10)
-    assert list(pieces) == [(0, 0, 4), (3, 0, 3), (2, 0, 3), (2, 3, 2), (4, 0, 2), (1, 0, 6), (1, 6, 3)]
+    assert list(pieces) == [
+        (0, 0, 4), (3, 0, 3), (2, 0, 3), (2, 3, 2), (4, 0, 2), (1, 0, 6), (1, 6, 3)
+    ]
 
 
 def test_odd_rows_keep_every_token(odd_documents, no_documents, encoder, plain_ids):
@@ -88,7 +90,9 @@ def test_odd_rows_keep_every_token(odd_documents, no_documents, encoder, plain_i
         for place, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
     wholes = [(doc_id, [*plain_ids(text), END]) for doc_id, text, _ in ODD_ROWS]
-    assert found == Counter((key, len(ids), *each) for key, ids in wholes for each in enumerate(ids))
+    assert found == Counter(
+        (key, len(ids), *each) for key, ids in wholes for each in enumerate(ids)
+    )
     assembled = {row.sequence_id: len(row.ids) // 4 for row in assemble_sequences(packed).collect()}
     assert assembled == sequence_lengths(pieces) and max(assembled.values()) == 512
     assert pack_related_documents(no_documents, encoder, END).collect() == []

@@ -91,7 +91,9 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
         "social insurance 046 454 286": "social insurance [SIN]",
         "from 2001:db8:0:0:0:ff00:42:8329!": "from [IPV6]!",
     }
-    cleaned = dict(bag(redact_personal_data(documents(spark, enumerate(cases))), "doc_id", "text").keys())
+    cleaned = dict(
+        bag(redact_personal_data(documents(spark, enumerate(cases))), "doc_id", "text").keys()
+    )
     assert [cleaned[number] for number in range(len(cases))] == [b or a for a, b in cases.items()]
 
 
@@ -110,7 +112,9 @@ def test_odd_rows_pass_through(odd_documents, no_documents):
 def test_the_report_needs_no_python_and_no_shuffle(spark, sample_dir):
     report = queries.personal_data_report(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
-    texts = dict(bag(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text").keys())
+    texts = dict(
+        bag(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text").keys()
+    )
     for row in report.collect():
         spans = plain_spans(texts.pop(row.doc_id))
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in RULES)

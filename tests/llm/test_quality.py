@@ -26,7 +26,9 @@ class TextbookModel:
         self.order, self.followers, self.discounts = order, defaultdict(Counter), {}
         counts = Counter(ngram for text in texts for ngram in ngrams(text, order))
         for n in range(order, 0, -1):
-            self.discounts[n] = [0, *(self.discount(Counter(counts.values()), c) for c in (1, 2, 3))]
+            self.discounts[n] = [
+                0, *(self.discount(Counter(counts.values()), c) for c in (1, 2, 3))
+            ]
             shorter = Counter()
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
@@ -56,7 +58,9 @@ class TextbookModel:
 @pytest.mark.parametrize("order, broadcast", [(5, 300), (2, 1)])
 def test_joined_counts_give_the_textbook_probabilities(spark, monkeypatch, order, broadcast):
     monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_NGRAMS", broadcast)
-    corpora = {1: [prose(seed) for seed in range(12)], 2: [prose(0, 30, "ru"), "in 1999", ""], 3: []}
+    corpora = {
+        1: [prose(seed) for seed in range(12)], 2: [prose(0, 30, "ru"), "in 1999", ""], 3: []
+    }
     training = [(model, text) for model, texts in corpora.items() for text in texts]
     corpora[kneser_ney.POOLED] = [text for _, text in training]
     models = {model: TextbookModel(texts, order) for model, texts in corpora.items()}

@@ -83,7 +83,9 @@ def test_odd_rows_pass_through(odd_documents, no_documents):
 def test_the_report_needs_no_python_and_no_shuffle(spark, sample_dir):
     report = queries.secrets_report(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
-    for row in report.join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id").collect():
+    for row in report.join(
+        spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id"
+    ).collect():
         spans = plain_spans(row.text)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in RULES)
         assert {"{}:{}:{}".format(*span) for span in spans} <= set(row.spans.split(","))
