@@ -42,7 +42,9 @@ def labelled_examples(ledger: Ledger, tags: DataFrame) -> DataFrame:
     )
 
 
-def classify(examples: DataFrame, model_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def classify(
+    examples: DataFrame, model_dir: str, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Fit and save a model, then give each example its `predicted_category` from the saved copy.
 
     Without training rows there is no model, and the predictions are null. Every tree node keeps a

@@ -1,4 +1,4 @@
-"""Small ledgers, one per inquiry, on which its one-hop traces give the same results as on the whole."""
+"""Small ledgers, one per inquiry, on which its one-hop traces come out as on the whole ledger."""
 
 from functools import reduce
 
@@ -51,8 +51,9 @@ def export_cases(ledger: Ledger, watchlist: DataFrame, output_dir: str) -> DataF
         "ledger_vin": ("input_rows", "spending_tx", ledger.input_rows),
     }
     with scope(spark) as keep:
-        members = case_transactions(ledger, watchlist)
-        summary = members = materialize(members.withColumn("case", _folder_name(F.col("case_name"))))
+        case = _folder_name(F.col("case_name"))
+        members = materialize(case_transactions(ledger, watchlist).withColumn("case", case))
+        summary = members
         for table, (count_name, hash_name, rows) in tables.items():
             rows = lookup(rows, members.select("case", *TX), TX).withColumnRenamed(*TX, hash_name)
             rows = rows.select(*StructType.fromDDL(SCHEMAS[table]).names, "case")

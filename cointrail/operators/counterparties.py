@@ -12,8 +12,8 @@ from cointrail.sources.scratch import materialize, materialize_counting
 def counterparty_counts(ledger: Ledger) -> DataFrame:
     """`(address, funder_count, destination_count)`; a count can include the address itself.
 
-    Addresses without any counterparty have no row. The counts come from the distinct sender-receiver
-    pairs, except for the addresses of a transaction too wide to list its pairs.
+    Addresses without any counterparty have no row. The counts come from the distinct
+    sender-receiver pairs, except for the addresses of a transaction too wide to list its pairs.
     """
     senders = ledger.senders.select(*TX, "address").dropna()
     receivers = ledger.receivers.select(*TX, "address").dropna()

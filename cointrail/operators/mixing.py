@@ -52,8 +52,8 @@ def link_inputs_to_outputs(ledger: Ledger, max_fee_btc: Decimal = MAX_FEE_BTC) -
 
     - `exact_amount`: the input covers the change, the denomination and at most `max_fee_btc`.
     - `largest_fit`: no input covers it alone; this is the largest one left that can be a part.
-    - `ambiguous`: either of those, but `k` equal inputs or change outputs fit alike. Each such input
-      is linked to one output with a `k`th of the amount, and the rest goes through the pool.
+    - `ambiguous`: either of those, but `k` equal inputs or change outputs fit alike. Each such
+      input is linked to one output with a `k`th of the amount, and the rest goes through the pool.
     - `into_pool`: the unlinked rest of an input, so `n` is null.
     - `from_pool`: the unlinked rest of an output, so the input is null.
 
@@ -145,7 +145,7 @@ def _matched(
         .join(_first_free_places(choices), [*TX, "place"], "left")
     )
     amount = [*TX, "input_btc"]
-    of_equals = taken.groupBy(*amount).agg(F.min("change").alias("other")).where("other IS NOT NULL")
+    of_equals = taken.dropna(subset="change").groupBy(*amount).agg(F.min("change").alias("other"))
     matches = lookup(taken, of_equals, amount).withColumn("change", F.coalesce("change", "other"))
     return matches.select(*inputs.columns, "change.*", F.lit(evidence).alias("evidence"))
 

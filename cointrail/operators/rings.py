@@ -20,7 +20,9 @@ def payment_rings(ledger: Ledger) -> DataFrame:
     """
     with scope(ledger.output_rows.sparkSession) as keep:
         legs = _ranked_legs(ledger)
-        onward = legs.where("rises").selectExpr("from_address AS corner", "to_address AS b", "flow_btc")
+        onward = legs.where("rises").selectExpr(
+            "from_address AS corner", "to_address AS b", "flow_btc"
+        )
         back = legs.where("NOT rises").selectExpr(
             "to_address AS corner", "from_address AS c", "flow_btc AS back_btc"
         )

@@ -27,7 +27,9 @@ def classify_addresses(
 ) -> DataFrame:
     """Learn from tagged addresses what kind of owner every address has."""
     folder = output_dir or new_folder(spark)
-    predictions = classifiers.classify(_examples(spark, data_dir), f"{folder}/model", max_categories)
+    predictions = classifiers.classify(
+        _examples(spark, data_dir), f"{folder}/model", max_categories
+    )
     _report(classifiers.held_out_recall(predictions), folder)
     return predictions
 

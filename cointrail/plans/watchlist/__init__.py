@@ -52,6 +52,6 @@ def ransom_impact_in_usd(spark: SparkSession, data_dir: str, category: str = "ra
 def export_case_ledgers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cut out for every case a small ledger on which its donor and onward traces can be repeated."""
+    """Cut out for every case a ledger on which its donor and onward traces can be repeated."""
     ledger, cases = open_ledger(spark, data_dir), read_watchlist(spark, data_dir)
     return export_cases(ledger, cases, output_dir or new_folder(spark))

@@ -15,7 +15,7 @@ from cointrail.scaling.coarsening import coarsen, compose
 from cointrail.scaling.skew import HotKeys
 from cointrail.sources.scratch import materialize, materialize_observing, scope
 
-# Once a sweep adds less modularity than this, the search goes on at the next level, which is cheaper.
+# Once a sweep adds less modularity than this, the search goes on at the next, cheaper, level.
 SWEEP_GAIN = 0.01
 
 _ROUNDING = 1e-12
@@ -53,7 +53,8 @@ def _moved_nodes(graph: DataFrame, whole_weight: int) -> tuple[DataFrame, bool]:
         if standing.movers < one_in:
             break
         takes_turn = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(one_in)) == 0
-        moved = best.withColumn("label", F.when(takes_turn, F.col("wish")).otherwise(F.col("label")))
+        label = F.when(takes_turn, F.col("wish")).otherwise(F.col("label"))
+        moved = best.withColumn("label", label)
         hot_labels = HotKeys.measure(moved, ["label"])
         members = hot_labels.with_aggregates(moved.drop("wish"), ["label"], volume=F.sum("degree"))
         trial, outcome = _weigh_moves(graph, members, whole_weight, hot)

@@ -34,7 +34,8 @@ class HotKeys:
     """A table's busy keys. It is true if any has more rows than one task should take.
 
     `counts` is a table `(_key_hash, _key_rows)` of the `key_count` keys that are estimated to have
-    more than `ROWS_PER_TILE_SIDE` rows, however many they are. No key has many more than `greatest`.
+    more than `ROWS_PER_TILE_SIDE` rows, however many they are. No key has many more than
+    `greatest`.
     """
 
     counts: DataFrame | None = None
@@ -221,7 +222,9 @@ def _cut(
     divided: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
     one_slice = F.pmod(F.xxhash64(*divided.columns), F.col(_SLICES)).cast("int")
-    divided, copied = (hot.with_slices(side, keys, ROWS_PER_TILE_SIDE) for side in (divided, copied))
+    divided, copied = (
+        hot.with_slices(side, keys, ROWS_PER_TILE_SIDE) for side in (divided, copied)
+    )
     return divided.withColumn(name, one_slice).drop(_SLICES), _to_each_slice(copied, name)
 
 

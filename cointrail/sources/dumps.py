@@ -66,11 +66,11 @@ def _with_byte_order_marks(lines: DataFrame, files: Sequence[str]) -> DataFrame:
     if not marked:
         return lines
     file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
-    located = lines.select("*", F.when(F.col("_metadata.file_block_start") == 0, file).alias("file"))
+    located = lines.withColumn("file", F.when(F.col("_metadata.file_block_start") == 0, file))
     firsts = located.where(F.col("file").isin(marked)).groupBy("file")
     marks = firsts.agg(F.min("line_id").alias("line_id"), F.lit(BOM_UTF8.decode()).alias("mark"))
-    restored = F.concat_ws("", "mark", "raw_line").alias("raw_line")
-    return lines.join(F.broadcast(marks), "line_id", "left").select("line_id", "arrived_at", restored)
+    joined = lines.join(F.broadcast(marks), "line_id", "left")
+    return joined.withColumn("raw_line", F.concat_ws("", "mark", "raw_line")).select(*lines.columns)
 
 
 def _path_of(file: str) -> str:

@@ -110,7 +110,7 @@ def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
 
 
 def multiplied(rows: DataFrame) -> DataFrame:
-    """Mark `rows`, such as those of a many-to-many join, as possibly far more than their tables'."""
+    """Mark `rows`, such as those of a many-to-many join, that may far outnumber their tables'."""
     return rows.alias(_MULTIPLIED)
 
 

@@ -41,7 +41,9 @@ def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return scratch.write_and_scan(rows, folder or scratch.new_folder(rows.sparkSession))
 
 
-def write_partitions(rows: DataFrame, folder: str, column: str, only: str | None = None) -> DataFrame:
+def write_partitions(
+    rows: DataFrame, folder: str, column: str, only: str | None = None
+) -> DataFrame:
     """Write a plain Parquet table with a subfolder per value of `column`, and read it back.
 
     In an existing table this replaces the partition `only`, or else all, even with no rows. That is

@@ -7,8 +7,8 @@ writer at a time.
 
 A folder is merged with the later ones once they hold more than twice its rows. A table therefore
 has few folders, and a row is rewritten only a few times, however small the changes are. The merged
-folders stay, unless the session sets `spark.cointrail.removeSuperseded` to `true`: then a job removes
-those that it wrote itself, which can fail a reader that is still on the old version.
+folders stay, unless the session sets `spark.cointrail.removeSuperseded` to `true`: then a job
+removes those that it wrote itself, which can fail a reader that is still on the old version.
 """
 
 import json
@@ -60,7 +60,11 @@ class VersionedTable(ABC):
     key: Sequence[str] = ()
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str | StructType, lookup_key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | StructType,
+        lookup_key: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
@@ -76,7 +80,7 @@ class VersionedTable(ABC):
         return self._current([self._paths(part) for part in self._manifest().parts])
 
     def read_around(self, wanted: DataFrame) -> DataFrame:
-        """The rows with a lookup key that `wanted` has, and some others. Unwanted slots aren't read."""
+        """The rows with a lookup key that `wanted` has, among others. Only their slots are read."""
         parts, slots = self._manifest().parts, None
         if any(part.slot_bits for part in parts):
             found = wanted.select(self._slot(_MAX_SLOT_BITS)).distinct().collect()
@@ -112,7 +116,9 @@ class VersionedTable(ABC):
             return
         parts = self._compacted([*(previous.parts if keep_earlier else []), *self._write(rows)])
         batch_id = previous.batch_id if batch_id is None else batch_id
-        manifest = Manifest(previous.version + 1, parts, batch_id, self.schema.toDDL(), list(self.key))
+        manifest = Manifest(
+            previous.version + 1, parts, batch_id, self.schema.toDDL(), list(self.key)
+        )
         path = SharedPath(self.spark, f"{self.folder}/versions/{manifest.version:010d}.json")
         path.publish_text(json.dumps(asdict(manifest)))
         # No reader has ever seen a folder that is in neither version.
@@ -192,7 +198,9 @@ class PlainTable(VersionedTable):
         The table is first narrowed to the keys of `rows`, so a small delivery never shuffles it.
         """
         same_key = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in key))
-        stored = self.read_around(rows).select(*(F.col(name).alias(f"stored_{name}") for name in key))
+        stored = self.read_around(rows).select(
+            *(F.col(name).alias(f"stored_{name}") for name in key)
+        )
         return rows.join(stored.join(rows, same_key, "left_semi"), same_key, "left_anti")
 
     def _combined(self, paths: list[list[str]], from_start: bool) -> DataFrame:

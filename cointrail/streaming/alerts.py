@@ -25,8 +25,8 @@ class SpendAlerts(StreamJob):
     """One alert for each spend of a target's output, if both lines arrive within 30 days.
 
     Either line may come first, and files may be read in any order, so there is no watermark and
-    nothing is held in state. The lines wait in two tables instead. A batch looks its inputs up among
-    the watched outputs, and reads stored inputs only for the watched outputs that it brings.
+    nothing is held in state. The lines wait in two tables instead. A batch looks its inputs up
+    among the watched outputs, and reads stored inputs only for the watched outputs that it brings.
 
     An alert is added once. Only if an older file is read later can its `alerted_at` move back.
     """
@@ -69,6 +69,8 @@ class SpendAlerts(StreamJob):
             .agg(F.min(F.greatest("paid_at", "spent_at")).alias("alerted_at"))
         )
         raised = self._alerts.read_around(alerts).withColumnRenamed("alerted_at", "raised_at")
-        new = alerts.join(raised, _ALERT, "left").where("raised_at IS NULL OR alerted_at < raised_at")
+        new = alerts.join(raised, _ALERT, "left").where(
+            "raised_at IS NULL OR alerted_at < raised_at"
+        )
         self._alerts.merge(new, batch_id=batch_id)
         self._spends.append(spends.distinct(), batch_id)

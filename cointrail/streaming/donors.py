@@ -72,7 +72,9 @@ class TopDonors(StreamJob):
 class _GrowingJoin:
     """A join of arriving weights with arriving rows. Both wait in tables that a batch can prune."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], key_types: str, rest: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: list[str], key_types: str, rest: str
+    ):
         self._keys = keys
         self._weights, self._rows = (
             PlainTable(spark, f"{folder}/{name}", f"{key_types}, {columns}, batch_id bigint", keys)

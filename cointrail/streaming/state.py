@@ -15,7 +15,8 @@ class KeyHistory:
     `overall` names SQL aggregates over all rows so far, this batch's included.
 
     The state store counts all rows so far, and the batch's own rows come along to be taken off
-    again. So no clock has to tell batches apart, and copies of a row are combined before any shuffle.
+    again. So no clock has to tell batches apart, and copies of a row are combined before any
+    shuffle.
     """
 
     key: Sequence[str]

@@ -66,7 +66,9 @@ def test_more_than_a_thousand_hot_keys_are_all_split(spark, monkeypatch, broadca
 def test_a_lopsided_transaction_is_spread_at_the_real_limits(spark, other_rows):
     def side(wide: int, name: str):
         rows = spark.range(wide + other_rows)
-        return materialize(rows.selectExpr(f"if(id < {wide}, 0, id * {wide}) AS key", f"id AS {name}"))
+        return materialize(
+            rows.selectExpr(f"if(id < {wide}, 0, id * {wide}) AS key", f"id AS {name}")
+        )
 
     senders, receivers = side(499, "sender"), side(45_007, "receiver")
     bounds = HotKeys.measure(senders, KEY), HotKeys.measure(receivers, KEY)
@@ -148,6 +150,8 @@ def test_communities_recover_a_ring_of_cliques(any_spark):
 def test_communities_recover_large_sparse_circles(spark):
     chance = random.Random(0)
     circles = [[f"{chance.random()}" for _ in range(1_000)] for _ in range(4)]
-    edges = [pair for circle in circles for pair in combinations(circle, 2) if chance.random() < 0.06]
+    edges = [
+        pair for circle in circles for pair in combinations(circle, 2) if chance.random() < 0.06
+    ]
     edges += [(circles[place - 1][0], circle[1]) for place, circle in enumerate(circles)]
     assert groups_of(find_communities(edge_table(spark, edges))) == set(map(frozenset, circles))

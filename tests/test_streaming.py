@@ -179,13 +179,17 @@ def newest_first(spark, tmp_path, *deliveries: dict[str, list[tuple]]) -> Inbox:
         data_dir = write_tables(tmp_path / f"delivery{age}", **delivery)
         for table in delivery:
             (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
-            file = copyfile(Path(data_dir, f"{table}.parquet"), tmp_path / "inbox" / table / str(age))
+            file = copyfile(
+                Path(data_dir, f"{table}.parquet"), tmp_path / "inbox" / table / str(age)
+            )
             os.utime(file, (1e9 - age, 1e9 - age))
     return Inbox(spark, str(tmp_path / "inbox"), max_files_per_batch=1)
 
 
 def test_sliding_counts_lose_nothing_of_a_backlog(spark, tmp_path, folder):
-    backlog = ({"dump_tx": lines(n, *[f"t,b,{int(day(n).timestamp())}"] * (n + 1))} for n in (0, 20, 40))
+    backlog = (
+        {"dump_tx": lines(n, *[f"t,b,{int(day(n).timestamp())}"] * (n + 1))} for n in (0, 20, 40)
+    )
     job = SlidingCounts(spark, folder)
     job.run(newest_first(spark, tmp_path, *backlog))
     expected = [(day(n - age).date(), n + 1) for n in (0, 20, 40) for age in range(7)]
@@ -214,7 +218,9 @@ def chain_of(steps: range) -> dict[str, list[tuple]]:
     inputs = [(f"t{n}", f"t{n - 1}", place) for n in steps for place in range(2)]
     transactions = [(f"t{n}", "b", n, 2, 2) for n in steps]
     typed = {"tx": transactions, "vout": outputs, "vin": inputs}
-    dumps = {name: lines(0, *(",".join(map(str, row)) for row in rows)) for name, rows in typed.items()}
+    dumps = {
+        name: lines(0, *(",".join(map(str, row)) for row in rows)) for name, rows in typed.items()
+    }
     return {f"ledger_{k}": v for k, v in typed.items()} | {f"dump_{k}": v for k, v in dumps.items()}
 
 
@@ -227,12 +233,16 @@ def test_a_small_batch_reads_little_of_the_history(spark, tmp_path, folder, monk
     news = write_tables(tmp_path / "news", **chain_of(range(1_500, 1_502)))
     times = read_table(spark, history, "ledger_tx").union(read_table(spark, news, "ledger_tx"))
     settings = {TopDonors: ["{W}", 1], SpendAlerts: ["{W}"], PaymentBursts: [times]}
-    job, inbox = job_type(spark, folder, *settings.get(job_type, [])), Inbox(spark, f"{tmp_path}/inbox")
+    job, inbox = job_type(
+        spark, folder, *settings.get(job_type, [])
+    ), Inbox(spark, f"{tmp_path}/inbox")
     scan, shares = versioned.VersionedTable._scan, []
 
     def measured_scan(table, paths, schema):
         if (stored := sum(part.rows for part in table._manifest().parts)) > 1_000:
-            read = sum(pyarrow.dataset.dataset(path).count_rows() for part in paths for path in part)
+            read = sum(
+                pyarrow.dataset.dataset(path).count_rows() for part in paths for path in part
+            )
             shares.append(read / stored)
         return scan(table, paths, schema)
 
@@ -249,7 +259,10 @@ def test_a_donor_whose_total_falls_leaves_the_ranking(spark, folder, feed, monke
     sources = [("p", 9 - n, n, f"{{{n}}}") for n in range(8)]
     ranking = feed(
         TopDonors(spark, folder, "{D}", k=1),
-        {"ledger_vout": [*sources, ("d", 1, 0, "{D}")], "ledger_vin": [("d", "p", n) for n in range(9)]},
+        {
+            "ledger_vout": [*sources, ("d", 1, 0, "{D}")],
+            "ledger_vin": [("d", "p", n) for n in range(9)],
+        },
         {"ledger_vout": [("p", -5, 8, "{0}")]},
         dies_after_commit=5,
     )

@@ -1,4 +1,4 @@
-"""Where the lines of a dump file end, and what stays of them. The files are made up for the tests."""
+"""Where the lines of a dump file end, and what stays of them. All files are made up."""
 
 import gzip
 

@@ -105,7 +105,9 @@ def long_chain(spark) -> Ledger:
     outputs = steps.selectExpr(
         "tx_hash", "CAST(1 AS decimal(16,8)) AS value_btc", "0 AS n", "string(id) AS address"
     )
-    inputs = steps.selectExpr("tx_hash AS spending_tx", "md5(string(id - 1)) AS prev_tx", "0 AS prev_n")
+    inputs = steps.selectExpr(
+        "tx_hash AS spending_tx", "md5(string(id - 1)) AS prev_tx", "0 AS prev_n"
+    )
     return Ledger.of(outputs=scratch.materialize(outputs), inputs=scratch.materialize(inputs))
 
 

@@ -123,7 +123,9 @@ EXPECTED = {
         *((JAN, 3, D, 8, 1, None), (JAN, 4, C, 5, 1, None)),
         *((FEB, 1, C, 23, 1, 4), (FEB, 2, X, 12, 1, None), (FEB, 3, R, 6, 1, None)),
     ],
-    "balance_concentration": [(34, 1, 28, 28, 28 / 41), (67, 1, 12, 12, 40 / 41), (100, 1, 1, 1, 1.0)],
+    "balance_concentration": [
+        (34, 1, 28, 28, 28 / 41), (67, 1, 12, 12, 40 / 41), (100, 1, 1, 1, 1.0)
+    ],
     "watchlist_monthly_receipts": [(D, JAN, 1, 1, 8, 8, 8), (R, FEB, 1, 1, 6, 6, 6)],
     # The gross measures count a combination of three doubled rows eight times.
     "watchlist_top_donors": [
@@ -141,7 +143,9 @@ EXPECTED = {
         (D, 1, 35.0 * DAY_S, *[35 * DAY_S] * 3),
         (R, 1, 5.0 * DAY_S, *[5 * DAY_S] * 3),
     ],
-    "watchlist_shared_parties": [("funders", D, R, 1, 1, 0, 0.5), ("destinations", D, R, 1, 0, 0, 1.0)],
+    "watchlist_shared_parties": [
+        ("funders", D, R, 1, 1, 0, 0.5), ("destinations", D, R, 1, 0, 0, 1.0)
+    ],
     "ransom_impact_in_usd": [("locker", FEB, 1, 1, 6, 120), ("locker", "all", 1, 1, 6, 120)],
     "export_case_ledgers": [
         ("drive", "d", True, False, False, 2, 4, 4),
@@ -180,8 +184,8 @@ def test_result_is_the_one_worked_out_by_hand(results, name):
 
 def test_laws_between_queries_hold_on_a_sample(spark, sample_dir):
     names = """transaction_fees resolve_prevouts unspent_outputs output_lifetimes address_statements
-        monthly_active_addresses address_reuse_cohorts balance_concentration watchlist_trace_coverage
-        address_wallets""".split()
+        monthly_active_addresses address_reuse_cohorts balance_concentration
+        watchlist_trace_coverage address_wallets""".split()
     tables = (table.to_pandas() for table in run_all(spark, sample_dir, names).values())
     fees, inputs, unspent, outputs, statements, active, cohorts, shares, coverage, wallets = tables
     spends = inputs[inputs.status == "resolved"]
@@ -193,7 +197,9 @@ def test_laws_between_queries_hold_on_a_sample(spark, sample_dir):
     spent_twice = set(spends.address[spends.duplicated(["prev_tx", "prev_n"])])
     last = statements.sort_values(["epoch_s", "tx_hash"]).groupby("address").balance_btc.last()
     held = Counter(unspent.groupby("address").value_btc.sum().to_dict())
-    assert all(held[owner] == balance for owner, balance in last.items() if owner not in spent_twice)
+    assert all(
+        held[owner] == balance for owner, balance in last.items() if owner not in spent_twice
+    )
     assert active.new_count.sum() == statements.dropna(subset="epoch_s").address.nunique()
     founding = cohorts[(cohorts.months_later == 0) & (cohorts.reuse_share == 1)]
     assert set(founding.cohort_month) == set(cohorts.cohort_month)
@@ -207,21 +213,32 @@ def test_a_case_is_traced_alike_on_its_extract(spark, sample_dir, tmp_path):
     listed = read_watchlist(spark, sample_dir).dropna(subset="case_name")
     name = listed.where(listed.address == R).first().case_name
     targets = listed.where(listed.case_name == name)
-    extract, addresses = read_case(spark, f"{tmp_path}/cases", name), {row[0] for row in rows_of(targets)}
+    extract, addresses = read_case(spark, f"{tmp_path}/cases", name), {
+        row[0] for row in rows_of(targets)
+    }
     for whole, part in (
         (watchlist.watchlist_top_donors, funders.top_funders_of_each(extract, targets, 10)),
-        (watchlist.watchlist_onward_destinations, destinations.destinations_of_each(extract, targets)),
+        (
+            watchlist.watchlist_onward_destinations,
+            destinations.destinations_of_each(extract, targets),
+        ),
     ):
-        assert rows_of(part) == [row for row in rows_of(whole(spark, sample_dir)) if row[0] in addresses] != []
+        assert rows_of(part) == [
+            row for row in rows_of(whole(spark, sample_dir)) if row[0] in addresses
+        ] != []
     assert read_case(spark, f"{tmp_path}/cases", "no such case").output_rows.isEmpty()
 
 
 def test_a_ring_is_listed_once_for_each_direction(spark, tmp_path):
     legs = [("a", "b", 3), ("a", "b", 4), ("b", "c", 9), ("c", "a", 8), ("a", "a", 1)]
-    legs += [("a", "c", 2), ("c", "b", 0), ("b", "a", 2), ("c", None, 1), (None, "b", 1), ("c", "d", 1)]
+    legs += [
+        ("a", "c", 2), ("c", "b", 0), ("b", "a", 2), ("c", None, 1), (None, "b", 1), ("c", "d", 1)
+    ]
     outputs, inputs = [], []
     for number, (sender, receiver, amount) in enumerate(legs):
         outputs += [(f"fund{number}", 10, 0, sender), (f"pay{number}", amount, 0, receiver)]
         inputs += [(f"pay{number}", f"fund{number}", 0)]
     data_dir = write_tables(tmp_path, ledger_vout=outputs * 2, ledger_vin=inputs * 2)
-    assert rows_of(network.payment_rings(spark, data_dir)) == [("a", "b", "c", 7), ("a", "c", "b", 0)]
+    assert rows_of(
+        network.payment_rings(spark, data_dir)
+    ) == [("a", "b", "c", 7), ("a", "c", "b", 0)]
