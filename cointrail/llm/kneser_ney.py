@@ -2,8 +2,8 @@
 
 The smoothing is that of Chen and Goodman ("An empirical study of smoothing techniques for language
 modeling", 1998). The symbols are the bytes of the text, so any script works and no word is unknown.
-All digits read as 0, and a word that repeats the one before it reads as a ditto mark, so that a
-short context can see stuttering.
+All digits read as 0. A word that repeats the one before it reads, with the space between them, as
+one ditto mark, so that a short context can see stuttering.
 
 An n-gram is one integer: its bytes, the oldest lowest, under its model's number. At most 256
 n-grams share a context or a suffix, so no grouping or join of the count tables has a hot key.
@@ -192,7 +192,8 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols[words.text_offsets[1:] - 1] = END
     hashes, text = words.hashes(), arrays.row_numbers(words.offsets)
     repeats = 1 + np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]))
-    symbols[words.starts[repeats]] = DITTO
-    rests = arrays.ranges(words.starts[repeats] + 1, words.lengths[repeats] - 1)
-    symbols = np.delete(symbols, rests)
+    ends = words.starts + words.lengths
+    marks = ends[repeats - 1]
+    symbols[marks] = DITTO
+    symbols = np.delete(symbols, arrays.ranges(marks + 1, ends[repeats] - marks - 1))
     return symbols, np.concatenate([[0], np.flatnonzero(symbols == END) + 1])

@@ -14,9 +14,10 @@ from tests.llm.support import ODD_ROWS, ODD_TEXTS, bag, documents, prose
 
 
 def ngrams(text: str, order: int) -> list[bytes]:
-    parts = re.split(rb"(\S+)", text.encode())
-    repeats = {at for at in range(3, len(parts), 2) if parts[at] == parts[at - 2]}
-    body = b"".join(bytes([DITTO]) if at in repeats else part for at, part in enumerate(parts))
+    body, previous = b"", None
+    for space, word in re.findall(rb"(\s*)(\S*)", text.encode()):
+        body += bytes([DITTO]) if word and word == previous else space + word
+        previous = word
     symbols = bytes([START] * (order - 1)) + re.sub(rb"\d", b"0", body) + bytes([END])
     return [symbols[start : start + order] for start in range(len(symbols) - order + 1)]
 
