@@ -18,10 +18,10 @@ def downstream(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """`(tx_hash, hop)` for the transactions up to `depth` hops after the target's coins."""
 
     def children(nodes: DataFrame) -> DataFrame:
-        return _spenders(ledger, hops.matching(ledger.output_rows, nodes.toDF(*TX), TX))
+        return _spenders(ledger, lookup(ledger.output_rows, nodes.toDF(*TX), TX))
 
-    seeds = hops.spends_of(ledger, hops.receipts(ledger, target)).selectExpr("tx_hash AS node")
-    return breadth_first(seeds, children, depth).toDF(*TX, "hop")
+    seeds = _spenders(ledger, hops.outputs_to(ledger.output_rows, target))
+    return breadth_first(seeds.selectExpr("tx_hash AS node"), children, depth).toDF(*TX, "hop")
 
 
 def forward(ledger: Ledger, target: str, depth: int) -> DataFrame:
@@ -74,7 +74,8 @@ def shortest_paths(
 
 def _spenders(ledger: Ledger, outputs: DataFrame) -> DataFrame:
     """`(prev_tx, tx_hash)`: each output's transaction with each one that spends the output."""
-    return hops.spends_of(ledger, outputs.select(*OUTPOINT)).select("prev_tx", *TX)
+    outpoints = as_prevouts(outputs.select(*OUTPOINT).distinct())
+    return lookup(ledger.input_rows, outpoints, PREVOUT).select("prev_tx", *TX)
 
 
 def _by_address(outputs: DataFrame, total_name: str) -> DataFrame:

@@ -38,8 +38,8 @@ def breadth_first(
 ) -> DataFrame:
     """The least `hop` of every `node` within `depth` hops, the `seeds` being at hop 1.
 
-    `links_from` is given a table of one column, the nodes of the frontier, and returns their links
-    as two columns, from and to. So the search touches no other part of the graph. Any further
+    `links_from` is given a table of one column, the frontier's distinct nodes, and returns their
+    links as two columns, from and to. So the search touches no other part of the graph. Any further
     columns of `seeds` name separate searches, which advance together. `with_paths` adds the
     shortest `path` that sorts first.
     """
@@ -51,7 +51,9 @@ def breadth_first(
     with scope(seeds.sparkSession) as keep:
         reached = frontier = materialize(frontier.withColumn("hop", F.lit(1)))
         for hop in range(2, depth + 1):
-            onward = links_from(frontier.select("node")).toDF("node", "next_node")
+            nodes = frontier.select("node")
+            onward = links_from(nodes.distinct() if len(keys) > 1 else nodes)
+            onward = onward.toDF("node", "next_node")
             if with_paths or len(keys) > 1:
                 onward = lookup(materialize_if_large(onward.distinct()), frontier, ["node"])
             onward = onward.withColumn("node", F.col("next_node"))
