@@ -2,7 +2,7 @@
 
 A code is cut into `m` segments, each with a hash table of its own. Two codes less than
 `m * (r + 1)` bits apart differ by at most `r` bits in some segment (Norouzi, Punjani and Fleet,
-"Fast exact search in Hamming space with multi-index hashing", 2014). Round `r` therefore probes
+"Fast exact search in Hamming space with multi-index hashing", 2014). Step `r` therefore probes
 every table at radius `r`, and a query leaves the search once its k-th verified distance is below
 that bound.
 

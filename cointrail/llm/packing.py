@@ -36,7 +36,7 @@ _PIECES = (
 
 
 @dataclass(frozen=True)
-class _Survey:
+class _Census:
     """The corpus's statistics, and where each topic starts if all are laid end to end."""
 
     corpus: bm25.CorpusStatistics
@@ -67,9 +67,9 @@ def pack_related_documents(
         raise ValueError("window must be at least 1")
     context = docs.sparkSession.sparkContext
     texts = keyed_texts(keyed(docs.select(id_col, text_col), id_col), text_col)
-    survey = _survey(texts)
-    topic_offsets = context.broadcast(survey.topic_offsets)
-    tools = context.broadcast((encoder, survey.corpus))
+    census = _census(texts)
+    topic_offsets = context.broadcast(census.topic_offsets)
+    tools = context.broadcast((encoder, census.corpus))
 
     @F.arrow_udf("bigint")
     def shard_of(texts: pa.Array, draws: pa.Array) -> pa.Array:
@@ -110,7 +110,7 @@ def fill_windows(
             neighbours = scores(document)
 
 
-def _survey(texts: DataFrame) -> _Survey:
+def _census(texts: DataFrame) -> _Census:
     """Collect one row for each of `bm25.CELLS` cells, however large the corpus is."""
     measures = ["having", "documents", "terms", "bytes"]
     schema = ", ".join(f"{name} bigint" for name in ["cell", *measures])
@@ -122,7 +122,7 @@ def _survey(texts: DataFrame) -> _Survey:
     having, documents, terms, sizes = sums
     count = int(documents.sum())
     corpus = bm25.CorpusStatistics(count, terms.sum() / max(count, 1), having.copy())
-    return _Survey(corpus, arrays.offsets_of(sizes))
+    return _Census(corpus, arrays.offsets_of(sizes))
 
 
 def _tally_cells(batches: Batches) -> Batches:

@@ -89,12 +89,15 @@ def _verdicts(
     )
     bounds = materialize(_quantiles(scored, quantiles))
     perplexity, threshold = F.pow(2.0, "bits"), tolerance * F.pow(2.0, "upper")
-    tier = "CASE WHEN bits <= lower THEN 'head' WHEN bits <= upper THEN 'middle' "
+    tier = """
+        CASE WHEN bits > upper THEN 'tail' WHEN bits > lower THEN 'middle'
+        WHEN bits <= lower THEN 'head' END
+    """
     return lookup(scored, bounds, ["language"], "left").select(
         "key",
         "language",
         perplexity.alias("perplexity"),
-        F.expr(tier + "WHEN bits > upper THEN 'tail' END").alias("tier"),
+        F.expr(tier).alias("tier"),
         threshold.alias("threshold"),
         (perplexity <= threshold).eqNullSafe(True).alias("kept"),
     )
