@@ -11,7 +11,7 @@ to each other, are never compared.
 """
 
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 from math import acos, ceil, cos, log, sqrt
 from statistics import NormalDist
 
@@ -82,8 +82,8 @@ def near_duplicate_vectors(
 
     Two rows are linked if their cosine is at least `threshold` and they share a leaf. A pair at the
     threshold is missed with chance `miss_rate`, and closer pairs far less often. `n_links` counts
-    the other rows linked directly, `component_id` is the least id that links reach, and the row with
-    that id is kept. `spill` is the share of vectors that a split sends both ways.
+    the other rows linked directly, `component_id` is the least id that links reach, and the row
+    with that id is kept. `spill` is the share of vectors that a split sends both ways.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths. Rows with null or repeated ids count like any others, and
@@ -93,12 +93,18 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     vector = F.col(vector_col)
     rows = vectors.select(
-        F.col(id_col).cast("bigint").alias("id"), _digest(vector).alias("digest"), vector.alias("vector")
+        F.col(id_col).cast(
+            "bigint"
+        ).alias("id"), _digest(vector).alias("digest"), vector.alias("vector")
     )
     with workspace(vectors.sparkSession) as keep:
         points, count = materialize_counting(
             rows.groupBy("digest")
-            .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least"))
+            .agg(
+                F.first("vector").alias("vector"),
+                F.count("*").alias("copies"),
+                F.min("id").alias("least"),
+            )
             .where("digest IS NOT NULL")
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -129,7 +135,7 @@ def _digest(vector: Column) -> Column:
 
 
 def _mean_cosine(points: DataFrame, count: int) -> float:
-    """The cosine of two vectors drawn at random, which is the squared length of the mean direction."""
+    """The mean cosine of two vectors drawn at random: the squared length of the mean direction."""
 
     def sums(batches):
         for batch in batches:
@@ -181,9 +187,10 @@ def _compare_in_leaves(points: DataFrame, threshold: float) -> DataFrame:
     members = points.selectExpr("*", "posexplode(leaves) AS (place, bucket)").selectExpr(
         "bucket", "node", "cluster", "copies", "vector", "slice(leaves, 1, place) AS earlier"
     )
-    compare = partial(_compare_tile, threshold)
     by_tile = tiles(members, BLOCK_ROWS).groupBy(*TILE)
-    return by_tile.applyInArrow(lambda tile: compare(tile), "node bigint, links bigint, root bigint")
+    return by_tile.applyInArrow(
+        lambda tile: _compare_tile(threshold, tile), "node bigint, links bigint, root bigint"
+    )
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
@@ -200,7 +207,9 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": node, "links": links.astype(np.int64), "root": root}).filter(links > 0)
 
 
-def _not_met_before(a: np.ndarray, b: np.ndarray, earlier: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _not_met_before(
+    a: np.ndarray, b: np.ndarray, earlier: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose ends have none of their `earlier` leaves in common."""
     leaves, offsets = arrays.ragged_values(earlier)
     leaves = np.unique(leaves, return_inverse=True)[1]
