@@ -43,7 +43,13 @@ class Forest:
 
     @classmethod
     def sized(
-        cls, leaves: float, usual: float, threshold: float, spill: float, miss_rate: float, seed: int
+        cls,
+        leaves: float,
+        usual: float,
+        threshold: float,
+        spill: float,
+        miss_rate: float,
+        seed: int,
     ) -> "Forest":
         """Deep enough to thin out pairs of the `usual` cosine by the factor `leaves`, and with so
         many trees that a pair right at the `threshold` is missed with chance `miss_rate`."""
