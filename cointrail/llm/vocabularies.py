@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
@@ -13,10 +13,12 @@ from tokenizers import Tokenizer
 from cointrail.llm import arrays
 from cointrail.llm.words import NOT_SPACE, split_words, translated
 
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 800_000
 
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = "Two  WORDS,\tit's 12.5 ünd\r\n\nreallyunlikelyword... The end. (x), y.z, "
+# Latin and Cyrillic letters whose normal form and lower case don't depend on their neighbours.
+_LETTERS = [chr(point) for point in (*range(0x130), *range(0x400, 0x460)) if chr(point).isalpha()]
+_PUNCTUATION = np.isin(np.arange(256), list(b""".,:;!?"()#$%&*"""))
+_PROBE = "Two  WORDS,\tit's 12.5 Ünd\r\n\nreallyunlikelyword... Где? The end. (x), y.z, "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -33,7 +35,6 @@ class TextEncoder:
     """
 
     definition: str
-    _known: dict[bytes, bytes] = field(default_factory=dict)
 
     @classmethod
     def read(cls, path: str) -> "TextEncoder":
@@ -57,47 +58,69 @@ class TextEncoder:
         probe = pa.array([_PROBE])
         return np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _as_ragged(self._packed_ids(texts.to_pylist()))
+    @cached_property
+    def _word_ids(self) -> "_WordIds":
+        return _WordIds(self._tokenizer)
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for part in arrays.portions(np.fromiter(map(len, texts), np.int64), 2**14)
-            for encoding in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
-        ]
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _as_ragged([_packed_ids(self._tokenizer, text) for text in texts.to_pylist()])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._word_ids) > MAX_REMEMBERED_WORDS:
+            self._word_ids.clear()
         words, offsets = _words(texts)
         coded = words.dictionary_encode()
-        ids, bounds = _as_ragged(self._word_ids(coded.dictionary.to_pylist()))
-        entries = coded.indices.to_numpy()
-        tokens = arrays.list_array(ids, bounds).take(entries)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = _as_ragged(list(map(self._word_ids.__getitem__, distinct)))
+        tokens = arrays.list_array(*ids).take(coded.indices)
         return tokens.values.to_numpy(), tokens.offsets.to_numpy()[offsets]
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, found) if ids is None]
-        mixed = [word for word in new if not word.isalpha()]
-        learned = dict(zip(mixed, self._packed_ids([word.decode() for word in mixed])))
-        merge = self._tokenizer.model.tokenize
-        for word in filter(bytes.isalpha, new):
-            learned[word] = array("I", [token.id for token in merge(word.lower().decode())]).tobytes()
-        if len(self._known) < MAX_REMEMBERED_WORDS:
-            self._known |= learned
-        return list(map(learned.get, words, found))
+
+class _WordIds(dict):
+    """Each word's packed ids, found on first use.
+
+    A word of plain letters goes straight to the tokenizer's model, spelled as the tokenizer's
+    earlier steps would spell it. That is several times faster than running those steps.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spellings = {}
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+            normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer
+            self._spellings = {
+                each: split.pre_tokenize_str(normalize(each))[0][0] for each in _LETTERS
+            }
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = list(map(self._spellings.get, word.decode()))
+        if all(letters):
+            ids = array("I", [token.id for token in self._merge("".join(letters))]).tobytes()
+        else:
+            ids = _packed_ids(self._tokenizer, word.decode())
+        self[word] = ids
+        return ids
+
+
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array(
+        "I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    ).tobytes()
 
 
 def _as_ragged(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, packed), np.int64) // 4
+    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
     return np.frombuffer(b"".join(packed), np.uint32), arrays.offsets_of(lengths)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut at white space, and between a letter and a full stop or comma after it."""
+    """The texts cut at white space, and between a plain letter and punctuation after it."""
+    ends_letter = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, _LETTERS):
+        ends_letter[lead or slice(None), last] = True
     words = split_words(texts)
-    stops = np.flatnonzero((words.data == ord(".")) | (words.data == ord(",")))
-    stops = stops[_IS_LETTER[words.data[stops - 1]]]
+    stops = np.flatnonzero(translated(words.data, _PUNCTUATION))
+    stops = stops[ends_letter[words.data[stops - 2], words.data[stops - 1]]]
     starts = np.sort(np.concatenate([words.starts, stops]), kind="stable")
     ends = np.sort(np.concatenate([words.starts + words.lengths, stops]), kind="stable")
     unspaced = words.data[translated(words.data, NOT_SPACE)]
