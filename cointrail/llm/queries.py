@@ -19,6 +19,7 @@ from cointrail.llm.near_dedup import near_duplicate_groups
 from cointrail.llm.packing import pack_related_documents
 from cointrail.llm.pii import find_personal_data
 from cointrail.llm.quality import score_quality
+from cointrail.llm.runtime import workspace
 from cointrail.llm.secret_scan import find_secrets
 from cointrail.llm.sharding import record_size, write_shuffled_shards
 from cointrail.llm.vocabularies import TextEncoder, vocabulary_path
@@ -28,7 +29,7 @@ END_OF_DOCUMENT = 2
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
-    """Each embedding's number of near duplicates, its group, and whether it stands for the group."""
+    """Each embedding's number of near duplicates, its group, and whether it stands for that."""
     return near_duplicate_vectors(_read(spark, data_dir, "embeddings"), threshold)
 
 
@@ -37,7 +38,8 @@ def shuffled_shards(
 ) -> DataFrame:
     """Write the documents to shuffled shards, and list from the files where each one went.
 
-    The shards are balanced by `rows`, so adding one deals everything anew: there is no `grown_shard`.
+    The shards are balanced by `rows`, so adding one deals everything anew: there is no
+    `grown_shard`.
     """
     shards = write_shuffled_shards(_read(spark, data_dir, "documents"), shard_count, output_dir)
     return shards.select(
@@ -83,7 +85,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
 
     @F.arrow_udf("string")
@@ -92,16 +96,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         return pa.array([sha256(ids[a:b].astype("<u4")).hexdigest() for a, b in pairwise(offsets)])
 
     vocabulary = bpe.Vocabulary.read(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(_read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
-
-
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    with workspace(spark) as keep:
+        encoded = bpe.encode(_read(spark, data_dir, "documents"), vocabulary)
+        return keep(
+            bpe.decode(encoded, vocabulary).select(
+                "doc_id",
+                F.size("ids").cast("bigint").alias("n_tokens"),
+                digest("ids").alias("ids_sha256"),
+                F.sha2("decoded", 256).alias("decoded_sha256"),
+            )
+        )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     return training_pieces(_read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
@@ -121,8 +130,9 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of 4096 tokens of the 49k word vocabulary."""
     encoder = TextEncoder.read(vocabulary_path("word_bpe_49k.json", tokenizer_dir))
-    return pack_related_documents(docs, encoder, END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    pieces = pack_related_documents(docs, encoder, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -19,10 +19,12 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parents[1]
 
-# Every step ends in a written table, after which nothing reads its shuffle files again.
 _FRUGAL = {
+    # Every step ends in a written table, after which nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A task holds several batches at once, all outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -60,4 +60,8 @@ def test_the_round_trip_of_the_documents(spark, sample_dir, plain_ids):
     docs = bag(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     result = queries.bpe_round_trip(spark, sample_dir)
     assert bag(result, "*") == Counter((doc_id, *digests(text)) for doc_id, text in docs)
-    assert "Bucketed: true" in plan_of(result, "formatted")
+
+
+def test_the_layouts_are_not_shuffled(spark, vocabulary):
+    encoded = bpe.encode(documents(spark, [(1, "some words")]), vocabulary)
+    assert "Bucketed: true" in plan_of(encoded, "formatted")
