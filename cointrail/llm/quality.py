@@ -3,14 +3,21 @@
 A model finds its own training text easy, which would skew the quantiles. So the trusted text of a
 language is split in two halves by a hash, each half trains a model, and every document is scored by
 the model of the half that it, and any copy of it, does not hash to.
+
+A text that was copied very often would skew them too. So a document weighs in the quantiles by one
+over the number of documents that share a min-hash with it, and a group of near copies counts once.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cointrail.llm import kneser_ney
-from cointrail.llm.rows import keyed, whole_text, without
-from cointrail.llm.runtime import workspace
+from cointrail.llm import arrays, kneser_ney
+from cointrail.llm.order_minhash import OrderMinHash
+from cointrail.llm.rows import KEY, keyed, whole_text, without
+from cointrail.llm.runtime import Batches, map_batches, workspace
+from cointrail.llm.words import split_words
 from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize
 
@@ -19,6 +26,10 @@ TOLERANCE = 2.0
 
 # Quantiles are exact to this many steps per bit, which bounds the rows of a language's histogram.
 _STEPS_PER_BIT = 1_000
+# Weights are whole numbers, so that their sums don't depend on the order of addition.
+_FULL_WEIGHT = 2**20
+# Texts whose shingles have a Jaccard similarity of 0.8 share one of these 99.8% of the time.
+_MIN_HASHES = OrderMinHash(minima=1, sketches=4)
 
 
 def score_quality(
@@ -33,10 +44,10 @@ def score_quality(
     """For every row: its id and language, `perplexity` per byte, `tier`, `threshold` and `kept`.
 
     The models learn from all of `trusted`, which needs only a text and a language. The two
-    `quantiles` of a language's perplexities, over all its documents with copies counted once, part
-    the tiers `head`, `middle` and `tail`; a tie goes to the better tier. A document is kept up to
-    `tolerance` times the upper quantile. A tolerance of 1 drops the whole tail, while the default
-    leaves a clean corpus nearly whole.
+    `quantiles` of a language's perplexities, over all its documents with each group of exact and
+    near copies weighing as one, part the tiers `head`, `middle` and `tail`; a tie goes to the
+    better tier. A document is kept up to `tolerance` times the upper quantile. A tolerance of 1
+    drops the whole tail, while the default leaves a clean corpus nearly whole.
 
     Null is a language of its own. It, and any language without trusted text, is scored by a model
     of all the trusted text. Without any, every perplexity is 256. A null or empty text has no
@@ -84,7 +95,7 @@ def _verdicts(
     trusted = trusted.select(*language_and_text(F.col(lang_col), F.col(text_col)))
     scored = materialize(
         _cross_entropies(texts, trusted)
-        .join(texts.drop("text"), "key")
+        .join(_weights(texts), "key")
         .withColumn("bits", F.when(F.col("symbols") > 1, F.col("bits")))
     )
     bounds = materialize(_quantiles(scored, quantiles))
@@ -121,9 +132,29 @@ def _cross_entropies(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     return kneser_ney.cross_entropies(texts, counts)
 
 
+def _weights(texts: DataFrame) -> DataFrame:
+    """`(key, language, weight)`. A text's most shared min-hash in its language sets its weight."""
+    schema = f"{KEY}, language struct<name: string>, hashes array<bigint>"
+    hashed = materialize(map_batches(texts, _min_hashes, schema))
+    members = hashed.withColumn("hash", F.explode("hashes")).select(
+        "key", F.xxhash64("language", "hash").alias("bucket")
+    )
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    copies = lookup(members, shared, ["bucket"]).groupBy("key").agg(F.max("count").alias("copies"))
+    weight = F.ceil(_FULL_WEIGHT / F.coalesce("copies", F.lit(1)))
+    return hashed.join(copies, "key", "left").select("key", "language", weight.alias("weight"))
+
+
+def _min_hashes(batches: Batches) -> Batches:
+    for rows in arrays.text_slices(batches):
+        words = split_words(rows["text"], lower=True)
+        hashes = _MIN_HASHES.of(words.hashes(), words.offsets).ravel()
+        offsets = np.arange(len(rows) + 1) * _MIN_HASHES.sketches
+        yield rows.drop_columns("text").append_column("hashes", arrays.list_array(hashes, offsets))
+
+
 def _quantiles(scored: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    """`(language, lower, upper)` in bits. Each task sends a histogram of its distinct scores."""
+    """`(language, lower, upper)` in bits. Each task sends a weighted histogram of its scores."""
     step = F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT
-    lower, upper = (F.percentile(step, each) for each in quantiles)
-    distinct = scored.select("language", "symbols", "bits").distinct()
-    return distinct.groupBy("language").agg(lower.alias("lower"), upper.alias("upper"))
+    lower, upper = (F.percentile(step, each, F.col("weight")) for each in quantiles)
+    return scored.groupBy("language").agg(lower.alias("lower"), upper.alias("upper"))

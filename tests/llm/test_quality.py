@@ -9,7 +9,7 @@ import pytest
 
 from cointrail.llm import kneser_ney, queries
 from cointrail.llm.kneser_ney import DITTO, END, START
-from cointrail.llm.quality import score_quality
+from cointrail.llm.quality import TOLERANCE, score_quality
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, bag, documents, prose
 
 
@@ -92,6 +92,18 @@ def test_held_out_labels_are_recovered(spark, sample_dir):
         assert all(0.25 < tiers[tier] / size < 0.42 for tier in ("head", "middle", "tail"))
 
 
+def test_a_flood_of_near_copies_does_not_set_the_threshold(spark):
+    clean = [(seed, f"{prose(seed, 20)} {prose(seed, 20, 'de')}", "en") for seed in range(40)]
+    notice = "all rights are reserved by the owner " * 30
+    flood = [(100 + n, f"{notice}{prose(100 + n, 2)}", "en") for n in range(400)]
+    trusted = documents(spark, clean[:12] + flood[:8])
+    rows = sorted(score_quality(documents(spark, clean + flood), trusted).collect())
+    others, copies = rows[: len(clean)], rows[len(clean) :]
+    assert TOLERANCE * mean(row.perplexity for row in copies) < mean(r.perplexity for r in others)
+    assert all(row.kept for row in rows)
+    assert {row.tier for row in others} == {"head", "middle", "tail"}
+
+
 def test_odd_rows_are_all_judged(odd_documents):
     rows = score_quality(odd_documents, odd_documents).collect()
     judged = Counter((row.doc_id, row.lang, row.perplexity is not None) for row in rows)
