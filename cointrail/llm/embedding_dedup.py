@@ -5,11 +5,15 @@ plane goes to both sides (Dasgupta and Sinha, "Randomized partition trees for ex
 search", 2013). Vectors are compared only within leaves, in double precision, and the verified links
 are united into groups. The planes follow from the seed, so there is no index to fit or to store.
 
-No pairs are ever listed. Equal vectors are merged first; a link is counted only in the first leaf
+Sending a vector to a leaf costs about as much as comparing it with a few thousand others there. So
+leaves are wide, which keeps the trees shallow and few, and are compared a strip of rows at a time.
+
+No pairs leave a task. Equal vectors are merged first; a link is counted only in the first leaf
 that its ends share; and vectors within half the threshold angle of one pivot, which must all link
 to each other, are never compared.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from math import acos, ceil, cos, log, sqrt
@@ -26,10 +30,12 @@ from cointrail.llm.runtime import workspace
 from cointrail.scaling.skew import lookup
 from cointrail.sources.scratch import materialize, materialize_counting
 
-BLOCK_ROWS = 1_024
+LEAF_SIZE = 4_096
+BLOCK_ROWS = 8_192
 
 _DIRECTIONS = 4_096
 _VALUES_PER_STEP = 100_000
+_COSINES_PER_STRIP = 500_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,7 @@ class Forest:
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
-    leaf_size: int = 256,
+    leaf_size: int = LEAF_SIZE,
     spill: float = 0.1,
     miss_rate: float = 1e-3,
     seed: int = 0,
@@ -99,9 +105,9 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     vector = F.col(vector_col)
     rows = vectors.select(
-        F.col(id_col).cast(
-            "bigint"
-        ).alias("id"), _digest(vector).alias("digest"), vector.alias("vector")
+        F.col(id_col).cast("bigint").alias("id"),
+        _digest(vector).alias("digest"),
+        vector.alias("vector"),
     )
     with workspace(vectors.sparkSession) as keep:
         points, count = materialize_counting(
@@ -205,29 +211,45 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     )
     side = node if tile["first_block"][0] == tile["second_block"][0] else block
     units = np.concatenate([part for _, part in _unit_vectors(tile["vector"].combine_chunks())])
-    a, b = np.nonzero(units @ units.T >= threshold)
-    wanted = (side[a] < side[b]) & (cluster[a] != cluster[b])
-    a, b = _not_met_before(a[wanted], b[wanted], tile["earlier"].combine_chunks())
-    links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-    root = node[arrays.united(np.arange(len(node)), a, b)]
-    return pa.table({"node": node, "links": links.astype(np.int64), "root": root}).filter(links > 0)
-
-
-def _not_met_before(
-    a: np.ndarray, b: np.ndarray, earlier: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose ends have none of their `earlier` leaves in common."""
-    leaves, offsets = arrays.ragged_values(earlier)
-    leaves = np.unique(leaves, return_inverse=True)[1]
-    held = arrays.row_numbers(offsets) * len(leaves) + leaves
-    for place in range(np.diff(offsets).max()):
-        if not len(a):
-            break
-        sought = b * len(leaves) + leaves.take(offsets[a] + place, mode="clip")
-        shared = held.take(np.searchsorted(held, sought), mode="clip") == sought
-        new = ~shared | (offsets[a] + place >= offsets[a + 1])
-        a, b = a[new], b[new]
-    return a, b
+    earlier = _EarlierLeaves(tile["earlier"].combine_chunks())
+    links, root = np.zeros(len(node)), np.arange(len(node))
+    for a, b in _close_pairs(units, threshold):
+        wanted = (side[a] != side[b]) & (cluster[a] != cluster[b])
+        a, b = earlier.not_shared(a[wanted], b[wanted])
+        links += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+        root = arrays.united(root, a, b)
+    found = pa.table({"node": node, "links": links.astype(np.int64), "root": node[root]})
+    return found.filter(links > 0)
+
+
+def _close_pairs(units: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows `a < b` whose cosine reaches `threshold`, for one strip of `a` after another."""
+    height = max(_COSINES_PER_STRIP // len(units), 1)
+    for start in range(0, len(units), height):
+        rest = units[start:]
+        a, b = np.divmod(np.flatnonzero(rest[:height] @ rest.T >= threshold), len(rest))
+        yield start + a[a < b], start + b[a < b]
+
+
+class _EarlierLeaves:
+    """For each row of a tile, the leaves that hold it and come before the tile's own."""
+
+    def __init__(self, lists: pa.Array):
+        leaves, self._offsets = arrays.ragged_values(lists)
+        self._leaves = np.unique(leaves, return_inverse=True)[1]
+        self._held = arrays.row_numbers(self._offsets) * len(leaves) + self._leaves
+
+    def not_shared(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows that have none of those leaves in common."""
+        leaves, offsets, held = self._leaves, self._offsets, self._held
+        for place in range(np.diff(offsets).max()):
+            if not len(a):
+                break
+            sought = b * len(leaves) + leaves.take(offsets[a] + place, mode="clip")
+            shared = held.take(np.searchsorted(held, sought), mode="clip") == sought
+            new = ~shared | (offsets[a] + place >= offsets[a + 1])
+            a, b = a[new], b[new]
+        return a, b
 
 
 def _with_link_counts(points: DataFrame, found: DataFrame) -> DataFrame:

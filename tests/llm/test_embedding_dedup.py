@@ -32,6 +32,17 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, block
     assert bag(found, "*") == Counter(expected)
 
 
+def test_wide_leaves_lose_no_link_between_strips(spark):
+    normal = np.random.default_rng(2).standard_normal
+    scattered, crowd = normal((4_000, 24)), normal(24) + 0.25 * normal((300, 24))
+    vectors = np.vstack([scattered, crowd, scattered[::4] + 0.4 * normal((1_000, 24))])
+    linked = unit(vectors) @ unit(vectors).T >= 0.9
+    leaders = components(range(len(vectors)), np.argwhere(linked).tolist())
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).coalesce(2)
+    expected = ((row, linked[row].sum() - 1, first, row == first) for row, first in leaders.items())
+    assert bag(near_duplicate_vectors(table, miss_rate=1e-6), "*") == Counter(expected)
+
+
 def test_a_deep_forest_misses_as_few_pairs_as_it_should():
     normal = np.random.default_rng(1).standard_normal
     a, aside = unit(normal((2_000, 64))), normal((2_000, 64))
