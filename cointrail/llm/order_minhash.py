@@ -20,13 +20,17 @@ class OrderMinHash:
     """`sketches` independent sketches, each of `minima` k-mers of `words_per_kmer` words.
 
     Texts whose labelled k-mers have the Jaccard similarity `j`, in the same order, agree on a
-    sketch with a chance of about `j ** minima`. By default some sketch agrees for 99.999% of the
-    pairs at `j` = 2/3, where a fifth of a text was replaced, and for 98.6% at `j` = 1/2.
+    sketch with a chance of about `j ** minima`. An edit breaks up to `words_per_kmer` k-mers, so
+    they must be short: replacing every fifth word leaves no k-mer of five words at all.
+
+    The defaults are sized for an edit similarity of 0.8. Some sketch then agrees for 99.5% of the
+    pairs if the edits are scattered at random (`j` = 0.34), and for 87% if they are spaced so as
+    to break the most k-mers (`j` = 1/4). At 0.85, even that spacing gives 99.9%.
     """
 
-    words_per_kmer: int = 5
+    words_per_kmer: int = 3
     minima: int = 3
-    sketches: int = 32
+    sketches: int = 128
     seed: int = 0
 
     def of(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -51,14 +55,17 @@ class OrderMinHash:
         return hashed.view(np.int64)
 
     def _kmers(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every k-mer. A text that is too short for one is a single k-mer."""
+        """The hash of every k-mer, also of those that overhang an end of the text.
+
+        Without these, one edit could break all the k-mers of a short text. An empty text has one.
+        """
         k = self.words_per_kmer
-        spaced = np.insert(words, np.repeat(offsets[1:], k), 0)
+        spaced = np.insert(words, np.repeat(offsets, k), 0)
         hashes = np.zeros(len(spaced) - k + 1, np.uint64)
         for place in range(k):
             hashes = hashes * _MULTIPLIER + spaced[place : place + len(hashes)]
-        counts = np.maximum(np.diff(offsets) - k + 1, 1)
-        starts = offsets[:-1] + k * np.arange(len(counts))
+        counts = np.maximum(np.diff(offsets) + k - 1, 1)
+        starts = offsets[:-1] + k * np.arange(len(counts)) + 1
         return hashes[arrays.ranges(starts, counts)], arrays.offsets_of(counts)
 
 

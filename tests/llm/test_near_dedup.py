@@ -75,6 +75,22 @@ def test_sketches_feel_order_and_repeats():
     assert near > 0.8 and reordered < 0.05 and repeated < 0.1
 
 
+@pytest.mark.parametrize("length", [5, 20, 400])
+@pytest.mark.parametrize(
+    ("percent", "evenly", "recall"),
+    [(10, False, 0.999), (15, False, 0.99), (20, False, 0.97), (20, True, 0.8)],
+)
+def test_sketches_propose_copies_with_scattered_edits(length, percent, evenly, recall):
+    chance, edits = random.Random(3), length * percent // 100
+    originals, copies = [prose(seed, length) for seed in range(400)], []
+    for words in map(str.split, originals):
+        for place in range(2, length, 5) if evenly else chance.sample(range(length), edits):
+            words[place] = str(chance.random())
+        copies.append(" ".join(words))
+    ours, theirs = (sketches_of(texts, OrderMinHash()) for texts in (originals, copies))
+    assert (ours == theirs).any(axis=1).mean() >= recall
+
+
 def test_groups_are_those_of_aligning_every_pair_that_shares_a_sketch(any_spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 8)
     chance = random.Random(1)
