@@ -1,6 +1,8 @@
 """One shard of a BM25 inverted index, in which documents are both the entries and the queries."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,11 @@ B = 0.75
 CELLS = 2**20
 
 _TEXT_BITS = 22
+_CELLS_PER_PRODUCT = 2**20
 # A term in at least one document of this many has its postings as a dense row, which adds faster.
 _DENSE_FROM = 16
+# Weights are multiples of this, so their sums are exact and equal texts tie in whichever shard.
+_WEIGHT_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,27 @@ class CorpusStatistics:
         return np.log1p((self.documents - having + 0.5) / (having + 0.5))
 
 
+@dataclass(frozen=True)
+class Queries:
+    """The distinct terms of some texts, as a ragged array of places in `vocabulary`."""
+
+    vocabulary: np.ndarray
+    terms: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, offsets: np.ndarray) -> "Queries":
+        vocabulary, places = np.unique(terms, return_inverse=True)
+        return cls(vocabulary, places.astype(np.int32), offsets)
+
+
+def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct terms, as an index knows them, in a ragged array."""
+    postings = Postings.of(*term_hashes(texts))
+    offsets = arrays.offsets_of(np.bincount(postings.texts, minlength=len(texts)))
+    return postings.terms[np.argsort(postings.texts, kind="stable")], offsets
+
+
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' terms, their lower-cased runs of letters and digits, as a ragged array."""
     words = split_words(texts, ALPHANUMERIC, lower=True)
@@ -64,14 +90,15 @@ class Index:
         self._by_term = arrays.runs(postings.terms)
         self._sizes = np.diff(self._by_term)
         term = arrays.row_numbers(self._by_term)
-        idf = corpus.idf(postings.terms[self._by_term[:-1]])
+        self._terms = postings.terms[self._by_term[:-1]]
+        idf = corpus.idf(self._terms)
         damping = K1 * (1 - B + B * np.diff(offsets) / (corpus.mean_length or 1))
         gain = postings.counts * (K1 + 1) / (postings.counts + damping[postings.texts])
-        self._weights = idf[term] * gain
+        self._weights = np.ceil(idf[term] * gain / _WEIGHT_STEP) * _WEIGHT_STEP
 
         self._is_dense = self._sizes * _DENSE_FROM >= len(texts)
         self._dense_row = np.cumsum(self._is_dense) - 1
-        self._dense = np.zeros((self._is_dense.sum(), len(texts)), np.float32)
+        self._dense = np.zeros((self._is_dense.sum(), len(texts)))
         common = self._is_dense[term]
         self._dense[self._dense_row[term[common]], self._texts[common]] = self._weights[common]
 
@@ -86,3 +113,20 @@ class Index:
         postings = arrays.ranges(self._by_term[rare], self._sizes[rare])
         common = self._dense[self._dense_row[terms[is_dense]]].sum(axis=0)
         return common + np.bincount(self._texts[postings], self._weights[postings], len(common))
+
+    def search(self, queries: Queries) -> Iterator[np.ndarray]:
+        """For one query after another, the score of every text."""
+        places = np.searchsorted(self._terms, queries.vocabulary)
+        is_known = (np.append(self._terms, -1)[places] == queries.vocabulary)[queries.terms]
+        terms = places[queries.terms[is_known]]
+        query = arrays.row_numbers(queries.offsets)[is_known]
+        is_dense = self._is_dense[terms]
+        count, size = len(queries.offsets) - 1, self._dense.shape[1]
+        asked = np.zeros((count, len(self._dense)), bool)
+        asked[query[is_dense], self._dense_row[terms[is_dense]]] = True
+        firsts, sizes = self._by_term[terms[~is_dense]], self._sizes[terms[~is_dense]]
+        bounds = pairwise(np.searchsorted(query[~is_dense], np.arange(count + 1)).tolist())
+        for some in arrays.portions(np.full(count, max(self._dense.shape)), _CELLS_PER_PRODUCT):
+            for common, (start, end) in zip(asked[some].astype(float) @ self._dense, bounds):
+                postings = arrays.ranges(firsts[start:end], sizes[start:end])
+                yield common + np.bincount(self._texts[postings], self._weights[postings], size)

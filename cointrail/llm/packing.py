@@ -1,46 +1,50 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-One pass over the corpus gathers BM25's statistics and the bytes under each topic, a topic being the
-term of a document that hashes lowest. Two documents share it as often as they share terms, so
-shards of consecutive topics keep likely neighbours together; a large topic simply spans many
-shards.
-
-Each shard then builds its inverted index. A seed document opens a window, and the unused documents
-that score highest for it fill the window greedily. The one that overflows is cut, and its rest
-seeds the next window, so only a shard's last sequence is short.
+A seed document opens a window, and the unused documents of the whole corpus that score highest for
+it under BM25 fill the window greedily. The one that overflows is cut, and its rest is kept to seed
+another window.
+
+Seeds are served in passes. A pass sends a block of them to every index shard and merges their best
+neighbours. Each seed in turn then takes from its list what earlier seeds left. If that doesn't fill
+its window, it takes nothing and asks again in a later pass, so it never settles for a worse
+neighbour. Once all that is unused fits one shard, a single task packs it, and only the very last
+sequence is short.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.llm import arrays, bm25
-from cointrail.llm.rows import keyed, keyed_texts
-from cointrail.llm.runtime import Batches, map_batches, workspace
+from cointrail.llm.retrieval import ROW_BYTES, best_neighbours
+from cointrail.llm.rows import KEY, keyed, keyed_texts
+from cointrail.llm.runtime import (
+    Batches,
+    map_batches,
+    materialize_bucketed,
+    shuffle_partitions,
+    workspace,
+)
 from cointrail.llm.vocabularies import TextEncoder
+from cointrail.sources.scratch import materialize, new_folder
 
 SHARD_BYTES = 6 * 1024 * 1024
 
-# What a row weighs besides its text, so that a shard of tiny texts has a bounded number of rows.
-_ROW_BYTES = 256
-_SEQUENCE_BITS = 32
-_PIECES = (
-    "id bigint, start bigint, length bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids binary"
-)
-
-
-@dataclass(frozen=True)
-class _Census:
-    """The corpus's statistics, and where each topic starts if all are laid end to end."""
+# What one pass holds in memory. Seeds that don't fit wait for a later pass.
+SEEDS_PER_PASS = 2_048
+TERMS_PER_PASS = 2_000_000
+HITS_PER_PASS = 2**20
 
-    corpus: bm25.CorpusStatistics
-    topic_offsets: np.ndarray
+_SEQUENCE_BITS = 32
+# A run of pieces lies end to end and is cut into sequences. It is named after its first node.
+# `unused` is how many tokens the piece's document had left before it.
+_PLAN = ("run", "position", "node", "unused", "length")
+_PLAN_SCHEMA = ", ".join(f"{name} bigint" for name in _PLAN)
 
 
 def pack_related_documents(
@@ -61,28 +65,29 @@ def pack_related_documents(
 
     A null or empty text is just `end_id`. Rows with null or repeated ids are packed like any
     others, and other columns are ignored. A task holds one shard of about `shard_bytes` of text at
-    a time, which is also how far it looks for neighbours.
+    a time. Every seed is scored against all shards, so work grows with the square of the corpus.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     context = docs.sparkSession.sparkContext
-    texts = keyed_texts(keyed(docs.select(id_col, text_col), id_col), text_col)
-    census = _census(texts)
-    topic_offsets = context.broadcast(census.topic_offsets)
-    tools = context.broadcast((encoder, census.corpus))
-
-    @F.arrow_udf("bigint")
-    def shard_of(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        slices = arrays.text_slices([pa.record_batch({"text": texts})])
-        topic = np.concatenate([_topics(*bm25.term_hashes(rows["text"])) for rows in slices])
-        start, end = topic_offsets.value[topic], topic_offsets.value[topic + 1]
-        return pa.array((start + draws.to_numpy() % np.maximum(end - start, 1)) // shard_bytes)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, *tools.value, end_id, window)
-
-    sharded = texts.select(shard_of("text", F.xxhash64("key")).alias("shard"), "key.*", "text")
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES).withColumnRenamed("id", id_col)
+    with workspace(docs.sparkSession) as keep:
+        texts = keyed_texts(keyed(docs.select(id_col, text_col), id_col), text_col)
+        corpus = context.broadcast(_census(texts))
+        stored = _encoded(texts, encoder, end_id)
+        plan = _plan(stored, corpus, window, shard_bytes)
+        start = F.col("doc_tokens") - F.col("unused")
+        sequence = F.shiftleft("run", _SEQUENCE_BITS) + F.expr(f"position div {window}")
+        return keep(
+            stored.join(plan.hint("shuffle_hash"), "node").select(
+                F.col("id").alias(id_col),
+                start.alias("start"),
+                "length",
+                "doc_tokens",
+                sequence.alias("sequence_id"),
+                (F.col("position") % window).alias("offset"),
+                F.substring("ids", 4 * start + 1, 4 * F.col("length")).alias("ids"),
+            )
+        )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -110,62 +115,158 @@ def fill_windows(
             neighbours = scores(document)
 
 
-def _census(texts: DataFrame) -> _Census:
+def _census(texts: DataFrame) -> bm25.CorpusStatistics:
     """Collect one row for each of `bm25.CELLS` cells, however large the corpus is."""
-    measures = ["having", "documents", "terms", "bytes"]
-    schema = ", ".join(f"{name} bigint" for name in ["cell", *measures])
-    with workspace(texts.sparkSession):
-        partial_sums = map_batches(texts.select("text"), _tally_cells, schema)
-        found = partial_sums.groupBy("cell").sum(*measures).toArrow()
-    sums = np.zeros((len(measures), bm25.CELLS), np.int64)
-    sums[:, found["cell"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    having, documents, terms, sizes = sums
-    count = int(documents.sum())
-    corpus = bm25.CorpusStatistics(count, terms.sum() / max(count, 1), having.copy())
-    return _Census(corpus, arrays.offsets_of(sizes))
+    partial_sums = map_batches(texts.select("text"), _tally_cells, "cell int, count bigint")
+    cells, counts = partial_sums.groupBy("cell").sum("count").toArrow().columns
+    sums = np.zeros(bm25.CELLS + 2, np.int64)
+    sums[cells.to_numpy()] = counts.to_numpy()
+    documents, terms = sums[bm25.CELLS :].tolist()
+    return bm25.CorpusStatistics(documents, terms / max(documents, 1), sums[: bm25.CELLS])
 
 
 def _tally_cells(batches: Batches) -> Batches:
-    """Per cell: the documents that have a term in it, and the size of those whose topic it is."""
-    having, documents, terms, sizes = sums = np.zeros((4, bm25.CELLS), np.int64)
+    """Per cell, the documents that have a term in it. Two more count all documents and terms."""
+    sums = np.zeros(bm25.CELLS + 2, np.int64)
     for rows in arrays.text_slices(batches):
         hashes, offsets = bm25.term_hashes(rows["text"])
-        np.add.at(having, bm25.Postings.of(hashes, offsets).terms % bm25.CELLS, 1)
-        topic = _topics(hashes, offsets)
-        np.add.at(documents, topic, 1)
-        np.add.at(terms, topic, np.diff(offsets))
-        np.add.at(sizes, topic, pc.binary_length(rows["text"]).to_numpy() + _ROW_BYTES)
-    cell = np.flatnonzero(having + documents)
-    yield pa.record_batch([cell, *sums[:, cell]], ["cell", "having", "documents", "terms", "bytes"])
-
-
-def _topics(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    topic = np.zeros(len(offsets) - 1, np.int64)
-    has_terms = np.diff(offsets) > 0
-    topic[has_terms] = np.minimum.reduceat(hashes, offsets[:-1][has_terms]) % bm25.CELLS
-    return topic
-
-
-def _pack_shard(
-    shard: pa.Table, encoder: TextEncoder, corpus: bm25.CorpusStatistics, end_id: int, window: int
-) -> pa.Table:
-    shard = shard.sort_by([("id", "ascending"), ("variant", "ascending")])
-    texts = shard["text"].combine_chunks()
-    tokens, offsets = encoder.encode(texts)
-    tokens, offsets = np.insert(tokens, offsets[1:], end_id), offsets + np.arange(len(offsets))
-    lengths = np.diff(offsets)
-    pieces = list(fill_windows(lengths.tolist(), bm25.Index(texts, corpus).scores, window))
-    document, start, length = np.array(pieces).T
-    sequence, offset = np.divmod(arrays.offsets_of(length)[:-1], window)
-    packed, firsts = tokens.astype("<u4", copy=False), offsets[document] + start
-    return pa.table(
-        {
-            "id": shard["id"].take(document),
-            "start": start,
-            "length": length,
-            "doc_tokens": lengths[document],
-            "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequence,
-            "offset": offset,
-            "ids": [packed[first : first + size].tobytes() for first, size in zip(firsts, length)],
-        }
+        np.add.at(sums, bm25.Postings.of(hashes, offsets).terms % bm25.CELLS, 1)
+        sums[bm25.CELLS :] += len(rows), len(hashes)
+    cell = np.flatnonzero(sums).astype(np.int32)
+    yield pa.record_batch({"cell": cell, "count": sums[cell]})
+
+
+def _numbered(keys: DataFrame) -> DataFrame:
+    """`(key, node)`, where the nodes count from 0 in the order of the keys."""
+    placed = materialize(
+        keys.orderBy("key").select(
+            "key", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")
+        )
     )
+    parts = sorted(placed.groupBy("part").agg(F.min("at"), F.count("*")).collect())
+    before = arrays.offsets_of([count for _, _, count in parts]).tolist()
+    shifts = [(part, first - at) for (part, at, _), first in zip(parts, before)]
+    shifts = F.broadcast(_local_table(keys, shifts, ("part", "shift")))
+    return placed.join(shifts, "part").selectExpr("key", "`at` + shift AS node")
+
+
+def _local_table(like: DataFrame, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return like.sparkSession.createDataFrame(pa.table(list(columns), list(names)))
+
+
+def _encoded(texts: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
+    """Each text with its node, token ids and sizes, stored so that no pass has to shuffle it."""
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(encoder)
+    numbered = texts.join(_numbered(texts.select("key")).hint("shuffle_hash"), "key")
+    dealt = numbered.repartition(shuffle_partitions(spark), "node")
+    schema = f"{KEY}, text string, node bigint, ids binary, doc_tokens bigint, terms bigint"
+    encoded = map_batches(dealt, partial(_encode, shared, end_id), schema)
+    sized = encoded.withColumns({"id": F.col("key.id"), "size": F.octet_length("text") + ROW_BYTES})
+    stored = materialize_bucketed(sized.drop("key"), "node")
+    shared.destroy()
+    return stored
+
+
+def _encode(encoder: Broadcast, end_id: int, batches: Batches) -> Batches:
+    for rows in arrays.text_slices(batches, SHARD_BYTES // 2):
+        tokens, offsets = encoder.value.encode(rows["text"])
+        tokens, offsets = np.insert(tokens, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        yield (
+            rows.append_column("ids", arrays.binary_array(tokens.astype("<u4"), offsets))
+            .append_column("doc_tokens", pa.array(np.diff(offsets)))
+            .append_column("terms", pa.array(np.diff(bm25.distinct_terms(rows["text"])[1])))
+        )
+
+
+def _plan(stored: DataFrame, corpus: Broadcast, window: int, shard_bytes: int) -> DataFrame:
+    """The `_PLAN` of all pieces."""
+    spark = stored.sparkSession
+    folder, block = new_folder(spark), SEEDS_PER_PASS
+    pool = stored.withColumn("unused", F.col("doc_tokens"))
+
+    def with_pieces(pieces: DataFrame) -> DataFrame:
+        pieces.write.mode("append").parquet(folder)
+        return spark.read.schema(_PLAN_SCHEMA).parquet(folder)
+
+    def plan_last(shard: pa.Table) -> pa.Table:
+        return _plan_shard(shard, corpus.value, window)
+
+    while True:
+        size, tokens = pool.agg(F.sum("size"), F.sum("unused")).first()
+        if not tokens or size <= shard_bytes or tokens <= window:
+            last = pool.select("node", "unused", "text", F.lit(0).alias("shard")).groupBy("shard")
+            return with_pieces(last.applyInArrow(plan_last, _PLAN_SCHEMA))
+        # Seeds ask for half of the tokens at most, so that enough is left to choose from.
+        seeds, queries = _seeds(pool, max(min(block, tokens // (2 * window)), 1))
+        rests = [(seed.node,) for seed in seeds if seed.is_rest]
+        others = pool.join(F.broadcast(_local_table(pool, rests, ("node",))), "node", "left_anti")
+        # A list of `window` documents fills any window, so a seed that asks alone is served.
+        depth = min(max(HITS_PER_PASS, window) // len(seeds) + 1, len(seeds) * window)
+        lists = best_neighbours(others, queries, corpus, depth, shard_bytes)
+        pieces, waiting = _serve(seeds, lists, window)
+        plan = with_pieces(_local_table(pool, pieces, _PLAN).coalesce(1))
+        used = plan.groupBy("node").agg(F.sum("length").alias("used"))
+        pool = (
+            stored.join(used.hint("shuffle_hash"), "node", "left")
+            .withColumn("unused", F.expr("doc_tokens - coalesce(used, 0)"))
+            .where("unused > 0")
+        )
+        # Where seeds compete for the same documents, fewer of them get longer lists.
+        block = len(seeds) // 2 if 2 * waiting > len(seeds) else min(2 * block or 1, SEEDS_PER_PASS)
+
+
+def _seeds(pool: DataFrame, count: int) -> tuple[list, bm25.Queries]:
+    """The next seeds and their terms: the rests of cut documents first, then the least nodes."""
+    sizes = pool.selectExpr("node", "unused", "terms", "unused < doc_tokens AS is_rest")
+    seeds = sizes.orderBy(F.desc("is_rest"), "node").limit(count).collect()
+    seeds = seeds[next(arrays.portions(np.array([seed.terms for seed in seeds]), TERMS_PER_PASS))]
+    turns = _local_table(pool, list(enumerate(seed.node for seed in seeds)), ("turn", "node"))
+    texts = pool.join(F.broadcast(turns), "node").select("turn", "text")
+    terms = map_batches(texts, _query_terms, "turn bigint, terms array<bigint>").toArrow()
+    in_turn = terms.sort_by("turn")["terms"].combine_chunks()
+    return seeds, bm25.Queries.of(*arrays.ragged_values(in_turn))
+
+
+def _query_terms(batches: Batches) -> Batches:
+    for rows in arrays.text_slices(batches):
+        terms = arrays.list_array(*bm25.distinct_terms(rows["text"]))
+        yield pa.record_batch({"turn": rows["turn"], "terms": terms})
+
+
+def _serve(seeds: list, lists: list[np.ndarray], window: int) -> tuple[list[tuple], int]:
+    """The `_PLAN` of the full windows that the seeds get, and how many seeds must ask again."""
+    pieces, taken, waiting = [], set(), 0
+    for seed, hits in zip(seeds, lists):
+        if seed.node in taken:
+            continue
+        members, room = [(seed.node, seed.unused)], -seed.unused % window
+        for node, unused in zip(hits["node"].tolist(), hits["unused"].tolist()):
+            if room <= 0:
+                break
+            if node != seed.node and node not in taken:
+                members.append((node, unused))
+                room -= unused
+        if room > 0:
+            # A long seed still gives the windows that it fills alone.
+            members, waiting = members[:1], waiting + 1
+            if seed.unused < window:
+                continue
+        taken.update(node for node, _ in members)
+        position, end = 0, sum(unused for _, unused in members) // window * window
+        for node, unused in members:
+            while unused and position < end:
+                length = min(unused, window - position % window)
+                pieces.append((seed.node, position, node, unused, length))
+                position, unused = position + length, unused - length
+    return pieces, waiting
+
+
+def _plan_shard(shard: pa.Table, corpus: bm25.CorpusStatistics, window: int) -> pa.Table:
+    shard = shard.sort_by("node")
+    node, unused = shard["node"].to_numpy(), shard["unused"].to_numpy()
+    index = bm25.Index(shard["text"].combine_chunks(), corpus)
+    document, start, length = np.array(list(fill_windows(unused.tolist(), index.scores, window))).T
+    run, position = np.full(len(length), node[0]), arrays.offsets_of(length)[:-1]
+    return pa.table([run, position, node[document], unused[document] - start, length], list(_PLAN))

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cointrail.llm import bm25, queries
+from cointrail.llm import bm25, packing, queries
 from cointrail.llm.packing import assemble_sequences, fill_windows, pack_related_documents
 from cointrail.llm.vocabularies import TextEncoder, vocabulary_path
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, SYLLABLES, bag, documents, prose
@@ -110,6 +110,43 @@ def test_a_sequence_holds_one_subject_whatever_the_layout(spark, encoder):
     assert sorted(again) == sorted(pieces)
 
 
+def test_queries_from_other_shards_get_the_scores_of_one_whole_index():
+    texts = pa.array([prose(seed, 5 + seed) for seed in range(90)] + [""])
+    terms, offsets = bm25.distinct_terms(texts)
+    corpus = bm25.CorpusStatistics(91, 50.0, np.bincount(terms % bm25.CELLS, minlength=bm25.CELLS))
+    asked, whole = bm25.Queries.of(terms, offsets), bm25.Index(texts, corpus)
+    shards = (bm25.Index(part, corpus) for part in (texts[:40], texts[40:90], texts[90:]))
+    found = np.hstack([list(shard.search(asked)) for shard in shards])
+    assert np.array_equal(found, [whole.scores(query) for query in range(91)])
+
+
+def test_a_seed_finds_its_best_neighbour_in_any_shard(spark, encoder, plain_ids):
+    texts = [f"{prose(seed % 16, 12)} {prose(100 + seed, 24)}" for seed in range(32)]
+    longest = max(len(plain_ids(text)) for text in texts)
+    texts = [text + " ." * (longest - len(plain_ids(text))) for text in texts]
+    docs, held = documents(spark, enumerate(texts)), defaultdict(list)
+    packed = pack_related_documents(docs, encoder, END, 2 * (longest + 1), shard_bytes=6_000)
+    for piece in sorted(packed.collect()):
+        held[piece.sequence_id].append(piece.doc_id)
+    assert sorted(held.values()) == [[seed, seed + 16] for seed in range(16)]
+
+
+def test_a_seed_whose_list_is_used_up_asks_again(spark, encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(packing, "HITS_PER_PASS", 1)
+    docs, held = documents(spark, enumerate(["the"] * 16)), defaultdict(list)
+    window = 4 * (len(plain_ids("the")) + 1)
+    for piece in sorted(pack_related_documents(docs, encoder, END, window, 2_500).collect()):
+        held[piece.sequence_id].append(piece.doc_id)
+    assert sorted(held.values()) == np.arange(16).reshape(4, 4).tolist()
+
+
+def test_a_lone_document_larger_than_a_shard(spark, encoder, plain_ids):
+    docs = documents(spark, [(0, prose(0, 300))])
+    pieces = sorted(pack_related_documents(docs, encoder, END, 97, shard_bytes=500).collect())
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
+    assert ids.tolist() == [*plain_ids(prose(0, 300)), END]
+
+
 def test_a_flood_of_copies_is_spread_over_many_shards(spark, encoder):
     docs = documents(spark, [(number, prose(0)) for number in range(600)])
     pieces = pack_related_documents(docs, encoder, END, shard_bytes=40_000).collect()
