@@ -143,16 +143,16 @@ def redact_personal_data(
 
 
 def _spans(text: Column, min_score: float, recognizers: Sequence[Recognizer]) -> Column:
-    found = (
-        find_spans(text, each.pattern, partial(_score, each, min_score), each.kind, rank, each.base)
-        for rank, each in enumerate(recognizers)
-    )
+    def spans_of(rank: int, each: Recognizer) -> Column:
+        score = partial(_score, each, min_score)
+        return find_spans(text, each.pattern, score, each.kind, rank, each.base, CONTEXT_CHARACTERS)
+
+    found = (spans_of(rank, each) for rank, each in enumerate(recognizers))
     return F.when(text.rlike("[0-9@]"), in_order(*found)).otherwise(F.array())
 
 
 def _score(recognizer: Recognizer, min_score: float, match: Match) -> Column:
-    reach = F.lit(CONTEXT_CHARACTERS)
-    nearby = F.concat_ws(" ", F.right(match.before, reach), F.left(match.after, reach))
+    nearby = F.concat_ws(" ", match.before, match.after)
 
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int")

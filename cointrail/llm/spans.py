@@ -7,6 +7,7 @@ close to linear in the length of the text, so it needs no shuffle and meets no s
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,7 +18,7 @@ _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 class Match(NamedTuple):
-    """A match, and the text on either side of it as far as the pattern's next match."""
+    """A match, and the text on either side of it, which may hold other matches."""
 
     value: Column
     before: Column
@@ -30,15 +31,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def find_spans(
-    text: Column, pattern: str, score: Callable[[Match], Column], kind: str, rank: int, base: bool
+    text: Column,
+    pattern: str,
+    score: Callable[[Match], Column],
+    kind: str,
+    rank: int,
+    base: bool,
+    context: int = 0,
 ) -> Column:
-    """The leftmost non-overlapping matches of `pattern`, but for those whose `score` is null."""
+    """The leftmost non-overlapping matches of `pattern`, but for those whose `score` is null.
 
-    def located(values: Column, gaps: Column) -> Column:
+    `score` sees each match with up to `context` characters on either side.
+    """
+
+    def located(values: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, index: Column) -> Column:
-            match = Match(values[index], gaps[index], gaps[index + 1])
+            start = end - F.length(values[index])
+            before = _piece(wide, F.greatest(start - context, F.lit(0)), start)
+            match = Match(values[index], before, _piece(wide, end, end + context))
             return F.struct(
-                (end - F.length(match.value)).alias("start"),
+                start.alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(kind).alias("kind"),
@@ -51,7 +63,8 @@ def find_spans(
         return F.filter(F.transform(ends, span), lambda found: found["score"].isNotNull())
 
     def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        wide = _widened(text if context else F.lit(""))
+        found = let(F.split(text, pattern), lambda gaps: let(wide, partial(located, values, gaps)))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
@@ -75,9 +88,7 @@ def redacted(text: Column, spans: Column) -> Column:
     """Replace ordered spans with `[KIND]`. Spans that overlap become one, of the first's kind."""
 
     def rebuilt(wide: Column, reaches: Column) -> Column:
-        def piece(start: Column, end: Column) -> Column:
-            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), part), "UTF-32")
+        piece = partial(_piece, wide)
 
         def up_to(span: Column, index: Column) -> Column:
             covered = F.coalesce(F.get(reaches, index - 1), F.lit(0))
@@ -87,9 +98,8 @@ def redacted(text: Column, spans: Column) -> Column:
         tail = piece(F.element_at(reaches, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), tail)
 
-    # In UTF-32 a position is found at once, whereas UTF-8 has to be walked from its start.
     reaches = running(spans["end"], lambda reach, end: F.greatest(reach, end))
-    replaced = let(F.encode(text, "UTF-32"), lambda wide: let(reaches, lambda r: rebuilt(wide, r)))
+    replaced = let(_widened(text), lambda wide: let(reaches, lambda r: rebuilt(wide, r)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
@@ -123,3 +133,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     return F.flatten(let(let(values, cut), across))
+
+
+def _widened(text: Column) -> Column:
+    """In UTF-32 a position is found at once, whereas UTF-8 has to be walked from its start."""
+    return F.encode(text, "UTF-32")
+
+
+def _piece(wide: Column, start: Column, end: Column) -> Column:
+    part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), part), "UTF-32")

@@ -97,6 +97,22 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     assert [cleaned[number] for number in range(len(cases))] == [b or a for a, b in cases.items()]
 
 
+def test_context_reaches_past_other_matches_for_forty_characters(spark):
+    # These numbers are made up for the test.
+    cases = {
+        "Call (202) 555-0143 or (202) 555-0199": "Call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "(202) 555-0143 or (202) 555-0199 by fax": "[LOCAL_PHONE] or [LOCAL_PHONE] by fax",
+        "Phone (10-18 h): (202) 555-0143": "Phone (10-18 h): [LOCAL_PHONE]",
+        "NHS 943 476 5918, 943 476 5919": "NHS 943 476 5918, [NHS]",
+        f"Call 10-18{'😀' * 30}(202) 555-0143": f"Call 10-18{'😀' * 30}[LOCAL_PHONE]",
+        f"Call 10-18{'😀' * 31}(202) 555-0143": None,
+        f"(202) 555-0143{'😀' * 31}10-18 fax": f"[LOCAL_PHONE]{'😀' * 31}10-18 fax",
+        f"(202) 555-0143{'😀' * 32}10-18 fax": None,
+    }
+    cleaned = sorted(redact_personal_data(documents(spark, enumerate(cases))).collect())
+    assert [row.text for row in cleaned] == [b or a for a, b in cases.items()]
+
+
 def test_context_moves_the_score_but_never_drops_a_base_span(spark):
     docs = documents(spark, enumerate(["version 1.2.3.4", "at 1.2.3.4", "Server 1.2.3.4"]))
     scores = [row.pii[0].score for row in sorted(find_personal_data(docs).collect())]
