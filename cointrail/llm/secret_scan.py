@@ -1,8 +1,8 @@
 """Secrets: fixed rules, and sliding-window entropy for keys of no known form.
 
-Every long run of one character class is a candidate. Unless an allow-list excuses it, a window
-slides over it, and the candidate is reported if the window's Shannon entropy ever reaches the
-class's threshold. It is all built-in expressions within a row, with no shuffle.
+Every run of 16 or more characters of one class is a candidate. Unless an allow-list excuses it, a
+window slides over it, and the candidate is reported if the window's Shannon entropy ever reaches
+the class's threshold. It is all built-in expressions within a row, with no shuffle.
 """
 
 import re
@@ -21,16 +21,21 @@ from cointrail.llm.spans import Match, find_spans, in_order, let
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet, with the bits per character that `window` random characters of it reach."""
+    """An alphabet, with the bits per character that `window` random characters of it reach.
+
+    A shorter run, of `min_length` at least, is judged whole. Since `n` characters have at most
+    `log2(n)` bits each, its threshold is `min_entropy * log2(n) / log2(window)`.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_entropy: float
+    min_length: int = 16
 
     @property
     def pattern(self) -> str:
-        return f"[{re.escape(self.alphabet)}]{{{self.window},}}"
+        return f"[{re.escape(self.alphabet)}]{{{min(self.min_length, self.window)},}}"
 
 
 # From narrow to wide: a candidate is judged by the first class that holds all of it.
@@ -94,7 +99,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The greatest entropy, in bits per character, of any `window` characters in a row.
 
     A window's entropy is `log2(w) - sum(c * log2(c)) / w` over its character counts `c`. Each step
-    changes two counts, so it updates that sum rather than counting the window again.
+    changes two counts, so it updates that sum rather than counting the window again. A candidate
+    that is shorter than `window` is one window.
     """
     terms = F.lit([0.0, *(count * log2(count) for count in range(1, window + 1))])
 
@@ -107,9 +113,11 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         return state_of(counts, state["total"] - terms[old] + terms[old + step], state["least"])
 
     def over(symbols: Column) -> Column:
+        width = F.least(F.size(symbols), F.lit(window))
+
         def slide(state: Column, position: Column) -> Column:
             def noted(new: Column) -> Column:
-                full = F.when(position >= window - 1, new["total"])
+                full = F.when(position >= width - 1, new["total"])
                 return state_of(new["counts"], new["total"], F.least(new["least"], full))
 
             shrunk = F.when(position >= window, changed(state, symbols[position - window], -1))
@@ -118,7 +126,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
         empty = state_of(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), terms[window])
         final = F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)
-        return log2(window) - final["least"] / window
+        return F.log2(width) - final["least"] / width
 
     characters = F.split(candidate, "")
     return let(F.transform(characters, lambda each: F.instr(F.lit(alphabet), each) - 1), over)
@@ -130,10 +138,12 @@ def _assignment_score(match: Match) -> Column:
 
 
 def _entropy_score(characters: CharacterClass, excused: Sequence[str], match: Match) -> Column:
-    greatest = log2(min(characters.window, len(characters.alphabet)))
+    width = F.least(F.length(match.value), F.lit(characters.window))
+    threshold = characters.min_entropy * (F.log2(width) / F.log2(F.lit(characters.window)))
+    greatest = F.log2(F.least(width, F.lit(len(characters.alphabet))))
     score = let(
         peak_entropy(match.value, characters.alphabet, characters.window),
-        lambda bits: F.when(bits >= characters.min_entropy, F.round(bits / greatest, 6)),
+        lambda bits: F.when(bits >= threshold, F.round(bits / greatest, 6)),
     )
     if not excused:
         return score

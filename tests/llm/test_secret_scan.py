@@ -73,6 +73,22 @@ def test_entropy_finds_random_keys_unless_they_are_allowed(spark):
     assert not own_list[0].secrets and own_list[8].secrets
 
 
+def test_keys_shorter_than_the_window_are_judged_whole(spark):
+    # These keys are made up for the test.
+    cases = {
+        **{f"use {RANDOM_KEY[:length]} here": ["entropy_base64"] for length in range(16, 25)},
+        "9F3A61C07BE4D285": ["entropy_hex"],
+        "MZXW6YTBOI5TQ2LN": ["entropy_base32"],
+        RANDOM_KEY[:15]: [],
+        "A1B2" * 5: [],
+        "internationalization": [],
+        "QuickBrownFoxJumps": [],
+    }
+    rows = sorted(find_secrets(documents(spark, enumerate(cases))).collect())
+    assert {row.text: [span.kind for span in row.secrets] for row in rows} == cases
+    assert [(span.start, span.end, span.score) for span in rows[0].secrets] == [(4, 20, 1.0)]
+
+
 def test_odd_rows_pass_through(odd_documents, no_documents):
     rows = find_secrets(odd_documents).collect()
     assert len(rows) == len(ODD_ROWS)
