@@ -17,6 +17,7 @@ from cointrail.llm import bm25, packing, queries
 from cointrail.llm.packing import assemble_sequences, fill_windows, pack_related_documents
 from cointrail.llm.vocabularies import TextEncoder, vocabulary_path
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, SYLLABLES, bag, documents, prose
+from tests.support.shuffles import shuffled_bytes
 
 END = 2
 
@@ -164,3 +165,10 @@ def test_the_pieces_of_the_documents(spark, sample_dir, plain_ids):
         assert piece.ids_crc32 == zlib.crc32(tokens[piece.doc_id][piece.start :][: piece.length])
     assert reached == {doc_id: len(ids) for doc_id, ids in tokens.items()}
     assert sum(length != 4096 for length in sequence_lengths(pieces).values()) <= 1
+
+
+def test_storing_the_encoded_texts_shuffles_them_once(spark, encoder):
+    docs = documents(spark, [(seed, prose(seed, 600)) for seed in range(200)])
+    texts = docs.selectExpr("named_struct('id', doc_id, 'variant', 0L) AS key", "text")
+    once = shuffled_bytes(spark, texts.repartition("key").collect)
+    assert shuffled_bytes(spark, lambda: packing._encoded(texts, encoder, END)) < 1.5 * once
