@@ -172,3 +172,15 @@ def test_storing_the_encoded_texts_shuffles_them_once(spark, encoder):
     texts = docs.selectExpr("named_struct('id', doc_id, 'variant', 0L) AS key", "text")
     once = shuffled_bytes(spark, texts.repartition("key").collect)
     assert shuffled_bytes(spark, lambda: packing._encoded(texts, encoder, END)) < 1.5 * once
+
+
+def test_neighbour_lists_stay_on_the_executors(spark, encoder, monkeypatch):
+    docs, collected = documents(spark, [(seed, prose(seed, 30)) for seed in range(12)]), set()
+
+    def recording(fetch):
+        return lambda rows: collected.update(rows.columns) or fetch(rows)
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(docs), name, recording(getattr(type(docs), name)))
+    pack_related_documents(docs, encoder, END, window=128, shard_bytes=4_500)
+    assert "is_rest" in collected and "hits" not in collected
