@@ -2,8 +2,8 @@
 
     earlier output --(tx_hash, n) = (prev_tx, prev_n)--> input --same transaction--> later output
 
-Each step is a `lookup` of the rows traced so far against one full ledger table, so tracing a quiet
-address scans the ledger but never shuffles it, and tracing a busy one is spread over the cluster.
+Each step is a `probe` of one full ledger table for the rows traced so far, so a trace scans the
+ledger but shuffles only what it reaches, and that of a busy address is spread over the cluster.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, PREVOUT, TX, Ledger, as_prevouts
-from cointrail.scaling.skew import lookup, tiled_join
+from cointrail.scaling.skew import lookup, probe, tiled_join
 from cointrail.sources.scratch import materialize_if_large
 
 Targets = str | DataFrame
@@ -44,7 +44,7 @@ def timed_receipts(ledger: Ledger, targets: Targets) -> DataFrame:
 
 def matching(table: DataFrame, traced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a ledger table whose key occurs among the traced rows, each once."""
-    return lookup(table, traced.select(*keys).distinct(), keys).distinct()
+    return probe(table, traced.select(*keys), keys, distinct=True).distinct()
 
 
 def resolve(ledger: Ledger, inputs: DataFrame, keep_unresolved: bool = False) -> DataFrame:
@@ -65,7 +65,7 @@ def spends_by(ledger: Ledger, transactions: DataFrame) -> DataFrame:
 
 def spends_of(ledger: Ledger, outputs: DataFrame) -> DataFrame:
     """The rows of `ledger.spends` for some distinct outputs, keeping any further columns."""
-    return lookup(ledger.input_rows, as_prevouts(outputs), PREVOUT).distinct()
+    return probe(ledger.input_rows, as_prevouts(outputs), PREVOUT).distinct()
 
 
 def funding_inputs(ledger: Ledger, target: str) -> DataFrame:

@@ -68,9 +68,12 @@ def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         inner.remove()
 
 
-def write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
-    """Write `rows` to a new Parquet folder and return a scan of it."""
-    rows.write.parquet(folder)
+def write_and_scan(rows: DataFrame, folder: str, codec: str | None = "zstd") -> DataFrame:
+    """Write `rows` to a new Parquet folder and return a scan of it.
+
+    Zstandard halves hexadecimal hashes, which Snappy can't shrink. No `codec` means the session's.
+    """
+    rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

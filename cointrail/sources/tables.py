@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a new Parquet table, in scratch space unless a folder is named, and read it back."""
-    return scratch.write_and_scan(rows, folder or scratch.new_folder(rows.sparkSession))
+    return scratch.write_and_scan(rows, folder or scratch.new_folder(rows.sparkSession), codec=None)
 
 
 def write_partitions(
