@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
 from cointrail.operators import hops
-from cointrail.scaling.skew import lookup
+from cointrail.scaling.skew import lookup, probe, sieve
 from cointrail.scaling.traversal import breadth_first
 from cointrail.sources.scratch import materialize_if_large
 
@@ -52,20 +52,19 @@ def shortest_paths(
     """
     exits = materialize_if_large(exits.select("address").distinct())
 
-    def outputs_of(transactions: DataFrame, exit_join: str) -> DataFrame:
-        outputs = materialize_if_large(hops.matching(ledger.output_rows, transactions, TX))
-        return lookup(outputs, exits, ADDRESS, exit_join)
-
     def children(nodes: DataFrame) -> DataFrame:
-        return _spenders(ledger, outputs_of(nodes.toDF(*TX), "left_anti"))
+        outputs = probe(ledger.output_rows.drop("value_btc"), nodes.toDF(*TX), TX)
+        return _spenders(ledger, lookup(materialize_if_large(outputs), exits, ADDRESS, "left_anti"))
 
     seeds = hops.spends_of(ledger, hops.receipts(ledger, targets))
     seeds = seeds.selectExpr("address AS target", "tx_hash AS node")
     routes = breadth_first(seeds, children, depth, with_paths=True).selectExpr(
         "target", "node AS tx_hash", "struct(hop AS hops, path AS tx_path) AS route"
     )
+    paid = probe(sieve(ledger.output_rows, routes, TX), exits, ADDRESS)
+    paid = materialize_if_large(paid.select(*TX, "address").distinct())
     return (
-        lookup(outputs_of(routes, "inner"), routes, TX)
+        lookup(paid, sieve(routes, paid, TX), TX)
         .groupBy("target", "address")
         .agg(F.min("route").alias("route"))
         .select("target", "address", "route.*")
@@ -74,8 +73,8 @@ def shortest_paths(
 
 def _spenders(ledger: Ledger, outputs: DataFrame) -> DataFrame:
     """`(prev_tx, tx_hash)`: each output's transaction with each one that spends the output."""
-    outpoints = as_prevouts(outputs.select(*OUTPOINT).distinct())
-    return lookup(ledger.input_rows, outpoints, PREVOUT).select("prev_tx", *TX)
+    outpoints = as_prevouts(outputs.select(*OUTPOINT))
+    return probe(ledger.input_rows, outpoints, PREVOUT, distinct=True).select("prev_tx", *TX)
 
 
 def _by_address(outputs: DataFrame, total_name: str) -> DataFrame:

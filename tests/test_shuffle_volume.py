@@ -3,7 +3,7 @@
 import pytest
 
 from cointrail import Ledger
-from cointrail.operators import taint
+from cointrail.operators import taint, tracing
 from cointrail.scaling import skew
 from cointrail.sources.scratch import materialize
 from tests.support.shuffles import shuffled_bytes
@@ -46,3 +46,8 @@ def test_a_probe_equals_the_plain_join_however_full_its_sieve(large_spark, monke
 
 def test_fifo_taint_of_a_busy_target_shuffles_what_it_reaches(chain):
     assert ledgers_shuffled(chain, lambda it: taint.first_in_first_out(it, BUSY, 1), 5_000) < 0.5
+
+
+def test_paths_from_a_busy_target_shuffle_what_they_reach(spark, chain):
+    exits = spark.sql("SELECT '32' AS address")
+    assert ledgers_shuffled(chain, lambda it: tracing.shortest_paths(it, BUSY, exits, 2), 1) < 0.5
