@@ -8,7 +8,7 @@ so for an input it is the transaction that spends.
 from collections.abc import Callable, Mapping
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cointrail.functions.amounts import total
@@ -21,6 +21,8 @@ ADDRESS = ["address"]
 OUTPOINT = ["tx_hash", "n"]
 PREVOUT = ["prev_tx", "prev_n"]
 
+_HASHES = ("tx_hash", "spending_tx", "prev_tx")
+
 TableReader = Callable[[str], DataFrame]
 
 
@@ -29,6 +31,17 @@ def as_prevouts(outputs: DataFrame) -> DataFrame:
     return outputs.withColumnsRenamed(dict(zip(OUTPOINT, PREVOUT)))
 
 
+def packed_hash(name: str) -> Column:
+    """Lower-case hex digits as the bytes that they spell, and other text as its own bytes.
+
+    A leading byte tells the two apart, so different texts stay different.
+    """
+    spelled, text = F.unhex(name), F.col(name)
+    is_hex = F.lower(F.hex(spelled)) == text
+    plain = F.concat(F.lit(b"t"), text.cast("binary"))
+    return F.when(is_hex, F.concat(F.lit(b"x"), spelled)).otherwise(plain)
+
+
 class LedgerSkew:
     """The busiest values of each join key. Those not `known` are measured on first use."""
 
@@ -110,6 +123,20 @@ class Ledger:
         """This ledger with some output rows left out or relabelled. It shares the measured skew."""
         return Ledger(lambda name: rows if name == "ledger_vout" else self._read(name), self.hot)
 
+    def with_packed_hashes(self) -> "Ledger":
+        """This ledger with binary transaction keys of about half the size, to shuffle less.
+
+        Keys are equal exactly where the hashes are. It suits analyses that neither show nor sort
+        the hashes.
+        """
+
+        def read(name: str) -> DataFrame:
+            rows = self._read(name)
+            hashes = (column for column in rows.columns if column in _HASHES)
+            return rows.withColumns({column: packed_hash(column) for column in hashes})
+
+        return Ledger(read)
+
     def pair_sides(self, input_side: DataFrame, output_side: DataFrame) -> DataFrame:
         """Join distinct rows made from inputs with those made from outputs, by transaction."""
         return tiled_join(input_side, output_side, TX, (self.hot.spenders, self.hot.creators))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.functions.amounts import AMOUNT, TOTAL, ratio, total
-from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
+from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts, packed_hash
 from cointrail.operators import hops
 from cointrail.operators.tags import current_categories
 from cointrail.operators.tracing import downstream
 from cointrail.scaling.ordering import accumulate_by_size
-from cointrail.scaling.skew import HotKeys, PinnedRows, lookup
+from cointrail.scaling.skew import HotKeys, PinnedRows, lookup, probe
 from cointrail.scaling.traversal import repeat, require_depth
 from cointrail.sources.scratch import materialize, materialize_counting, scope
 
@@ -24,9 +24,14 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
     for the transactions downstream of the target.
     """
     with scope(ledger.output_rows.sparkSession) as keep:
-        spends = materialize(hops.spends_by(ledger, downstream(ledger, target, depth)))
+        reached = downstream(ledger, target, depth).select(packed_hash("tx_hash").alias("tx_hash"))
+        ledger = ledger.with_packed_hashes()
+        # Shares depend on no address but the target, so the others stay out of the shuffles.
+        only_target = F.when(F.col("address") == target, F.col("address"))
+        masked = ledger.with_outputs(ledger.output_rows.withColumn("address", only_target))
+        spends = materialize(hops.spends_by(masked, reached))
         shares = _shares(spends, target, depth)
-        diluted = lookup(ledger.output_rows.where(F.col("address") != target), shares, TX)
+        diluted = probe(ledger.output_rows.where(F.col("address") != target), shares, TX)
         whole = hops.outputs_to(ledger.output_rows, target).withColumn("share", F.lit(1.0))
         outputs = materialize(as_prevouts(diluted.unionByName(whole).distinct()))
         spent = hops.matching(ledger.input_rows.select(*PREVOUT), outputs, PREVOUT)

@@ -18,7 +18,7 @@ def downstream(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """`(tx_hash, hop)` for the transactions up to `depth` hops after the target's coins."""
 
     def children(nodes: DataFrame) -> DataFrame:
-        return _spenders(ledger, lookup(ledger.output_rows, nodes.toDF(*TX), TX))
+        return _spenders(ledger, probe(ledger.output_rows, nodes.toDF(*TX), TX))
 
     seeds = _spenders(ledger, hops.outputs_to(ledger.output_rows, target))
     return breadth_first(seeds.selectExpr("tx_hash AS node"), children, depth).toDF(*TX, "hop")

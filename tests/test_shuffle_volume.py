@@ -6,6 +6,7 @@ from cointrail import Ledger
 from cointrail.operators import taint, tracing
 from cointrail.scaling import skew
 from cointrail.sources.scratch import materialize
+from cointrail.sources.tables import INPUTS
 from tests.support.shuffles import shuffled_bytes
 from tests.support.tables import rows_of
 
@@ -51,3 +52,15 @@ def test_fifo_taint_of_a_busy_target_shuffles_what_it_reaches(chain):
 def test_paths_from_a_busy_target_shuffle_what_they_reach(spark, chain):
     exits = spark.sql("SELECT '32' AS address")
     assert ledgers_shuffled(chain, lambda it: tracing.shortest_paths(it, BUSY, exits, 2), 1) < 0.5
+
+
+def test_diluted_taint_of_a_busy_target_shuffles_what_it_reaches(chain):
+    assert ledgers_shuffled(chain, lambda it: taint.pro_rata(it, BUSY, 2), 5_001) < 0.5
+
+
+def test_packed_hashes_are_equal_only_where_the_hashes_are(spark):
+    hashes = ["0a", "0A", "a", "0a ", "\n", "", "00", "0000", "78", "x", "é", "ab" * 32, None]
+    rows = spark.createDataFrame([("t", each, 0) for each in hashes], INPUTS)
+    keys = [row.prev_tx for row in Ledger.of(inputs=rows).with_packed_hashes().input_rows.collect()]
+    assert keys[-1] is None and len(keys[-2]) == 33
+    assert len(set(map(bytes, keys[:-1]))) == len(hashes) - 1
