@@ -64,3 +64,12 @@ def test_packed_hashes_are_equal_only_where_the_hashes_are(spark):
     keys = [row.prev_tx for row in Ledger.of(inputs=rows).with_packed_hashes().input_rows.collect()]
     assert keys[-1] is None and len(keys[-2]) == 33
     assert len(set(map(bytes, keys[:-1]))) == len(hashes) - 1
+
+
+def test_taint_by_category_of_a_busy_target_shuffles_what_it_reaches(spark, chain):
+    tags = spark.sql("SELECT 1L AS tag_id, '31' AS address, 'exchange' AS category")
+
+    def by_category(ledger: Ledger):
+        return taint.by_category(taint.pro_rata(ledger, BUSY, 1), tags)
+
+    assert ledgers_shuffled(chain, by_category, 2) < 0.5
