@@ -26,7 +26,7 @@ def downstream(ledger: Ledger, target: str, depth: int) -> DataFrame:
 
 def forward(ledger: Ledger, target: str, depth: int) -> DataFrame:
     """The addresses paid by transactions up to `depth` hops after the target's coins."""
-    outputs = lookup(ledger.output_rows, downstream(ledger, target, depth), TX)
+    outputs = probe(ledger.output_rows, downstream(ledger, target, depth), TX)
     return _by_address(outputs, "received_btc")
 
 
