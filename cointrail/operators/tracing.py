@@ -38,8 +38,8 @@ def backward(ledger: Ledger, target: str, depth: int) -> DataFrame:
 
     seeds = hops.outputs_to(ledger.output_rows, target).selectExpr("tx_hash AS node")
     reached = breadth_first(seeds, parents, depth).toDF(*TX, "hop")
-    spent = lookup(ledger.input_rows, reached, TX).groupBy(*PREVOUT).agg(F.min("hop").alias("hop"))
-    return _by_address(lookup(as_prevouts(ledger.output_rows), spent, PREVOUT), "spent_btc")
+    spent = probe(ledger.input_rows, reached, TX).groupBy(*PREVOUT).agg(F.min("hop").alias("hop"))
+    return _by_address(probe(as_prevouts(ledger.output_rows), spent, PREVOUT), "spent_btc")
 
 
 def shortest_paths(

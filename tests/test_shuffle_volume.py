@@ -77,3 +77,7 @@ def test_taint_by_category_of_a_busy_target_shuffles_what_it_reaches(spark, chai
 
 def test_a_forward_trace_of_a_busy_target_shuffles_what_it_reaches(chain):
     assert ledgers_shuffled(chain, lambda it: tracing.forward(it, BUSY, 2), 5_000) < 0.5
+
+
+def test_a_backward_trace_of_a_busy_target_shuffles_what_it_reaches(chain):
+    assert ledgers_shuffled(chain, lambda it: tracing.backward(it, BUSY, 2), 5_000) < 0.5
