@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.ledger import ADDRESS, Ledger
+from cointrail.operators import address_codes
 from cointrail.operators.flows import payment_pairs
 from cointrail.scaling.ordering import accumulate
-from cointrail.scaling.skew import lookup, tiled_join
+from cointrail.scaling.skew import HotKeys, lookup, tiled_join
 from cointrail.sources.scratch import materialize, materialize_if_large, scope
 
 HASHES_PER_BAND = 3
@@ -37,12 +38,24 @@ def similar_funder_sets(
         raise ValueError(f"min_jaccard must lie between 0 and 1, not {min_jaccard}")
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     with scope(ledger.output_rows.sparkSession) as keep:
-        return keep(_similar_pairs(ledger, threshold, min_funders))
+        coded, book = address_codes.encode(ledger)
+        pairs = _similar_pairs(coded, threshold, min_funders)
+        return keep(
+            address_codes.decode(pairs, book, ["address", "other"]).selectExpr(
+                "least(address, other) AS address_a",
+                "greatest(address, other) AS address_b",
+                "shared_count",
+                "jaccard",
+            )
+        )
 
 
 def _similar_pairs(ledger: Ledger, threshold: Fraction, min_funders: int) -> DataFrame:
     funding = materialize(payment_pairs(ledger).toDF("funder", "address"))
-    profiles = materialize(_profiles(funding, threshold).where(F.col("size") >= min_funders))
+    # A partial profile is far larger than a funder, so only busy addresses are summed in parts.
+    busy, quiet = HotKeys.measure(funding, ADDRESS).split(funding, ADDRESS)
+    profiles = _profiles(quiet.repartition(*ADDRESS), threshold).union(_profiles(busy, threshold))
+    profiles = materialize(profiles.where(F.col("size") >= min_funders))
     sets = profiles.groupBy("set_id", "size", "bands").agg(F.min("address").alias("address"))
     members = materialize_if_large(
         lookup(funding, sets.drop("bands"), ADDRESS).select("set_id", "size", "funder")
@@ -59,18 +72,14 @@ def _profiles(funding: DataFrame, threshold: Fraction) -> DataFrame:
     """Each address's number of funders, a 128-bit fingerprint of them, and its MinHash bands."""
     band_count = ceil(log(MISS_CHANCE) / log(1 - threshold**HASHES_PER_BAND))
     bands = (
-        ", ".join(f"min(xxhash64({band}, {row}, token))" for row in range(HASHES_PER_BAND))
+        ", ".join(f"min(xxhash64({band}, {row}, funder))" for row in range(HASHES_PER_BAND))
         for band in range(band_count)
     )
-    fingerprint = "bit_xor(xxhash64(1, funder)) || ':' || bit_xor(xxhash64(2, funder))"
-    return (
-        funding.withColumn("token", F.xxhash64("funder"))
-        .groupBy("address")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr(fingerprint).alias("set_id"),
-            F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("bands"),
-        )
+    halves = (f"unhex(lpad(hex(bit_xor(xxhash64({seed}, funder))), 16, '0'))" for seed in (1, 2))
+    return funding.groupBy("address").agg(
+        F.count("*").alias("size"),
+        F.concat(*map(F.expr, halves)).alias("set_id"),
+        F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("bands"),
     )
 
 
@@ -124,12 +133,7 @@ def _address_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     return (
         tiled_join(halves, owners.toDF("other_set", "other"), ["other_set"])
         .where("set_id != other_set OR address < other")
-        .selectExpr(
-            "least(address, other) AS address_a",
-            "greatest(address, other) AS address_b",
-            "shared_count",
-            "jaccard",
-        )
+        .select("address", "other", "shared_count", "jaccard")
     )
 
 

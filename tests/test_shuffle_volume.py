@@ -1,9 +1,10 @@
 """Repeated steps and wide keys don't multiply what a query shuffles."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cointrail import Ledger
-from cointrail.operators import taint, tracing
+from cointrail.operators import address_codes, similarity, taint, tracing
 from cointrail.scaling import skew
 from cointrail.sources.scratch import materialize
 from cointrail.sources.tables import INPUTS
@@ -81,3 +82,30 @@ def test_a_forward_trace_of_a_busy_target_shuffles_what_it_reaches(chain):
 
 def test_a_backward_trace_of_a_busy_target_shuffles_what_it_reaches(chain):
     assert ledgers_shuffled(chain, lambda it: tracing.backward(it, BUSY, 2), 5_000) < 0.5
+
+
+@pytest.fixture(scope="module")
+def circles(spark) -> Ledger:
+    """A made-up ledger of 300 circles, in each of which ten addresses pay ten others together."""
+    rows = spark.range(6_000, numPartitions=2).selectExpr(
+        "id", "sha2(string(id div 10), 256) AS tx_hash", "int(id % 10) AS n"
+    )
+    outputs = rows.selectExpr(
+        "tx_hash", "1::decimal(16,8) AS value_btc", "n", "sha2(string(id), 512) AS address"
+    )
+    inputs = rows.where("id % 20 < 10").selectExpr(
+        "sha2(string(id div 10 + 1), 256) AS spending_tx", "tx_hash AS prev_tx", "n AS prev_n"
+    )
+    return Ledger.of(outputs=materialize(outputs), inputs=materialize(inputs))
+
+
+def test_funder_sets_are_gathered_without_the_text_of_their_addresses(circles):
+    assert ledgers_shuffled(circles, lambda it: similarity.similar_funder_sets(it, 0.8, 11), 0) < 3
+
+
+def test_addresses_whose_hashes_clash_get_different_codes(circles, monkeypatch):
+    hashes = [F.xxhash64("address") % 100, F.xxhash64("address")]
+    monkeypatch.setattr(address_codes, "_hashed", hashes.__getitem__)
+    coded, book = address_codes.encode(circles)
+    named = address_codes.decode(coded.addresses, book, ["address"])
+    assert rows_of(named) == rows_of(circles.addresses)
