@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.ledger import Ledger
+from cointrail.operators import address_codes
 from cointrail.operators.flows import flow_edges
 from cointrail.scaling.skew import lookup, tiled_join
 from cointrail.sources.scratch import materialize, scope
 
 _LEG = ["from_address", "to_address"]
+_RING = ["corner", "b", "c"]
 
 
 def payment_rings(ledger: Ledger) -> DataFrame:
@@ -19,7 +21,8 @@ def payment_rings(ledger: Ledger) -> DataFrame:
     curse of the last reducer", 2011), so a hub never pairs its payers with its payees.
     """
     with scope(ledger.output_rows.sparkSession) as keep:
-        legs = _ranked_legs(ledger)
+        coded, book = address_codes.encode(ledger)
+        legs = _ranked_legs(coded)
         onward = legs.where("rises").selectExpr(
             "from_address AS corner", "to_address AS b", "flow_btc"
         )
@@ -28,11 +31,14 @@ def payment_rings(ledger: Ledger) -> DataFrame:
         )
         paths = tiled_join(onward, back, ["corner"]).where("b != c")
         closing = legs.select(*_LEG, "flow_btc").toDF("b", "c", "closing_btc")
+        rings = lookup(paths, closing, ["b", "c"]).select(
+            *_RING, F.least("flow_btc", "closing_btc", "back_btc").alias("ring_btc")
+        )
         turned = F.expr("least(array(corner, b, c), array(b, c, corner), array(c, corner, b))")
         return keep(
-            lookup(paths, closing, ["b", "c"]).select(
+            address_codes.decode(rings, book, _RING).select(
                 *(turned[place].alias(f"address_{name}") for place, name in enumerate("abc")),
-                F.least("flow_btc", "closing_btc", "back_btc").alias("ring_btc"),
+                "ring_btc",
             )
         )
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cointrail import Ledger
-from cointrail.operators import address_codes, similarity, taint, tracing
+from cointrail.operators import address_codes, rings, similarity, taint, tracing
 from cointrail.scaling import skew
 from cointrail.sources.scratch import materialize
 from cointrail.sources.tables import INPUTS
@@ -109,3 +109,7 @@ def test_addresses_whose_hashes_clash_get_different_codes(circles, monkeypatch):
     coded, book = address_codes.encode(circles)
     named = address_codes.decode(coded.addresses, book, ["address"])
     assert rows_of(named) == rows_of(circles.addresses)
+
+
+def test_rings_are_sought_without_the_text_of_their_addresses(circles):
+    assert ledgers_shuffled(circles, rings.payment_rings, 0) < 3
