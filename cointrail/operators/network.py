@@ -50,7 +50,7 @@ def communities(ledger: Ledger) -> DataFrame:
     """
     node = F.when(F.isnotnull("address"), F.xxhash64("address"))
     hashed = ledger.with_outputs(ledger.output_rows.withColumn("address", node))
-    labels = find_communities(payment_pairs(hashed).toDF("a", "b"))
+    labels = find_communities(payment_pairs(hashed.with_packed_hashes()).toDF("a", "b"))
     members = ledger.addresses.withColumn("node", node).join(labels, _NODE).drop("node")
     return name_groups(ledger, scratch.materialize_if_large(members), "community")
 

@@ -12,42 +12,46 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cointrail.scaling.coarsening import coarsen, compose
-from cointrail.scaling.skew import HotKeys
+from cointrail.scaling.skew import HotKeys, PinnedRows
 from cointrail.sources.scratch import materialize, materialize_observing, scope
 
 # Once a sweep adds less modularity than this, the search goes on at the next, cheaper, level.
 SWEEP_GAIN = 0.01
 
 _ROUNDING = 1e-12
+_NODE = ["node"]
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """`(node, label)` for every node of `edges`, a table `(a, b)` read as undirected."""
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS weight")
     with scope(edges.sparkSession) as keep:
-        graph, whole_weight = materialize_observing(_summed(both_ways), F.sum("weight"))
+        edges = _summed(edges.withColumn("weight", F.lit(1)))
+        edges, whole_weight = materialize_observing(edges, 2 * F.sum("weight"))
         levels = []
         while True:
-            labels, improved = _moved_nodes(graph, whole_weight or 1)
+            both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
+            with PinnedRows(both_ways, ["a"], stored=True) as graph:
+                labels, improved = _moved_nodes(graph, whole_weight or 1)
             levels.append(labels)
             if not improved:
                 return keep(compose(levels))
-            graph = materialize(_summed(coarsen(graph, labels)))
+            edges = materialize(_summed(coarsen(edges, labels)))
 
 
 def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    """One row for both directions of an edge."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
-def _moved_nodes(graph: DataFrame, whole_weight: int) -> tuple[DataFrame, bool]:
+def _moved_nodes(graph: PinnedRows, whole_weight: int) -> tuple[DataFrame, bool]:
     """`(node, label)` after one level's sweeps, and whether they beat each node being on its own.
 
     Moves that each gain can lose together. If a level's first sweep does, ever fewer nodes move.
     """
-    hot = HotKeys.measure(graph, ["a"])
-    degrees = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    degrees = graph.rows.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
     alone = materialize(degrees).selectExpr("*", "node AS label", "degree AS volume")
-    best, standing = _weigh_moves(graph, alone, whole_weight, hot)
+    best, standing = _weigh_moves(graph, alone, whole_weight)
     improved, one_in = False, 1
     for sweep in count():
         if standing.movers < one_in:
@@ -57,7 +61,7 @@ def _moved_nodes(graph: DataFrame, whole_weight: int) -> tuple[DataFrame, bool]:
         moved = best.withColumn("label", label)
         hot_labels = HotKeys.measure(moved, ["label"])
         members = hot_labels.with_aggregates(moved.drop("wish"), ["label"], volume=F.sum("degree"))
-        trial, outcome = _weigh_moves(graph, members, whole_weight, hot)
+        trial, outcome = _weigh_moves(graph, members, whole_weight)
         gain = outcome.modularity - standing.modularity
         if gain > _ROUNDING:
             best, standing, improved = trial, outcome, True
@@ -68,31 +72,47 @@ def _moved_nodes(graph: DataFrame, whole_weight: int) -> tuple[DataFrame, bool]:
     return best.select("node", "label"), improved
 
 
-def _weigh_moves(
-    graph: DataFrame, members: DataFrame, whole_weight: int, hot: HotKeys
-) -> tuple[DataFrame, Row]:
+def _weigh_moves(graph: PinnedRows, members: DataFrame, whole_weight: int) -> tuple[DataFrame, Row]:
     """Each node's `wish` for a community; how many `movers` there are, and today's `modularity`."""
-    offers = hot.join(graph, members.withColumnRenamed("node", "a"), ["a"])
+    offers = (
+        graph.join(members.selectExpr("node AS a", "label", "volume"))
+        .selectExpr("b AS node", "label", "volume", "weight", "a = b AS is_loop", "NULL AS degree")
+        .union(members.selectExpr("node", "label", "volume", "0L", "false", "degree"))
+    )
+    # Only the offers to hubs are combined in steps. All others take a single shuffle.
+    to_hubs, others = graph.hot.split(offers, _NODE) if graph.hot else (None, offers)
+    wishes = _wishes(others, whole_weight, HotKeys())
+    if graph.hot:
+        wishes = wishes.union(_wishes(to_hubs, whole_weight, graph.hot))
+    totals = F.expr("struct(count_if(wish != label) AS movers, sum(modularity) AS modularity)")
+    return materialize_observing(wishes, totals)
+
+
+def _wishes(offers: DataFrame, whole_weight: int, hot: HotKeys) -> DataFrame:
+    """The best offer to each node. Only the offer of its own community has the node's `degree`."""
     options = (
-        offers.selectExpr("b AS node", "label", "volume", "weight", "a = b AS is_loop")
-        .union(members.selectExpr("node", "label", "volume", "0L", "false"))
+        hot.cluster(offers, _NODE)
         .groupBy("node", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(is_loop, 0, weight)) AS to_others"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.expr("sum(if(is_loop, 0, weight)) AS to_others"),
+            F.max("degree").alias("own_degree"),
+        )
     )
-    current = members.selectExpr("node", "degree", "struct(volume, label) AS own")
-    is_own = F.expr("label = own.label")
-    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    is_own = F.isnotnull("own_degree")
+    others_volume = F.col("volume") - F.coalesce("own_degree", F.lit(0))
     gain = F.col("to_others") - F.col("degree") / whole_weight * others_volume
     excess = F.col("weight") - F.col("degree") / whole_weight * F.col("volume")
-    best = F.max(F.struct(gain, is_own, F.struct("volume", "label").alias("community")))
-    wishes = (
-        hot.join(options, current, ["node"])
-        .groupBy("node", "degree", "own")
+    community = F.struct("volume", "label")
+    best = F.max(F.struct(gain, is_own, community.alias("community")))["community"]
+    own = F.max(F.when(is_own, community))
+    return (
+        hot.with_aggregates(options, _NODE, degree=F.max("own_degree"))
+        .groupBy("node")
         .agg(
-            F.greatest("own", best["community"])["label"].alias("wish"),
+            F.max("degree").alias("degree"),
+            own["label"].alias("label"),
+            F.greatest(own, best)["label"].alias("wish"),
             F.sum(F.when(is_own, excess / whole_weight)).alias("modularity"),
         )
-        .select("node", "degree", "own.label", "wish", "modularity")
     )
-    totals = F.expr("struct(count_if(wish != label) AS movers, sum(modularity) AS modularity)")
-    return materialize_observing(wishes, totals)

@@ -229,19 +229,20 @@ def tiled_join(
 class PinnedRows:
     """Rows that a loop joins many times: salted, shuffled and sorted once, then cached.
 
-    The rows are written to shared storage first, so a lost executor costs only a re-read.
-    Results are best materialized inside the `with` block, while the cache lasts.
+    The rows are written to shared storage first, unless they come straight from a `stored` table,
+    so a lost executor costs only a re-read. Results are best materialized inside the `with` block,
+    while the cache lasts.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = self._arranged = scratch.materialize(rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):
+        self.rows = self._arranged = rows if stored else scratch.materialize(rows)
         self._keys = list(keys)
-        self._hot = HotKeys.measure(self.rows, keys)
+        self.hot = HotKeys.measure(self.rows, keys)
 
     def __enter__(self) -> "PinnedRows":
         if not scratch.reads_little(self.rows):
-            keys = self._hot.salted(self._keys)
-            spread = self._hot.spread(self.rows, self._keys)
+            keys = self.hot.salted(self._keys)
+            spread = self.hot.spread(self.rows, self._keys)
             self._arranged = spread.repartition(*keys).sortWithinPartitions(*keys).persist()
         return self
 
@@ -250,8 +251,8 @@ class PinnedRows:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join the pinned rows to `facts`, which has few rows per key. Only `facts` moves."""
-        facts = self._hot.replicate(facts, self._keys)
-        return self._arranged.join(facts, self._hot.salted(self._keys), how).drop(_SALT)
+        facts = self.hot.replicate(facts, self._keys)
+        return self._arranged.join(facts, self.hot.salted(self._keys), how).drop(_SALT)
 
 
 def _cut(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cointrail import Ledger
 from cointrail.operators import address_codes, rings, similarity, taint, tracing
 from cointrail.scaling import skew
+from cointrail.scaling.communities import find_communities
 from cointrail.sources.scratch import materialize
 from cointrail.sources.tables import INPUTS
 from tests.support.shuffles import shuffled_bytes
@@ -113,3 +114,11 @@ def test_addresses_whose_hashes_clash_get_different_codes(circles, monkeypatch):
 
 def test_rings_are_sought_without_the_text_of_their_addresses(circles):
     assert ledgers_shuffled(circles, rings.payment_rings, 0) < 3
+
+
+def test_a_community_sweep_shuffles_the_edges_once(spark):
+    cliques = spark.range(160_000).where("id % 20 != id div 20 % 20")
+    ends = "xxhash64(id div 400, id % 20) AS a", "xxhash64(id div 400, id div 20 % 20) AS b"
+    edges = materialize(cliques.selectExpr(*ends).orderBy(F.xxhash64("a", "b")))
+    once = shuffled_bytes(spark, edges.repartition("a").write.format("noop").mode("append").save)
+    assert shuffled_bytes(spark, lambda: find_communities(edges)) < 9 * once
