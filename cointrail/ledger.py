@@ -129,11 +129,15 @@ class Ledger:
         Keys are equal exactly where the hashes are. It suits analyses that neither show nor sort
         the hashes.
         """
+        return self.with_keys(packed_hash)
+
+    def with_keys(self, key: Callable[[str], Column]) -> "Ledger":
+        """This ledger with each column of transaction hashes replaced by its `key`."""
 
         def read(name: str) -> DataFrame:
             rows = self._read(name)
             hashes = (column for column in rows.columns if column in _HASHES)
-            return rows.withColumns({column: packed_hash(column) for column in hashes})
+            return rows.withColumns({column: key(column) for column in hashes})
 
         return Ledger(read)
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointrail.functions.amounts import AMOUNT, TOTAL, ratio, total
-from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts, packed_hash
-from cointrail.operators import hops
+from cointrail.ledger import OUTPOINT, PREVOUT, TX, Ledger, as_prevouts
+from cointrail.operators import hops, transaction_codes
 from cointrail.operators.tags import current_categories
 from cointrail.operators.tracing import downstream
 from cointrail.scaling.ordering import accumulate_by_size
-from cointrail.scaling.skew import HotKeys, PinnedRows, lookup, probe
+from cointrail.scaling.skew import HotKeys, PinnedRows, lookup, probe, sieve
 from cointrail.scaling.traversal import repeat, require_depth
-from cointrail.sources.scratch import materialize, materialize_counting, scope
+from cointrail.sources.scratch import materialize, materialize_counting, materialize_if_large, scope
 
 
 def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
@@ -24,20 +24,17 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
     for the transactions downstream of the target.
     """
     with scope(ledger.output_rows.sparkSession) as keep:
-        reached = downstream(ledger, target, depth).select(packed_hash("tx_hash").alias("tx_hash"))
-        ledger = ledger.with_packed_hashes()
-        # Shares depend on no address but the target, so the others stay out of the shuffles.
-        only_target = F.when(F.col("address") == target, F.col("address"))
-        masked = ledger.with_outputs(ledger.output_rows.withColumn("address", only_target))
-        spends = materialize(hops.spends_by(masked, reached))
+        ledger, spends = _coded_spends(ledger, target, depth)
         shares = _shares(spends, target, depth)
         diluted = probe(ledger.output_rows.where(F.col("address") != target), shares, TX)
-        whole = hops.outputs_to(ledger.output_rows, target).withColumn("share", F.lit(1.0))
-        outputs = materialize(as_prevouts(diluted.unionByName(whole).distinct()))
-        spent = hops.matching(ledger.input_rows.select(*PREVOUT), outputs, PREVOUT)
+        whole = materialize_if_large(hops.receipts(ledger, target)).withColumn("share", F.lit(1.0))
+        outputs = as_prevouts(diluted.distinct().unionByName(whole))
+        creators = shares.select(*TX).union(whole.select(*TX)).toDF("prev_tx")
+        spent = sieve(ledger.input_rows, creators, ["prev_tx"]).select(*PREVOUT).distinct()
+        spent = spent.withColumn("is_spent", F.lit(True))
         tainted = F.col("value_btc") * F.col("share")
         return keep(
-            outputs.join(spent.withColumn("is_spent", F.lit(True)), PREVOUT, "left")
+            outputs.join(spent.hint("shuffle_hash"), PREVOUT, "left")
             .groupBy("address")
             .agg(
                 F.sum(tainted).alias("tainted_btc"),
@@ -47,6 +44,23 @@ def pro_rata(ledger: Ledger, target: str, depth: int) -> DataFrame:
         )
 
 
+def _coded_spends(ledger: Ledger, target: str, depth: int) -> tuple[Ledger, DataFrame]:
+    """The ledger with coded hashes, and all that the transactions downstream of the target spend.
+
+    Should a code that the trace met stand for two hashes, the trace is repeated with other codes.
+    """
+    # Shares depend on no address but the target, so the others stay out of the shuffles.
+    only_target = F.when(F.col("address") == target, F.col("address"))
+    for coding in transaction_codes.codings():
+        coded = ledger.with_keys(coding)
+        masked = coded.with_outputs(coded.output_rows.withColumn("address", only_target))
+        spends = materialize(hops.spends_by(masked, downstream(coded, target, depth)))
+        paying = hops.outputs_to(coded.output_rows, target).select(*TX)
+        met = paying.union(spends.select(F.explode(F.array("tx_hash", "prev_tx"))))
+        if transaction_codes.is_faithful(coding, ledger, met):
+            return coded, spends
+
+
 def _shares(spends: DataFrame, target: str, depth: int) -> DataFrame:
     """`(tx_hash, share)` after `depth` steps, given all that these transactions spend."""
     is_target = F.col("address").eqNullSafe(target)

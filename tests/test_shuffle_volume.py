@@ -1,10 +1,12 @@
 """Repeated steps and wide keys don't multiply what a query shuffles."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
 from cointrail import Ledger
-from cointrail.operators import address_codes, rings, similarity, taint, tracing
+from cointrail.operators import address_codes, rings, similarity, taint, tracing, transaction_codes
 from cointrail.scaling import skew
 from cointrail.scaling.communities import find_communities
 from cointrail.sources.scratch import materialize
@@ -77,6 +79,28 @@ def test_taint_by_category_of_a_busy_target_shuffles_what_it_reaches(spark, chai
     assert ledgers_shuffled(chain, by_category, 2) < 0.5
 
 
+def test_taint_that_reaches_the_whole_ledger_is_traced_without_its_hashes(spark):
+    # Made up: a chain in which every third transaction pays the target.
+    steps = spark.range(120_000, numPartitions=2).selectExpr("id", "sha2(string(id), 256) AS tx")
+    address = f"if(id % 3 = 0, '{BUSY}', string(id % 3)) AS address"
+    outputs = steps.selectExpr("tx AS tx_hash", "1::decimal(16,8) AS value_btc", "0 AS n", address)
+    parent = "sha2(string(id - 1), 256) AS prev_tx"
+    inputs = steps.selectExpr("tx AS spending_tx", parent, "0 AS prev_n")
+    ledger = Ledger.of(outputs=materialize(outputs), inputs=materialize(inputs))
+    assert ledgers_shuffled(ledger, lambda it: taint.pro_rata(it, BUSY, 3), 3) < 2.5
+
+
+def test_diluted_taint_keeps_transactions_apart_whose_codes_clash(spark, monkeypatch):
+    codings = [F.length, *islice(transaction_codes.codings(), 1)]
+    monkeypatch.setattr(transaction_codes, "codings", lambda: iter(codings))
+    # Made up: "bb" spends the target's coin, and "cc", which first gets the same code, doesn't.
+    paid = [("a", BUSY), ("bb", "next"), ("cc", "stranger")]
+    outputs = spark.createDataFrame(paid, "tx_hash string, address string")
+    outputs = outputs.selectExpr("*", "0 AS n", "1::decimal(16,8) AS value_btc")
+    ledger = Ledger.of(outputs=outputs, inputs=spark.createDataFrame([("bb", "a", 0)], INPUTS))
+    assert sorted(taint.pro_rata(ledger, BUSY, 1).collect()) == [("next", 1, 1), (BUSY, 1, 0)]
+
+
 def test_a_forward_trace_of_a_busy_target_shuffles_what_it_reaches(chain):
     assert ledgers_shuffled(chain, lambda it: tracing.forward(it, BUSY, 2), 5_000) < 0.5
 
