@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from math import log
 from statistics import mean
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cointrail.llm import bm25, packing, queries
+from cointrail.llm import bm25, packing, queries, retrieval
 from cointrail.llm.packing import assemble_sequences, fill_windows, pack_related_documents
 from cointrail.llm.vocabularies import TextEncoder, vocabulary_path
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, SYLLABLES, bag, documents, prose
@@ -184,3 +185,17 @@ def test_neighbour_lists_stay_on_the_executors(spark, encoder, monkeypatch):
         monkeypatch.setattr(type(docs), name, recording(getattr(type(docs), name)))
     pack_related_documents(docs, encoder, END, window=128, shard_bytes=4_500)
     assert "is_rest" in collected and "hits" not in collected
+
+
+def test_the_search_reads_stored_bags_and_splits_no_text(monkeypatch):
+    texts = pa.array([prose(seed % 70, 5 + seed % 70) for seed in range(200)] + [""])
+    terms, offsets = bm25.distinct_terms(texts)
+    corpus = bm25.CorpusStatistics(201, 40.0, np.bincount(terms % bm25.CELLS, minlength=bm25.CELLS))
+    whole, nodes = bm25.Index(texts, corpus), np.arange(201)[::-1].copy()
+    rows = pa.record_batch({"node": nodes, "unused": nodes, "bag": bm25.as_bags(texts)})
+    monkeypatch.delattr(bm25, "split_words")
+    shared = (SimpleNamespace(value=each) for each in (bm25.Queries.of(terms, offsets), corpus))
+    lists = pa.Table.from_batches(retrieval._search(*shared, 7, 9_000, [rows]))
+    for query, hits in enumerate(retrieval.hits_by_query(lists, 201)):
+        best = sorted(zip(-whole.scores(query), nodes))[:7]
+        assert sorted(zip(-hits["score"], hits["node"])) == best
