@@ -199,3 +199,18 @@ def test_the_search_reads_stored_bags_and_splits_no_text(monkeypatch):
     for query, hits in enumerate(retrieval.hits_by_query(lists, 201)):
         best = sorted(zip(-whole.scores(query), nodes))[:7]
         assert sorted(zip(-hits["score"], hits["node"])) == best
+
+
+def test_a_pass_frees_earlier_broadcasts_and_fetches_one_list_of_seeds(spark, encoder, monkeypatch):
+    docs, steps = documents(spark, [(seed, prose(seed, 30)) for seed in range(12)]), []
+    collect = type(docs).collect
+
+    def recording(rows):
+        if "is_rest" in rows.columns:
+            steps.append(rows._jdf.queryExecution().sparkPlan().nodeName())
+        return collect(rows)
+
+    monkeypatch.setattr(type(docs), "collect", recording)
+    monkeypatch.setattr(packing, "release_broadcasts", lambda _: steps.append("release"), False)
+    pack_related_documents(docs, encoder, END, window=128, shard_bytes=4_500)
+    assert steps and steps == ["release", "Coalesce"] * (len(steps) // 2)
