@@ -6,7 +6,8 @@ still span several clusters are searched further, in tiles, for links between th
 groups are exactly those that aligning every pair of every bucket would give, and nothing is capped.
 
 A common line or passage crowds buckets with texts that are otherwise unalike. Those meet only if
-they also share one of their rarest words, which similar texts always do.
+they also share one of their rarest words, which similar texts always do. A long passage puts the
+same texts in many buckets, which are merged so that a text isn't sent to the tiles of each.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from cointrail.llm import arrays
 from cointrail.llm.alignment import allowed_edits, are_similar
-from cointrail.llm.groups import TILE, clusters, tiles, with_leaders
+from cointrail.llm.groups import TILE, clusters, merge_overlapping, tiles, with_leaders
 from cointrail.llm.order_minhash import OrderMinHash, with_occurrences
 from cointrail.llm.rows import KEY, keyed, keyed_texts, without
 from cointrail.llm.runtime import Batches, map_batches, workspace
@@ -134,7 +135,8 @@ def _links_between_clusters(
     crowded, count = materialize_counting(mixed.where("is_crowded").select(*labelled.columns))
     if count:
         unsettled = materialize(unsettled.unionByName(_thinned(crowded, words, similarity)))
-    by_tile = tiles(unsettled, BLOCK_ROWS).join(words, "node").groupBy(*TILE)
+    merged = materialize(merge_overlapping(unsettled, BLOCK_ROWS))
+    by_tile = tiles(merged, BLOCK_ROWS).join(words, "node").groupBy(*TILE)
     return by_tile.applyInArrow(lambda tile: _align_tile(similarity, tile), _EDGES)
 
 
@@ -155,8 +157,9 @@ def _thinned(crowded: DataFrame, words: DataFrame, similarity: float) -> DataFra
     (Chaudhuri, Ganti and Kaushik, 2006). With rare words first, short texts get a bucket for each
     early word. Long ones keep their buckets, if another cluster has one of their early words.
     """
-    nodes = crowded.select("node", "cluster").distinct()
-    texts = materialize(nodes.join(words.drop("sketches"), "node"))
+    buckets = F.collect_list("bucket").alias("buckets")
+    nodes = materialize(crowded.groupBy("node", "cluster").agg(buckets))
+    texts = materialize(nodes.drop("buckets").join(words.drop("sketches"), "node"))
     tallies = map_batches(texts.select("words"), _tally_words, "cell bigint, count bigint")
     cells, counts = tallies.groupBy("cell").sum("count").toArrow().columns
     uses = np.zeros(_WORD_CELLS, np.int64)
@@ -167,7 +170,8 @@ def _thinned(crowded: DataFrame, words: DataFrame, similarity: float) -> DataFra
     short = early.where(F.col("length") <= _SHORT_TEXT_WORDS).select(*crowded.columns)
     # A short text that may be similar to a long one counts as both.
     long = early.where(F.col("length") >= similarity * _SHORT_TEXT_WORDS).select("node").distinct()
-    return short.unionByName(crowded.join(long, "node"))
+    kept = nodes.join(long, "node").selectExpr("explode(buckets) AS bucket", "node", "cluster")
+    return short.unionByName(kept)
 
 
 def _labelled_words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -238,20 +242,12 @@ def _align_pairs(similarity: float, batches: Batches) -> Batches:
 
 
 def _align_tile(similarity: float, tile: pa.Table) -> pa.Table:
-    """Edges that connect whatever is similar in a tile.
-
-    A pair must share a sketch. Among the buckets of sketches it is left to the least that it
-    shares, and it is skipped once it is connected anyway.
-    """
+    """Edges that connect whatever is similar in a tile. A pair that is connected is skipped."""
     node, cluster, block = (tile[name].to_numpy() for name in ("node", "cluster", "block"))
     side = node if tile["first_block"][0] == tile["second_block"][0] else block
     words, offsets = _unpacked(tile["words"].combine_chunks())
     pairs = np.argwhere((side[:, None] < side) & _share_enough_words(words, offsets, similarity))
-    sketches = arrays.ragged_values(tile["sketches"].combine_chunks())[0].reshape(len(node), -1)
-    ours, theirs = sketches[pairs.T]
-    bucket, agree = tile["bucket"][0].as_py(), ours == theirs
-    met_before = (agree & (ours < bucket)).any(axis=1) & (bucket in sketches[0])
-    a, b = np.random.default_rng(0).permutation(pairs[agree.any(axis=1) & ~met_before]).T
+    a, b = np.random.default_rng(0).permutation(_due_pairs(tile, pairs)).T
     _, firsts, numbers = np.unique(cluster, return_index=True, return_inverse=True)
     root, wave = firsts[numbers], len(node)
     while (apart := root[a] != root[b]).any():
@@ -261,6 +257,22 @@ def _align_tile(similarity: float, tile: pa.Table) -> pa.Table:
     return pa.table({"a": node[firsts], "b": node[root[firsts]]}).filter(root[firsts] != firsts)
 
 
+def _due_pairs(tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
+    """The pairs of a tile's rows that share a sketch and aren't left to another bucket.
+
+    A pair is due where the bucket of its first shared sketch went, and where it meets by a word.
+    """
+    if not len(pairs):
+        return pairs
+    sketches = arrays.ragged_values(tile["sketches"].combine_chunks())[0].reshape(len(tile), -1)
+    origins, offsets = arrays.ragged_values(tile["origins"].combine_chunks())
+    by_word = np.logical_or.reduceat(~np.isin(origins, sketches), offsets[:-1])
+    a, b = pairs.T
+    agree = sketches[a] == sketches[b]
+    is_first = np.isin(sketches, origins)[a, agree.argmax(axis=1)]
+    return pairs[agree.any(axis=1) & (is_first | by_word[a] & by_word[b])]
+
+
 def _share_enough_words(words: np.ndarray, offsets: np.ndarray, similarity: float) -> np.ndarray:
     """Which pairs might be similar, since an alignment matches no more words than texts share.
 

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cointrail.llm import arrays
-from cointrail.llm.groups import TILE, tiles
+from cointrail.llm.groups import TILE, merge_overlapping, tiles
 from cointrail.llm.rows import keyed
 from cointrail.llm.words import split_words
 from tests.llm.support import bag
@@ -60,3 +61,20 @@ def test_tiles_are_bounded_and_hold_each_open_pair_once(spark):
     pairs = combinations(range(len(cluster_of)), 2)
     assert met == Counter((a, b) for a, b in pairs if cluster_of[a] != cluster_of[b])
     assert tiles(table.where("bucket = 1 AND cluster = 0"), block_rows=10).isEmpty()
+
+
+def test_buckets_are_merged_only_where_that_saves_rows(spark):
+    home = spark.range(200).orderBy(F.xxhash64("id")).first().id
+    others = [node for node in range(200) if node != home]
+    alike = [(bucket, node) for bucket in range(5) for node in (home, *others[:19])]
+    unalike = [(bucket, node) for bucket in range(5) for node in (home, *others[bucket::5])]
+
+    def merged(members: list) -> list:
+        table = spark.createDataFrame(members, "bucket bigint, node bigint")
+        return merge_overlapping(table.withColumn("cluster", F.col("node")), 10).collect()
+
+    rows = merged(alike)
+    assert len(rows) == 20 and len({row.bucket for row in rows}) == 1
+    assert sorted((bucket, row.node) for row in rows for bucket in row.origins) == sorted(alike)
+    kept = sorted((row.bucket, row.node, row.origins) for row in merged(unalike))
+    assert kept == sorted((bucket, node, [bucket]) for bucket, node in unalike)

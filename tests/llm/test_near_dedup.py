@@ -150,3 +150,22 @@ def test_a_common_passage_does_not_pair_up_its_texts(spark, monkeypatch, short_w
     groups = near_duplicate_groups(documents(spark, enumerate(texts)))
     assert bag(groups, "*") == Counter((key, key % 200, key < 200) for key in range(203))
     assert sum(dealt) < 5 * len(texts)
+
+
+def test_texts_around_a_long_passage_are_not_dealt_out_once_per_sketch(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 16)
+    deal, dealt = near_dedup.tiles, []
+
+    def counted(members, block_rows: int):
+        tiled = deal(members, block_rows)
+        dealt.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(near_dedup, "tiles", counted)
+    # Made up: the endings differ only in the order of their words, so no word tells them apart.
+    chance, ending = random.Random(4), [f"w{place}" for place in range(140)]
+    texts = [f"{prose(0, 460)} {' '.join(chance.sample(ending, 140))}" for _ in range(80)]
+    texts += [f"{text} and more" for text in texts[:20]]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert bag(groups, "*") == Counter((key, key % 80, key < 80) for key in range(100))
+    assert sum(dealt) < 50 * len(texts)
