@@ -1,5 +1,6 @@
 """Packing keeps every token, wastes no room and puts related documents together."""
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cointrail.llm import bm25, packing, queries, retrieval
+from cointrail.llm import bm25, packing, queries, retrieval, vocabularies
 from cointrail.llm.packing import assemble_sequences, fill_windows, pack_related_documents
 from cointrail.llm.vocabularies import TextEncoder, vocabulary_path
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, SYLLABLES, bag, documents, prose
@@ -214,3 +215,47 @@ def test_a_pass_frees_earlier_broadcasts_and_fetches_one_list_of_seeds(spark, en
     monkeypatch.setattr(packing, "release_broadcasts", lambda _: steps.append("release"), False)
     pack_related_documents(docs, encoder, END, window=128, shard_bytes=4_500)
     assert steps and steps == ["release", "Coalesce"] * (len(steps) // 2)
+
+
+def memory_kept_after_encoding(encoder: TextEncoder, texts: list[str]) -> int:
+    fresh = TextEncoder(encoder.definition)
+    fresh.encode(pa.array(["first"]))
+    tracemalloc.start()
+    try:
+        for text in texts:
+            fresh.encode(pa.array([text]))
+        return tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_remembered_word_takes_little_more_than_its_letters_and_ids(encoder):
+    texts = [" ".join(f"w{text}{word:03}" for word in range(1_000)) for text in range(20)]
+    assert memory_kept_after_encoding(encoder, texts) < 60 * 20_000
+
+
+def test_long_words_are_remembered_in_bounded_memory(encoder, monkeypatch):
+    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_BYTES", 50_000, raising=False)
+    monkeypatch.setattr(vocabularies, "_WORD_SLOTS", 1_024, raising=False)
+    texts = [prose(seed, 200).replace(" ", "") for seed in range(300)]
+    assert memory_kept_after_encoding(encoder, texts) < 200_000
+
+
+def test_words_that_share_a_slot_or_were_forgotten_keep_their_ids(encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_WORDS", 150)
+    monkeypatch.setattr(vocabularies, "_WORD_SLOTS", 16, raising=False)
+    fresh = TextEncoder(encoder.definition)
+    for text in ["", *(prose(seed % 4) for seed in range(12)), " "]:
+        assert encoded(fresh, [text]) == [plain_ids(text)]
+
+
+def test_a_search_task_keeps_no_hash_table_for_each_bucket(spark, encoder, monkeypatch):
+    docs, plans = documents(spark, [(seed, prose(seed, 30)) for seed in range(12)]), []
+
+    def recording(texts, *arguments):
+        plans.append(texts._jdf.queryExecution().sparkPlan().toString())
+        return retrieval.best_neighbours(texts, *arguments)
+
+    monkeypatch.setattr(packing, "best_neighbours", recording)
+    pack_related_documents(docs, encoder, END, window=128, shard_bytes=2_500)
+    assert len(plans) > 1 and not any("ShuffledHashJoin" in plan for plan in plans)
