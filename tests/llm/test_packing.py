@@ -259,3 +259,24 @@ def test_a_search_task_keeps_no_hash_table_for_each_bucket(spark, encoder, monke
     monkeypatch.setattr(packing, "best_neighbours", recording)
     pack_related_documents(docs, encoder, END, window=128, shard_bytes=2_500)
     assert len(plans) > 1 and not any("ShuffledHashJoin" in plan for plan in plans)
+
+
+def test_the_pool_is_summed_up_once_however_many_passes_there_are(spark, encoder, monkeypatch):
+    docs, fetched = documents(spark, [(seed, prose(seed, 30)) for seed in range(12)]), Counter()
+    collect = type(docs).collect
+
+    def recording(rows):
+        fetched.update(rows.columns)
+        return collect(rows)
+
+    monkeypatch.setattr(type(docs), "collect", recording)
+    pack_related_documents(docs, encoder, END, window=128, shard_bytes=2_500)
+    assert fetched["is_rest"] > 1 and fetched["sum(unused)"] == 1
+
+
+@pytest.mark.parametrize("count", [0, 1_000, 2**22, 2**22 + 1])
+def test_terms_are_sorted_stably_in_a_shard_of_any_size(count):
+    terms = np.random.default_rng(0).choice([0, 7, 2**41, 2**42 - 1], count)
+    ordered, order = bm25._sorted_with_order(terms)
+    assert np.array_equal(order, np.argsort(terms, kind="stable"))
+    assert np.array_equal(ordered, terms[order])
