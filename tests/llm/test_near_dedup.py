@@ -1,7 +1,7 @@
 """Near-duplicate texts against aligning all pairs."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -192,3 +192,49 @@ def test_a_flood_of_near_copies_makes_no_row_per_copy_and_word(spark, monkeypatc
     thinned = near_dedup._thinned(texts.drop("words"), texts.select("node", "words"), 0.8)
     assert set(bag(thinned, "node")) == {(node,) for node in met}
     assert sum(made) < 10 * len(rows)
+
+
+def test_a_text_is_aligned_with_two_pivots_however_large_its_group(spark, monkeypatch):
+    apply, aligned = near_dedup.map_batches, []
+
+    def counted(rows, *arguments):
+        if "pivot_words" in rows.columns:
+            aligned.append(rows.count())
+        return apply(rows, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_batches", counted)
+    # Made up: 400 copies of one text, each without three of its words.
+    chance, words = random.Random(5), prose(0, 40).split()
+    texts = [" ".join(words[at] for at in sorted(chance.sample(range(40), 37))) for _ in range(400)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert bag(groups, "*") == Counter((key, 0, key == 0) for key in range(400))
+    assert 0 < sum(aligned) <= 2 * len(texts)
+
+
+def pairs_that_meet(spark, texts: list[list[int]], similarity: float) -> set[tuple[int, int]]:
+    """Which of the texts of one crowded bucket still share a bucket once it is thinned."""
+    rows = [(0, node, node, np.uint32(words).tobytes()) for node, words in enumerate(texts)]
+    table = spark.createDataFrame(rows, "bucket bigint, node bigint, cluster bigint, words binary")
+    thinned = near_dedup._thinned(table.drop("words"), table.select("node", "words"), similarity)
+    buckets = defaultdict(list)
+    for bucket, node in sorted(bag(thinned, "bucket", "node")):
+        buckets[bucket].append(node)
+    return {pair for nodes in buckets.values() for pair in combinations(nodes, 2)}
+
+
+def test_texts_of_unlike_lengths_do_not_meet_by_a_rare_word(spark):
+    # Made up: the word 0 is the rarest in the four texts that have it.
+    texts = [list(range(length)) for length in (10, 20, 40, 40)] + [list(range(1, 40))] * 5
+    met = pairs_that_meet(spark, texts, 0.8)
+    assert met == set(combinations(range(2, 9), 2))
+
+
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 1])
+def test_similar_texts_of_any_lengths_meet_by_a_rare_word(spark, similarity):
+    chance, texts = random.Random(6), [[], []]
+    for length in range(1, 31):
+        words, most = chance.choices(range(150), k=length), int((1 - similarity) * length + 1e-9)
+        texts += [words, words[most:], [*words[: length - most], *range(200, 200 + most)]]
+    pairs = combinations(range(len(texts)), 2)
+    similar = {(a, b) for a, b in pairs if is_similar(texts[a], texts[b], similarity)}
+    assert len(similar) > 60 and similar <= pairs_that_meet(spark, texts, similarity)
