@@ -280,3 +280,18 @@ def test_terms_are_sorted_stably_in_a_shard_of_any_size(count):
     ordered, order = bm25._sorted_with_order(terms)
     assert np.array_equal(order, np.argsort(terms, kind="stable"))
     assert np.array_equal(ordered, terms[order])
+
+
+def test_the_rows_joined_do_not_grow_with_the_number_of_passes(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "SEEDS_PER_PASS", 1)
+    docs, joined = documents(spark, [(seed, prose(seed, 8)) for seed in range(48)]), []
+    join = type(docs).join
+
+    def counted(rows, *arguments):
+        result = join(rows, *arguments)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(type(docs), "join", counted)
+    pieces = pack_related_documents(docs, encoder, END, window=128, shard_bytes=1_000).collect()
+    assert len(sequence_lengths(pieces)) > 5 and sum(joined) < 6 * 48
