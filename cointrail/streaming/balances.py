stream_address_balances: read each delivery once

Symptom: Every delivery was scanned twice, once for the state store and once to take the batch's own rows off its counts; both were then written, read back and shuffled again by outpoint.
Evidence: On 1,246,520 input rows the query read 9,818,325 rows in 24 scans, shuffled 437 MB and took 58.9 CPU seconds, with at most 55.6 MB in a task.
Fix: The state keeps the number of the first batch that saw an output or its spend, so one pass tells what changed and only those changes are written. Spark refuses older checkpoints of the balance, burst and output loading jobs, which share this step; backfill them into a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 656 s, shuffle 4.48 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.84 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3477 -> 2528 s, shuffle 27.02 -> 13.88 GB, spill 5.96 -> 5.77 GB, read 30.34 -> 17.06 GB, longest task 101 -> 80 s, peak JVM execution memory of a task 1879 -> 1879 MB; with hot keys, at 1 GB of input CPU 820 -> 562 s, shuffle 4.48 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.84 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cointrail.functions.amounts import total
 from cointrail.ledger import ADDRESS, OUTPOINT, PREVOUT
+from cointrail.sources.scratch import materialize
 from cointrail.sources.versioned import KeyedTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
@@ -17,7 +18,7 @@ _BALANCES = """
 """
 _COINS = KeyHistory(
     OUTPOINT,
-    earlier={"earlier_outputs": "value_btc IS NOT NULL", "earlier_spends": "value_btc IS NULL"},
+    earlier={"was_paid": "value_btc IS NOT NULL", "was_spent": "value_btc IS NULL"},
     overall={
         "value_btc": "max(value_btc)",
         "address": "max(address)",
@@ -29,8 +30,8 @@ _COINS = KeyHistory(
 class AddressBalances(StreamJob):
     """Each address's receipts and unspent coins, whatever the order of rows and their repeats.
 
-    The state is kept per outpoint, so a busy address is spread over all its partitions: how
-    often the output was seen and spent. From that, a batch knows what it changed, and only these
+    The state is kept per outpoint, so a busy address is spread over all its partitions: when
+    the output was first seen and spent. From that, a batch knows what it changed, and only these
     changes are summed per address and added to those addresses' stored balances.
     """
 
@@ -47,25 +48,28 @@ class AddressBalances(StreamJob):
     def _writers(self, inbox: Inbox) -> dict[str, DataStreamWriter]:
         spends = inbox.stream("ledger_vin").select(*PREVOUT).dropna().toDF(*OUTPOINT)
         rows = inbox.stream("ledger_vout").unionByName(spends, allowMissingColumns=True)
-        return {"balances": self._each_batch(_COINS.track(rows), self._update, "update")}
+        changes = _changes(_COINS.touched(_COINS.track(rows)))
+        return {"balances": self._each_batch(changes, self._update, "update")}
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        changes = (
-            _COINS.touched(batch)
-            .where("address IS NOT NULL")
-            .selectExpr(
-                "address",
-                "value_btc",
-                "int(earlier_outputs = 0) AS received",
-                "int(NOT is_spent) - int(earlier_outputs > 0 AND earlier_spends = 0) AS held",
-            )
-            .where("received != 0 OR held != 0")
-            .groupBy("address")
-            .agg(
-                F.sum("received").alias("receipt_count"),
-                total(F.expr("received * value_btc")).alias("received_btc"),
-                F.sum("held").alias("unspent_count"),
-                total(F.expr("held * value_btc")).alias("balance_btc"),
-            )
+    def _update(self, changes: DataFrame, batch_id: int) -> None:
+        amounts = changes.groupBy("address").agg(
+            F.sum("received").alias("receipt_count"),
+            total(F.expr("received * value_btc")).alias("received_btc"),
+            F.sum("held").alias("unspent_count"),
+            total(F.expr("held * value_btc")).alias("balance_btc"),
         )
-        self._balances.increment(changes, batch_id)
+        self._balances.increment(materialize(amounts), batch_id)
+
+
+def _changes(coins: DataFrame) -> DataFrame:
+    """What each coin of a batch adds to the numbers that its address has `received` and `held`."""
+    return (
+        coins.where("address IS NOT NULL")
+        .selectExpr(
+            "address",
+            "value_btc",
+            "int(NOT was_paid) AS received",
+            "int(NOT is_spent) - int(was_paid AND NOT was_spent) AS held",
+        )
+        .where("received != 0 OR held != 0")
+    )

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 class KeyHistory:
     """Tells a batch, for each key that it touches, what earlier batches had of that key.
 
-    `earlier` names SQL conditions, and gives the number of rows of earlier batches that met each.
+    `earlier` names SQL conditions, and tells of each whether a row of an earlier batch met it.
     `overall` names SQL aggregates over all rows so far, this batch's included.
 
-    The state store counts all rows so far, and the batch's own rows come along to be taken off
-    again. So no clock has to tell batches apart, and copies of a row are combined before any
-    shuffle.
+    The state store keeps the number of the first batch that met each condition. So a batch is read
+    and shuffled once, no clock has to tell batches apart, and copies of a row are combined before
+    the shuffle.
     """
 
     key: Sequence[str]
@@ -24,20 +25,20 @@ class KeyHistory:
     overall: Mapping[str, str]
 
     def track(self, stream: DataFrame) -> DataFrame:
-        """The stream to write, in update mode, to a handler that calls `touched`."""
-        totals = stream.groupBy(*self.key).agg(
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in self.earlier.items()),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in self.overall.items()),
-        )
-        own = (f"-bigint({test}) AS {name}" for name, test in self.earlier.items())
-        return totals.unionByName(stream.selectExpr(*self.key, *own), allowMissingColumns=True)
-
-    def touched(self, batch: DataFrame) -> DataFrame:
-        """One row for each key of the batch, with the `earlier` and `overall` columns."""
-        return batch.groupBy(*self.key).agg(
-            *(F.sum(name).alias(name) for name in self.earlier),
-            *(F.max(name).alias(name) for name in self.overall),
-        )
+        """The stream of each key's state, for `touched`. It must be written in update mode."""
+        batch_id = _current_batch_id(stream.sparkSession)
+        by_key = stream.withColumn("batch_id", batch_id).groupBy(*self.key)
+        firsts = {name: f"min(if({test}, batch_id, NULL))" for name, test in self.earlier.items()}
+        aggregates = (F.expr(sql).alias(name) for name, sql in {**firsts, **self.overall}.items())
+        return by_key.agg(*aggregates).withColumn("batch_id", batch_id)
+
+    def touched(self, tracked: DataFrame) -> DataFrame:
+        """One row for each key of a batch, with the `earlier` and `overall` columns.
+
+        `tracked` is the stream that `track` gives, or one of its batches.
+        """
+        earlier = (f"coalesce({name} < batch_id, false) AS {name}" for name in self.earlier)
+        return tracked.selectExpr(*self.key, *earlier, *self.overall)
 
 
 class FirstSeen(KeyHistory):
@@ -49,5 +50,18 @@ class FirstSeen(KeyHistory):
     def __init__(self, key: Sequence[str], columns: Sequence[str]):
         super().__init__(key, {"seen": "true"}, {"least": f"min(struct({', '.join(columns)}))"})
 
-    def touched(self, batch: DataFrame) -> DataFrame:
-        return super().touched(batch).where("seen = 0").select(*self.key, "least.*")
+    def touched(self, tracked: DataFrame) -> DataFrame:
+        return super().touched(tracked).where("NOT seen").select(*self.key, "least.*")
+
+
+def _current_batch_id(spark: SparkSession) -> Column:
+    """The number of the batch that a stream is running, which a repeated batch keeps.
+
+    Spark tells it to tasks but has no SQL function for it, so a one-row subquery asks once a batch.
+    """
+
+    @F.udf("int", useArrow=False)
+    def batch_id() -> int:
+        return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+
+    return spark.range(1, numPartitions=1).select(batch_id()).scalar()

@@ -267,3 +267,33 @@ def test_a_donor_whose_total_falls_leaves_the_ranking(spark, folder, feed, monke
         dies_after_commit=5,
     )
     assert ranking == [(1, "{1}", 8)]
+
+
+def test_balances_read_each_row_of_a_backlog_once(spark, tmp_path, folder):
+    coin, other = ("t", 1, 0, "{A}"), ("t", 2, 1, "{A}")
+    inbox = newest_first(
+        spark,
+        tmp_path,
+        {"ledger_vout": [coin, other], "ledger_vin": [("again", "t", 0)]},
+        {"ledger_vout": [other], "ledger_vin": [("s", "t", 0)]},
+        {"ledger_vout": [coin, coin], "ledger_vin": [("s", "unknown", 0)]},
+    )
+    job = AddressBalances(spark, folder)
+    [query] = job.start(inbox)
+    query.awaitTermination()
+    assert rows_of(job.result()) == [("{A}", 2, 3, 1, 2)]
+    assert [progress.numInputRows for progress in query.recentProgress] == [3, 2, 3]
+
+
+def test_balances_take_nulls_conflicting_repeats_and_empty_deliveries(spark, folder, feed):
+    odd = [("t", 1, None, "{A}"), (None, 2, 0, "{A}"), ("u", None, 0, "{B}"), ("v", 4, 0, None)]
+    balances = feed(
+        AddressBalances(spark, folder),
+        {"ledger_vout": [*odd, ("w", 8, 0, ""), ("w", 16, 0, "")], "ledger_vin": [("s", None, 0)]},
+        {},
+        {
+            "ledger_vout": [*odd, ("v", 4, 0, "{C}")],
+            "ledger_vin": [("s", "t", None), (None, "w", 0)],
+        },
+    )
+    assert balances == [("", 1, 16, 0, 0), ("{A}", 2, 3, 2, 3), ("{B}", 2, 0, 0, 0)]
