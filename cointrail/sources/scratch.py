stream_payment_bursts: update the bursts without repeated passes

Symptom: A large batch was scanned again and again to narrow stored tables no bigger than itself, its runs were merged twice (for upserts and for deletes), and each stored part was read back to be partitioned.
Evidence: On 695,499 outputs the query read 10,503,935 rows in 35 scans and 59 stages, shuffled 485 MB and held up to 56.6 MB in a task. Spark's driver process reached 1,471 MB, and passed its 1,500 MB limit on the next run.
Fix: A stored table is narrowed only if it has over twice the batch's rows, one pass over the runs gives both upserts and deletes, and a change of known size is written straight into its partitions. Small batches still read only their own partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 828 -> 656 s, shuffle 6.08 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 2862 -> 2472 s, shuffle 36.71 -> 20.73 GB, spill 0.00 -> 0.00 GB, read 34.37 -> 19.71 GB, longest task 50 -> 58 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 755 -> 625 s, shuffle 6.08 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.28 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -112,6 +112,15 @@ def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
     return all(count <= limit for count in counts) and _MULTIPLIED not in plan.toString()
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """About how many rows the Parquet tables behind `rows` hold, going by some of their footers.
+
+    It takes no job. Tables of other kinds count as empty.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_estimate(rows.sparkSession, tables.apply(index)) for index in range(tables.size()))
+
+
 def multiplied(rows: DataFrame) -> DataFrame:
     """Mark `rows`, such as those of a many-to-many join, that may far outnumber their tables'."""
     return rows.alias(_MULTIPLIED)
@@ -129,6 +138,15 @@ def _row_count(spark: SparkSession, table) -> float:
     return _rows_in(spark, tuple(files), size) if len(files) <= _MAX_COUNTED_FILES else inf
 
 
+def _estimate(spark: SparkSession, table) -> int:
+    if table.nodeName() != "LogicalRelation" or table.relation().toString() != "parquet":
+        return 0
+    files, size = table.relation().inputFiles(), table.relation().sizeInBytes()
+    step = len(files) // _MAX_COUNTED_FILES + 1
+    counted = tuple(files[index] for index in range(0, len(files), step))
+    return _rows_in(spark, counted, size) * len(files) // max(len(counted), 1)
+
+
 @lru_cache(maxsize=1_024)
 def _rows_in(spark: SparkSession, files: tuple[str, ...], size: int) -> int:
     """The rows of some Parquet files. Their `size` keeps a rewritten file out of the cache."""

@@ -8,7 +8,7 @@ from cointrail.functions.amounts import total
 from cointrail.functions.dates import DAY_S
 from cointrail.ledger import ADDRESS, OUTPOINT, TX, Ledger
 from cointrail.scaling.skew import lookup
-from cointrail.sources.scratch import materialize, materialize_if_large
+from cointrail.sources.scratch import estimated_rows, materialize
 from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
@@ -49,13 +49,14 @@ class PaymentBursts(StreamJob):
 
     def _writers(self, inbox: Inbox) -> dict[str, DataStreamWriter]:
         outputs = inbox.stream("ledger_vout").where("address IS NOT NULL")
-        return {"bursts": self._each_batch(_NEW_OUTPUTS.track(outputs), self._update, "update")}
+        new_outputs = _NEW_OUTPUTS.touched(_NEW_OUTPUTS.track(outputs))
+        return {"bursts": self._each_batch(new_outputs, self._update, "update")}
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, outputs: DataFrame, batch_id: int) -> None:
         if not self._times.exists():
-            self._times.replace(self._ledger.times)
-        outputs = materialize_if_large(_NEW_OUTPUTS.touched(batch))
-        times = self._times.read_around(outputs).join(outputs, TX, "left_semi")
+            all_times = self._ledger.times
+            self._times.replace(all_times, expected_rows=estimated_rows(all_times))
+        times = self._times.narrowed_to(outputs, TX)
         receipts = lookup(outputs, times, TX).selectExpr(
             "address",
             "epoch_s AS first_s",
@@ -65,21 +66,43 @@ class PaymentBursts(StreamJob):
         )
         # Outputs within one period of the gap's length always belong to the same run.
         arrivals = materialize(_combined(receipts, F.expr(f"first_s DIV {GAP_S}")))
-        stored = self._runs.read_around(arrivals).join(arrivals, ADDRESS, "left_semi")
-        stored = materialize_if_large(stored)
-        runs = _merged(arrivals.unionByName(stored))
-        changed = runs.join(stored, [*_BURST, "receipt_count"], "left_anti")
-        self._runs.merge(changed, stored.join(runs, _BURST, "left_anti"), batch_id)
+        changes = _merged(arrivals, self._runs.narrowed_to(arrivals, ADDRESS))
+        self._runs.merge(changes, F.col("is_absorbed"), batch_id, estimated_rows(arrivals))
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """Join the runs of an address that overlap or lie less than the gap apart."""
-    in_order = Window.partitionBy("address").orderBy("first_s")
+def _merged(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join the runs of an address that overlap or lie less than the gap apart.
+
+    Gives only what changes: the joined runs that hold any of the `arrivals`, and each `stored` run
+    that `is_absorbed` by one that starts earlier.
+    """
+    runs = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
+    # A stored run goes before an arrival of the same second, so it is extended and not absorbed.
+    in_order = Window.partitionBy("address").orderBy("first_s", "is_new")
+    whole_address = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reached = F.max("last_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = runs.withColumn("opens", F.col("first_s") - reached >= GAP_S).withColumn(
-        "run_no", F.count_if("opens").over(in_order)
+    marked = runs.select(
+        "*",
+        F.coalesce(F.col("first_s") - reached < GAP_S, F.lit(False)).alias("is_absorbed"),
+        F.bool_or("is_new").over(whole_address).alias("is_paid"),
+    )
+    run_no = F.count_if(~F.col("is_absorbed")).over(in_order)
+    whole_run = Window.partitionBy("address", "run_no")
+    return (
+        marked.where("is_paid")
+        .withColumn("run_no", run_no)
+        .withColumns(
+            {
+                "last_s": F.max("last_s").over(whole_run),
+                "receipt_count": F.sum("receipt_count").over(whole_run),
+                "received_btc": F.sum("received_btc").over(whole_run),
+                "has_new": F.bool_or("is_new").over(whole_run),
+            }
+        )
+        .where("if(is_absorbed, NOT is_new, has_new)")
     )
-    return _combined(numbered, F.col("run_no"))
 
 
 def _combined(runs: DataFrame, group: Column) -> DataFrame:

@@ -123,6 +123,25 @@ def test_small_merges_leave_the_base_alone_and_can_clean_up(spark, tmp_path, mon
     assert read_versioned(spark, str(tmp_path)).count() == 399
 
 
+def test_a_condition_can_mark_the_deletes_among_the_upserts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table.merge(values(spark, "('a', 1), ('b', 1), ('c', 0)"), F.col("amount") == 0)
+    table.merge(values(spark, "('a', 0), ('d', NULL)"), F.col("amount") == 0)
+    assert rows_of(table.read()) == [("b", 1), ("d", None)]
+
+
+@pytest.mark.parametrize("expected_rows", [1, 200, 1_000])
+def test_a_table_gets_its_slots_whatever_size_was_expected(large_spark, tmp_path, expected_rows):
+    table = PlainTable(large_spark, str(tmp_path), SCHEMA, ["name"])
+    rows = large_spark.range(200).selectExpr("string(id) AS name", "1 AS amount")
+    table.replace(rows, expected_rows=expected_rows)
+    wanted = scratch.materialize(values(large_spark, "('7', 0)"))
+    assert table.read().count() == 200
+    assert scratch.estimated_rows(table.read()) == pytest.approx(200, rel=0.5)
+    assert scratch.estimated_rows(table.read_around(wanted)) < 100
+    assert rows_of(table.narrowed_to(wanted, ["name"])) == [("7", 1)]
+
+
 def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
     transactions = [("jan", "b1", 1231006505, 1, 1), ("feb", "b2", 1233446400, 1, 1)]
 

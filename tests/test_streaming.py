@@ -21,6 +21,7 @@ from cointrail.streaming.donors import TopDonors
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.outputs import OutputLoader
 from tests.support.interruptions import stopped_at_commit
+from tests.support.scans import Passes, recorded_passes
 from tests.support.tables import rows_of, utc, write_tables
 
 # The session's zone leaves daylight saving within a month of this.
@@ -297,3 +298,54 @@ def test_balances_take_nulls_conflicting_repeats_and_empty_deliveries(spark, fol
         },
     )
     assert balances == [("", 1, 16, 0, 0), ("{A}", 2, 3, 2, 3), ("{B}", 2, 0, 0, 0)]
+
+
+def passes_per_delivery(job, tmp_path, *deliveries: dict[str, list[tuple]]) -> list[Passes]:
+    inbox, recorded = Inbox(job.spark, str(tmp_path / "inbox")), []
+    for number, delivery in enumerate(deliveries):
+        data_dir = write_tables(tmp_path / f"delivery{number}", **delivery)
+        for table in job.tables:
+            inbox.deliver(table, read_table(job.spark, data_dir, table))
+        with recorded_passes() as passes:
+            job.run(inbox)
+        recorded.append(passes)
+    return recorded
+
+
+def test_bursts_take_a_large_batch_without_repeated_passes(large_spark, tmp_path, folder):
+    fixed_dir = write_tables(tmp_path / "fixed", **chain_of(range(1, 201)))
+    job = PaymentBursts(large_spark, folder, read_table(large_spark, fixed_dir, "ledger_tx"))
+    first, second = passes_per_delivery(
+        job, tmp_path, chain_of(range(101, 201)), chain_of(range(1, 101))
+    )
+    assert rows_of(job.result()) == [("{W}", 1, 200, 200, 200)]
+    for passes in (first, second):
+        # The new outputs are read to find their hot keys, and then to be joined.
+        assert [count for count in passes.scans.values() if count > 1] == [2]
+        assert passes.writes_under(f"{folder}/bursts") == 1
+    assert first.writes_under(f"{folder}/times") == 1
+
+
+def test_bursts_take_ties_nulls_repeats_and_empty_deliveries(spark, tmp_path, folder, feed):
+    times = {"early": 5, "tie": 10, "far": 5 * DAY_S, "edge": 6 * DAY_S, "zero": 0, None: 10}
+    transactions = [(tx_hash, "b", time, 1, 1) for tx_hash, time in times.items()]
+    fixed = read_table(spark, write_tables(tmp_path / "fixed", ledger_tx=transactions), "ledger_tx")
+    stored = [("tie", 1, 0, "{A}"), ("tie", 9, 0, "{A}"), ("tie", None, 1, "{A}")]
+    stored += [("far", 1, n, "{A}") for n in range(3)]
+    stored += [("tie", 1, 2, ""), ("tie", 1, 3, ""), ("tie", 1, 4, None)]
+    stored += [("far", 1, n, "{quiet}") for n in range(3, 6)]
+    arriving = [("tie", 2, None, "{A}"), ("tie", 0, 0, "{A}"), ("edge", 1, 0, "{A}")]
+    arriving += [("early", 1, 0, ""), ("tie", 1, 4, ""), ("zero", 1, 0, ""), (None, 1, 0, "")]
+    bursts = feed(
+        PaymentBursts(spark, folder, fixed),
+        {},
+        {"ledger_vout": stored},
+        {},
+        {"ledger_vout": arriving * 2},
+    )
+    assert bursts == [
+        ("", 5, 10, 4, 4),
+        ("{A}", 10, 10, 3, 3),
+        ("{A}", 5 * DAY_S, 5 * DAY_S, 3, 3),
+        ("{quiet}", 5 * DAY_S, 5 * DAY_S, 3, 3),
+    ]
