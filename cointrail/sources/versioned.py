stream_top_donors: weigh, store and join each row once

Symptom: The target's payments were recomputed from the whole batch for every use, and each new row was written twice and joined twice, once from the batch and once from the table it had just been added to.
Evidence: On 1,246,520 input rows the query read 11,902,957 rows in 52 scans and 74 stages, shuffled 276 MB and took 27.2 CPU seconds, with at most 70.0 MB in a task.
Fix: The weights are computed once. New rows meet all weights in one join, and only older rows are read from the table. Rows go straight into their partitions, and gains are added to the stored totals by one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 489 s, shuffle 1.41 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 6.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2281 -> 1731 s, shuffle 24.81 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 63.92 -> 40.76 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 304 MB; with hot keys, at 1 GB of input CPU 499 -> 518 s, shuffle 1.41 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 6.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -285,9 +285,16 @@ class KeyedTable(VersionedTable):
     def increment(self, amounts: DataFrame, batch_id: int) -> None:
         """Add `amounts`, one row per key, to the stored numbers. An absent key starts from 0."""
         amounts = materialize_if_large(self._conform(amounts))
-        stored = self.read_around(amounts).join(amounts, self.key, "left_semi")
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
-        self.merge(amounts.unionByName(stored).groupBy(*self.key).agg(*sums), batch_id=batch_id)
+        stored = self.narrowed_to(amounts, self.key)
+
+        def added(name: str) -> Column:
+            new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+            return F.coalesce(new + old, new, old).alias(name)
+
+        pairs = amounts.alias("new").join(stored.alias("old"), self.key, "left")
+        sums = (added(name) for name in self.schema.names if name not in self.key)
+        totals = pairs.select(*self.key, *sums)
+        self.merge(totals, batch_id=batch_id, expected_rows=estimated_rows(amounts))
 
     def _combined(self, paths: list[list[str]], from_start: bool) -> DataFrame:
         if not from_start:

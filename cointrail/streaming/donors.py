@@ -9,7 +9,7 @@ from cointrail.ledger import ADDRESS, PREVOUT, TX, as_prevouts
 from cointrail.operators import hops
 from cointrail.scaling.ordering import top_ranked
 from cointrail.scaling.skew import lookup
-from cointrail.sources.scratch import materialize, materialize_observing
+from cointrail.sources.scratch import estimated_rows, materialize, materialize_observing
 from cointrail.sources.versioned import KeyedTable, PlainTable
 from cointrail.streaming.inbox import Inbox
 from cointrail.streaming.job import StreamJob
@@ -46,15 +46,16 @@ class TopDonors(StreamJob):
         outputs = inbox.stream("ledger_vout").dropna()
         inputs = inbox.stream("ledger_vin").dropna().withColumnRenamed("spending_tx", "tx_hash")
         rows = outputs.unionByName(inputs, allowMissingColumns=True)
-        return {"ranking": self._each_batch(rows, self._update)}
+        counts = [F.count("prev_tx").alias("input_count"), F.count("n").alias("output_count")]
+        return {"ranking": self._each_batch(rows, self._update, metrics=counts)}
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, batch: DataFrame, batch_id: int, input_count: int, output_count: int) -> None:
         inputs = batch.where("prev_tx IS NOT NULL").select(*TX, *PREVOUT)
         outputs = batch.where("prev_tx IS NULL").drop(*PREVOUT)
         payments = hops.outputs_to(outputs, self._target).withColumn("weight", F.lit(1))
-        claims = materialize(self._inputs.new_matches(payments, inputs, batch_id))
+        claims = materialize(self._inputs.new_matches(payments, inputs, input_count, batch_id))
         gains, least_gain = materialize_observing(
-            self._sources.new_matches(claims, as_prevouts(outputs), batch_id)
+            self._sources.new_matches(claims, as_prevouts(outputs), output_count, batch_id)
             .groupBy("address")
             .agg(total(F.expr("value_btc * weight")).alias("total_btc")),
             F.min("total_btc"),
@@ -76,21 +77,25 @@ class _GrowingJoin:
         self, spark: SparkSession, folder: str, keys: list[str], key_types: str, rest: str
     ):
         self._keys = keys
-        self._weights, self._rows = (
-            PlainTable(spark, f"{folder}/{name}", f"{key_types}, {columns}, batch_id bigint", keys)
-            for name, columns in (("weights", "weight bigint"), ("rows", rest))
-        )
+        self._weights = PlainTable(spark, f"{folder}/weights", f"{key_types}, weight bigint", keys)
+        row_types = f"{key_types}, {rest}, batch_id bigint"
+        self._rows = PlainTable(spark, f"{folder}/rows", row_types, keys)
 
-    def new_matches(self, weights: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+    def new_matches(
+        self, weights: DataFrame, rows: DataFrame, row_count: int, batch_id: int
+    ) -> DataFrame:
         """Store a batch, and return each row with the `weight` of the matches that it gains:
-        all rows with the new weights, and the new rows with the older weights."""
-        weights = self._per_key(weights)
+        the new rows with all weights, and the older rows with the new weights."""
+        weights = materialize(self._per_key(weights))
         rows = rows.withColumn("batch_id", F.lit(batch_id))
-        self._weights.append(weights.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        self._rows.append(rows, batch_id)
-        older = self._weights.read_around(rows).where(F.col("batch_id") < batch_id)
-        return lookup(self._rows.read_around(weights), weights, self._keys).unionByName(
-            lookup(rows, self._per_key(older), self._keys)
+        self._weights.append(weights, batch_id, estimated_rows(weights))
+        self._rows.append(rows, batch_id, row_count)
+        if batch_id == 0:
+            return lookup(rows, weights, self._keys)
+        all_weights = self._per_key(self._weights.read_around(rows, row_count))
+        older_rows = self._rows.read_around(weights).where(F.col("batch_id") < batch_id)
+        return lookup(rows, all_weights, self._keys).unionByName(
+            lookup(older_rows, weights, self._keys)
         )
 
     def _per_key(self, weights: DataFrame) -> DataFrame:

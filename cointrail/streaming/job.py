@@ -1,16 +1,16 @@
 """What the streaming jobs share: checkpoints, triggers and repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cointrail.session import default_settings
 from cointrail.sources import scratch
 from cointrail.streaming.inbox import Inbox
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[..., None]
 
 # State that grows with the ledger lives on disk rather than on the executors' heaps.
 _LARGE_STATE_SETTINGS = {
@@ -76,19 +76,27 @@ class StreamJob(ABC):
                 query.stop()
 
     def _each_batch(
-        self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        metrics: Sequence[Column] = (),
     ) -> DataStreamWriter:
         """A writer that passes each batch and its number to `handle`.
 
         The batch is materialized first. Stateful operators thus run exactly once, whether `handle`
         reads the batch several times or skips it, and joins with it are planned by its true size.
+        Any `metrics`, named aggregates, are taken in the same pass and given as keyword arguments.
         """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch.scope(self.spark):
-                folder = scratch.new_folder(self.spark)
+                folder, observation = scratch.new_folder(self.spark), Observation()
+                if metrics:
+                    batch = batch.observe(observation, *metrics)
                 batch.write.parquet(folder)
-                handle(self.spark.read.schema(batch.schema).parquet(folder), batch_id)
+                observed = observation.get if metrics else {}
+                handle(self.spark.read.schema(batch.schema).parquet(folder), batch_id, **observed)
 
         return rows.writeStream.outputMode(output_mode).foreachBatch(run_batch)
 

@@ -130,6 +130,13 @@ def test_a_condition_can_mark_the_deletes_among_the_upserts(spark, tmp_path):
     assert rows_of(table.read()) == [("b", 1), ("d", None)]
 
 
+def test_an_increment_skips_null_amounts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table.increment(values(spark, "('a', 1), ('b', NULL), ('c', NULL), ('d', 4)"), batch_id=0)
+    table.increment(values(spark, "('a', NULL), ('b', 2), ('c', NULL), (NULL, 5)"), batch_id=1)
+    assert rows_of(table.read()) == [(None, 5), ("a", 1), ("b", 2), ("c", None), ("d", 4)]
+
+
 @pytest.mark.parametrize("expected_rows", [1, 200, 1_000])
 def test_a_table_gets_its_slots_whatever_size_was_expected(large_spark, tmp_path, expected_rows):
     table = PlainTable(large_spark, str(tmp_path), SCHEMA, ["name"])

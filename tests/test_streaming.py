@@ -349,3 +349,34 @@ def test_bursts_take_ties_nulls_repeats_and_empty_deliveries(spark, tmp_path, fo
         ("{A}", 5 * DAY_S, 5 * DAY_S, 3, 3),
         ("{quiet}", 5 * DAY_S, 5 * DAY_S, 3, 3),
     ]
+
+
+def test_donors_weigh_store_and_join_each_row_once(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_SLOT", 50)
+    job = TopDonors(spark, folder, "{W}", k=2)
+    recorded = passes_per_delivery(job, tmp_path, chain_of(range(101, 201)), chain_of(range(101)))
+    assert rows_of(job.result()) == [(1, "{W}", 200), (2, "a0", 1)]
+    for passes in recorded:
+        batch = passes.writes[0]
+        # One scan finds the payments; inputs and outputs are each stored once and joined once.
+        assert sum(count for path, count in passes.scans.items() if path.endswith(batch)) == 5
+        for table in ("inputs/rows", "sources/rows", "totals"):
+            assert passes.writes_under(f"{folder}/{table}") == 1
+
+
+@pytest.mark.parametrize("dies_after_commit", [1, 4])
+def test_donors_take_nulls_repeats_and_empty_deliveries(spark, folder, feed, dies_after_commit):
+    donation, spends = ("d", 1, 0, "{D}"), [("d", "p", n) for n in range(4)]
+    odd = {
+        "ledger_vout": [("p", 9, 2, None), ("p", None, 3, "{A}"), (None, 1, 0, "{D}")],
+        "ledger_vin": [("d", None, 0), ("d", "p", None), (None, "p", 0)],
+    }
+    ranking = feed(
+        TopDonors(spark, folder, "{D}"),
+        {},
+        {"ledger_vout": [("p", 10, 0, "{A}")], "ledger_vin": spends},
+        odd,
+        {"ledger_vout": [donation, donation, ("p", 3, 1, "")], "ledger_vin": spends[:1]},
+        dies_after_commit=dies_after_commit,
+    )
+    assert ranking == [(1, "{A}", 2 * 2 * 10), (2, "", 2 * 3)]
